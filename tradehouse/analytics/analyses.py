@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehouse.analytics import summaries
-from tradehouse.analytics.star import Star, roll_up
+from tradehouse.analytics.star import Star
 from tradehouse.functions.amounts import in_millions, in_thousands, percentage, ratio, rounded
 from tradehouse.model.feed import DEFAULT_YEAR, ITEM, SUBITEM
 from tradehouse.model.star import IMPORT, SUBITEM_FACT, UNKNOWN_NAME
+from tradehouse.operators.totals import roll_up
 
 TOP = 10
 
+_PRODUCT = ("posicion_ncm", "rubro")
 _CIF_MILLIONS = f"{in_millions('cif_usd')} AS cif_millones"
 _FOB_MILLIONS = f"{in_millions('fob_usd')} AS fob_millones"
 
@@ -57,8 +59,7 @@ def extreme_months(star: Star, year: int = DEFAULT_YEAR) -> DataFrame:
 
 def monthly_items(star: Star, year: int = DEFAULT_YEAR) -> DataFrame:
     """Item rows by month and operation."""
-    months = summaries.monthly_trend(star).where(F.col("anio") == year)
-    return months.select("anio_mes", "operacion", "items").orderBy("anio_mes", "operacion")
+    return _months(star, year, "items").orderBy("anio_mes", "operacion")
 
 
 def mean_clearance_days(star: Star) -> DataFrame:
@@ -73,7 +74,7 @@ def mean_clearance_days(star: Star) -> DataFrame:
 
 def top_origins(star: Star, top: int = TOP) -> DataFrame:
     """Leading countries of origin by exact imported CIF value."""
-    leading = _leading(summaries.imports_by_origin(star), "cif_usd", ["pais_origen"], top)
+    leading = _leading(_import_origins(star), "cif_usd", ["pais_origen"], top)
     return leading.selectExpr("pais_origen", _CIF_MILLIONS, "items")
 
 
@@ -89,7 +90,7 @@ def top_destinations(star: Star, top: int = TOP) -> DataFrame:
 
 def origin_shares(star: Star, top: int = TOP) -> DataFrame:
     """The shares that :func:`top_origins` have in the imports from all countries."""
-    origins = summaries.imports_by_origin(star).select("pais_origen", "cif_usd")
+    origins = _import_origins(star).drop("items")
     all_imports = roll_up(origins, [], ["cif_usd"]).scalar()
     return (
         _leading(origins, "cif_usd", ["pais_origen"], top)
@@ -100,10 +101,12 @@ def origin_shares(star: Star, top: int = TOP) -> DataFrame:
 
 def top_origins_monthly(star: Star, top: int = 5) -> DataFrame:
     """Month by month, the value that :func:`top_origins` declared exactly as IMPORTACION."""
-    leading = top_origins(star, top).select("pais_origen")
+    # Both uses of these totals read the same shuffle, so the rows are scanned once.
+    monthly = star.totals(["pais_origen", "anio_mes", "operacion", "es_importacion"], ["cif_usd"])
+    origins = roll_up(monthly.where("es_importacion"), ["pais_origen"], ["cif_usd"])
+    leading = _leading(origins, "cif_usd", ["pais_origen"], top)
     return (
-        summaries.aggregate(star, "agg_pais_mensual")
-        .where(F.col("operacion") == IMPORT)
+        monthly.where(F.col("operacion") == IMPORT)
         .join(F.broadcast(leading), "pais_origen", "left_semi")
         .selectExpr("anio_mes", "pais_origen", _CIF_MILLIONS)
         .orderBy("pais_origen", F.asc_nulls_last("anio_mes"))
@@ -113,7 +116,7 @@ def top_origins_monthly(star: Star, top: int = 5) -> DataFrame:
 def average_ticket(star: Star, min_items: int = 1000, top: int = TOP) -> DataFrame:
     """Origins by CIF value per import item as reported; items without a value count too."""
     tickets = (
-        summaries.imports_by_origin(star)
+        _import_origins(star)
         .where(F.col("items") >= min_items)
         .selectExpr("pais_origen", "items", f"{ratio('cif_usd', 'items', 2)} AS cif_promedio_item")
     )
@@ -122,25 +125,25 @@ def average_ticket(star: Star, min_items: int = 1000, top: int = TOP) -> DataFra
 
 def top_tariff_codes(star: Star, top: int = TOP) -> DataFrame:
     """Tariff codes by exact CIF value."""
-    return _leading_products(star, "cif_usd", top).selectExpr("posicion_ncm", "rubro", _CIF_MILLIONS)
+    return _leading_products(star, "cif_usd", top).selectExpr(*_PRODUCT, _CIF_MILLIONS)
 
 
 def top_sectors(star: Star, top: int = TOP) -> DataFrame:
     """Product sectors by CIF value as reported."""
-    sectors = _sectors(star).selectExpr("rubro", _CIF_MILLIONS, "items")
+    sectors = _sectors(star, ["cif_usd", "items"]).selectExpr("rubro", _CIF_MILLIONS, "items")
     return _leading(sectors, "cif_millones", ["rubro"], top)
 
 
 def heaviest_products(star: Star, top: int = TOP) -> DataFrame:
     """Tariff codes by exact net weight, reported in tonnes."""
     tonnes = f"{in_thousands('kilo_neto', 1)} AS toneladas"
-    return _leading_products(star, "kilo_neto", top).selectExpr("posicion_ncm", "rubro", tonnes)
+    return _leading_products(star, "kilo_neto", top).selectExpr(*_PRODUCT, tonnes)
 
 
 def price_per_kilo(star: Star, over_kilos: int = 1000, top: int = TOP) -> DataFrame:
     """Sectors by CIF value per net kilo as reported, leaving out the lightest."""
     prices = (
-        _sectors(star)
+        _sectors(star, ["cif_usd", "kilo_neto"])
         .where(F.col("kilo_neto") > over_kilos)
         .selectExpr("rubro", f"{ratio('cif_usd', 'kilo_neto', 2)} AS usd_por_kilo")
     )
@@ -149,7 +152,7 @@ def price_per_kilo(star: Star, over_kilos: int = 1000, top: int = TOP) -> DataFr
 
 def frequent_products(star: Star, top: int = TOP) -> DataFrame:
     """Tariff codes by number of items."""
-    return _leading_products(star, "items", top).select("posicion_ncm", "rubro", "items")
+    return _leading_products(star, "items", top)
 
 
 def operation_totals(star: Star) -> DataFrame:
@@ -189,16 +192,15 @@ def logistics_cost(star: Star) -> DataFrame:
 
 def subitems_per_item(star: Star) -> DataFrame:
     """Mean sub-item rows per item that has any; an item with a null in its key is one too."""
-    per_item = star.facts(SUBITEM_FACT).groupBy(*ITEM.grain).count()
+    per_item = star.rows(SUBITEM_FACT, ITEM.grain).groupBy(*ITEM.grain).count()
     totals = per_item.selectExpr("sum(count) AS subitems", "count(*) AS items")
     return totals.selectExpr(f"{ratio('subitems', 'items', 2)} AS subitems_por_item")
 
 
 def top_quantities(star: Star, top: int = TOP) -> DataFrame:
     """Tariff codes by total sub-item quantity as reported, whatever the unit."""
-    totals = star.totals(["posicion_ncm", "rubro"], ["cantidad", "subitems"], SUBITEM_FACT)
-    quantities = totals.selectExpr(
-        "posicion_ncm", "rubro", f"{rounded('cantidad', 0)} AS cantidad_total", "subitems"
+    quantities = star.totals(_PRODUCT, ["cantidad", "subitems"], SUBITEM_FACT).selectExpr(
+        *_PRODUCT, f"{rounded('cantidad', 0)} AS cantidad_total", "subitems"
     )
     return _leading(quantities, "cantidad_total", ["posicion_ncm"], top)
 
@@ -207,7 +209,7 @@ def top_unit_prices(star: Star, top: int = TOP, description_length: int = 50) ->
     """The sub-items with the highest unit price, with a description short enough for a report."""
     description = F.substring("desc_subitem", 1, description_length).alias("descripcion")
     priced = (
-        star.facts(SUBITEM_FACT)
+        star.rows(SUBITEM_FACT, [*SUBITEM.grain, "desc_subitem", "precio_unitario"])
         .where("precio_unitario IS NOT NULL")
         .select(*SUBITEM.grain, description, "precio_unitario")
     )
@@ -250,18 +252,26 @@ def standard_analyses(year: int = DEFAULT_YEAR) -> dict[str, Callable[[Star], Da
     }
 
 
+def _months(star: Star, year: int, measure: str) -> DataFrame:
+    totals = star.totals(["anio", "anio_mes", "operacion"], [measure])
+    return totals.where(F.col("anio") == year).drop("anio")
+
+
 def _import_months(star: Star, year: int) -> DataFrame:
-    in_scope = (F.col("operacion") == IMPORT) & (F.col("anio") == year)
-    return summaries.monthly_trend(star).where(in_scope)
+    return _months(star, year, "cif_usd").where(F.col("operacion") == IMPORT)
+
+
+def _import_origins(star: Star) -> DataFrame:
+    totals = star.totals(["pais_origen", "es_importacion"], ["items", "cif_usd"])
+    return totals.where("es_importacion")
 
 
-def _sectors(star: Star) -> DataFrame:
-    products = summaries.aggregate(star, "agg_producto")
-    return roll_up(products, ["rubro"], ["items", "cif_usd", "kilo_neto"])
+def _sectors(star: Star, measures: list[str]) -> DataFrame:
+    return roll_up(star.totals(_PRODUCT, measures), ["rubro"], measures)
 
 
 def _leading_products(star: Star, measure: str, top: int) -> DataFrame:
-    return _leading(summaries.aggregate(star, "agg_producto"), measure, ["posicion_ncm"], top)
+    return _leading(star.totals(_PRODUCT, [measure]), measure, ["posicion_ncm"], top)
 
 
 def _leading(rows: DataFrame, measure: str, ties: list[str], top: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Setting two bodies of rows side by side: items and sub-items, or this year and the last.
 
-Each side is aggregated to the common key before they meet, so repeats on one side never multiply
-the other and a huge declaration reaches the join as a single row.
+The sides meet only as totals per common key, so repeats on one side never multiply the other and
+a huge declaration leaves each task as a single row.
 """
 
 from __future__ import annotations
@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehouse.analytics.star import Star, roll_up
+from tradehouse.analytics.star import Star
 from tradehouse.functions.amounts import percentage
 from tradehouse.model.feed import ITEM
 from tradehouse.model.star import UNKNOWN_CODE
+from tradehouse.operators.totals import roll_up, totals_by
 
 # How far the sub-items' value may be from the item's FOB value, as a share of it, and still agree.
 AGREEMENT_TOLERANCE = "0.01"
@@ -21,26 +22,29 @@ AGREEMENT_TOLERANCE = "0.01"
 def reconcile_levels(items: DataFrame, subitems: DataFrame) -> DataFrame:
     """Per declaration item, whether its sub-items exist and add up to its FOB value."""
     key = list(ITEM.grain)
-    declared = items.groupBy(key).agg(
-        F.count("*").alias("item_rows"), F.sum("fob_usd").alias("fob_usd")
-    )
-    detailed = subitems.groupBy(key).agg(
-        F.count("*").alias("subitem_rows"),
-        F.expr("CAST(sum(cantidad_subitem * precio_unitario) AS decimal(38,2)) AS subitem_usd"),
+    declared = items.selectExpr(*key, "true AS is_item", "fob_usd")
+    detailed = subitems.selectExpr(
+        *key, "false AS is_item", "cantidad_subitem * precio_unitario AS subitem_usd"
     )
+    difference = "abs(CAST(subitem_usd AS decimal(34,2)) - fob_usd)"
     status = f"""CASE
         WHEN item_rows = 0 THEN 'no_item'
         WHEN subitem_rows = 0 THEN 'no_subitems'
         WHEN fob_usd IS NULL OR subitem_usd IS NULL THEN 'no_value'
-        WHEN abs(CAST(subitem_usd AS decimal(34,2)) - fob_usd) <= abs(fob_usd) * {AGREEMENT_TOLERANCE}
-            THEN 'agrees'
+        WHEN {difference} <= abs(fob_usd) * {AGREEMENT_TOLERANCE} THEN 'agrees'
         ELSE 'differs'
     END"""
     return (
-        declared.join(detailed, key, "full")
+        declared.unionByName(detailed, allowMissingColumns=True)
         .dropna(subset=key)
-        .fillna(0, ["item_rows", "subitem_rows"])
-        .selectExpr(*key, "item_rows", "subitem_rows", "fob_usd", "subitem_usd", f"{status} AS status")
+        .groupBy(key)
+        .agg(
+            F.expr("count_if(is_item) AS item_rows"),
+            F.expr("count_if(NOT is_item) AS subitem_rows"),
+            F.expr("sum(fob_usd) AS fob_usd"),
+            F.expr("CAST(sum(subitem_usd) AS decimal(38,2)) AS subitem_usd"),
+        )
+        .selectExpr("*", f"{status} AS status")
     )
 
 
@@ -73,7 +77,9 @@ def summarize_declarations(items: DataFrame, subitems: DataFrame) -> DataFrame:
     )
 
 
-def compare_tariff_years(star: Star, prior_items: DataFrame, prior_products: DataFrame) -> DataFrame:
+def compare_tariff_years(
+    star: Star, prior_items: DataFrame, prior_products: DataFrame
+) -> DataFrame:
     """Each tariff code's trade in ``star`` beside that in an earlier item fact.
 
     The earlier warehouse need not be sound: a product key with several codes takes the smallest,
@@ -81,9 +87,7 @@ def compare_tariff_years(star: Star, prior_items: DataFrame, prior_products: Dat
     """
     measures = ["items", "cif_usd"]
     codes = prior_products.groupBy("producto_sk").agg(F.min("posicion_ncm").alias("posicion_ncm"))
-    by_key = prior_items.groupBy("producto_sk").agg(
-        F.count("*").alias("items"), F.sum("imponible_usd").alias("cif_usd")
-    )
+    by_key = totals_by(prior_items, ["producto_sk"], measures)
     coded = by_key.join(codes, "producto_sk", "left").fillna(UNKNOWN_CODE, "posicion_ncm")
     prior = roll_up(coded, ["posicion_ncm"], measures).withColumnsRenamed(
         {measure: f"prior_{measure}" for measure in measures}

@@ -1,4 +1,4 @@
-"""A robust import price per kilo for each tariff code."""
+"""A robust import price per kilo for each tariff code, and the items that fall far below it."""
 
 from __future__ import annotations
 
@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from tradehouse.functions.attributes import operation_flags
 from tradehouse.functions.literals import text
+from tradehouse.model.feed import ITEM
 from tradehouse.model.star import UNKNOWN_CODE
 from tradehouse.operators.lookup import lookup
 from tradehouse.runtime import materialize
 
+ITEM_COLUMNS = ("operacion", "posicion", "imponible_usd", "kilo_neto")
+
+_IS_PRICED_IMPORT = f"""{operation_flags("operacion")["es_importacion"]}
+    AND imponible_usd > 0 AND kilo_neto > 0 AND posicion != {text(UNKNOWN_CODE)}"""
+
 # Added to the allowed distance so that floating-point noise never discards one of equal prices.
 _SLACK = 1e-6
 
@@ -48,22 +54,37 @@ def trimmed_price_per_kilo(items: DataFrame, deviations: float = 3.0) -> DataFra
             F.greatest("low", low).alias("low"),
             F.least("high", high).alias("high"),
         )
-        remaining = lookup(prices, narrowed, "posicion", "row_id", how="inner").where(
-            "log_price BETWEEN low AND high"
-        )
-        updated = _moments(remaining, narrowed.columns)
+        bounded = lookup(prices, narrowed, "posicion", how="inner")
+        updated = _moments(bounded.where("log_price BETWEEN low AND high"), narrowed.columns)
         state = materialize(state.where(~has_outliers).unionByName(updated), "price-state")
     return state.selectExpr("posicion", "items", "kept", "rounds", "exp(mean) AS usd_por_kilo")
 
 
+def undervalued_imports(items: DataFrame, prices: DataFrame, share: float = 0.25) -> DataFrame:
+    """Import items declared at less than ``share`` of what their weight is usually worth.
+
+    ``prices`` is a result of :func:`trimmed_price_per_kilo`. ``taxes_at_risk_usd`` is what the
+    item would owe on top if its taxes grew in step with its value.
+    """
+    usual = prices.selectExpr("posicion", "usd_por_kilo")
+    return (
+        lookup(items.where(_IS_PRICED_IMPORT), usual, "posicion", how="inner")
+        .selectExpr("*", "kilo_neto * usd_por_kilo AS usual_cif_usd")
+        .where(F.col("imponible_usd") < F.col("usual_cif_usd") * share)
+        .selectExpr(
+            *ITEM.grain,
+            "posicion",
+            "kilo_neto",
+            "imponible_usd AS cif_usd",
+            "usual_cif_usd",
+            "total * (usual_cif_usd / imponible_usd - 1) AS taxes_at_risk_usd",
+        )
+    )
+
+
 def _log_prices(items: DataFrame) -> DataFrame:
-    is_import = operation_flags("operacion")["es_importacion"]
-    return items.where(
-        f"{is_import} AND imponible_usd > 0 AND kilo_neto > 0 AND posicion != {text(UNKNOWN_CODE)}"
-    ).selectExpr(
-        "posicion",
-        "ln(double(imponible_usd) / double(kilo_neto)) AS log_price",
-        "monotonically_increasing_id() AS row_id",
+    return items.where(_IS_PRICED_IMPORT).selectExpr(
+        "posicion", "ln(double(imponible_usd) / double(kilo_neto)) AS log_price"
     )
 
 

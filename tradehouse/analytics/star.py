@@ -1,58 +1,40 @@
-"""Totals by dimension attributes, from a stored warehouse or straight from cleaned rows.
+"""Totals by dimension attributes, from a stored warehouse or straight from the raw rows.
 
 Views and analyses are written once against :class:`Star`. :class:`StoredStar` answers from facts
-and dimensions; :class:`FeedStar` gives the same answers without building a warehouse first.
+and dimensions, :class:`SummarizedStar` from the stored aggregates where it can, and
+:class:`FeedStar` gives the same answers without building a warehouse first.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehouse.functions import attributes
+from tradehouse.functions.attributes import month_attributes, operation_flags, or_unknown
 from tradehouse.functions.literals import text
 from tradehouse.model.feed import Level
+from tradehouse.model.measures import AGGREGATES, addends_of
 from tradehouse.model.star import (
+    DATE,
     DIMENSIONS,
     FILING_MONTH,
     ITEM_FACT,
     OPERATION,
+    Attribute,
     Dimension,
     Fact,
     Role,
 )
-from tradehouse.operators.dimensions import observed_members
+from tradehouse.operators.cleaning import clean, clean_once
 from tradehouse.operators.tables import aliased
+from tradehouse.operators.totals import roll_up, summed, totals_by
 from tradehouse.sources.warehouse import Warehouse
 
-
-class Measure(NamedTuple):
-    """An additive aggregate over fact rows, and the type in which it is reported."""
-
-    sql: str
-    type: str
-
-
-MEASURES = {
-    "items": Measure("count(*)", "bigint"),
-    "subitems": Measure("count(*)", "bigint"),
-    "fob_usd": Measure("sum(fob_usd)", "decimal(28,2)"),
-    "cif_usd": Measure("sum(imponible_usd)", "decimal(28,2)"),
-    "logistica_usd": Measure("sum(flete_usd + seguro_usd)", "decimal(28,2)"),
-    "iva": Measure("sum(iva)", "decimal(28,2)"),
-    "tributos_total": Measure("sum(total)", "decimal(28,2)"),
-    "kilo_neto": Measure("sum(kilo_neto)", "decimal(28,3)"),
-    "kilo_bruto": Measure("sum(kilo_bruto)", "decimal(28,3)"),
-    "cantidad": Measure("sum(cantidad_subitem)", "decimal(28,3)"),
-}
-
 # Attributes of the filing month. They come from the partition column, so filters on them prune.
-MONTH_ATTRIBUTES = attributes.month_attributes(FILING_MONTH)
+MONTH_ATTRIBUTES = month_attributes(FILING_MONTH)
 
 # Every other attribute: the cleaned column whose role leads to it, and its dimension column.
 ROLE_ATTRIBUTES = {
@@ -89,49 +71,25 @@ def by_role(fact: Fact, names: Iterable[str]) -> dict[Role, dict[str, str]]:
 
 
 class Star(ABC):
+    """Facts that can be totalled by the attributes of their dimensions."""
+
+    @abstractmethod
     def totals(
         self, by: Sequence[str], measures: Sequence[str], fact: Fact = ITEM_FACT
     ) -> DataFrame:
-        """The named measures for each combination of the attributes ``by`` that occurs.
-
-        Facts are first reduced to one row per combination of foreign keys. Only those rows meet
-        the dimensions, and only the dimensions that are asked for, so no key can skew a join.
-        """
-        wanted = by_role(fact, by)
-        of_month = {name: MONTH_ATTRIBUTES[name] for name in by if name in MONTH_ATTRIBUTES}
-        keys = [role.key for role in wanted] + ([FILING_MONTH] if of_month else [])
-        partial = (F.expr(f"{MEASURES[name].sql} AS {name}") for name in measures)
-        rows = self.facts(fact).groupBy(*keys).agg(*partial)
-        for role, columns in wanted.items():
-            rows = self._describe(rows, fact, role, columns)
-        return roll_up(rows.selectExpr("*", *aliased(of_month)), by, measures)
-
-    @abstractmethod
-    def facts(self, fact: Fact) -> DataFrame:
-        """Fact rows: the grain, a key per role, the carried columns and the filing month."""
-
-    def stored(self, table: str) -> DataFrame | None:
-        """A precomputed table of that name, if there is one."""
-        return None
+        """The named measures for each combination of the attributes ``by`` that occurs."""
 
     @abstractmethod
-    def _describe(
-        self, rows: DataFrame, fact: Fact, role: Role, columns: Mapping[str, str]
-    ) -> DataFrame:
-        """Add dimension columns, under new names, to rows that hold the role's key."""
-
-
-def roll_up(totals: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Sum totals up to fewer attributes. The measures keep their types."""
-    return totals.groupBy(*by).agg(*map(summed, measures))
-
-
-def summed(measure: str) -> Column:
-    return F.expr(f"CAST(sum({measure}) AS {MEASURES[measure].type}) AS {measure}")
+    def rows(self, fact: Fact, columns: Sequence[str]) -> DataFrame:
+        """Columns of the grain, or carried ones, of every fact row."""
 
 
 class StoredStar(Star):
-    """The star schema as stored in a warehouse."""
+    """The star schema as stored in a warehouse.
+
+    Facts are first reduced to one row per combination of foreign keys. Only those rows meet the
+    dimensions, and only the dimensions that are asked for, so no key can skew a join.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -142,49 +100,127 @@ class StoredStar(Star):
     def dimensions(self) -> dict[Dimension, DataFrame]:
         return {dimension: self.warehouse.read(dimension.table) for dimension in DIMENSIONS}
 
-    def stored(self, table: str) -> DataFrame | None:
-        return self.warehouse.read(table) if table in self.warehouse.tables else None
+    def rows(self, fact: Fact, columns: Sequence[str]) -> DataFrame:
+        return self.facts(fact).selectExpr(*columns)
 
-    def _describe(
-        self, rows: DataFrame, fact: Fact, role: Role, columns: Mapping[str, str]
+    def totals(
+        self, by: Sequence[str], measures: Sequence[str], fact: Fact = ITEM_FACT
+    ) -> DataFrame:
+        wanted = by_role(fact, by)
+        of_month = {name: MONTH_ATTRIBUTES[name] for name in by if name in MONTH_ATTRIBUTES}
+        keys = [role.key for role in wanted] + ([FILING_MONTH] if of_month else [])
+        rows = totals_by(self.facts(fact), keys, measures)
+        for role, columns in wanted.items():
+            members = self.warehouse.read(role.dimension.table)
+            named = members.selectExpr(*aliased({role.key: role.dimension.key, **columns}))
+            rows = rows.join(named, role.key)
+        return roll_up(rows.selectExpr("*", *aliased(of_month)), by, measures)
+
+
+class SummarizedStar(StoredStar):
+    """A stored star that spares the item fact a scan where a current aggregate has the answer."""
+
+    def totals(
+        self, by: Sequence[str], measures: Sequence[str], fact: Fact = ITEM_FACT
     ) -> DataFrame:
-        members = self.warehouse.read(role.dimension.table)
-        named = members.selectExpr(f"{role.dimension.key} AS {role.key}", *aliased(columns))
-        return rows.join(named, role.key)
+        for table, aggregate in AGGREGATES.items():
+            known = {name: name for name in (*aggregate.by, *aggregate.measures)}
+            if "anio_mes" in known:
+                known = month_attributes("date(anio_mes)") | known
+            if "operacion" in known:
+                known |= operation_flags("operacion")
+            if fact is ITEM_FACT and {*by, *measures} <= known.keys() and self._is_current(table):
+                columns = aliased({name: known[name] for name in (*by, *measures)})
+                rows = self.warehouse.read(table).selectExpr(*columns)
+                return rows if set(aggregate.by) <= set(by) else roll_up(rows, by, measures)
+        return super().totals(by, measures, fact)
+
+    def _is_current(self, table: str) -> bool:
+        stored = self.warehouse
+        return table in stored.tables and stored.marks.get(table) == item_fact_version(stored)
+
+
+def item_fact_version(warehouse: Warehouse) -> list[str]:
+    """What changes whenever the item fact does. Aggregates are stored with it as their mark."""
+    fact = warehouse.tables.get(ITEM_FACT.table)
+    return list(fact.folders[-1:]) if fact else []
 
 
 class FeedStar(Star):
-    """The star schema that cleaned rows would give, with business keys for surrogate keys."""
+    """The star schema that raw rows would give.
 
-    def __init__(self, cleaned: Mapping[Level, DataFrame]) -> None:
-        self._cleaned = cleaned
+    Only amounts are cleaned row by row. Rows are totalled by their dates and codes as spelled,
+    and just those few spellings are cleaned and totalled again.
+    """
 
-    def facts(self, fact: Fact) -> DataFrame:
-        keys = {role.key: role.source for role in fact.date_roles}
-        keys |= {role.key: attributes.or_unknown(role) for role in fact.lookup_roles}
-        keys[FILING_MONTH] = attributes.month_start("oficializacion")
-        return self._cleaned[fact.level].selectExpr(*fact.level.grain, *aliased(keys), *fact.carried)
+    def __init__(self, raw: Mapping[Level, DataFrame]) -> None:
+        self._raw = raw
+
+    def rows(self, fact: Fact, columns: Sequence[str]) -> DataFrame:
+        return clean_once(self._raw[fact.level].selectExpr(*columns), fact.level, columns)
+
+    def totals(
+        self, by: Sequence[str], measures: Sequence[str], fact: Fact = ITEM_FACT
+    ) -> DataFrame:
+        wanted = by_role(fact, by)
+        values = {n: sql for n, sql in month_attributes("oficializacion").items() if n in by}
+        sources = {role.source for role in wanted} | ({"oficializacion"} if values else set())
+        joined = [role for role in wanted if _needs_members(fact, role, wanted[role].values())]
+        if fact is ITEM_FACT and joined and len(sources) == 1:
+            rows = self._totals_by_member(joined[0], measures)
+        else:
+            rows = self._totals_by_spelling(fact, sorted(sources), measures)
+            for role in joined:
+                members = self._totals_by_member(role, ["items"]).drop("items")
+                rows = rows.join(members, F.expr(f"{role.source} = {role.key}"), "left")
+        for role, columns in wanted.items():
+            known = _member_columns(role, joined=role in joined)
+            values |= {name: known[column] for name, column in columns.items()}
+        return roll_up(rows.selectExpr(*aliased(values), *measures), by, measures)
 
-    def _describe(
-        self, rows: DataFrame, fact: Fact, role: Role, columns: Mapping[str, str]
+    def _totals_by_spelling(
+        self, fact: Fact, sources: Sequence[str], measures: Sequence[str]
     ) -> DataFrame:
-        dimension = role.dimension
-        # A member's attributes are chosen in order, so those after the last one asked for are moot.
-        needed = list(dimension.attributes)
-        while needed and needed[-1].name not in columns.values():
-            needed.pop()
-
-        values = {dimension.business_key: role.key}
-        may_miss = fact is not ITEM_FACT and not dimension.fed_by_subitems
-        if needed or may_miss:
-            narrowed = replace(dimension, attributes=tuple(needed))
-            members = observed_members(self._cleaned, [narrowed]).selectExpr(
-                f"clave AS {role.key}", f"struct(*) AS {role.key}_member"
-            )
-            rows = rows.join(members, role.key, "left")
-            member = f"{role.key}_member"
-            values = {dimension.business_key: f"nvl({member}.clave, {text(dimension.unknown)})"}
-            values |= {a.name: f"nvl2({member}, {member}.{a.name}, {text(a.unknown)})" for a in needed}
-        if dimension is OPERATION:
-            values |= attributes.operation_flags(values[dimension.business_key])
-        return rows.selectExpr("*", *(f"{values[c]} AS {name}" for name, c in columns.items()))
+        """Totals by cleaned columns, with a row for each way in which they were spelled."""
+        amounts = addends_of(measures)
+        raw = self._raw[fact.level].selectExpr(*sources, *amounts)
+        spelled = totals_by(clean(raw, fact.level, amounts), sources, measures)
+        return clean_once(spelled, fact.level, sources)
+
+    def _totals_by_member(self, role: Role, measures: Sequence[str]) -> DataFrame:
+        """Item totals by business key, under the role's key, beside the member's description."""
+        described = _description(role)
+        sources = [role.source, *(attribute.source for attribute in described)]
+        is_known = f"{role.source} != {text(role.dimension.unknown)}"
+        descriptions = (
+            f"min(IF({is_known}, {a.source}, {text(a.unknown)})) AS {role.key}_description"
+            for a in described
+        )
+        return (
+            self._totals_by_spelling(ITEM_FACT, sources, measures)
+            .groupBy(F.expr(f"{or_unknown(role)} AS {role.key}"))
+            .agg(*map(summed, measures), *map(F.expr, descriptions))
+        )
+
+
+def _description(role: Role) -> tuple[Attribute, ...]:
+    """The dimension's first attribute, if any. A member's is the smallest that its rows hold."""
+    return role.dimension.attributes[:1]
+
+
+def _needs_members(fact: Fact, role: Role, columns: Iterable[str]) -> bool:
+    """Whether the dimension columns depend on more than a row's own value."""
+    return fact.may_miss(role.dimension) or any(a.name in columns for a in _description(role))
+
+
+def _member_columns(role: Role, *, joined: bool) -> dict[str, str]:
+    """SQL for the columns of a row's member, which the row may or may not have been joined to."""
+    dimension = role.dimension
+    if dimension is DATE:
+        return {dimension.business_key: role.source}
+    key = f"coalesce({role.key if joined else role.source}, {text(dimension.unknown)})"
+    columns = {dimension.business_key: key}
+    for attribute in _description(role):
+        description = f"{role.key}_description"
+        columns[attribute.name] = f"nvl2({role.key}, {description}, {text(attribute.unknown)})"
+    return columns | (operation_flags(key) if dimension is OPERATION else {})

@@ -1,13 +1,12 @@
-"""The six views and the four stored aggregates. Calendar columns follow the filing date."""
+"""The six views. Calendar columns follow the filing date."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tradehouse.analytics.star import MONTH_ATTRIBUTES, Star, StoredStar, by_role, summed
+from tradehouse.analytics.star import MONTH_ATTRIBUTES, Star, StoredStar, by_role
 from tradehouse.functions.amounts import ratio
 from tradehouse.model.star import ITEM_FACT
 from tradehouse.operators.facts import with_attributes
@@ -33,17 +32,14 @@ def item_detail(star: StoredStar) -> DataFrame:
     return resolved.selectExpr(*(f"{computed.get(n, n)} AS {n}" for n in _ITEM_DETAIL_COLUMNS))
 
 
-def by_month_and_operation(star: Star) -> DataFrame:
+def monthly_trend(star: Star) -> DataFrame:
+    """Value, taxes and weight by month and operation."""
     return star.totals(
-        ["anio", "mes_numero", "anio_mes", "operacion"],
-        ["items", "fob_usd", "cif_usd", "iva", "tributos_total", "kilo_neto"],
+        ["anio", "anio_mes", "operacion"],
+        ["items", "fob_usd", "cif_usd", "tributos_total", "kilo_neto"],
     )
 
 
-def monthly_trend(star: Star) -> DataFrame:
-    return by_month_and_operation(star).drop("mes_numero", "iva")
-
-
 def imports_by_origin(star: Star) -> DataFrame:
     """Imports in any letter case, of all dates, by country of origin."""
     measures = ["items", "cif_usd", "fob_usd", "kilo_neto"]
@@ -51,44 +47,22 @@ def imports_by_origin(star: Star) -> DataFrame:
     return by_origin.where("es_importacion").drop("es_importacion")
 
 
-def by_origin_and_month(star: Star) -> DataFrame:
-    return star.totals(["pais_origen", "anio_mes", "operacion"], ["items", "cif_usd", "fob_usd"])
-
-
 def by_product(star: Star) -> DataFrame:
     """Every tariff code under the sector that the product dimension gives it."""
     return star.totals(["posicion_ncm", "rubro"], ["items", "cif_usd", "kilo_neto"])
 
 
 def by_office(star: Star) -> DataFrame:
+    """The volume that each customs office handles."""
     return star.totals(["aduana"], ["items", "cif_usd", "kilo_bruto"])
 
 
-def by_office_and_month(star: Star) -> DataFrame:
-    return star.totals(["aduana", "anio_mes"], ["items", "cif_usd", "kilo_bruto"])
-
-
 def cif_against_fob(star: Star) -> DataFrame:
     """Monthly FOB and CIF value. Logistics counts only items with both freight and insurance."""
     monthly = star.totals(["anio_mes"], ["fob_usd", "cif_usd", "logistica_usd"])
     return monthly.selectExpr("*", f"{ratio('cif_usd', 'fob_usd', 4)} AS ratio_cif_fob")
 
 
-def trade_cube(star: Star) -> DataFrame:
-    """All subtotals by month, operation, origin and sector; ``rolled_up`` is the grouping id.
-
-    The sixteenfold expansion is applied to the finest totals, not to the facts.
-    """
-    axes = ["anio_mes", "operacion", "pais_origen", "rubro"]
-    measures = ["items", "cif_usd", "fob_usd", "tributos_total"]
-    return (
-        star.totals(axes, measures)
-        .cube(*axes)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *map(summed, measures))
-        .select("rolled_up", *axes, *measures)
-    )
-
-
 VIEWS: dict[str, Callable[..., DataFrame]] = {
     "vw_item": item_detail,
     "vw_evolucion_mensual": monthly_trend,
@@ -97,16 +71,3 @@ VIEWS: dict[str, Callable[..., DataFrame]] = {
     "vw_aduana_volumen": by_office,
     "vw_cif_vs_fob": cif_against_fob,
 }
-
-AGGREGATES: dict[str, Callable[[Star], DataFrame]] = {
-    "agg_mensual_operacion": by_month_and_operation,
-    "agg_pais_mensual": by_origin_and_month,
-    "agg_producto": by_product,
-    "agg_aduana_mensual": by_office_and_month,
-}
-
-
-def aggregate(star: Star, name: str) -> DataFrame:
-    """An aggregate's stored rows, or the same rows computed afresh if none are stored."""
-    stored = star.stored(name)
-    return AGGREGATES[name](star) if stored is None else stored

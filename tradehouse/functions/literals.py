@@ -1,4 +1,4 @@
-"""Python constants as Spark SQL literals."""
+"""Python constants as Spark SQL text."""
 
 from __future__ import annotations
 
@@ -12,6 +12,15 @@ def text(value: str | None) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def text_list(values: Iterable[str]) -> str:
+def text_list(values: Iterable[str | None]) -> str:
     """Comma-separated string literals, to go inside ``IN (...)`` or ``array(...)``."""
     return ", ".join(map(text, values))
+
+
+def text_at(index: str, values: Iterable[str | None]) -> str:
+    """The value at ``index``, counted from 0. Rows can thus carry a number until they are few."""
+    return f"elt({index} + 1, {text_list(values)})"
+
+
+def identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

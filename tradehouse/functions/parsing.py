@@ -3,6 +3,7 @@
 Whatever cannot be read becomes null; nothing here fails a job, with or without ANSI mode. Each
 conversion checks the shape of a value before casting it, because a failing ``try_cast`` costs an
 exception per row and because casts accept more than the feed's format, such as non-ASCII digits.
+The usual spelling of each type is tested for first and takes a short cut.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ _PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*"
 _NUMBER_LIKE = text(rf"^{_PADDING}[-+.,eE]*[0-9][-+.,eE0-9]*{_PADDING}\z")
 _PLAIN_DECIMAL = text(r"^[0-9]{0,14},[0-9]+\z")
 _PLAIN_INTEGER = text(r"^[0-9]{1,4}\z")
-_DAY_FIRST_DATE = text(rf"^{_PADDING}([0-9]{{1,2}})/([0-9]{{1,2}})/(?!0000)([0-9]{{4}}){_PADDING}\z")
+_PLAIN_DATE = text(r"^\d\d/\d\d/[1-9]\d\d\d\z")
+_DAY_FIRST_DATE = text(rf"^{_PADDING}(\d\d?)/(\d\d?)/(?!0000)(\d\d\d\d){_PADDING}\z")
 _HAS_NONZERO_DIGIT = text("^[^eE]*[1-9]")
 _TOO_MANY_DIGITS_FOR_AN_INTEGER = text("^[^eE1-9]*[1-9][0-9.]{11,}[1-9]")
 
@@ -37,8 +39,8 @@ def stripped(raw: str) -> str:
 
 def as_text(raw: str) -> str:
     """Stripped text that keeps its case, accents and inner spacing; null if it stands for none."""
-    unpadded = f"""{raw} >= '!' AND {raw} <= '~'
-        AND substr(CAST({raw} AS binary), -1) >= x'21' AND substr(CAST({raw} AS binary), -1) <= x'7e'"""
+    last_byte = f"substr(binary({raw}), -1)"
+    unpadded = f"{raw} >= '!' AND {raw} <= '~' AND {last_byte} >= x'21' AND {last_byte} <= x'7e'"
     return f"""CASE
         WHEN {raw} IN ({text_list(NULL_TOKENS + BLANK_TOKENS)}) THEN NULL
         WHEN {unpadded} THEN {raw}
@@ -53,9 +55,10 @@ def as_decimal(raw: str, decimal_type: str) -> str:
     since rescaling an exponent like ``1e-99999999`` exactly would stall the task.
     """
     number = f"translate({stripped(raw)}, ',.', '.')"
+    vanishes = f"abs(try_cast({number} AS double)) < 1e-20"
     return f"""try_cast(CASE
         WHEN {raw} RLIKE {_PLAIN_DECIMAL} THEN replace({raw}, ',', '.')
-        WHEN {raw} RLIKE {_NUMBER_LIKE} THEN IF(abs(try_cast({number} AS double)) < 1e-20, '0', {number})
+        WHEN {raw} RLIKE {_NUMBER_LIKE} THEN IF({vanishes}, '0', {number})
     END AS {decimal_type})"""
 
 
@@ -76,9 +79,11 @@ def as_integer(raw: str, integer_type: str) -> str:
 
 def as_date(raw: str) -> str:
     """A day/month/year date with a four-digit year, independent of the session's time zone."""
-    return f"""CASE WHEN {raw} RLIKE {_DAY_FIRST_DATE}
-        THEN try_cast(regexp_replace({raw}, {_DAY_FIRST_DATE}, '$3-$2-$1') AS date)
-    END"""
+    year_first = f"concat_ws('-', substr({raw}, 7), substr({raw}, 4, 2), substr({raw}, 1, 2))"
+    return f"""try_cast(CASE
+        WHEN {raw} RLIKE {_PLAIN_DATE} THEN {year_first}
+        WHEN {raw} RLIKE {_DAY_FIRST_DATE} THEN regexp_replace({raw}, {_DAY_FIRST_DATE}, '$3-$2-$1')
+    END AS date)"""
 
 
 def as_type(raw: str, sql_type: str) -> str:

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from tradehouse.learning.features import (
     FILING_CATEGORIES,
+    FILING_COLUMNS,
     LAST_QUARTER,
+    REGRESSION_SETTINGS,
     split_in_time,
     with_features,
 )
 from tradehouse.runtime import materialize
 
+ITEM_COLUMNS = (*FILING_COLUMNS, "canal", "cancelacion")
+
 _CATEGORIES = FILING_CATEGORIES | {"channel": "canal", "weekday": "weekday(oficializacion)"}
 
 
@@ -30,10 +34,11 @@ def predict_clearance_days(items: DataFrame, cutoff: date = LAST_QUARTER) -> Dat
         "actual_days >= 0"
     )
     earlier, later = split_in_time(with_features(closed, _CATEGORIES), cutoff)
-    examples = materialize(earlier.selectExpr("features", "log1p(actual_days) AS label"), "examples")
+    labelled = earlier.selectExpr("features", "log1p(actual_days) AS label")
+    examples = materialize(labelled, "examples")
     shortest, longest = examples.selectExpr("nvl(min(label), 0)", "nvl(max(label), 0)").first()
     if shortest < longest:
-        regression = LinearRegression(regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
+        regression = LinearRegression(**REGRESSION_SETTINGS)
         later = regression.fit(examples).transform(later)
         log_days = F.least(F.greatest("prediction", F.lit(shortest)), F.lit(longest))
     else:

@@ -9,7 +9,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehouse.model.feed import DEFAULT_YEAR
+from tradehouse.model.feed import DEFAULT_YEAR, ITEM
 
 LAST_QUARTER = date(DEFAULT_YEAR, 10, 1)
 
@@ -27,8 +27,16 @@ FILING_CATEGORIES = {
     "weight": "floor(ln(kilo_neto))",
 }
 
+FILING_COLUMNS = (
+    *ITEM.grain, "oficializacion", "destinacion", "regimen", "aduana", "medio_transporte",
+    "pais_origen", "uso", "rubro", "acuerdo", "imponible_usd", "kilo_neto",
+)
+
 # Hashing keeps the model this size however many categories the data has, unseen ones included.
-_HASHED_FEATURES = 2**14
+_FEATURES = 2**14
+
+# A light ridge penalty on the raw one-hot weights pulls rare categories towards no effect.
+REGRESSION_SETTINGS = {"regParam": 0.002, "standardization": False, "maxIter": 20, "tol": 1e-4}
 
 
 def split_in_time(items: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -40,5 +48,5 @@ def split_in_time(items: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]
 def with_features(items: DataFrame, categories: Mapping[str, str]) -> DataFrame:
     """Add ``features``, the one-hot encoding of the SQL expressions in ``categories``."""
     columns = {f"category_{name}": F.expr(f"string({sql})") for name, sql in categories.items()}
-    hasher = FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=_FEATURES)
     return hasher.transform(items.withColumns(columns))

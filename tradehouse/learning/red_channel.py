@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from tradehouse.learning.features import (
     FILING_CATEGORIES,
+    FILING_COLUMNS,
     LAST_QUARTER,
+    REGRESSION_SETTINGS,
     split_in_time,
     with_features,
 )
 from tradehouse.runtime import materialize
 
+ITEM_COLUMNS = (*FILING_COLUMNS, "canal")
+
 
 def score_red_channel(items: DataFrame, cutoff: date = LAST_QUARTER) -> DataFrame:
     """Fit a logistic regression on items filed before ``cutoff`` and score those filed since.
@@ -29,7 +33,7 @@ def score_red_channel(items: DataFrame, cutoff: date = LAST_QUARTER) -> DataFram
     examples = materialize(earlier.selectExpr("features", "double(is_red) AS label"), "examples")
     total, red = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < red < total:
-        regression = LogisticRegression(regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
+        regression = LogisticRegression(**REGRESSION_SETTINGS)
         later = regression.fit(examples).transform(later)
         score = vector_to_array("probability")[1]
     else:

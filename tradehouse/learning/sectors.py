@@ -15,6 +15,8 @@ from tradehouse.operators.lookup import lookup
 from tradehouse.operators.numbering import number_in_any_order
 from tradehouse.runtime import materialize
 
+ITEM_COLUMNS = ("despacho_cifrado", "item", "oficializacion", "rubro", "mercaderia")
+
 _WORD = text(r"[\p{L}\p{M}\p{Nd}]+")
 _WORDS = f"regexp_extract_all(upper(lower(mercaderia)), {_WORD}, 0) AS words"
 
@@ -26,6 +28,7 @@ _MAX_WEIGHTS = 2**23
 def predict_sectors(items: DataFrame, cutoff: date = LAST_QUARTER) -> DataFrame:
     """Fit naive Bayes on the words of items filed before ``cutoff``; classify those filed since.
 
+    The complement variant (Rennie et al., 2003) keeps large sectors from drowning small ones.
     The prediction fills a missing ``rubro`` or questions a declared one. It is null only if no
     earlier item has both a description and a sector.
     """
@@ -42,8 +45,8 @@ def predict_sectors(items: DataFrame, cutoff: date = LAST_QUARTER) -> DataFrame:
 
     buckets = max(1, min(_MAX_WORD_BUCKETS, _MAX_WEIGHTS // sectors))
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True)
-    bayes = NaiveBayes(smoothing=0.01, rawPredictionCol="", probabilityCol="")
-    model = bayes.fit(hashing.transform(lookup(examples, labels, "rubro", "words")))
+    bayes = NaiveBayes(modelType="complement", smoothing=0.5, probabilityCol="")
+    model = bayes.fit(hashing.transform(lookup(examples, labels, "rubro")))
     predicted = model.transform(hashing.transform(later.select(*reported, "words")))
     names = labels.selectExpr("label AS prediction", "rubro AS predicted_rubro")
-    return lookup(predicted, names, "prediction", "words").select(*reported, "predicted_rubro")
+    return lookup(predicted, names, "prediction").select(*reported, "predicted_rubro")

@@ -102,7 +102,7 @@ class Role:
 
 @dataclass(frozen=True)
 class Fact:
-    """A fact table: the grain of its level, its foreign keys and the columns carried as they are."""
+    """A fact table: its level's grain, its foreign keys and the columns carried as they are."""
 
     level: Level
     roles: tuple[Role, ...]
@@ -122,8 +122,8 @@ class Fact:
         return [role for role in self.roles if role.dimension is DATE]
 
     @property
-    def lookup_roles(self) -> list[Role]:
-        """Foreign keys that have to be looked up in their dimension."""
+    def text_roles(self) -> list[Role]:
+        """Foreign keys that stand for a code or a name."""
         return [role for role in self.roles if role.dimension is not DATE]
 
     @property
@@ -133,7 +133,7 @@ class Fact:
             f"{self.key} bigint",
             *(f"{name} {types[name]}" for name in self.level.grain),
             *(f"{role.key} int" for role in self.date_roles),
-            *(f"{role.key} bigint" for role in self.lookup_roles),
+            *(f"{role.key} bigint" for role in self.text_roles),
             *(f"{name} {types[name]}" for name in self.carried),
             f"{FILING_MONTH} date",
         ]
@@ -142,6 +142,10 @@ class Fact:
     def role(self, source: str) -> Role:
         return next(role for role in self.roles if role.source == source)
 
+    def may_miss(self, dimension: Dimension) -> bool:
+        """Whether the fact's rows can hold values that the dimension lacks."""
+        return self.level is SUBITEM and not dimension.fed_by_subitems
+
 
 ITEM_FACT = Fact(
     level=ITEM,

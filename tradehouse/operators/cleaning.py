@@ -2,25 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tradehouse.functions.literals import text
+from tradehouse.functions.literals import identifier, text
 from tradehouse.functions.parsing import as_text, as_type
-from tradehouse.model.feed import Level
-from tradehouse.operators.tables import stack, union_all
+from tradehouse.model.feed import TEXT, Field, Level
+from tradehouse.operators.tables import aliased, compiled_apart, stack, union_all
 
 
-def clean(raw: DataFrame, level: Level) -> DataFrame:
-    """Read each of the level's columns in ``raw`` as its declared type; others pass through.
+def conform(headed: DataFrame, level: Level) -> DataFrame:
+    """Give text rows that still have the feed's headers the level's column names and order.
+
+    Headers are stripped and bind case-sensitively; of repeated ones the first. Unknown columns are
+    dropped and absent ones are null. This is the way in for rows from any other Spark source.
+    """
+    headers = [name.strip() for name in headed.columns]
+    by_place = headed.toDF(*(f"field_{place}" for place in range(len(headers))))
+    sources = {
+        f.name: f"field_{headers.index(f.header)}" if f.header in headers else text(None)
+        for f in level.fields
+    }
+    return by_place.selectExpr(*aliased(sources))
+
+
+def clean(raw: DataFrame, level: Level, only: Collection[str] | None = None) -> DataFrame:
+    """Read the level's columns in ``raw``, or ``only`` some, as their types; others pass through.
 
     One row comes out for every row that goes in, for a table or a stream.
     """
-    types = {field.name: field.type for field in level.fields}
-    return raw.selectExpr(
-        *(f"{as_type(n, types[n])} AS {n}" if n in types else f"`{n}`" for n in raw.columns)
-    )
+    types = {f.name: f.type for f in level.fields if only is None or f.name in only}
+    values = {
+        identifier(name): as_type(name, types[name]) if name in types else identifier(name)
+        for name in raw.columns
+    }
+    return raw.selectExpr(*aliased(compiled_apart(values)))
+
+
+def clean_once(raw: DataFrame, level: Level, columns: Sequence[str]) -> DataFrame:
+    """:func:`clean` for ``columns`` that are going to be filtered on. They come first.
+
+    Spark moves a filter below a projection by repeating the projection's expressions in it. These
+    columns pass through a generator, which stops that: each value is cleaned exactly once.
+    """
+    fence = f"inline(array(struct({', '.join(columns)})))"
+    others = (identifier(name) for name in raw.columns if name not in columns)
+    return clean(raw, level, columns).selectExpr(fence, *others)
 
 
 def loss_profile(raw: Mapping[Level, DataFrame]) -> DataFrame:
@@ -29,13 +57,7 @@ def loss_profile(raw: Mapping[Level, DataFrame]) -> DataFrame:
 
 
 def _level_profile(raw: DataFrame, level: Level) -> DataFrame:
-    outcomes = raw.selectExpr(
-        *(
-            f"""CASE WHEN {as_type(field.name, field.type)} IS NOT NULL THEN true
-                     WHEN {as_text(field.name)} IS NOT NULL THEN false END AS {field.name}"""
-            for field in level.fields
-        )
-    )
+    outcomes = raw.selectExpr(*aliased(compiled_apart({f.name: _is_kept(f) for f in level.fields})))
     counts = outcomes.selectExpr(
         "count(*) AS row_count",
         *(f"count({name}) AS given_{name}" for name in level.columns),
@@ -51,3 +73,11 @@ def _level_profile(raw: DataFrame, level: Level) -> DataFrame:
         "given - kept AS unreadable",
         "kept",
     )
+
+
+def _is_kept(field: Field) -> str:
+    """True for a value that survives cleaning, false for an unreadable one, null for none."""
+    readable = f"WHEN {as_type(field.name, field.type)} IS NOT NULL THEN true"
+    if field.type == TEXT:
+        return f"CASE {readable} END"
+    return f"CASE {readable} WHEN {as_text(field.name)} IS NOT NULL THEN false END"

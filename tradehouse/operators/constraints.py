@@ -1,18 +1,20 @@
 """Key constraints of the star schema. Parquet enforces none, so they are checked by jobs.
 
 ``members`` is the stacked table of ``dim_name``, ``sk`` and ``clave`` of all twelve dimensions.
+Each audit scans a table once and aggregates all its checks together. There is no join, so a key
+that a third of the rows hold costs no more than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehouse.functions.literals import text
-from tradehouse.model.star import DATE, DIMENSIONS, Fact
-from tradehouse.operators.tables import constant_rows, stack, union_all
+from tradehouse.functions.literals import text, text_at
+from tradehouse.model.star import DATE, DIMENSIONS, Dimension, Fact
+from tradehouse.operators.tables import stack, union_all
 from tradehouse.runtime import concurrently
 
 
@@ -23,76 +25,93 @@ class ConstraintViolation(Exception):
 def require_valid_keys(members: DataFrame, facts: Mapping[Fact, DataFrame]) -> None:
     """Raise :class:`ConstraintViolation`, naming every failed check, unless all keys hold."""
 
-    def failures(audit):
-        return audit(members, facts).where("NOT passed").drop("passed").collect()
+    def failures(audit: Callable[..., DataFrame]) -> list[str]:
+        return [str(check) for check in audit(members, facts).collect() if not check.passed]
 
-    reports = concurrently(members.sparkSession, failures, (unique_keys, foreign_keys))
-    failed = [str(check.asDict()) for report in reports for check in report]
-    if failed:
+    audits = (unique_keys, foreign_keys) if facts else (unique_keys,)
+    reports = concurrently(members.sparkSession, failures, audits)
+    if any(reports):
+        failed = (check for report in reports for check in report)
         raise ConstraintViolation("\n".join(["key checks failed:", *failed]))
 
 
 def unique_keys(members: DataFrame, facts: Mapping[Fact, DataFrame]) -> DataFrame:
     """One row per primary key and business key, with its repeats and nulls."""
-    checks = constant_rows(
-        members.sparkSession,
-        ["table_name", "key_kind"],
-        [(table.table, "primary") for table in (*facts, *DIMENSIONS)]
-        + [(dimension.table, "business") for dimension in DIMENSIONS if dimension is not DATE],
+    primary = [*facts, *DIMENSIONS]
+    tables = [*primary, *(dimension for dimension in DIMENSIONS if dimension is not DATE)]
+    is_primary = f"check_id < {len(primary)}"
+    of_members = _with_checks(members, tables).selectExpr(
+        "check_id",
+        f"IF({is_primary}, sk, NULL) AS sk",
+        f"IF({is_primary}, NULL, clave) AS clave",
+        "1 AS held",
     )
-
-    def occurrences(rows: DataFrame, table_name: str, key_kind: str, *key: str) -> DataFrame:
-        return rows.groupBy(*key).count().selectExpr(
-            f"{table_name} AS table_name",
-            f"{text(key_kind)} AS key_kind",
-            f"IF({key[-1]} IS NULL, 0, count - 1) AS surplus",
-            f"IF({key[-1]} IS NULL, count, 0) AS nulls",
-        )
-
-    values = union_all(
-        [
-            occurrences(members, "'dim_' || dim_name", "primary", "dim_name", "sk"),
-            occurrences(members, "'dim_' || dim_name", "business", "dim_name", "clave"),
-            *(occurrences(rows, text(f.table), "primary", f.key) for f, rows in facts.items()),
-        ]
+    of_facts = (
+        rows.selectExpr(str(tables.index(fact)), fact.key, "NULL", "1")
+        for fact, rows in facts.items()
     )
-    faults = values.where("surplus > 0 OR nulls > 0").groupBy(checks.columns).agg(
-        F.expr("count_if(surplus > 0) AS repeated_values"),
-        F.expr("sum(surplus) AS surplus_rows"),
-        F.expr("sum(nulls) AS null_rows"),
+    even_if_empty = _check_ids(members, tables).selectExpr("*", "NULL", "NULL", "0")
+    is_null = "(sk IS NULL AND clave IS NULL)"
+    return (
+        union_all([of_members, *of_facts, even_if_empty])
+        .groupBy("check_id", "sk", "clave")
+        .agg(F.expr("sum(held) AS held"))
+        .groupBy("check_id")
+        .agg(
+            F.expr(f"count_if(held > 1 AND NOT {is_null}) AS repeated_values"),
+            F.expr(f"sum(IF({is_null}, 0, held - 1)) AS surplus_rows"),
+            F.expr(f"sum(IF({is_null}, held, 0)) AS null_rows"),
+        )
+        .selectExpr(
+            f"{text_at('check_id', (table.table for table in tables))} AS table_name",
+            f"IF({is_primary}, 'primary', 'business') AS key_kind",
+            "* EXCEPT (check_id)",
+            f"repeated_values = 0 AND NOT ({is_primary} AND null_rows > 0) AS passed",
+        )
     )
-    passed = "repeated_values = 0 AND (null_rows = 0 OR key_kind = 'business')"
-    return checks.join(faults, checks.columns, "left").fillna(0).withColumn("passed", F.expr(passed))
 
 
 def foreign_keys(members: DataFrame, facts: Mapping[Fact, DataFrame]) -> DataFrame:
-    """One row per foreign key, with the fact rows that point to no member.
-
-    Each fact is scanned once and reduced to its distinct key values before anything is joined.
-    """
-    keys = list(enumerate((fact, role) for fact in facts for role in fact.roles))
-    checks = constant_rows(
-        members.sparkSession,
-        ["check_id", "fact_name", "key_column", "dim_name"],
-        ((check, fact.table, role.key, role.dimension.name) for check, (fact, role) in keys),
-    )
+    """One row per foreign key, with the fact rows that point to no member."""
+    checks = [(fact, role) for fact in facts for role in fact.roles]
 
-    def key_values(fact: Fact) -> DataFrame:
-        own = [(str(check), f"bigint({role.key})") for check, (of, role) in keys if of is fact]
-        return facts[fact].selectExpr(stack(own, ["check_id", "sk"]))
+    def pointers(fact: Fact) -> DataFrame:
+        keys = [(str(checks.index((fact, role))), f"bigint({role.key})") for role in fact.roles]
+        return facts[fact].selectExpr(stack(keys, ["check_id", "sk"]), "1", "false")
 
-    unresolved = (
-        union_all(map(key_values, facts))
+    targets = _with_checks(members, [role.dimension for _, role in checks]).selectExpr(
+        "check_id", "sk", "0 AS uses", "true AS resolves"
+    )
+    even_if_empty = _check_ids(members, checks).selectExpr("*", "NULL", "0", "false")
+    is_orphan = "sk IS NOT NULL AND NOT resolves"
+    return (
+        union_all([targets, *map(pointers, facts), even_if_empty])
         .groupBy("check_id", "sk")
-        .count()
-        .join(F.broadcast(checks), "check_id")
-        .join(members, ["dim_name", "sk"], "left_anti")
+        .agg(F.expr("sum(uses) AS uses"), F.expr("any(resolves) AS resolves"))
         .groupBy("check_id")
         .agg(
-            F.expr("sum(IF(sk IS NULL, 0, count)) AS orphan_rows"),
-            F.expr("count(sk) AS orphan_keys"),
-            F.expr("sum(IF(sk IS NULL, count, 0)) AS null_rows"),
+            F.expr(f"sum(IF({is_orphan}, uses, 0)) AS orphan_rows"),
+            F.expr(f"count_if({is_orphan}) AS orphan_keys"),
+            F.expr("sum(IF(sk IS NULL, uses, 0)) AS null_rows"),
+        )
+        .selectExpr(
+            f"{text_at('check_id', (fact.table for fact, _ in checks))} AS fact_name",
+            f"{text_at('check_id', (role.key for _, role in checks))} AS key_column",
+            "* EXCEPT (check_id)",
+            "orphan_rows = 0 AS passed",
         )
     )
-    report = checks.join(unresolved, "check_id", "left").drop("check_id", "dim_name").fillna(0)
-    return report.withColumn("passed", F.expr("orphan_rows = 0"))
+
+
+def _with_checks(members: DataFrame, checked: Sequence[Fact | Dimension]) -> DataFrame:
+    """Each member once per place, as ``check_id``, that its dimension has in ``checked``."""
+    places: dict[str, list[str]] = {}
+    for place, table in enumerate(checked):
+        if isinstance(table, Dimension):
+            places.setdefault(table.name, []).append(str(place))
+    cases = (f"WHEN {text(name)} THEN array({', '.join(ids)})" for name, ids in places.items())
+    return members.selectExpr("*", f"explode(CASE dim_name {' '.join(cases)} END) AS check_id")
+
+
+def _check_ids(members: DataFrame, checks: Sequence[object]) -> DataFrame:
+    return members.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id)")

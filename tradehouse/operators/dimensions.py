@@ -1,28 +1,29 @@
-"""Finding dimension members in cleaned rows and giving them surrogate keys.
+"""Finding dimension members in the feed's rows.
 
-All dimensions are handled together as one stacked table of members, in which ``dim_name`` names
-the dimension and ``clave`` is the business key. Twelve dimensions thus cost one scan per level.
+Dimensions are handled together as one stacked table of members, in which ``dim_name`` names the
+dimension and ``clave`` is the business key. Tasks reduce their rows to distinct values before
+anything is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehouse.functions import attributes
-from tradehouse.functions.literals import text, text_list
+from tradehouse.functions.literals import text, text_at
+from tradehouse.functions.parsing import as_date, as_text
 from tradehouse.model.feed import Level
 from tradehouse.model.star import (
     DATE,
     DIMENSIONS,
     OPERATION,
-    UNKNOWN_KEY,
+    Attribute,
     Dimension,
     member_sources,
 )
-from tradehouse.operators.numbering import number_in_any_order
 from tradehouse.operators.tables import aliased, constant_rows, stack, union_all
 
 KEYED_MEMBER_SCHEMA = ", ".join(
@@ -39,72 +40,14 @@ def observed_members(
     A member that comes with differing attributes takes them all from one row: the first when
     ordered by those attributes, nulls last. The unknown member keeps its own.
     """
-    described = [attribute for dimension in dimensions for attribute in dimension.attributes]
-    columns = ["dim_name", "clave", *(attribute.name for attribute in described)]
+    return _all_members(dimensions, lambda group: _mentions(cleaned, group))
 
-    def mentions(level: Level) -> list[list[str]]:
-        return [
-            [
-                text(dimension.name),
-                f"string({source})",
-                *(a.source if a in dimension.attributes else text(None) for a in described),
-            ]
-            for dimension in dimensions
-            for source in member_sources(level, dimension)
-        ]
-
-    seen = union_all(
-        rows.selectExpr(stack(mentions(level), columns))
-        for level, rows in cleaned.items()
-        if mentions(level)
-    )
-    spelled_unknown = " ".join(f"WHEN {text(d.name)} THEN {text(d.unknown)}" for d in dimensions)
-    known = seen.where(
-        f"clave IS NOT NULL AND clave IS DISTINCT FROM CASE dim_name {spelled_unknown} END"
-    ).distinct()
-    if described:
-        known = _first_variants(known, [attribute.name for attribute in described])
-    unknown = constant_rows(
-        seen.sparkSession,
-        [*columns, "is_unknown"],
-        (
-            [d.name, d.unknown, *(a.unknown if a in d.attributes else None for a in described), True]
-            for d in dimensions
-        ),
-    )
-    return known.selectExpr("*", "false AS is_unknown").unionByName(unknown)
 
-
-def assign_keys(members: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The ``members`` that ``stored`` lacks, each with a new surrogate key ``sk``.
-
-    ``stored`` has the columns of :func:`member_keys` and may hold repeats and nulls. Dates and
-    unknown members have fixed keys; the others count up from their dimension's highest key.
-    """
-    is_date = f"dim_name = {text(DATE.name)}"
-    candidates = members.selectExpr(
-        "*",
-        f"{is_date} OR is_unknown AS is_fixed",
-        f"bigint(IF({is_date}, {attributes.date_key('date(clave)')}, {UNKNOWN_KEY})) AS sk",
-    )
-    if stored is None:
-        new = candidates.selectExpr("*", "0 AS last_key")
-    else:
-        identity = f"IF({is_date}, string(sk), clave) AS identity"
-        last_keys = (
-            stored.where(f"dim_name IN ({text_list(d.name for d in DIMENSIONS)})")
-            .groupBy("dim_name")
-            .agg(F.max("sk").alias("last_key"))
-        )
-        new = (
-            candidates.selectExpr("*", identity)
-            .join(stored.selectExpr("dim_name", identity), ["dim_name", "identity"], "left_anti")
-            .join(F.broadcast(last_keys), "dim_name", "left")
-        )
-    return number_in_any_order(new, ["dim_name", "is_fixed"], "clave", "number").selectExpr(
-        "IF(is_fixed, sk, greatest(last_key, 0) + number) AS sk",
-        *(name for name in members.columns if name != "is_unknown"),
-    )
+def members_of_raw(
+    raw: Mapping[Level, DataFrame], dimensions: Sequence[Dimension] = DIMENSIONS
+) -> DataFrame:
+    """:func:`observed_members` of uncleaned rows. Only their distinct spellings are cleaned."""
+    return _all_members(dimensions, lambda group: _cleaned(_mentions(raw, group), group))
 
 
 def dimension_table(keyed_members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -120,11 +63,6 @@ def dimension_table(keyed_members: DataFrame, dimension: Dimension) -> DataFrame
     return keyed_members.where(f"dim_name = {text(dimension.name)}").selectExpr(*aliased(columns))
 
 
-def build_dimension(cleaned: Mapping[Level, DataFrame], dimension: Dimension) -> DataFrame:
-    """A single dimension's table, straight from cleaned rows."""
-    return dimension_table(assign_keys(observed_members(cleaned, [dimension])), dimension)
-
-
 def member_keys(tables: Mapping[Dimension, DataFrame]) -> DataFrame:
     """``dim_name``, ``sk`` and ``clave`` of every row of the given dimension tables."""
     return union_all(
@@ -137,7 +75,71 @@ def member_keys(tables: Mapping[Dimension, DataFrame]) -> DataFrame:
     )
 
 
-def _first_variants(variants: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Spark applies the rank filter before the shuffle too, so a task sends one row per member."""
-    by_member = Window.partitionBy("dim_name", "clave").orderBy(*map(F.asc_nulls_last, order))
-    return variants.withColumn("rank", F.row_number().over(by_member)).where("rank = 1").drop("rank")
+def _all_members(
+    dimensions: Sequence[Dimension], mentions: Callable[[Sequence[Dimension]], DataFrame]
+) -> DataFrame:
+    """Dimensions with attributes go apart, so that the many others aggregate narrow rows."""
+    plain = [dimension for dimension in dimensions if not dimension.attributes]
+    described = [dimension for dimension in dimensions if dimension.attributes]
+    if not plain or not described:
+        return _members(mentions(dimensions), dimensions)
+    return _members(mentions(described), described).unionByName(
+        _members(mentions(plain), plain), allowMissingColumns=True
+    )
+
+
+def _attributes(dimensions: Sequence[Dimension]) -> list[Attribute]:
+    return [attribute for dimension in dimensions for attribute in dimension.attributes]
+
+
+def _mentions(rows: Mapping[Level, DataFrame], dimensions: Sequence[Dimension]) -> DataFrame:
+    """The distinct combinations of dimension, business key and attributes, all as text."""
+    described = _attributes(dimensions)
+    columns = ["clave", *(attribute.name for attribute in described)]
+
+    def cells(level: Level) -> list[list[str]]:
+        return [
+            [
+                str(number),
+                f"string({source})",
+                *(a.source if a in dimension.attributes else text(None) for a in described),
+            ]
+            for number, dimension in enumerate(dimensions)
+            for source in member_sources(level, dimension)
+        ]
+
+    stacked = union_all(
+        table.selectExpr(stack(cells(level), ["number", *columns]))
+        for level, table in rows.items()
+        if cells(level)
+    )
+    name = text_at("number", (dimension.name for dimension in dimensions))
+    return stacked.distinct().selectExpr(f"{name} AS dim_name", *columns)
+
+
+def _cleaned(mentions: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The generator keeps later filters from moving the cleaning back onto every row."""
+    values = {name: as_text(name) for name in mentions.columns if name != "dim_name"}
+    if DATE in dimensions:
+        is_date = f"dim_name = {text(DATE.name)}"
+        values["clave"] = f"IF({is_date}, string({as_date('clave')}), {values['clave']})"
+    return mentions.selectExpr("dim_name", f"inline(array(struct({', '.join(aliased(values))})))")
+
+
+def _members(mentions: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    described = _attributes(dimensions)
+
+    def unknown_member(dimension: Dimension) -> list[str | bool | None]:
+        own = (a.unknown if a in dimension.attributes else None for a in described)
+        return [dimension.name, dimension.unknown, *own, True]
+
+    seen = mentions.where("clave IS NOT NULL").selectExpr("*", "false AS is_unknown")
+    unknown = constant_rows(seen.sparkSession, seen.columns, map(unknown_member, dimensions))
+    variants = seen.union(unknown).groupBy("dim_name", "clave")
+    if not described:
+        return variants.agg(F.expr("any(is_unknown) AS is_unknown"))
+    order = ", ".join(f"{a.name} IS NULL, {a.name}" for a in described)
+    first = variants.agg(F.expr(f"min(struct(NOT is_unknown, is_unknown, {order})) AS first"))
+    return first.selectExpr(
+        "dim_name", "clave", "first.is_unknown", *(f"first.{a.name}" for a in described)
+    )

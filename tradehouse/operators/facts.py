@@ -6,42 +6,41 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tradehouse.functions.attributes import date_key, month_start, or_unknown
-from tradehouse.model.star import FILING_MONTH, UNKNOWN_KEY, Dimension, Fact, Role
+from tradehouse.functions.attributes import date_key, month_start
+from tradehouse.functions.literals import text
+from tradehouse.model.star import BRAND, FILING_MONTH, UNKNOWN_KEY, Dimension, Fact, Role
+from tradehouse.operators.keys import home_key
 from tradehouse.operators.lookup import lookup
 from tradehouse.operators.tables import aliased
 
 
 def build_fact(
-    fact: Fact, cleaned: DataFrame, dimensions: Mapping[Dimension, DataFrame], after_key: int = 0
+    fact: Fact, cleaned: DataFrame, listed: Mapping[Dimension, DataFrame], after_key: int = 0
 ) -> DataFrame:
     """One fact row per cleaned row, with dates and business keys replaced by surrogate keys.
 
-    A null, or a value that its dimension lacks, points to the unknown member. The fact's own keys
-    lie above ``after_key`` and are drawn before any shuffle. They are stable under task retries as
-    long as ``cleaned`` is a scan of files, possibly filtered and projected.
+    A value gets its home key unless it is among the ``listed`` rows of its dimension. Those must
+    include every member with another key, and all members of a dimension that the fact may miss.
+    A null or a miss points to the unknown member.
+
+    The fact's own keys lie above ``after_key`` and are drawn before any shuffle. They are stable
+    under task retries as long as ``cleaned`` is a scan of files, possibly filtered and projected.
     """
-    business_keys = aliased({role.source: or_unknown(role) for role in fact.lookup_roles})
-    keys_only = cleaned.selectExpr(*business_keys)
-    rows = cleaned.selectExpr(
-        f"monotonically_increasing_id() + {after_key + 1} AS {fact.key}",
-        *fact.level.grain,
-        *aliased({role.key: date_key(role.source) for role in fact.date_roles}),
-        *business_keys,
-        *fact.carried,
-        f"{month_start('oficializacion')} AS {FILING_MONTH}",
-    )
-    for role in fact.lookup_roles:
-        members = dimensions[role.dimension].selectExpr(
-            f"{role.dimension.business_key} AS {role.source}", f"{role.dimension.key} AS {role.key}"
-        )
-        rows = lookup(rows, members, role.source, fact.key, keys_from=keys_only)
+    rows = cleaned.selectExpr("*", f"monotonically_increasing_id() + {after_key + 1} AS {fact.key}")
+    keys = {role.key: date_key(role.source) for role in fact.date_roles}
+    for role in fact.text_roles:
+        keys[role.key] = _unlisted_key(fact, role)
+        if role.dimension in listed:
+            columns = {role.source: role.dimension.business_key, role.key: role.dimension.key}
+            members = listed[role.dimension].selectExpr(*aliased(columns))
+            rows = lookup(rows, members, role.source, fact.key, keys_from=cleaned)
+            keys[role.key] = f"coalesce({role.key}, {keys[role.key]})"
     return rows.selectExpr(
         fact.key,
         *fact.level.grain,
-        *(f"coalesce({role.key}, {UNKNOWN_KEY}) AS {role.key}" for role in fact.roles),
+        *aliased(keys),
         *fact.carried,
-        FILING_MONTH,
+        f"{month_start('oficializacion')} AS {FILING_MONTH}",
     )
 
 
@@ -51,12 +50,14 @@ def with_attributes(
     dimensions: Mapping[Dimension, DataFrame],
     wanted: Mapping[Role, Mapping[str, str]],
 ) -> DataFrame:
-    """Add dimension columns to fact rows; ``wanted`` maps new names to them, role by role."""
+    """Add dimension columns to fact rows; ``wanted`` maps new names to them, role by role.
+
+    Brands go first: should they take a shuffle, the rows are then still narrow.
+    """
     rows = fact_rows
-    for role, columns in wanted.items():
-        members = dimensions[role.dimension].selectExpr(
-            f"{role.dimension.key} AS {role.key}", *aliased(columns)
-        )
+    for role in sorted(wanted, key=lambda role: role.dimension is not BRAND):
+        columns = {role.key: role.dimension.key, **wanted[role]}
+        members = dimensions[role.dimension].selectExpr(*aliased(columns))
         rows = lookup(rows, members, role.key, fact.key, keys_from=fact_rows)
     return rows
 
@@ -64,12 +65,19 @@ def with_attributes(
 def with_business_keys(
     fact: Fact, fact_rows: DataFrame, dimensions: Mapping[Dimension, DataFrame]
 ) -> DataFrame:
-    """The fact with each looked-up key shown as its member's business key."""
-    wanted = {role: {role.source: role.dimension.business_key} for role in fact.lookup_roles}
+    """The fact with each foreign key but the dates shown as its member's business key."""
+    wanted = {role: {role.source: role.dimension.business_key} for role in fact.text_roles}
     return with_attributes(fact, fact_rows, dimensions, wanted).selectExpr(
         fact.key,
         *fact.level.grain,
         *(role.key for role in fact.date_roles),
-        *(role.source for role in fact.lookup_roles),
+        *(role.source for role in fact.text_roles),
         *fact.carried,
     )
+
+
+def _unlisted_key(fact: Fact, role: Role) -> str:
+    if fact.may_miss(role.dimension):
+        return f"{UNKNOWN_KEY}L"
+    is_known = f"{role.source} != {text(role.dimension.unknown)}"
+    return f"IF({is_known}, {home_key(role.source)}, {UNKNOWN_KEY})"

@@ -1,4 +1,4 @@
-"""Audits of cleaned rows for faults that break no constraint but distort the totals."""
+"""Audits of the feed for faults that break no constraint but distort the totals."""
 
 from __future__ import annotations
 
@@ -7,82 +7,107 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehouse.functions.literals import text
+from tradehouse.functions.literals import text, text_at
+from tradehouse.functions.parsing import as_date, as_text, as_type
 from tradehouse.model.feed import SUBITEM, Level
-from tradehouse.model.star import DATE, FACTS, ITEM_FACT, Fact, Role
+from tradehouse.model.star import DATE, FACTS, ITEM_FACT, Fact
+from tradehouse.operators.cleaning import clean
+from tradehouse.operators.lookup import fits_broadcast, lookup
 from tradehouse.operators.tables import constant_rows, stack, union_all
+from tradehouse.runtime import materialize
 
 
-def grain_repeats(cleaned: Mapping[Level, DataFrame]) -> DataFrame:
+def grain_repeats(raw: Mapping[Level, DataFrame]) -> DataFrame:
     """Items and sub-items delivered more than once: in how many files and how many variants.
 
-    Rows are compared by their SHA-256, so the shuffle carries 32 bytes in place of long texts.
+    A first pass over the grain columns finds the few rows that matter. Those are then compared by
+    a 128-bit fingerprint of their cleaned values, so no shuffle carries the long texts.
     """
+    hashed = {level: rows.selectExpr("*", _grain_hash(level)) for level, rows in raw.items()}
+    hashes = union_all(rows.selectExpr("grain_hash") for rows in hashed.values())
+    repeated = hashes.groupBy("grain_hash").count().where("count > 1").drop("count")
+    repeated = materialize(repeated, "repeated-grains")
 
-    def fingerprints(level: Level) -> DataFrame:
-        content = f"to_json(struct({', '.join(level.columns)}))"
-        return cleaned[level].selectExpr(
-            f"{text(level.name)} AS nivel",
-            *(name if name in level.grain else f"int(NULL) AS {name}" for name in SUBITEM.grain),
-            "file_month",
-            f"unhex(sha2({content}, 256)) AS fingerprint",
-        )
+    def suspects(level: Level) -> DataFrame:
+        def sift(rows: DataFrame) -> DataFrame:
+            return lookup(rows, repeated, "grain_hash", how="left_semi", keys_from=hashed[level])
+
+        # Sifting first saves cleaning the other rows, unless it means shuffling them whole.
+        if fits_broadcast(repeated):
+            return _fingerprints(sift(hashed[level]), level)
+        return sift(_fingerprints(hashed[level], level))
 
     return (
-        union_all(map(fingerprints, cleaned))
+        union_all(map(suspects, raw))
         .groupBy("nivel", *SUBITEM.grain)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("file_month").alias("file_months"),
-            F.count_distinct("fingerprint").alias("variants"),
+            F.expr("count(*) AS row_count"),
+            F.expr("count(DISTINCT file_month) AS file_months"),
+            F.expr("count(DISTINCT high, low) AS variants"),
         )
         .where("row_count > 1")
     )
 
 
-def unknown_members(cleaned: Mapping[Level, DataFrame]) -> DataFrame:
+def unknown_members(raw: Mapping[Level, DataFrame]) -> DataFrame:
     """Per foreign key of both facts, the rows that fall to the unknown member, and why.
 
     Both levels are counted per value side by side. A value without item rows is one that a
     dimension fed by items alone will lack, so no dimension has to be built or joined.
     """
-    sources = list(dict.fromkeys(role.source for fact in FACTS for role in fact.roles))
+    roles = list(dict.fromkeys(role for fact in FACTS for role in fact.roles))
+    uses = {fact: f"{fact.level.name}s" for fact in FACTS}
 
-    def values(fact: Fact) -> DataFrame:
-        cells = [(str(sources.index(role.source)), *_classified(role)) for role in fact.roles]
-        return cleaned[fact.level].selectExpr(
-            f"{fact is ITEM_FACT} AS is_item",
-            stack(cells, ["source", "is_null", "is_named", "value"]),
-        )
+    def spellings(fact: Fact) -> DataFrame:
+        cells = [(str(roles.index(role)), role.source) for role in fact.roles]
+        counts = (f"{int(of is fact)} AS {name}" for of, name in uses.items())
+        return raw[fact.level].selectExpr(stack(cells, ["role", "value"]), *counts)
 
-    per_value = (
-        union_all(map(values, FACTS))
-        .groupBy("source", "is_null", "is_named", "value")
-        .agg(F.expr("count_if(is_item) AS items"), F.expr("count_if(NOT is_item) AS subitems"))
+    def per_value(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("role", "value").agg(*(F.sum(n).alias(n) for n in uses.values()))
+
+    is_date = f"{text_at('role', (role.dimension.name for role in roles))} = {text(DATE.name)}"
+    cleaned = f"IF({is_date}, string({as_date('value')}), {as_text('value')})"
+    spelled = per_value(union_all(map(spellings, FACTS)))
+    values = per_value(spelled.withColumn("value", F.expr(cleaned)))
+    keys = constant_rows(
+        values.sparkSession,
+        ["role", "fact_name", "key_column", "unknown", "may_miss"],
+        (
+            (roles.index(r), fact.table, r.key, r.dimension.unknown, fact.may_miss(r.dimension))
+            for fact in FACTS
+            for r in fact.roles
+        ),
     )
-    by_fact = [(text(fact.table), f"{fact.level.name}s") for fact in FACTS]
-    counts = (
-        per_value.selectExpr("*", stack(by_fact, ["fact_name", "uses"]))
-        .groupBy("fact_name", "source")
+    even_if_empty = keys.selectExpr("role", "NULL", "0", "0")
+    return (
+        values.union(even_if_empty)
+        .join(F.broadcast(keys), "role")
+        .selectExpr("*", f"IF(fact_name = {text(ITEM_FACT.table)}, items, subitems) AS uses")
+        .groupBy("fact_name", "key_column")
         .agg(
             F.expr("sum(uses) AS row_count"),
-            F.expr("sum(IF(is_null, uses, 0)) AS null_source"),
-            F.expr("sum(IF(is_named, uses, 0)) AS named_unknown"),
-            F.expr("sum(IF(items = 0 AND value IS NOT NULL AND NOT is_named, uses, 0)) AS unmatched"),
+            F.expr("sum(IF(value IS NULL, uses, 0)) AS null_source"),
+            F.expr("sum(IF(value = unknown, uses, 0)) AS named_unknown"),
+            F.expr("sum(IF(may_miss AND items = 0 AND value != unknown, uses, 0)) AS unmatched"),
         )
+        .selectExpr("*", "null_source + named_unknown + unmatched AS unknown_rows")
     )
-    keys = constant_rows(
-        counts.sparkSession,
-        ["fact_name", "source", "key_column"],
-        ((f.table, sources.index(role.source), role.key) for f in FACTS for role in f.roles),
-    )
-    report = keys.join(counts, ["fact_name", "source"], "left").drop("source").fillna(0)
-    return report.withColumn("unknown_rows", F.expr("null_source + named_unknown + unmatched"))
 
 
-def _classified(role: Role) -> tuple[str, str, str]:
-    """Whether a value is null, whether it names the unknown member, and itself if it can miss."""
-    dimension = role.dimension
-    is_named = "false" if dimension is DATE else f"{role.source} <=> {text(dimension.unknown)}"
-    value = text(None) if dimension.fed_by_subitems else role.source
-    return f"{role.source} IS NULL", is_named, value
+def _grain_hash(level: Level) -> str:
+    grain = [as_type(field.name, field.type) for field in level.fields if field.name in level.grain]
+    return f"xxhash64({text(level.name)}, {', '.join(grain)}) AS grain_hash"
+
+
+def _fingerprints(raw: DataFrame, level: Level) -> DataFrame:
+    """Spark's hash skips nulls, so it is also given a bit for each column that is null."""
+    nulls = " + ".join(f"{1 << n}L * int({name} IS NULL)" for n, name in enumerate(level.columns))
+    content = ", ".join([nulls, *level.columns])
+    return clean(raw, level).selectExpr(
+        f"{text(level.name)} AS nivel",
+        *(name if name in level.grain else f"int(NULL) AS {name}" for name in SUBITEM.grain),
+        "file_month",
+        "grain_hash",
+        *(f"xxhash64({text(half)}, {content}) AS {half}" for half in ("high", "low")),
+    )

@@ -19,7 +19,7 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
-    spread_by: str,
+    spread_by: str = "monotonically_increasing_id()",
     *,
     how: str = "left",
     keys_from: DataFrame | None = None,
@@ -28,8 +28,12 @@ def lookup(
 
     A table that is measurably small is broadcast, so the rows stay where they are. Otherwise both
     sides are shuffled, and the rows of frequent keys are spread over several tasks by the hash of
-    ``spread_by``, a column that differs from row to row. Key frequencies are counted on
+    ``spread_by``, an expression that differs from row to row. The default suits rows that come
+    straight from files, whose order a retried task repeats. Key frequencies are counted on
     ``keys_from`` when that is a cheaper way to the same key column.
+
+    A query that uses none of the table's columns does not pay for the shuffle: Spark drops a left
+    join whose right side it can see to be unique.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
@@ -41,7 +45,7 @@ def lookup(
         return with_salts.withColumn("salt", F.expr(salt)).drop("key_hash", "salts")
 
     spread = salted(rows, f"pmod(xxhash64({spread_by}), nvl(salts, 1))")
-    repeated = salted(table, "explode(sequence(0, nvl(salts, 1) - 1))")
+    repeated = salted(table, "explode(sequence(0, nvl(salts, 1) - 1))").dropDuplicates([key, "salt"])
     return spread.join(repeated.hint("merge"), [key, "salt"], how).drop("salt")
 
 

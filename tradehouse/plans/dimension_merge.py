@@ -2,53 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 
-from tradehouse.model.feed import Level
-from tradehouse.model.star import SMALL_DIMENSIONS, Dimension
-from tradehouse.operators.dimensions import (
-    assign_keys,
-    dimension_table,
-    member_keys,
-    observed_members,
-)
+from tradehouse.analytics.star import StoredStar
+from tradehouse.model.star import DIMENSIONS, Dimension
+from tradehouse.operators.dimensions import dimension_table, member_keys
+from tradehouse.operators.keys import continue_keys
+from tradehouse.plans.star_load import dimension_names
 from tradehouse.runtime import materialize
 from tradehouse.sources.warehouse import Table, Warehouse
 
 STACKED_CODES = "dim_codes"
 
 
-def merge_dimension(
-    warehouse: Warehouse, dimension: Dimension, cleaned: Mapping[Level, DataFrame]
-) -> DataFrame:
-    """Append the members that the stored dimension lacks, and return them.
+def merge_dimension(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Append those of the stacked ``members`` that the stored dimension lacks, and return them.
 
-    Merging the same rows again appends nothing.
+    Merging the same members again appends nothing.
     """
     stored = member_keys({dimension: warehouse.read(dimension.table)})
-    new = assign_keys(observed_members(cleaned, [dimension]), stored)
+    new = continue_keys(members, stored)
     return warehouse.append(dimension.table, dimension_table(new, dimension))
 
 
-def merge_stacked_codes(warehouse: Warehouse, cleaned: Mapping[Level, DataFrame]) -> DataFrame:
+def merge_stacked_codes(warehouse: Warehouse, members: DataFrame) -> DataFrame:
     """Like :func:`merge_dimension`, for the table that stacks the ten small dimensions."""
     stored = warehouse.read(STACKED_CODES)
-    new = assign_keys(observed_members(cleaned, SMALL_DIMENSIONS), stored)
-    return warehouse.append(STACKED_CODES, new.select(stored.columns))
+    return warehouse.append(STACKED_CODES, continue_keys(members, stored).select(stored.columns))
 
 
-def write_new_members(
-    warehouse: Warehouse, dimensions: Sequence[Dimension], cleaned: Mapping[Level, DataFrame]
-) -> dict[str, Table]:
-    """Write the members that several dimensions lack, for the caller to commit with its facts.
+def write_new_members(warehouse: Warehouse, members: DataFrame) -> dict[str, Table]:
+    """Write the members that any dimension lacks, for the caller to commit with its facts.
 
     Dimensions that gain nothing are left out.
     """
-    stored = member_keys({dimension: warehouse.read(dimension.table) for dimension in dimensions})
-    new = materialize(assign_keys(observed_members(cleaned, dimensions), stored), "members")
-    growing = {row.dim_name for row in new.select("dim_name").distinct().collect()}
+    stored = member_keys(StoredStar(warehouse).dimensions())
+    new = materialize(continue_keys(members, stored), "members")
+    growing = dimension_names(new)
     return warehouse.write_all(
-        {d.table: dimension_table(new, d) for d in dimensions if d.name in growing}
+        {d.table: dimension_table(new, d) for d in DIMENSIONS if d.name in growing}
     )

@@ -25,7 +25,7 @@ class LatestItems:
 
     Rewriting the table for every month would cost the square of its size over a year. A month's
     rows are therefore stored as pending versions, which :meth:`read` already takes into account,
-    and are merged into the table once they cover as many months as it does.
+    and are merged into the table once they cover more months than it does.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -48,7 +48,7 @@ class LatestItems:
         new = items.where(~F.col("file_month").isin(self.applied_months))
         new = new.selectExpr(*ITEM.columns, "file_month")
         rows = {
-            PENDING_VERSIONS: new.where(_HAS_KEY).withColumn("first_file_month", F.col("file_month")),
+            PENDING_VERSIONS: new.where(_HAS_KEY).selectExpr("*", "file_month AS first_file_month"),
             WITHOUT_KEY: new.where(f"NOT ({_HAS_KEY})"),
         }
         written = concurrently(
@@ -59,8 +59,8 @@ class LatestItems:
                 append={name: parts[month] for name, parts in zip(rows, written) if month in parts},
                 marks={LATEST_ITEMS: [*self.applied_months, month]},
             )
-            if 2 * self._pending_months() > len(self.applied_months):
-                self.merge_pending()
+        if 2 * self._pending_months() > len(self.applied_months):
+            self.merge_pending()
 
     def merge_pending(self) -> None:
         """Fold the pending versions into the table, which makes reading it a plain scan."""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehouse.analytics.star import MEASURES, summed
 from tradehouse.functions.attributes import month_start, or_unknown, year_month
+from tradehouse.model.measures import addends_of
 from tradehouse.model.star import ITEM_FACT
+from tradehouse.operators.totals import summed, totals_by
 from tradehouse.sources.warehouse import Warehouse
 
 RUNNING_TOTALS = "agg_pais_mensual_running"
@@ -19,6 +20,8 @@ _SCHEMA = (
     "items bigint, cif_usd decimal(28,2), fob_usd decimal(28,2), last_file_month int"
 )
 
+ITEM_COLUMNS = ("pais_origen", "oficializacion", "operacion", "file_month", *addends_of(_SUMS))
+
 
 def merge_months(warehouse: Warehouse, items: DataFrame) -> DataFrame:
     """Add each ``file_month`` of the cleaned ``items`` to the stored totals, and return those.
@@ -45,13 +48,10 @@ def merge_months(warehouse: Warehouse, items: DataFrame) -> DataFrame:
 
 def _totals_by_file(items: DataFrame) -> DataFrame:
     """What each monthly file adds; the items are scanned once however many months they span."""
-    return (
-        items.groupBy(
-            F.expr(f"{or_unknown(ITEM_FACT.role('pais_origen'))} AS pais_origen"),
-            F.expr(f"{month_start('oficializacion')} AS anio_mes"),
-            F.expr(f"{or_unknown(ITEM_FACT.role('operacion'))} AS operacion"),
-            F.expr("file_month AS last_file_month"),
-        )
-        .agg(*(F.expr(f"{MEASURES[name].sql} AS {name}") for name in _SUMS))
-        .withColumn("anio_mes", F.expr(year_month("anio_mes")))
-    )
+    group = [
+        f"{or_unknown(ITEM_FACT.role('pais_origen'))} AS pais_origen",
+        f"{month_start('oficializacion')} AS anio_mes",
+        f"{or_unknown(ITEM_FACT.role('operacion'))} AS operacion",
+        "file_month AS last_file_month",
+    ]
+    return totals_by(items, group, _SUMS).withColumn("anio_mes", F.expr(year_month("anio_mes")))

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehouse.analytics.analyses import standard_analyses
-from tradehouse.analytics.star import Star, StoredStar
-from tradehouse.analytics.summaries import AGGREGATES, VIEWS
+from tradehouse.analytics.star import Star, StoredStar, SummarizedStar, item_fact_version
+from tradehouse.analytics.summaries import VIEWS
 from tradehouse.model.feed import DEFAULT_YEAR
+from tradehouse.model.measures import AGGREGATES
 from tradehouse.runtime import SQL_SCHEMA, concurrently
 from tradehouse.sources.warehouse import Table, Warehouse
 
 # Second names under which the facts answer in SQL.
 _SQL_ALIASES = {"fact_aduana_item": "fact_item", "fact_aduana_subitem": "fact_subitem"}
 
+_ROW_ORDER = "row_order"
+
 
 def publish(tables: Mapping[str, DataFrame]) -> None:
     """Make each table queryable by its name in the session's SQL."""
@@ -40,38 +44,45 @@ def publish_warehouse(warehouse: Warehouse) -> None:
 
 def store_aggregates(warehouse: Warehouse, star: Star, names: Iterable[str] = AGGREGATES) -> None:
     """Replace the named aggregates, all at once, by the totals of ``star``, and publish them."""
-    written = warehouse.write_all({name: AGGREGATES[name](star) for name in names})
-    warehouse.commit(replace=written)
-    publish({name: warehouse.read(name) for name in written})
+    names = list(names)
+
+    def write(name: str) -> Table:
+        return warehouse.write(name, star.totals(*AGGREGATES[name]))
+
+    versions = dict.fromkeys(names, item_fact_version(warehouse))
+    written = concurrently(warehouse.spark, write, names)
+    warehouse.commit(replace=dict(zip(names, written)), marks=versions)
+    publish({name: warehouse.read(name) for name in names})
 
 
 def refresh_olap(warehouse: Warehouse) -> None:
     """Bring the six views and the four aggregates up to date with the stored facts."""
     star = StoredStar(warehouse)
-    store_aggregates(warehouse, star)
-    publish_views(star)
+    steps = (partial(store_aggregates, warehouse), publish_views)
+    concurrently(warehouse.spark, lambda step: step(star), steps)
 
 
-def deliver_analyses(warehouse: Warehouse, year: int = DEFAULT_YEAR) -> dict[str, DataFrame]:
+def deliver_analyses(warehouse: Warehouse, year: int = DEFAULT_YEAR) -> list[str]:
     """Run the 24 analyses on the stored warehouse and store each as ``analysis_<code>``.
 
-    Returns the stored results by code. See :func:`read_analysis`.
+    Returns their codes, for :func:`read_analysis`.
     """
-    star = StoredStar(warehouse)
+    star = SummarizedStar(warehouse)
     analyses = standard_analyses(year)
 
     def write(code: str) -> Table:
-        in_order = analyses[code](star).withColumn("row_order", F.monotonically_increasing_id())
+        in_order = analyses[code](star).withColumn(_ROW_ORDER, F.monotonically_increasing_id())
         return warehouse.write(_analysis_table(code), in_order)
 
     written = concurrently(warehouse.spark, write, analyses)
     warehouse.commit(replace=dict(zip(map(_analysis_table, analyses), written)))
-    return {code: read_analysis(warehouse, code) for code in analyses}
+    return list(analyses)
 
 
-def read_analysis(warehouse: Warehouse, code: str) -> DataFrame:
-    """A delivered result, in the row order of its analysis."""
-    return warehouse.read(_analysis_table(code)).orderBy("row_order").drop("row_order")
+def read_analysis(warehouse: Warehouse, code: str, *, ordered: bool = True) -> DataFrame:
+    """A delivered result, by default in the row order of its analysis."""
+    rows = warehouse.read(_analysis_table(code))
+    return (rows.orderBy(_ROW_ORDER) if ordered else rows).drop(_ROW_ORDER)
 
 
 def _analysis_table(code: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from tradehouse.model.feed import LEVELS
 from tradehouse.operators.cleaning import clean
 from tradehouse.operators.tables import union_all
+from tradehouse.runtime import side_by_side
 from tradehouse.sources.monthly_feed import MonthlyFeed
-from tradehouse.sources.warehouse import Warehouse
+from tradehouse.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +25,21 @@ STAGING_SCHEMAS = {lv.staging_table: f"{lv.clean_schema}, file_path string" for
 
 def load_staging(warehouse: Warehouse, feed: MonthlyFeed) -> None:
     """Append the feed's kept records to staging, and its over-long ones to ``rejected_records``."""
-    feed.warn_of_missing_files()
-    rows = {lv.staging_table: clean(feed.rows(lv).drop("record_id"), lv) for lv in LEVELS}
-    written = warehouse.write_all(rows | {REJECTED_RECORDS: feed.rejected_records()})
+
+    def stage(level: Level) -> Table:
+        raw = feed.rows(level).drop("record_id")
+        return warehouse.write(level.staging_table, clean(raw, level))
+
+    def report_faults() -> Table:
+        feed.warn_of_missing_files()
+        rejected = warehouse.write(REJECTED_RECORDS, feed.rejected_records())
+        warn_of_rejected(warehouse.scan(rejected))
+        return rejected
+
+    writes = {level.staging_table: partial(stage, level) for level in LEVELS}
+    written = side_by_side(warehouse.spark, writes | {REJECTED_RECORDS: report_faults})
     warehouse.create_missing(STAGING_SCHEMAS)
     warehouse.commit(append=written)
-    warn_of_rejected(warehouse.scan(written[REJECTED_RECORDS]))
 
 
 def warn_of_rejected(rejected: DataFrame) -> None:
@@ -57,5 +68,5 @@ def load_report(warehouse: Warehouse, feed: MonthlyFeed) -> DataFrame:
             F.expr("count_if(is_undated) AS rows_undated"),
         )
     )
-    files = feed.files().selectExpr("file_path", "'stg_' || nivel AS table_name")
+    files = feed.catalog.selectExpr("file_path", "'stg_' || nivel AS table_name")
     return files.join(counts, "file_path", "left").fillna(0)

@@ -8,29 +8,32 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tradehouse.analytics.star import StoredStar
-from tradehouse.analytics.summaries import AGGREGATES
 from tradehouse.model.feed import Level
+from tradehouse.model.measures import AGGREGATES
 from tradehouse.model.star import DIMENSIONS, FACTS, FILING_MONTH, Fact
+from tradehouse.operators.cleaning import clean
 from tradehouse.operators.constraints import require_valid_keys
 from tradehouse.operators.dimensions import (
     KEYED_MEMBER_SCHEMA,
-    assign_keys,
     dimension_table,
     member_keys,
-    observed_members,
+    members_of_raw,
 )
 from tradehouse.operators.facts import build_fact
+from tradehouse.operators.keys import assign_keys, is_displaced
 from tradehouse.runtime import concurrently, materialize
 from tradehouse.sources.warehouse import Table, Warehouse, schema_of
 
+_DISPLACED = "dimensions with displaced keys"
+
 
 def load_star(
-    warehouse: Warehouse, cleaned: Mapping[Level, DataFrame], facts: Sequence[Fact] = FACTS
+    warehouse: Warehouse, raw: Mapping[Level, DataFrame], facts: Sequence[Fact] = FACTS
 ) -> StoredStar:
-    """Replace the dimensions and facts in one step, provided that all their keys hold."""
+    """Replace the dimensions and facts by those of ``raw`` rows, provided that all keys hold."""
     draft = warehouse.draft(uuid.uuid4().hex)
-    store_dimensions(draft, cleaned)
-    store_facts(draft, cleaned, facts)
+    store_dimensions(draft, members_of_raw(raw))
+    store_facts(draft, {fact: clean(raw[fact.level], fact.level) for fact in facts})
     publish_star(warehouse, draft)
     return StoredStar(warehouse)
 
@@ -42,24 +45,37 @@ def declare_star(warehouse: Warehouse, facts: Sequence[Fact] = FACTS) -> None:
     warehouse.create_missing(schemas | {fact.table: fact.schema for fact in facts})
 
 
-def store_dimensions(warehouse: Warehouse, cleaned: Mapping[Level, DataFrame]) -> None:
-    """Replace the twelve dimensions; their keys start again from 1."""
-    members = materialize(assign_keys(observed_members(cleaned)), "members")
-    tables = {dimension.table: dimension_table(members, dimension) for dimension in DIMENSIONS}
-    warehouse.commit(replace=warehouse.write_all(tables))
+def store_dimensions(warehouse: Warehouse, members: DataFrame) -> None:
+    """Replace the twelve dimensions by the stacked ``members``, keyed afresh."""
+    keyed = materialize(assign_keys(members), "members")
+    tables = {dimension.table: dimension_table(keyed, dimension) for dimension in DIMENSIONS}
+    displaced = dimension_names(keyed.where(is_displaced("sk")))
+    warehouse.commit(replace=warehouse.write_all(tables), marks={_DISPLACED: displaced})
 
 
-def store_facts(
-    warehouse: Warehouse, cleaned: Mapping[Level, DataFrame], facts: Sequence[Fact] = FACTS
-) -> None:
-    """Replace facts, keyed by the stored dimensions. Each is committed as soon as it is whole."""
-    dimensions = StoredStar(warehouse).dimensions()
+def dimension_names(members: DataFrame) -> list[str]:
+    """Which of the twelve dimensions occur among stacked members."""
+    return sorted(row.dim_name for row in members.selectExpr("dim_name").distinct().collect())
+
+
+def store_facts(warehouse: Warehouse, cleaned: Mapping[Fact, DataFrame]) -> None:
+    """Replace facts by the rows whose members :func:`store_dimensions` has just stored.
+
+    Each fact is committed as soon as it is whole.
+    """
 
     def store(fact: Fact) -> None:
-        rows = build_fact(fact, cleaned[fact.level], dimensions)
+        listed = {}
+        for dimension in {role.dimension for role in fact.text_roles}:
+            if fact.may_miss(dimension):
+                listed[dimension] = warehouse.read(dimension.table)
+            elif dimension.name in warehouse.marks[_DISPLACED]:
+                displaced = warehouse.read(dimension.table).where(is_displaced(dimension.key))
+                listed[dimension] = materialize(displaced, "displaced-members")
+        rows = build_fact(fact, cleaned[fact], listed)
         warehouse.commit(replace={fact.table: warehouse.write(fact.table, rows, FILING_MONTH)})
 
-    concurrently(warehouse.spark, store, facts)
+    concurrently(warehouse.spark, store, cleaned)
 
 
 def validate_star(warehouse: Warehouse) -> None:

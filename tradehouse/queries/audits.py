@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradehouse.analytics import plausibility
+from tradehouse.model.feed import ITEM
 from tradehouse.operators import constraints, feed_audits
+from tradehouse.queries.workspace import items
 from tradehouse.sources.landed import LandedTables
 
 
@@ -22,9 +25,19 @@ def foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def grain_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Items and sub-items that came more than once, and so count repeatedly in every total."""
-    return feed_audits.grain_repeats(LandedTables(spark, folder).cleaned_levels())
+    return feed_audits.grain_repeats(LandedTables(spark, folder).raw_levels())
 
 
 def unknown_members(spark: SparkSession, folder: str) -> DataFrame:
     """How many fact rows fall to the unknown member for each foreign key, and why."""
-    return feed_audits.unknown_members(LandedTables(spark, folder).cleaned_levels())
+    return feed_audits.unknown_members(LandedTables(spark, folder).raw_levels())
+
+
+def implausible_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Per monthly file, how many items have values, taxes, weights or dates that do not add up."""
+    return plausibility.rule_failures(LandedTables(spark, folder).cleaned(ITEM))
+
+
+def sector_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tariff codes seen under several sectors, and whether the dimension took a minority one."""
+    return plausibility.sector_conflicts(items(spark, folder, "posicion", "rubro"))

@@ -7,21 +7,29 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradehouse.analytics.summaries import AGGREGATES, VIEWS
+from tradehouse.analytics.star import FeedStar
+from tradehouse.analytics.summaries import VIEWS
 from tradehouse.functions.literals import text
 from tradehouse.model.feed import ITEM
+from tradehouse.model.measures import AGGREGATES
 from tradehouse.model.star import FACTS, ITEM_FACT
+from tradehouse.operators.dimensions import members_of_raw
 from tradehouse.operators.tables import no_rows, shapes, tally, union_all
-from tradehouse.plans import exports
+from tradehouse.plans import exports, monthly_totals
 from tradehouse.plans.latest_items import LatestItems
-from tradehouse.plans.monthly_totals import merge_months
 from tradehouse.plans.rebuild import control_totals, monthly_control_totals, rebuild
-from tradehouse.plans.reporting import deliver_analyses, refresh_olap, store_aggregates
+from tradehouse.plans.reporting import (
+    deliver_analyses,
+    read_analysis,
+    refresh_olap,
+    store_aggregates,
+)
 from tradehouse.plans.sql_scripts import run_scripts
 from tradehouse.plans.staging import load_report, load_staging
+from tradehouse.plans.star_load import store_dimensions
 from tradehouse.plans.yearly import run_year
 from tradehouse.queries.workspace import new_warehouse, stored_star
-from tradehouse.runtime import scratch_folder
+from tradehouse.runtime import scratch_folder, side_by_side
 from tradehouse.sources.landed import LandedTables
 from tradehouse.sources.monthly_feed import MonthlyFeed
 from tradehouse.sources.warehouse import Warehouse
@@ -79,11 +87,21 @@ def olap_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the dimensions and aggregates as CSV, and measure what reads back."""
-    star, gold = stored_star(spark, folder, ITEM_FACT), scratch_folder(spark, "gold")
-    store_aggregates(star.warehouse, star)
-    exports.export_gold(star.warehouse, gold)
-    read_back = {name: exports.read_gold(star.warehouse, gold, name) for name in exports.GOLD_TABLES}
+    """Export the dimensions and aggregates as CSV, and measure what reads back.
+
+    Gold holds no facts, so none are built: the aggregates come straight from the landed rows.
+    """
+    warehouse, gold = new_warehouse(spark), scratch_folder(spark, "gold")
+    raw = LandedTables(spark, folder).raw_levels()
+    side_by_side(
+        spark,
+        {
+            "dimensions": lambda: store_dimensions(warehouse, members_of_raw(raw)),
+            "aggregates": lambda: store_aggregates(warehouse, FeedStar(raw)),
+        },
+    )
+    exports.export_gold(warehouse, gold)
+    read_back = {name: exports.read_gold(warehouse, gold, name) for name in exports.GOLD_TABLES}
     return shapes(read_back).withColumnRenamed("name", "table_name")
 
 
@@ -91,7 +109,9 @@ def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver the 24 analyses from one stored warehouse, and measure each result."""
     warehouse = stored_star(spark, folder, *FACTS).warehouse
     refresh_olap(warehouse)
-    return shapes(deliver_analyses(warehouse)).withColumnRenamed("name", "analysis")
+    codes = deliver_analyses(warehouse)
+    delivered = {code: read_analysis(warehouse, code, ordered=False) for code in codes}
+    return shapes(delivered).withColumnRenamed("name", "analysis")
 
 
 def whole_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,4 +151,5 @@ def latest_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Build the country-by-month aggregate by merging in one monthly file after another."""
-    return merge_months(new_warehouse(spark), LandedTables(spark, folder).cleaned(ITEM))
+    items = LandedTables(spark, folder).cleaned(ITEM, monthly_totals.ITEM_COLUMNS)
+    return monthly_totals.merge_months(new_warehouse(spark), items)

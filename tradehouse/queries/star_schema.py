@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradehouse.model import star
-from tradehouse.model.feed import ITEM, LEVELS, Level
+from tradehouse.model.feed import ITEM, LEVELS
 from tradehouse.model.star import Dimension, Fact
-from tradehouse.operators.dimensions import assign_keys, build_dimension, observed_members
+from tradehouse.operators.dimensions import dimension_table, members_of_raw
 from tradehouse.operators.facts import with_business_keys
+from tradehouse.operators.keys import assign_keys
 from tradehouse.plans.dimension_merge import STACKED_CODES, merge_dimension, merge_stacked_codes
 from tradehouse.queries.workspace import new_warehouse, stored_star
 from tradehouse.sources.landed import LandedTables
@@ -46,8 +47,8 @@ def brands(spark: SparkSession, folder: str) -> DataFrame:
 
 def code_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Regimes, offices, transport modes, channels, units and trade agreements, stacked."""
-    members = observed_members(LandedTables(spark, folder).cleaned_levels(ITEM), star.CODE_LISTS)
-    return assign_keys(members).select("dim_name", "sk", "clave")
+    members = _members(spark, folder, *star.CODE_LISTS)
+    return assign_keys(members).selectExpr("dim_name", "sk", "clave")
 
 
 def item_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,18 +73,19 @@ def merged_brands(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Last year's ten small dimensions with this year's new dates, countries and codes added."""
-    landed, warehouse = LandedTables(spark, folder), new_warehouse(spark)
-    stored = warehouse.replace(STACKED_CODES, landed.prior(STACKED_CODES))
-    return _old_and_new(stored, merge_stacked_codes(warehouse, landed.cleaned_levels()), "sk")
+    warehouse = new_warehouse(spark)
+    stored = warehouse.replace(STACKED_CODES, LandedTables(spark, folder).prior(STACKED_CODES))
+    new = merge_stacked_codes(warehouse, _members(spark, folder, *star.SMALL_DIMENSIONS))
+    return _old_and_new(stored, new, "sk")
 
 
-def _feeding(spark: SparkSession, folder: str, dimension: Dimension) -> dict[Level, DataFrame]:
-    levels = LEVELS if dimension.fed_by_subitems else [ITEM]
-    return LandedTables(spark, folder).cleaned_levels(*levels)
+def _members(spark: SparkSession, folder: str, *dimensions: Dimension) -> DataFrame:
+    levels = LEVELS if any(dimension.fed_by_subitems for dimension in dimensions) else [ITEM]
+    return members_of_raw(LandedTables(spark, folder).raw_levels(*levels), dimensions)
 
 
 def _dimension(spark: SparkSession, folder: str, dimension: Dimension) -> DataFrame:
-    return build_dimension(_feeding(spark, folder, dimension), dimension)
+    return dimension_table(assign_keys(_members(spark, folder, dimension)), dimension)
 
 
 def _readable_fact(spark: SparkSession, folder: str, fact: Fact) -> DataFrame:
@@ -94,7 +96,7 @@ def _readable_fact(spark: SparkSession, folder: str, fact: Fact) -> DataFrame:
 def _merged(spark: SparkSession, folder: str, dimension: Dimension) -> DataFrame:
     warehouse = new_warehouse(spark)
     stored = warehouse.replace(dimension.table, LandedTables(spark, folder).prior(dimension.table))
-    new = merge_dimension(warehouse, dimension, _feeding(spark, folder, dimension))
+    new = merge_dimension(warehouse, dimension, _members(spark, folder, dimension))
     return _old_and_new(stored, new, dimension.key)
 
 

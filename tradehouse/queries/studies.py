@@ -4,33 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradehouse.analytics import comparisons, estimates, summaries
-from tradehouse.analytics.brands import spelling_groups
-from tradehouse.analytics.prices import trimmed_price_per_kilo
-from tradehouse.learning.clearance_days import predict_clearance_days
-from tradehouse.learning.red_channel import score_red_channel
-from tradehouse.learning.sectors import predict_sectors
-from tradehouse.model.feed import ITEM, SUBITEM
+from tradehouse.analytics import brands, comparisons, cube, estimates, partners, prices
+from tradehouse.learning import clearance_days, red_channel, sectors
+from tradehouse.model.feed import ITEM
 from tradehouse.model.star import ITEM_FACT, PRODUCT
-from tradehouse.queries.workspace import feed_star
+from tradehouse.queries.workspace import feed_star, items, subitems
 from tradehouse.sources.landed import LandedTables
 
 
 def level_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Items without detail, detail without items, and FOB values that the detail does not match."""
-    landed = LandedTables(spark, folder)
-    return comparisons.reconcile_levels(landed.cleaned(ITEM), landed.cleaned(SUBITEM))
+    return comparisons.reconcile_levels(
+        items(spark, folder, *ITEM.grain, "fob_usd"),
+        subitems(spark, folder, *ITEM.grain, "cantidad_subitem", "precio_unitario"),
+    )
 
 
 def declarations(spark: SparkSession, folder: str) -> DataFrame:
     """Both levels rolled up to one row per customs declaration."""
-    landed = LandedTables(spark, folder)
-    return comparisons.summarize_declarations(landed.cleaned(ITEM), landed.cleaned(SUBITEM))
+    details = ("posicion", "oficializacion", "cancelacion", "imponible_usd", "total")
+    return comparisons.summarize_declarations(
+        items(spark, folder, "despacho_cifrado", *details),
+        subitems(spark, folder, "despacho_cifrado"),
+    )
 
 
 def trade_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Every subtotal by month, operation, origin and sector, for drill-down in dashboards."""
-    return summaries.trade_cube(feed_star(spark, folder, ITEM))
+    products = feed_star(spark, folder, ITEM).totals(["posicion_ncm", "rubro"], ["items"])
+    return cube.trade_cube(items(spark, folder, *cube.ITEM_COLUMNS), products)
 
 
 def tariff_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,42 +43,67 @@ def tariff_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def trade_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports to each partner country less imports from it."""
+    return partners.trade_balance(feed_star(spark, folder, ITEM))
+
+
+def origin_dependence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each imported tariff code comes from its single largest origin."""
+    return partners.origin_dependence(feed_star(spark, folder, ITEM))
+
+
+def effective_tax_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The duty and taxes that imports really pay under each trade agreement, by origin."""
+    return partners.effective_tax_rates(feed_star(spark, folder, ITEM))
+
+
 def monthly_distincts(spark: SparkSession, folder: str) -> DataFrame:
     """About how many declarations, items and brands each month's sub-items cover."""
-    return estimates.monthly_distincts(LandedTables(spark, folder).cleaned(SUBITEM))
+    rows = subitems(spark, folder, *ITEM.grain, "oficializacion", "marca_subitem")
+    return estimates.monthly_distincts(rows)
 
 
 def clearance_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median and tail clearance times for each customs office and inspection channel."""
-    return estimates.clearance_percentiles(LandedTables(spark, folder).cleaned(ITEM))
+    rows = items(spark, folder, "aduana", "canal", "oficializacion", "cancelacion")
+    return estimates.clearance_percentiles(rows)
 
 
 def unit_price_bands(spark: SparkSession, folder: str) -> DataFrame:
     """The usual range of unit prices per tariff code and unit, a yardstick for declared values."""
-    return estimates.unit_price_bands(LandedTables(spark, folder).cleaned(SUBITEM))
+    rows = subitems(spark, folder, "posicion", "unidad_medida", "precio_unitario")
+    return estimates.unit_price_bands(rows)
 
 
 def brand_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The spellings of each free-text brand under one name."""
-    landed = LandedTables(spark, folder)
-    return spelling_groups(landed.cleaned(ITEM), landed.cleaned(SUBITEM))
+    return brands.spelling_groups(
+        items(spark, folder, "marca_item"), subitems(spark, folder, "marca_subitem")
+    )
 
 
 def trimmed_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each tariff code's import price per kilo, with outlying declarations discarded."""
-    return trimmed_price_per_kilo(LandedTables(spark, folder).cleaned(ITEM))
+    return prices.trimmed_price_per_kilo(items(spark, folder, *prices.ITEM_COLUMNS))
+
+
+def undervalued_imports(spark: SparkSession, folder: str) -> DataFrame:
+    """Import items far below their tariff code's robust price, with the taxes at stake."""
+    rows = items(spark, folder, *ITEM.grain, *prices.ITEM_COLUMNS, "total")
+    return prices.undervalued_imports(rows, trimmed_prices(spark, folder))
 
 
 def red_channel_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The last quarter's items, scored by their learned chance of a red-channel inspection."""
-    return score_red_channel(LandedTables(spark, folder).cleaned(ITEM))
+    return red_channel.score_red_channel(items(spark, folder, *red_channel.ITEM_COLUMNS))
 
 
 def clearance_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The last quarter's items with their actual and their predicted days to close-out."""
-    return predict_clearance_days(LandedTables(spark, folder).cleaned(ITEM))
+    return clearance_days.predict_clearance_days(items(spark, folder, *clearance_days.ITEM_COLUMNS))
 
 
 def sector_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The last quarter's items with the sector that their description suggests."""
-    return predict_sectors(LandedTables(spark, folder).cleaned(ITEM))
+    return sectors.predict_sectors(items(spark, folder, *sectors.ITEM_COLUMNS))

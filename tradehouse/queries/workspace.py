@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tradehouse.analytics.star import FeedStar, StoredStar
-from tradehouse.model.feed import Level
+from tradehouse.model.feed import ITEM, SUBITEM, Level
 from tradehouse.model.star import Fact
 from tradehouse.plans.star_load import load_star
 from tradehouse.runtime import scratch_folder
@@ -17,11 +17,21 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+def items(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Some cleaned columns of every landed item."""
+    return LandedTables(spark, folder).cleaned(ITEM, columns)
+
+
+def subitems(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Some cleaned columns of every landed sub-item."""
+    return LandedTables(spark, folder).cleaned(SUBITEM, columns)
+
+
 def feed_star(spark: SparkSession, folder: str, *levels: Level) -> FeedStar:
     """The landed rows of the levels as a star, with nothing stored."""
-    return FeedStar(LandedTables(spark, folder).cleaned_levels(*levels))
+    return FeedStar(LandedTables(spark, folder).raw_levels(*levels))
 
 
 def stored_star(spark: SparkSession, folder: str, *facts: Fact) -> StoredStar:
     """A new warehouse with the dimensions of both landed levels and the given facts."""
-    return load_star(new_warehouse(spark), LandedTables(spark, folder).cleaned_levels(), facts)
+    return load_star(new_warehouse(spark), LandedTables(spark, folder).raw_levels(), facts)

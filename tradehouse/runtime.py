@@ -36,7 +36,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    shared = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
@@ -70,6 +70,13 @@ def concurrently(
     return [future.result() for future in futures]
 
 
+def side_by_side(
+    spark: SparkSession, actions: Mapping[Item, Callable[[], Result]]
+) -> dict[Item, Result]:
+    """Run different actions :func:`concurrently`, and return their results under the same keys."""
+    return dict(zip(actions, concurrently(spark, lambda key: actions[key](), actions)))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the duration of a block."""

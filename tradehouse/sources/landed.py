@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradehouse.functions.literals import text_list
 from tradehouse.model.feed import LEVELS, Level
 from tradehouse.model.star import BRAND, FACTS, PRODUCT, SMALL_DIMENSIONS, Fact
-from tradehouse.operators.cleaning import clean
+from tradehouse.operators.cleaning import clean, clean_once
 from tradehouse.operators.dimensions import member_keys
 from tradehouse.sources.filesystem import FileSystem
 from tradehouse.sources.monthly_feed import RECORD_SCHEMA
@@ -41,12 +42,18 @@ class LandedTables:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(path)
 
-    def cleaned(self, level: Level) -> DataFrame:
-        return clean(self.raw(level), level)
+    def raw_levels(self, *levels: Level) -> dict[Level, DataFrame]:
+        """The raw rows of the given levels, by default of both."""
+        return {level: self.raw(level) for level in levels or LEVELS}
 
-    def cleaned_levels(self, *levels: Level) -> dict[Level, DataFrame]:
-        """The cleaned rows of the given levels, by default of both."""
-        return {level: self.cleaned(level) for level in levels or LEVELS}
+    def cleaned(self, level: Level, columns: Sequence[str] | None = None) -> DataFrame:
+        """A level's typed rows. A job that names its ``columns`` is planned and filtered faster."""
+        if columns is None:
+            return clean(self.raw(level), level)
+        return clean_once(self.raw(level).selectExpr(*columns), level, columns)
+
+    def cleaned_levels(self) -> dict[Level, DataFrame]:
+        return {level: self.cleaned(level) for level in LEVELS}
 
     def prior(self, table: str) -> DataFrame:
         """A table of last year's warehouse; ``dim_codes`` stacks its ten small dimensions."""

@@ -20,6 +20,7 @@ from tradehouse.functions.parsing import stripped
 from tradehouse.model.feed import DEFAULT_YEAR, LEVELS, MONTHS, Level, month_numbers
 from tradehouse.operators.lookup import lookup
 from tradehouse.operators.numbering import number_in_order
+from tradehouse.operators.tables import aliased, compiled_apart
 from tradehouse.runtime import materialize
 
 log = logging.getLogger(__name__)
@@ -27,9 +28,12 @@ log = logging.getLogger(__name__)
 # One CSV record with its line end. ``record_id`` rises through a file, whose first is the header.
 RECORD_SCHEMA = "record_id bigint, file_path string, raw_bytes binary"
 
+_RECORD_COLUMNS = ("record_id", "file_path", "raw_bytes")
 _RECORD = csv_records.decoded("raw_bytes")
+_FILE_NAME = "substring_index(file_path, '/', -1)"
 _IS_DATA = f"record_id > header_id AND NOT {csv_records.is_empty_line('raw_bytes')}"
 _IS_OVERLONG = csv_records.has_more_fields_than("CAST(raw_bytes AS string)", "header_fields")
+_IS_KEPT = f"{_IS_DATA} AND NOT {_IS_OVERLONG}"
 
 
 @dataclass(frozen=True)
@@ -37,9 +41,12 @@ class MonthlyFeed:
     """The chosen months' files, in every delivery folder. Other files are ignored.
 
     A record is *kept* unless it is a header, an empty line or has more fields than its header.
+    ``listing`` has a row for every file among the ``records``. ``catalog`` has one for each chosen
+    monthly file, with its ``nivel``, ``file_month`` and ``header``.
     """
 
     records: DataFrame
+    listing: DataFrame
     catalog: DataFrame
     year: int
     months: Sequence[int]
@@ -50,38 +57,39 @@ class MonthlyFeed:
     ) -> MonthlyFeed:
         """Find the files among ``records`` (see ``RECORD_SCHEMA``) and read their headers."""
         chosen = month_numbers(months)
+        extents = records.groupBy("file_path").agg(
+            F.expr("min(record_id) AS header_id"),
+            F.expr("max(record_id) AS last_id"),
+            F.expr("count(*) AS records"),
+        )
+        listing = materialize(extents, "file-listing")
+        expected = _expected_files(year, chosen)
+        monthly = listing.selectExpr("*", f"inline({expected})").where(f"file_name = {_FILE_NAME}")
         names = csv_records.fields(csv_records.without_byte_order_mark(_RECORD))
         catalog = (
-            records.groupBy("file_path")
-            .agg(
-                F.min("record_id").alias("header_id"),
-                F.min_by("raw_bytes", "record_id").alias("raw_bytes"),
-            )
+            _joined_to_files(records, monthly, _file_names(year, chosen, LEVELS))
+            .where("record_id = header_id")
             .selectExpr(
-                "file_path",
-                "header_id",
+                *monthly.columns,
                 f"transform({names}, name -> {stripped(csv_records.unquoted('name'))}) AS header",
             )
         )
-        return cls(records, materialize(catalog, "file-catalog"), year, chosen)
-
-    def files(self, levels: Sequence[Level] = LEVELS) -> DataFrame:
-        """The monthly files that are present, with ``nivel``, ``file_month`` and ``header``."""
-        name = "substring_index(file_path, '/', -1)"
-        return self.catalog.selectExpr(
-            "*", f"inline(filter({self._expected(levels)}, file -> file.file_name = {name}))"
-        )
+        return cls(records, listing, materialize(catalog, "file-catalog"), year, chosen)
 
     def expected_files(self) -> DataFrame:
         """Every file that a delivery folder should hold, and whether it is ``present``."""
-        name_length = "length(substring_index(file_path, '/', -1))"
+        folder = f"left(file_path, length(file_path) - length({_FILE_NAME})) AS folder"
+        is_expected = f"{_FILE_NAME} IN ({text_list(_file_names(self.year, self.months, LEVELS))})"
         return (
-            self.catalog.selectExpr(f"left(file_path, length(file_path) - {name_length}) AS folder")
-            .distinct()
-            .selectExpr("folder", f"inline({self._expected(LEVELS)})")
-            .selectExpr("concat(folder, file_name) AS file_path", "mes", "nivel")
-            .join(self.catalog, "file_path", "left")
-            .selectExpr("file_path", "mes", "nivel", "header_id IS NOT NULL AS present")
+            self.listing.groupBy(F.expr(folder))
+            .agg(F.expr(f"collect_set({_FILE_NAME}) FILTER (WHERE {is_expected}) AS found"))
+            .selectExpr("*", f"inline({_expected_files(self.year, self.months)})")
+            .selectExpr(
+                "concat(folder, file_name) AS file_path",
+                "mes",
+                "nivel",
+                "array_contains(found, file_name) AS present",
+            )
         )
 
     def warn_of_missing_files(self) -> None:
@@ -97,8 +105,7 @@ class MonthlyFeed:
         """Header names that a file lacks (``missing``) or that no column takes (``unmapped``)."""
         by_level = (f"WHEN {text(lv.name)} THEN array({text_list(lv.headers)})" for lv in LEVELS)
         return (
-            self.files()
-            .selectExpr("file_path", "header", f"CASE nivel {' '.join(by_level)} END AS expected")
+            self.catalog.selectExpr("*", f"CASE nivel {' '.join(by_level)} END AS expected")
             .selectExpr(
                 "file_path",
                 """explode(map('missing', array_except(expected, header),
@@ -108,28 +115,43 @@ class MonthlyFeed:
         )
 
     def head(self, rows_per_file: int) -> MonthlyFeed:
-        """The same feed with every file ending at its ``rows_per_file``-th kept record."""
+        """The same feed with every file ending at its ``rows_per_file``-th kept record.
+
+        That record is nearly always close to the header, so only those are examined at first. If
+        it lies further down in any file, all kept records are numbered.
+        """
         if rows_per_file < 1:
             raise ValueError("rows_per_file must be at least 1")
-        kept = self._kept_records().select("file_path", "record_id")
-        last_ids = (
-            number_in_order(kept, "file_path", "record_id", "row_no")
-            .where(F.col("row_no") == rows_per_file)
-            .selectExpr("file_path", "record_id AS last_id")
+        reach = f"nvl(try_add(header_id, {2 * rows_per_file + 100}), last_id)"
+        kept = "count_if(is_kept) OVER (PARTITION BY file_path {})"
+        top = materialize(
+            self._with_file_details(LEVELS, "last_id")
+            .where(f"record_id <= {reach}")
+            .selectExpr("*", f"{_IS_KEPT} AS is_kept")
+            .selectExpr(
+                *_RECORD_COLUMNS,
+                f"{kept.format('ORDER BY record_id')} - int(is_kept) AS kept_before",
+                f"{kept.format('')} < {rows_per_file} AND last_id > {reach} AS falls_short",
+            ),
+            "file-tops",
         )
-        ended = lookup(self.records, materialize(last_ids, "file-ends"), "file_path", "record_id")
-        records = ended.where("last_id IS NULL OR record_id <= last_id").drop("last_id")
-        return replace(self, records=records)
+        if top.where("falls_short").isEmpty():
+            records = top.where(f"kept_before < {rows_per_file}")
+        else:
+            records = self._records_up_to(rows_per_file)
+        return replace(self, records=records.selectExpr(*_RECORD_COLUMNS))
 
     def rows(self, level: Level) -> DataFrame:
-        """A level's kept records as text columns, with ``file_month``, ``file_path``, ``record_id``.
+        """A level's kept records as text, with ``file_month``, ``file_path`` and ``record_id``.
 
         Empty fields, absent columns and the missing end of a short record are null.
         """
         places = f"transform(array({text_list(level.headers)}), h -> array_position(header, h) - 1)"
         lineage = ["file_month", "file_path", "record_id"]
-        picked = (f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(level.columns))
-        values = (f"{csv_records.unquoted_or_null(name)} AS {name}" for name in level.columns)
+        values = {
+            name: csv_records.unquoted_or_null(f"get(fields, get(places, {number}))")
+            for number, name in enumerate(level.columns)
+        }
         # Splitting inside a generator keeps the filter below from splitting each record again.
         split = f"explode(array({csv_records.fields(_RECORD)})) AS fields"
         return (
@@ -137,8 +159,7 @@ class MonthlyFeed:
             .where(_IS_DATA)
             .selectExpr(*lineage, "places", "header_fields", split)
             .where("size(fields) <= header_fields")
-            .selectExpr(*picked, *lineage)
-            .selectExpr(*values, *lineage)
+            .selectExpr(*aliased(compiled_apart(values)), *lineage)
         )
 
     def rejected_records(self, levels: Sequence[Level] = LEVELS) -> DataFrame:
@@ -151,42 +172,59 @@ class MonthlyFeed:
 
     def ragged_records(self) -> DataFrame:
         """Each data record with another field count than its header, and what a load does to it."""
+        field_count = f"IF({_IS_DATA}, size({csv_records.fields(_RECORD)}), NULL)"
         counted = self._with_file_details(LEVELS).selectExpr(
+            "* EXCEPT (raw_bytes)", f"explode(array({field_count})) AS record_fields"
+        )
+        if self.catalog.where("last_id - (records - 1) > header_id").isEmpty():
+            numbered = counted.selectExpr("*", "record_id - header_id + 1 AS record_no")
+        else:
+            numbered = number_in_order(counted, "file_path", "record_id", "record_no")
+        return numbered.where("record_fields != header_fields").selectExpr(
             "file_path",
-            "record_id",
+            "record_no",
             "header_fields",
-            f"IF({_IS_DATA}, size({csv_records.fields(_RECORD)}), NULL) AS record_fields",
-        )
-        return (
-            number_in_order(counted, "file_path", "record_id", "record_no")
-            .where("record_fields != header_fields")
-            .selectExpr(
-                "file_path",
-                "record_no",
-                "header_fields",
-                "record_fields",
-                "IF(record_fields > header_fields, 'rejected', 'padded') AS outcome",
-            )
+            "record_fields",
+            "IF(record_fields > header_fields, 'rejected', 'padded') AS outcome",
         )
 
     def _kept_records(self) -> DataFrame:
-        return self._with_file_details(LEVELS).where(f"{_IS_DATA} AND NOT {_IS_OVERLONG}")
+        return self._with_file_details(LEVELS).where(_IS_KEPT)
+
+    def _records_up_to(self, row_no: int) -> DataFrame:
+        kept = self._kept_records().select("file_path", "record_id")
+        ends = (
+            number_in_order(kept, "file_path", "record_id", "row_no")
+            .where(f"row_no = {row_no}")
+            .selectExpr("file_path", "record_id AS end_id")
+        )
+        ended = lookup(self.records, materialize(ends, "file-ends"), "file_path", "record_id")
+        return ended.where("end_id IS NULL OR record_id <= end_id")
 
     def _with_file_details(self, levels: Sequence[Level], *details: str) -> DataFrame:
-        """All records of the levels' files. The test on the name lets the scan skip other files."""
-        files = self.files(levels).selectExpr(
+        """All records of the levels' files, with what the catalog says about their file."""
+        files = self.catalog.where(f"nivel IN ({text_list(lv.name for lv in levels)})").selectExpr(
             "file_path", "file_month", "header_id", "size(header) AS header_fields", *details
         )
-        names = (level.file_name(self.year, month) for level in levels for month in self.months)
-        likely = self.records.where(" OR ".join(f"endswith(file_path, {text(n)})" for n in names))
-        return lookup(likely, files, "file_path", "record_id", how="inner")
-
-    def _expected(self, levels: Sequence[Level]) -> str:
-        """An array of the files that one delivery folder should hold."""
-        files = (
-            f"""named_struct('file_name', {text(level.file_name(self.year, month))},
-                'nivel', {text(level.name)}, 'mes', {text(MONTHS[month - 1])}, 'file_month', {month})"""
-            for level in levels
-            for month in self.months
-        )
-        return f"array({', '.join(files)})"
+        return _joined_to_files(self.records, files, _file_names(self.year, self.months, levels))
+
+
+def _file_names(year: int, months: Sequence[int], levels: Sequence[Level]) -> list[str]:
+    return [level.file_name(year, month) for level in levels for month in months]
+
+
+def _expected_files(year: int, months: Sequence[int]) -> str:
+    """An array of the files that one delivery folder should hold."""
+    files = (
+        f"({text(lv.file_name(year, month))}, {text(lv.name)}, {text(MONTHS[month - 1])}, {month})"
+        for lv in LEVELS
+        for month in months
+    )
+    details = "file_name string, nivel string, mes string, file_month int"
+    return f"CAST(array({', '.join(files)}) AS array<struct<{details}>>)"
+
+
+def _joined_to_files(records: DataFrame, files: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The test on the ``names`` reaches the scan, which can then skip other files' row groups."""
+    likely = records.where(" OR ".join(f"endswith(file_path, {text(name)})" for name in names))
+    return lookup(likely, files, "file_path", "record_id", how="inner")

@@ -13,6 +13,7 @@ import threading
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,8 @@ from tradehouse.runtime import concurrently
 from tradehouse.sources.filesystem import FileSystem
 
 _PUBLISHED = "published"
+# Written folders never change, so their files need to be listed only once.
+_REMEMBERED_SCANS = 64
 
 
 @dataclass(frozen=True)
@@ -58,6 +61,7 @@ class Warehouse:
         self._commit_folder = f"{self.root}/_commits/{branch}"
         self._version = 0
         self._lock = threading.Lock()
+        self._scan = lru_cache(_REMEMBERED_SCANS)(self._open)
         self._read_last_commit()
 
     def draft(self, name: str) -> Warehouse:
@@ -65,7 +69,9 @@ class Warehouse:
 
         It shares the root, so publishing its tables takes a commit and no copying.
         """
-        return Warehouse(self.spark, self.root, f"draft-{name}")
+        draft = Warehouse(self.spark, self.root, f"draft-{name}")
+        draft._scan = self._scan
+        return draft
 
     def read(self, name: str) -> DataFrame:
         if name not in self.tables:
@@ -74,13 +80,7 @@ class Warehouse:
 
     def scan(self, table: Table) -> DataFrame:
         """Read written rows, whether or not they are committed."""
-        if not table.folders:
-            return no_rows(self.spark, table.schema)
-        paths = [f"{self.root}/{folder}" for folder in table.folders]
-        reader = self.spark.read.schema(table.schema)
-        if not table.partitioned:
-            return reader.parquet(*paths)
-        return reader.option("basePath", paths[0].rpartition("/")[0]).parquet(*paths).drop("load")
+        return self._scan(table)
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
         """Write rows to a new folder. They join table ``name`` only through :meth:`commit`."""
@@ -147,6 +147,29 @@ class Warehouse:
         if missing:
             self.commit(append=missing)
 
+    def unused_folders(self) -> list[str]:
+        """Folders that no current table reads: earlier versions and what stopped jobs left.
+
+        They may be removed once no job is running, or is to be resumed, on this warehouse.
+        """
+        tables = self.tables.values()
+        used = {tuple(folder.split("/")[:2]) for table in tables for folder in table.folders}
+        return [
+            f"{self.root}/{name}/{load}"
+            for name in self._files.names_in(self.root)
+            for load in self._files.names_in(f"{self.root}/{name}")
+            if load.startswith("load=") and (name, load) not in used
+        ]
+
+    def _open(self, table: Table) -> DataFrame:
+        if not table.folders:
+            return no_rows(self.spark, table.schema)
+        paths = [f"{self.root}/{folder}" for folder in table.folders]
+        reader = self.spark.read.schema(table.schema)
+        if not table.partitioned:
+            return reader.parquet(*paths)
+        return reader.option("basePath", paths[0].rpartition("/")[0]).parquet(*paths).drop("load")
+
     def _read_last_commit(self) -> None:
         commits = [n for n in self._files.names_in(self._commit_folder) if n.endswith(".json")]
         if not commits:

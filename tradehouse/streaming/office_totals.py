@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradehouse.analytics.star import MEASURES
 from tradehouse.functions.attributes import or_unknown, year_month
 from tradehouse.model.feed import ITEM
 from tradehouse.model.star import ITEM_FACT
 from tradehouse.operators.cleaning import clean
+from tradehouse.operators.totals import totals_by
 from tradehouse.sources.warehouse import Warehouse, schema_of
 from tradehouse.streaming.sink import Changes, start_sink
 
@@ -25,17 +24,14 @@ def start_office_totals(
     There is no watermark, since a row of any age must still reach its filing month. The state is
     one row per month, office and operation, which does not grow with the number of items.
     """
-    totals = (
-        clean(raw_items, ITEM)
-        .groupBy(
-            F.expr(f"{year_month('oficializacion')} AS anio_mes"),
-            *(F.expr(f"{or_unknown(ITEM_FACT.role(n))} AS {n}") for n in ("aduana", "operacion")),
-        )
-        .agg(*(F.expr(f"{MEASURES[n].sql} AS {n}") for n in ("items", "cif_usd", "tributos_total")))
-    )
+    group = [
+        f"{year_month('oficializacion')} AS anio_mes",
+        *(f"{or_unknown(ITEM_FACT.role(name))} AS {name}" for name in ("aduana", "operacion")),
+    ]
+    totals = totals_by(clean(raw_items, ITEM), group, ["items", "cif_usd", "tributos_total"])
     warehouse.create_missing({OFFICE_TOTALS: schema_of(totals)})
 
     def replace(batch: DataFrame) -> Changes:
         return Changes(replace={OFFICE_TOTALS: warehouse.write(OFFICE_TOTALS, batch)})
 
-    return start_sink(totals, warehouse, OFFICE_TOTALS, replace, output_mode="complete", every=every)
+    return start_sink(totals, warehouse, OFFICE_TOTALS, replace, mode="complete", every=every)

@@ -55,7 +55,7 @@ def start_open_items(
         return Changes(replace={OPEN_ITEMS: warehouse.write(OPEN_ITEMS, backlog)})
 
     with session_settings(warehouse.spark, _DISK_BACKED_STATE):
-        return start_sink(status, warehouse, OPEN_ITEMS, update, output_mode="update", every=every)
+        return start_sink(status, warehouse, OPEN_ITEMS, update, mode="update", every=every)
 
 
 def backlog(warehouse: Warehouse, as_of: date = YEAR_END) -> DataFrame:

@@ -25,7 +25,7 @@ def start_sink(
     name: str,
     write_batch: Callable[[DataFrame], Changes],
     *,
-    output_mode: str = "append",
+    mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
     """Start a stream that commits what ``write_batch`` writes, together with the batch's number.
@@ -47,7 +47,7 @@ def start_sink(
         warehouse.commit(replace=changes.replace, append=changes.append, marks={mark: batch_id})
 
     writer = (
-        rows.writeStream.outputMode(output_mode)
+        rows.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .foreachBatch(on_batch)
     )

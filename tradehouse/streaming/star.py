@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradehouse.model.feed import ITEM
 from tradehouse.model.star import DIMENSIONS, FILING_MONTH, ITEM_FACT
 from tradehouse.operators.cleaning import clean
+from tradehouse.operators.dimensions import members_of_raw
 from tradehouse.operators.facts import build_fact
 from tradehouse.plans.dimension_merge import write_new_members
 from tradehouse.plans.star_load import declare_star
@@ -27,11 +28,10 @@ def start_star_load(
     declare_star(warehouse, [ITEM_FACT])
 
     def load(raw_batch: DataFrame) -> Changes:
-        items = clean(raw_batch, ITEM)
-        new = write_new_members(warehouse, DIMENSIONS, {ITEM: items})
+        new = write_new_members(warehouse, members_of_raw({ITEM: raw_batch}))
         grown = {name: warehouse.tables[name] + members for name, members in new.items()}
         dimensions = {d: warehouse.scan((warehouse.tables | grown)[d.table]) for d in DIMENSIONS}
-        facts = build_fact(ITEM_FACT, items, dimensions, after_key=_last_fact_key(warehouse))
+        facts = build_fact(ITEM_FACT, clean(raw_batch, ITEM), dimensions, _last_fact_key(warehouse))
         new[ITEM_FACT.table] = warehouse.write(ITEM_FACT.table, facts, FILING_MONTH)
         return Changes(append=new)
 
