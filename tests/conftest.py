@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tradehouse.runtime import SQL_SCHEMA
+from tradehouse.operators.lookup import BROADCAST_LIMIT, ROWS_PER_SALT
+from tradehouse.runtime import SQL_SCHEMA, session_settings
 from tradehouse.sources.warehouse import Warehouse
 
 
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.globalTempDatabase", SQL_SCHEMA)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
@@ -38,3 +40,17 @@ def samples() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Make lookups take the salted shuffle that they take for large tables."""
+    with session_settings(spark, {BROADCAST_LIMIT: "-1", ROWS_PER_SALT: "3"}):
+        yield
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_lookup(request):
+    """Run a test once for each way in which a lookup can go."""
+    if request.param == "shuffled":
+        request.getfixturevalue("no_broadcasts")

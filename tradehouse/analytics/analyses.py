@@ -91,12 +91,10 @@ def top_destinations(star: Star, top: int = TOP) -> DataFrame:
 def origin_shares(star: Star, top: int = TOP) -> DataFrame:
     """The shares that :func:`top_origins` have in the imports from all countries."""
     origins = _import_origins(star).drop("items")
-    all_imports = roll_up(origins, [], ["cif_usd"]).scalar()
-    return (
-        _leading(origins, "cif_usd", ["pais_origen"], top)
-        .withColumn("all_imports", all_imports)
-        .selectExpr("pais_origen", f"{percentage('cif_usd', 'all_imports')} AS participacion_pct")
+    shares = origins.withColumn("all_usd", roll_up(origins, [], ["cif_usd"]).scalar()).selectExpr(
+        "pais_origen", "cif_usd", f"{percentage('cif_usd', 'all_usd')} AS participacion_pct"
     )
+    return _leading(shares, "cif_usd", ["pais_origen"], top).drop("cif_usd")
 
 
 def top_origins_monthly(star: Star, top: int = 5) -> DataFrame:

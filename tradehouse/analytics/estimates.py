@@ -53,10 +53,8 @@ def clearance_percentiles(items: DataFrame) -> DataFrame:
     ranked = histogram.withColumns(
         {"up_to": F.sum("items").over(whole.orderBy("span")), "of": F.sum("items").over(whole)}
     )
-    return ranked.groupBy(*group).agg(
-        F.sum("items").alias("items"),
-        *(F.expr(f"min(IF(up_to * 100 >= of * {p}, span, NULL)) AS p{p}_days") for p in (50, 90, 99)),
-    )
+    spans = (f"min(IF(up_to * 100 >= of * {p}, span, NULL)) AS p{p}_days" for p in (50, 90, 99))
+    return ranked.groupBy(*group).agg(F.sum("items").alias("items"), *map(F.expr, spans))
 
 
 def unit_price_bands(subitems: DataFrame) -> DataFrame:

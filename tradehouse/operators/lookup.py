@@ -45,8 +45,9 @@ def lookup(
         return with_salts.withColumn("salt", F.expr(salt)).drop("key_hash", "salts")
 
     spread = salted(rows, f"pmod(xxhash64({spread_by}), nvl(salts, 1))")
-    repeated = salted(table, "explode(sequence(0, nvl(salts, 1) - 1))").dropDuplicates([key, "salt"])
-    return spread.join(repeated.hint("merge"), [key, "salt"], how).drop("salt")
+    repeated = salted(table, "explode(sequence(0, nvl(salts, 1) - 1))")
+    on = [key, "salt"]
+    return spread.join(repeated.dropDuplicates(on).hint("merge"), on, how).drop("salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

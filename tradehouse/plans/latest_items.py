@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehouse.model.feed import ITEM
-from tradehouse.runtime import concurrently
+from tradehouse.runtime import side_by_side
 from tradehouse.sources.warehouse import Table, Warehouse
 
 LATEST_ITEMS = "latest_items"
@@ -51,12 +53,13 @@ class LatestItems:
             PENDING_VERSIONS: new.where(_HAS_KEY).selectExpr("*", "file_month AS first_file_month"),
             WITHOUT_KEY: new.where(f"NOT ({_HAS_KEY})"),
         }
-        written = concurrently(
-            warehouse.spark, lambda name: warehouse.write_parts(name, rows[name], "file_month"), rows
+        written = side_by_side(
+            warehouse.spark,
+            {name: partial(warehouse.write_parts, name, rows[name], "file_month") for name in rows},
         )
-        for month in sorted({month for parts in written for month in parts}):
+        for month in sorted(set().union(*written.values())):
             warehouse.commit(
-                append={name: parts[month] for name, parts in zip(rows, written) if month in parts},
+                append={name: parts[month] for name, parts in written.items() if month in parts},
                 marks={LATEST_ITEMS: [*self.applied_months, month]},
             )
         if 2 * self._pending_months() > len(self.applied_months):
