@@ -12,7 +12,7 @@ from tradehouse.model.star import FACTS, ITEM_FACT
 from tradehouse.operators.cleaning import clean
 from tradehouse.operators.facts import build_fact
 from tradehouse.queries import analyses as ready_made
-from tradehouse.queries import ingest, star_schema, studies
+from tradehouse.queries import audits, ingest, star_schema, studies
 from tradehouse.queries.workspace import feed_star, stored_star
 from tradehouse.runtime import session_settings
 from tradehouse.sources.landed import LandedTables
@@ -88,13 +88,16 @@ def test_the_wide_view_skips_large_dimensions_that_a_query_does_not_use(
     assert "Join" not in explain(summaries.item_detail(stored).select("anio_mes", "cif_usd"))
 
 
-def test_wide_projections_stay_small_enough_to_be_compiled(spark, folder, explain):
+def test_wide_projections_stay_small_enough_to_be_compiled(spark, folder, stored, explain):
     landed = LandedTables(spark, folder)
     feed = MonthlyFeed.open(landed.csv_records())
     wide = [
         *(clean(feed.rows(level).drop("record_id"), level) for level in LEVELS),
         *(build_fact(fact, landed.cleaned(fact.level), {}) for fact in FACTS),
         ingest.cleaning_losses(spark, folder),
+        audits.grain_repeats(spark, folder),
+        audits.implausible_items(spark, folder),
+        summaries.item_detail(stored),
     ]
     for rows in wide:
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))

@@ -24,6 +24,7 @@ WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace()
 
 _PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*"
 _NUMBER_LIKE = text(rf"^{_PADDING}[-+.,eE]*[0-9][-+.,eE0-9]*{_PADDING}\z")
+_PLAIN_ZERO = text(",0")
 _PLAIN_DECIMAL = text(r"^[0-9]{0,14},[0-9]+\z")
 _PLAIN_INTEGER = text(r"^[0-9]{1,4}\z")
 _PLAIN_DATE = text(r"^\d\d/\d\d/[1-9]\d\d\d\z")
@@ -56,10 +57,11 @@ def as_decimal(raw: str, decimal_type: str) -> str:
     """
     number = f"translate({stripped(raw)}, ',.', '.')"
     vanishes = f"abs(try_cast({number} AS double)) < 1e-20"
-    return f"""try_cast(CASE
+    parsed = f"""try_cast(CASE
         WHEN {raw} RLIKE {_PLAIN_DECIMAL} THEN replace({raw}, ',', '.')
         WHEN {raw} RLIKE {_NUMBER_LIKE} THEN IF({vanishes}, '0', {number})
     END AS {decimal_type})"""
+    return f"IF({raw} = {_PLAIN_ZERO}, CAST(0 AS {decimal_type}), {parsed})"
 
 
 def as_integer(raw: str, integer_type: str) -> str:

@@ -6,10 +6,11 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from tradehouse.functions.evaluation import compiled_apart, each_evaluated_once
 from tradehouse.functions.literals import identifier, text
 from tradehouse.functions.parsing import as_text, as_type
 from tradehouse.model.feed import TEXT, Field, Level
-from tradehouse.operators.tables import aliased, compiled_apart, stack, union_all
+from tradehouse.operators.tables import aliased, stack, union_all
 
 
 def conform(headed: DataFrame, level: Level) -> DataFrame:
@@ -41,14 +42,9 @@ def clean(raw: DataFrame, level: Level, only: Collection[str] | None = None) ->
 
 
 def clean_once(raw: DataFrame, level: Level, columns: Sequence[str]) -> DataFrame:
-    """:func:`clean` for ``columns`` that are going to be filtered on. They come first.
-
-    Spark moves a filter below a projection by repeating the projection's expressions in it. These
-    columns pass through a generator, which stops that: each value is cleaned exactly once.
-    """
-    fence = f"inline(array(struct({', '.join(columns)})))"
+    """:func:`clean` for ``columns`` that are going to be filtered on. They come first."""
     others = (identifier(name) for name in raw.columns if name not in columns)
-    return clean(raw, level, columns).selectExpr(fence, *others)
+    return clean(raw, level, columns).selectExpr(each_evaluated_once(columns), *others)
 
 
 def loss_profile(raw: Mapping[Level, DataFrame]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehouse.functions import attributes
+from tradehouse.functions.evaluation import each_evaluated_once
 from tradehouse.functions.literals import text, text_at
 from tradehouse.functions.parsing import as_date, as_text
 from tradehouse.model.feed import Level
@@ -118,12 +119,11 @@ def _mentions(rows: Mapping[Level, DataFrame], dimensions: Sequence[Dimension])
 
 
 def _cleaned(mentions: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """The generator keeps later filters from moving the cleaning back onto every row."""
     values = {name: as_text(name) for name in mentions.columns if name != "dim_name"}
     if DATE in dimensions:
         is_date = f"dim_name = {text(DATE.name)}"
         values["clave"] = f"IF({is_date}, string({as_date('clave')}), {values['clave']})"
-    return mentions.selectExpr("dim_name", f"inline(array(struct({', '.join(aliased(values))})))")
+    return mentions.selectExpr("dim_name", each_evaluated_once(aliased(values)))
 
 
 def _members(mentions: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:

@@ -7,13 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradehouse.functions.evaluation import compiled_apart
 from tradehouse.functions.literals import text, text_at
 from tradehouse.functions.parsing import as_date, as_text, as_type
 from tradehouse.model.feed import SUBITEM, Level
 from tradehouse.model.star import DATE, FACTS, ITEM_FACT, Fact
 from tradehouse.operators.cleaning import clean
 from tradehouse.operators.lookup import fits_broadcast, lookup
-from tradehouse.operators.tables import constant_rows, stack, union_all
+from tradehouse.operators.tables import aliased, constant_rows, stack, union_all
 from tradehouse.runtime import materialize
 
 
@@ -104,10 +105,10 @@ def _fingerprints(raw: DataFrame, level: Level) -> DataFrame:
     """Spark's hash skips nulls, so it is also given a bit for each column that is null."""
     nulls = " + ".join(f"{1 << n}L * int({name} IS NULL)" for n, name in enumerate(level.columns))
     content = ", ".join([nulls, *level.columns])
-    return clean(raw, level).selectExpr(
-        f"{text(level.name)} AS nivel",
-        *(name if name in level.grain else f"int(NULL) AS {name}" for name in SUBITEM.grain),
-        "file_month",
-        "grain_hash",
-        *(f"xxhash64({text(half)}, {content}) AS {half}" for half in ("high", "low")),
-    )
+    columns = {
+        "nivel": text(level.name),
+        **dict.fromkeys(SUBITEM.grain, "int(NULL)"),
+        **{name: name for name in (*level.grain, "file_month", "grain_hash")},
+        **{half: f"xxhash64({text(half)}, {content})" for half in ("high", "low")},
+    }
+    return clean(raw, level).selectExpr(*aliased(compiled_apart(columns)))

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from tradehouse.functions.literals import text
 
-_EXPRESSIONS_PER_METHOD = 6
-
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of tables that have the same columns in the same order."""
@@ -23,18 +21,6 @@ def aliased(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in expressions.items()]
 
 
-def compiled_apart(expressions: Mapping[str, str]) -> dict[str, str]:
-    """The same values, spelled so that a projection of many long expressions stays fast.
-
-    Spark generates one method for a whole projection, and the JVM only interprets methods above
-    8000 bytes, which takes three times as long. An expression that occurs twice is evaluated once,
-    in a method of its own.
-    """
-    if len(expressions) <= _EXPRESSIONS_PER_METHOD:
-        return dict(expressions)
-    return {name: f"coalesce({sql}, {sql})" for name, sql in expressions.items()}
-
-
 def stack(rows: Sequence[Sequence[str]], columns: Sequence[str]) -> str:
     """A generator that turns every input row into the given rows of SQL expressions."""
     cells = ", ".join(cell for row in rows for cell in row)

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehouse.functions import csv_records
+from tradehouse.functions.evaluation import compiled_apart, evaluated_once
 from tradehouse.functions.literals import text, text_list
 from tradehouse.functions.parsing import stripped
 from tradehouse.model.feed import DEFAULT_YEAR, LEVELS, MONTHS, Level, month_numbers
 from tradehouse.operators.lookup import lookup
 from tradehouse.operators.numbering import number_in_order
-from tradehouse.operators.tables import aliased, compiled_apart
+from tradehouse.operators.tables import aliased
 from tradehouse.runtime import materialize
 
 log = logging.getLogger(__name__)
@@ -152,8 +153,7 @@ class MonthlyFeed:
             name: csv_records.unquoted_or_null(f"get(fields, get(places, {number}))")
             for number, name in enumerate(level.columns)
         }
-        # Splitting inside a generator keeps the filter below from splitting each record again.
-        split = f"explode(array({csv_records.fields(_RECORD)})) AS fields"
+        split = f"{evaluated_once(csv_records.fields(_RECORD))} AS fields"
         return (
             self._with_file_details([level], f"CAST({places} AS array<int>) AS places")
             .where(_IS_DATA)
@@ -173,12 +173,15 @@ class MonthlyFeed:
     def ragged_records(self) -> DataFrame:
         """Each data record with another field count than its header, and what a load does to it."""
         field_count = f"IF({_IS_DATA}, size({csv_records.fields(_RECORD)}), NULL)"
-        counted = self._with_file_details(LEVELS).selectExpr(
-            "* EXCEPT (raw_bytes)", f"explode(array({field_count})) AS record_fields"
-        )
-        if self.catalog.where("last_id - (records - 1) > header_id").isEmpty():
-            numbered = counted.selectExpr("*", "record_id - header_id + 1 AS record_no")
+        records = self._with_file_details(LEVELS)
+        if self._has_consecutive_ids():
+            numbered = records.selectExpr(
+                "*",
+                f"{evaluated_once(field_count)} AS record_fields",
+                "record_id - header_id + 1 AS record_no",
+            )
         else:
+            counted = records.selectExpr("*", f"{field_count} AS record_fields")
             numbered = number_in_order(counted, "file_path", "record_id", "record_no")
         return numbered.where("record_fields != header_fields").selectExpr(
             "file_path",
@@ -188,6 +191,9 @@ class MonthlyFeed:
             "IF(record_fields > header_fields, 'rejected', 'padded') AS outcome",
         )
 
+    def _has_consecutive_ids(self) -> bool:
+        return self.catalog.where("last_id - (records - 1) > header_id").isEmpty()
+
     def _kept_records(self) -> DataFrame:
         return self._with_file_details(LEVELS).where(_IS_KEPT)
 
