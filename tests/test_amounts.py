@@ -41,7 +41,7 @@ def test_millions_do_not_round_twice(spark):
 )
 def test_quotients_next_to_a_half_are_exact(spark, sql, factor, places):
     draw = random.Random(places)
-    divisors = [draw.choice([-1, 1]) * draw.randint(1, 10 ** draw.randint(1, 20)) for _ in range(900)]
+    divisors = [sign * draw.randint(1, 10 ** draw.randint(1, 20)) for sign in [-1, 1] * 450]
     halves = (Fraction(2 * draw.randint(-999, 999) + 1, 2 * factor * 10**places) for _ in divisors)
     dividends = [round(half * b) + draw.randint(-1, 1) for half, b in zip(halves, divisors)]
     for a, b, result in listed(totals(spark, a=dividends, b=divisors), "a", "b", sql):

@@ -9,12 +9,16 @@ import pytest
 
 from tests.builders import csv_file, listed, named, records
 from tradehouse import cli
+from tradehouse.analytics.star import StoredStar
 from tradehouse.model.feed import ITEM, SUBITEM
 from tradehouse.model.star import SUBITEM_FACT
+from tradehouse.operators import keys
 from tradehouse.operators.constraints import ConstraintViolation
 from tradehouse.operators.facts import build_fact
 from tradehouse.plans import star_load
-from tradehouse.plans.rebuild import control_totals, rebuild, silver_folder
+from tradehouse.plans.exports import silver_folder
+from tradehouse.plans.month_append import append_months
+from tradehouse.plans.rebuild import control_totals, rebuild
 from tradehouse.plans.reporting import refresh_olap
 from tradehouse.plans.sql_scripts import ScriptError, run_scripts, statements
 from tradehouse.sources.warehouse import Warehouse
@@ -91,6 +95,22 @@ def test_tables_with_broken_keys_are_never_published(spark, warehouse, monkeypat
     assert Warehouse(spark, warehouse.root).read("fact_item").count() == 7
 
 
+def test_appended_months_come_in_once_even_where_hashes_collide(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keys, "HOME_SLOTS", 1)
+    january = {name: content for name, content in FILES.items() if "ENERO" in name}
+    rebuild(warehouse, records(spark, january), silver=False)
+    offices = set(listed(warehouse.read("dim_aduana")))
+    for _ in range(2):
+        append_months(Warehouse(spark, warehouse.root), records(spark, FILES), ["enero", "mayo"])
+
+    grown = Warehouse(spark, warehouse.root)
+    star_load.validate_star(grown)
+    assert totals(grown) == FULL_LOAD
+    assert offices < set(listed(grown.read("dim_aduana")))
+    by_office = StoredStar(grown).totals(["aduana"], ["cif_usd"])
+    assert dict(listed(by_office)) == {"NORTE": 1_500_000, "SUR\nDOS": Decimal("2.25"), "ESTE": 4}
+
+
 def test_semicolons_in_quotes_and_comments_end_no_statement():
     script = "SET search_path TO dw; -- don't; stop\nSELECT ';', `a;b` /* ; */ ;; SELECT '--'"
     assert statements(script) == ["-- don't; stop\nSELECT ';', `a;b` /* ; */", "SELECT '--'"]
@@ -116,7 +136,8 @@ def test_the_command_line_goes_from_files_to_answers(spark, tmp_path, capsys):
         (bronze / name).write_bytes(b"".join(content))
     script.write_text(
         """CREATE OR REPLACE TEMPORARY VIEW offices AS SELECT * FROM dw.vw_aduana_volumen;
-        SELECT max_by(aduana, cif_usd), (SELECT count(*) FROM dw.fact_aduana_subitem) FROM offices"""
+        SELECT max_by(aduana, cif_usd), (SELECT count(*) FROM dw.fact_aduana_subitem)
+        FROM offices"""
     )
 
     assert "|2025-01 |1.50 " in run("year", "--bronze", bronze, "--gold", gold)
@@ -124,5 +145,6 @@ def test_the_command_line_goes_from_files_to_answers(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="holds none of"):
         run("rebuild", "--bronze", bronze, "--months", "junio", "--no-silver")
     assert "|NORTE|2|" in run("sql", script).replace(" ", "")
+    run("append", "--bronze", bronze, "mayo")
     assert run("validate") == "All keys hold.\n"
     assert run("unused") == ""

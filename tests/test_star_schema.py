@@ -41,8 +41,8 @@ def dimension(spark, which: star.Dimension):
 
 
 def test_a_product_takes_all_attributes_from_its_first_row(spark):
-    products = dimension(spark, star.PRODUCT)
-    assert sorted(listed(products, "posicion_ncm", "rubro", "desc_capitulo", "producto_sk > 0")) == [
+    shown = ("posicion_ncm", "rubro", "desc_capitulo", "producto_sk > 0")
+    assert sorted(listed(dimension(spark, star.PRODUCT), *shown)) == [
         ("0101", "A", "z", True),
         ("0202", None, "c", True),
         ("ND", "NO DEFINIDO", None, False),

@@ -8,7 +8,7 @@ and dimensions, :class:`SummarizedStar` from the stored aggregates where it can,
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -208,9 +208,10 @@ def _description(role: Role) -> tuple[Attribute, ...]:
     return role.dimension.attributes[:1]
 
 
-def _needs_members(fact: Fact, role: Role, columns: Iterable[str]) -> bool:
+def _needs_members(fact: Fact, role: Role, columns: Collection[str]) -> bool:
     """Whether the dimension columns depend on more than a row's own value."""
-    return fact.may_miss(role.dimension) or any(a.name in columns for a in _description(role))
+    is_described = any(attribute.name in columns for attribute in _description(role))
+    return is_described or role.dimension in fact.missable_dimensions
 
 
 def _member_columns(role: Role, *, joined: bool) -> dict[str, str]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tradehouse.model.feed import DEFAULT_YEAR, LEVELS, MONTHS, month_numbers
 from tradehouse.plans.exports import GOLD_TABLES, export_gold
+from tradehouse.plans.month_append import append_months
 from tradehouse.plans.rebuild import control_totals, rebuild
 from tradehouse.plans.reporting import deliver_analyses, read_analysis, refresh_olap
 from tradehouse.plans.sql_scripts import run_scripts
@@ -48,6 +49,12 @@ def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _show(control_totals(warehouse).orderBy("table_name"), options)
 
 
+def _append(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Add the files of months that the warehouse does not have yet."""
+    records = _records(warehouse, options, options.months)
+    append_months(warehouse, records, options.months, year=options.year, silver=options.silver)
+
+
 def _refresh(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Recompute the four stored aggregates."""
     refresh_olap(warehouse)
@@ -112,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
         "--silver": {"action": argparse.BooleanOptionalAction, "default": True},
         "--run-id": {"help": "repeat a stopped run's id to go on where it stopped"},
         "--tables": {"nargs": "+", "default": GOLD_TABLES, "help": "default: all sixteen"},
+        "months": {"nargs": "+", "type": str.upper, "choices": MONTHS},
         "scripts": {"nargs": "+", "help": "SQL files, run in this order"},
     }
     commands = {
@@ -119,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         "rebuild": (
             _rebuild, "--bronze", "--year", "--months", "--rows-per-file", "--silver", "--run-id",
         ),
+        "append": (_append, "--bronze", "--year", "--silver", "months"),
         "refresh": (_refresh,),
         "gold": (_gold, "--gold", "--tables"),
         "report": (_report, "--year"),

@@ -126,6 +126,11 @@ class Fact:
         """Foreign keys that stand for a code or a name."""
         return [role for role in self.roles if role.dimension is not DATE]
 
+    @property
+    def missable_dimensions(self) -> list[Dimension]:
+        """Dimensions that the fact's level does not feed, and that may so lack its values."""
+        return [r.dimension for r in self.roles if not member_sources(self.level, r.dimension)]
+
     @property
     def schema(self) -> str:
         types = {field.name: field.type for field in self.level.fields}
@@ -142,10 +147,6 @@ class Fact:
     def role(self, source: str) -> Role:
         return next(role for role in self.roles if role.source == source)
 
-    def may_miss(self, dimension: Dimension) -> bool:
-        """Whether the fact's rows can hold values that the dimension lacks."""
-        return self.level is SUBITEM and not dimension.fed_by_subitems
-
 
 ITEM_FACT = Fact(
     level=ITEM,

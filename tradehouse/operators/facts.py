@@ -77,7 +77,6 @@ def with_business_keys(
 
 
 def _unlisted_key(fact: Fact, role: Role) -> str:
-    if fact.may_miss(role.dimension):
+    if role.dimension in fact.missable_dimensions:
         return f"{UNKNOWN_KEY}L"
-    is_known = f"{role.source} != {text(role.dimension.unknown)}"
-    return f"IF({is_known}, {home_key(role.source)}, {UNKNOWN_KEY})"
+    return home_key(role.source, text(role.dimension.unknown))

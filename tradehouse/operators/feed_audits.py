@@ -75,9 +75,10 @@ def unknown_members(raw: Mapping[Level, DataFrame]) -> DataFrame:
         values.sparkSession,
         ["role", "fact_name", "key_column", "unknown", "may_miss"],
         (
-            (roles.index(r), fact.table, r.key, r.dimension.unknown, fact.may_miss(r.dimension))
-            for fact in FACTS
-            for r in fact.roles
+            (n, f.table, role.key, role.dimension.unknown, role.dimension in f.missable_dimensions)
+            for f in FACTS
+            for n, role in enumerate(roles)
+            if role in f.roles
         ),
     )
     even_if_empty = keys.selectExpr("role", "NULL", "0", "0")

@@ -4,8 +4,10 @@ The hash of its business key puts a member into one of a fixed number of slots.
 of a slot takes the slot's number, and each further one that number plus another multiple of the
 number of slots. Keys are thus distinct whatever the hashes, and the same on every run and retry.
 
-A new dimension has so many slots that nearly every key equals :func:`home_key`. Facts can then
-compute their foreign keys and need not be shuffled to meet a dimension of billions of brands.
+There are so many slots that nearly every member has its :func:`home_key`. Facts can then compute
+their foreign keys and need not be shuffled to meet a dimension of billions of brands.
+
+``stored`` is a table of ``dim_name``, ``sk`` and ``clave``, which may hold repeats and nulls.
 """
 
 from __future__ import annotations
@@ -19,21 +21,23 @@ from tradehouse.model.star import DATE, DIMENSIONS, UNKNOWN_KEY
 
 # Keys of this size stay exact in reporting tools that hold numbers as doubles.
 HOME_SLOTS = 2**50
-# Members added to a stored dimension fill few slots, so that its keys grow slowly.
-_ADDED_SLOTS = 2**14
+# Keys that must rise from merge to merge use few slots, so that they rise slowly.
+_RISING_SLOTS = 2**14
 
 _IS_DATE = f"dim_name = {text(DATE.name)}"
 _DATE_KEY = date_key("date(clave)")
 
 
-def home_key(business_key: str) -> str:
-    """The key that :func:`assign_keys` gives a member, unless :func:`is_displaced`."""
-    return _slot(business_key, HOME_SLOTS)
+def home_key(business_key: str, unknown: str) -> str:
+    """The key that a value has unless its member is displaced; ``unknown`` spells member -1."""
+    return f"IF({business_key} != {unknown}, {_slot(business_key, HOME_SLOTS)}, {UNKNOWN_KEY})"
 
 
-def is_displaced(key: str) -> str:
-    """Whether a member of a new dimension found its home key taken by another."""
-    return f"{key} > {HOME_SLOTS}"
+def displaced(stored: DataFrame) -> DataFrame:
+    """The members whose key cannot be computed: it is neither a date's nor their home key."""
+    unknown = " ".join(f"WHEN {text(d.name)} THEN {text(d.unknown)}" for d in DIMENSIONS)
+    at_home = f"sk = {home_key('clave', f'CASE dim_name {unknown} END')}"
+    return stored.where(f"NOT ({_IS_DATE} OR {at_home})")
 
 
 def assign_keys(members: DataFrame) -> DataFrame:
@@ -42,41 +46,56 @@ def assign_keys(members: DataFrame) -> DataFrame:
     Dates have YYYYMMDD and unknown members -1. The others are positive and distinct within their
     dimension.
     """
-    return _keyed(members, members.columns, HOME_SLOTS, above="0")
+    return _keyed(_slotted(members, HOME_SLOTS), members.columns, HOME_SLOTS, first_free="slot")
+
+
+def fit_keys(members: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``members`` that ``stored`` lacks, with their home keys where those are still free."""
+    taken = (
+        stored.where("sk > 0")
+        .groupBy("dim_name", F.expr(f"pmod(sk - 1, {HOME_SLOTS}L) + 1 AS slot"))
+        .agg(F.max("sk").alias("last_key"))
+    )
+    new = _slotted(_missing(members, stored), HOME_SLOTS).join(taken, ["dim_name", "slot"], "left")
+    first_free = f"nvl(last_key + {HOME_SLOTS}L, slot)"
+    return _keyed(new, members.columns, HOME_SLOTS, first_free)
 
 
 def continue_keys(members: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``members`` that ``stored`` lacks, with keys above their dimension's stored ones.
 
-    ``stored`` has ``dim_name``, ``sk`` and ``clave``, and may hold repeats and nulls. Dates are
-    recognized by their key and other members by their business key.
+    This suits a dimension that was numbered by a counter, whose users expect new keys to be higher.
     """
-    identity = ["dim_name", "identity"]
-    known = stored.selectExpr("dim_name", f"IF({_IS_DATE}, string(sk), clave) AS identity")
     last_keys = (
         stored.where(f"dim_name IN ({text_list(d.name for d in DIMENSIONS)})")
         .groupBy("dim_name")
         .agg(F.max("sk").alias("last_key"))
     )
-    new = (
-        members.selectExpr("*", f"IF({_IS_DATE}, string({_DATE_KEY}), clave) AS identity")
-        .join(known.distinct(), identity, "left_anti")
-        .join(F.broadcast(last_keys), "dim_name", "left")
-    )
-    return _keyed(new, members.columns, _ADDED_SLOTS, above="greatest(last_key, 0)")
+    new = _missing(members, stored).join(F.broadcast(last_keys), "dim_name", "left")
+    first_free = "greatest(last_key, 0) + slot"
+    return _keyed(_slotted(new, _RISING_SLOTS), members.columns, _RISING_SLOTS, first_free)
+
+
+def _missing(members: DataFrame, stored: DataFrame) -> DataFrame:
+    """Dates are recognized by their key and other members by their business key."""
+    known = stored.selectExpr("dim_name", f"IF({_IS_DATE}, string(sk), clave) AS identity")
+    offered = members.selectExpr("*", f"IF({_IS_DATE}, string({_DATE_KEY}), clave) AS identity")
+    return offered.join(known.distinct(), ["dim_name", "identity"], "left_anti")
 
 
 def _slot(business_key: str, slots: int) -> str:
     return f"pmod(xxhash64({business_key}), {slots}L) + 1"
 
 
-def _keyed(members: DataFrame, columns: list[str], slots: int, above: str) -> DataFrame:
+def _slotted(members: DataFrame, slots: int) -> DataFrame:
+    return members.selectExpr("*", f"{_slot('clave', slots)} AS slot")
+
+
+def _keyed(slotted: DataFrame, columns: list[str], slots: int, first_free: str) -> DataFrame:
     earlier = "row_number() OVER (PARTITION BY dim_name, slot ORDER BY is_unknown, clave) - 1"
     key = f"""CASE
         WHEN {_IS_DATE} THEN {_DATE_KEY}
         WHEN is_unknown THEN {UNKNOWN_KEY}
-        ELSE {above} + slot + ({earlier}) * {slots}L
+        ELSE {first_free} + ({earlier}) * {slots}L
     END"""
-    return members.selectExpr("*", f"{_slot('clave', slots)} AS slot").selectExpr(
-        f"{key} AS sk", *(name for name in columns if name != "is_unknown")
-    )
+    return slotted.selectExpr(f"{key} AS sk", *(name for name in columns if name != "is_unknown"))

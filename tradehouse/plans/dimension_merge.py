@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tradehouse.analytics.star import StoredStar
-from tradehouse.model.star import DIMENSIONS, Dimension
+from tradehouse.model.star import Dimension
 from tradehouse.operators.dimensions import dimension_table, member_keys
 from tradehouse.operators.keys import continue_keys
-from tradehouse.plans.star_load import dimension_names
-from tradehouse.runtime import materialize
-from tradehouse.sources.warehouse import Table, Warehouse
+from tradehouse.sources.warehouse import Warehouse
 
 STACKED_CODES = "dim_codes"
 
@@ -29,16 +26,3 @@ def merge_stacked_codes(warehouse: Warehouse, members: DataFrame) -> DataFrame:
     """Like :func:`merge_dimension`, for the table that stacks the ten small dimensions."""
     stored = warehouse.read(STACKED_CODES)
     return warehouse.append(STACKED_CODES, continue_keys(members, stored).select(stored.columns))
-
-
-def write_new_members(warehouse: Warehouse, members: DataFrame) -> dict[str, Table]:
-    """Write the members that any dimension lacks, for the caller to commit with its facts.
-
-    Dimensions that gain nothing are left out.
-    """
-    stored = member_keys(StoredStar(warehouse).dimensions())
-    new = materialize(continue_keys(members, stored), "members")
-    growing = dimension_names(new)
-    return warehouse.write_all(
-        {d.table: dimension_table(new, d) for d in DIMENSIONS if d.name in growing}
-    )

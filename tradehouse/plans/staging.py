@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehouse.model.feed import LEVELS
+from tradehouse.model.feed import LEVELS, Level
 from tradehouse.operators.cleaning import clean
 from tradehouse.operators.tables import union_all
 from tradehouse.runtime import side_by_side
@@ -18,6 +18,7 @@ from tradehouse.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 REJECTED_RECORDS = "rejected_records"
+STAGED_MONTHS = "staged months"
 
 # A staging row is a cleaned row and the file that brought it.
 STAGING_SCHEMAS = {lv.staging_table: f"{lv.clean_schema}, file_path string" for lv in LEVELS}
@@ -39,7 +40,13 @@ def load_staging(warehouse: Warehouse, feed: MonthlyFeed) -> None:
     writes = {level.staging_table: partial(stage, level) for level in LEVELS}
     written = side_by_side(warehouse.spark, writes | {REJECTED_RECORDS: report_faults})
     warehouse.create_missing(STAGING_SCHEMAS)
-    warehouse.commit(append=written)
+    months = staged_months(warehouse) + [[feed.year, month] for month in feed.delivered_months()]
+    warehouse.commit(append=written, marks={STAGED_MONTHS: months})
+
+
+def staged_months(warehouse: Warehouse) -> list[list[int]]:
+    """Year and month of the files that :func:`load_staging` has loaded."""
+    return warehouse.marks.get(STAGED_MONTHS, [])
 
 
 def warn_of_rejected(rejected: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Storing the dimensions and facts that cleaned rows give, and checking their keys."""
+"""Storing dimensions and facts, afresh or in addition, and checking their keys."""
 
 from __future__ import annotations
 
@@ -8,24 +8,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tradehouse.analytics.star import StoredStar
+from tradehouse.functions.literals import text
 from tradehouse.model.feed import Level
 from tradehouse.model.measures import AGGREGATES
-from tradehouse.model.star import DIMENSIONS, FACTS, FILING_MONTH, Fact
+from tradehouse.model.star import DIMENSIONS, FACTS, FILING_MONTH, Dimension, Fact
 from tradehouse.operators.cleaning import clean
 from tradehouse.operators.constraints import require_valid_keys
-from tradehouse.operators.dimensions import (
-    KEYED_MEMBER_SCHEMA,
-    dimension_table,
-    member_keys,
-    members_of_raw,
-)
+from tradehouse.operators.dimensions import KEYED_MEMBER_SCHEMA, dimension_table, members_of_raw
 from tradehouse.operators.facts import build_fact
-from tradehouse.operators.keys import assign_keys, is_displaced
+from tradehouse.operators.keys import assign_keys, displaced, fit_keys
 from tradehouse.runtime import concurrently, materialize
 from tradehouse.sources.warehouse import Table, Warehouse, schema_of
 
-_DISPLACED = "dimensions with displaced keys"
-
 
 def load_star(
     warehouse: Warehouse, raw: Mapping[Level, DataFrame], facts: Sequence[Fact] = FACTS
@@ -41,47 +35,64 @@ def load_star(
 def declare_star(warehouse: Warehouse, facts: Sequence[Fact] = FACTS) -> None:
     """Create, empty, whichever of the dimensions and facts the warehouse does not have yet."""
     no_members = warehouse.scan(Table(KEYED_MEMBER_SCHEMA))
-    schemas = {d.table: schema_of(dimension_table(no_members, d)) for d in DIMENSIONS}
+    absent = (dimension for dimension in DIMENSIONS if dimension.table not in warehouse.tables)
+    schemas = {d.table: schema_of(dimension_table(no_members, d)) for d in absent}
     warehouse.create_missing(schemas | {fact.table: fact.schema for fact in facts})
 
 
 def store_dimensions(warehouse: Warehouse, members: DataFrame) -> None:
     """Replace the twelve dimensions by the stacked ``members``, keyed afresh."""
     keyed = materialize(assign_keys(members), "members")
-    tables = {dimension.table: dimension_table(keyed, dimension) for dimension in DIMENSIONS}
-    displaced = dimension_names(keyed.where(is_displaced("sk")))
-    warehouse.commit(replace=warehouse.write_all(tables), marks={_DISPLACED: displaced})
-
-
-def dimension_names(members: DataFrame) -> list[str]:
-    """Which of the twelve dimensions occur among stacked members."""
-    return sorted(row.dim_name for row in members.selectExpr("dim_name").distinct().collect())
+    warehouse.commit(replace=_write_members(warehouse, keyed, DIMENSIONS))
 
 
 def store_facts(warehouse: Warehouse, cleaned: Mapping[Fact, DataFrame]) -> None:
-    """Replace facts by the rows whose members :func:`store_dimensions` has just stored.
-
-    Each fact is committed as soon as it is whole.
-    """
+    """Replace facts by rows whose members are stored. Each is committed as soon as it is whole."""
+    exceptions = _displaced_members(stored_members(warehouse))
 
     def store(fact: Fact) -> None:
-        listed = {}
-        for dimension in {role.dimension for role in fact.text_roles}:
-            if fact.may_miss(dimension):
-                listed[dimension] = warehouse.read(dimension.table)
-            elif dimension.name in warehouse.marks[_DISPLACED]:
-                displaced = warehouse.read(dimension.table).where(is_displaced(dimension.key))
-                listed[dimension] = materialize(displaced, "displaced-members")
-        rows = build_fact(fact, cleaned[fact], listed)
+        complete = {d: warehouse.read(d.table) for d in fact.missable_dimensions}
+        rows = build_fact(fact, cleaned[fact], exceptions | complete)
         warehouse.commit(replace={fact.table: warehouse.write(fact.table, rows, FILING_MONTH)})
 
     concurrently(warehouse.spark, store, cleaned)
 
 
+def write_additions(
+    warehouse: Warehouse, members: DataFrame, cleaned: Mapping[Fact, DataFrame]
+) -> dict[str, Table]:
+    """Write further fact rows, and those of their ``members`` that the dimensions lack.
+
+    The caller appends all of it in one commit, so every foreign key resolves at every moment.
+    Stored members keep their keys and attributes, and stored facts are not revisited.
+    """
+    stored = stored_members(warehouse)
+    new = materialize(fit_keys(members, stored), "members")
+    added = _write_members(warehouse, new, _dimensions_among(new))
+    grown = warehouse.tables | {name: warehouse.tables[name] + added[name] for name in added}
+    exceptions = _displaced_members(stored.union(new.selectExpr(*stored.columns)))
+
+    def write(fact: Fact) -> tuple[str, Table]:
+        complete = {d: warehouse.scan(grown[d.table]) for d in fact.missable_dimensions}
+        rows = build_fact(fact, cleaned[fact], exceptions | complete, _last_key(warehouse, fact))
+        return fact.table, warehouse.write(fact.table, rows, FILING_MONTH)
+
+    return added | dict(concurrently(warehouse.spark, write, cleaned))
+
+
+def stored_members(warehouse: Warehouse) -> DataFrame:
+    """``dim_name``, ``sk`` and ``clave`` of every row of the twelve dimensions."""
+    return warehouse.read_together([dimension.table for dimension in DIMENSIONS]).selectExpr(
+        "replace(table_name, 'dim_') AS dim_name",
+        f"coalesce({', '.join(d.key for d in DIMENSIONS)}) AS sk",
+        f"coalesce({', '.join(f'string({d.business_key})' for d in DIMENSIONS)}) AS clave",
+    )
+
+
 def validate_star(warehouse: Warehouse) -> None:
     """Raise ``ConstraintViolation`` unless the primary, business and foreign keys all hold."""
     facts = {fact: warehouse.read(fact.table) for fact in FACTS if fact.table in warehouse.tables}
-    require_valid_keys(member_keys(StoredStar(warehouse).dimensions()), facts)
+    require_valid_keys(stored_members(warehouse), facts)
 
 
 def publish_star(
@@ -94,3 +105,37 @@ def publish_star(
     validate_star(draft)
     outdated = [*AGGREGATES, *(fact.table for fact in FACTS)]
     warehouse.commit(replace=draft.tables, drop=outdated, marks=marks)
+
+
+def _write_members(
+    warehouse: Warehouse, keyed: DataFrame, dimensions: Sequence[Dimension]
+) -> dict[str, Table]:
+    def write(dimension: Dimension) -> tuple[str, Table]:
+        return dimension.table, warehouse.write(dimension.table, dimension_table(keyed, dimension))
+
+    return dict(concurrently(warehouse.spark, write, dimensions))
+
+
+def _dimensions_among(members: DataFrame) -> list[Dimension]:
+    names = {row.dim_name for row in members.selectExpr("dim_name").distinct().collect()}
+    return [dimension for dimension in DIMENSIONS if dimension.name in names]
+
+
+def _displaced_members(members: DataFrame) -> dict[Dimension, DataFrame]:
+    """By dimension, the members that facts have to look up. Usually there are none."""
+    exceptions = displaced(members)
+
+    def of(dimension: Dimension) -> DataFrame:
+        own = exceptions.where(f"dim_name = {text(dimension.name)}").drop("dim_name")
+        return materialize(own.toDF(dimension.key, dimension.business_key), "displaced-members")
+
+    return {dimension: of(dimension) for dimension in _dimensions_among(exceptions)}
+
+
+def _last_key(warehouse: Warehouse, fact: Fact) -> int:
+    """Keys rise from load to load, so only the latest load that has rows is read."""
+    for load in reversed(warehouse.tables[fact.table].loads()):
+        last_key = warehouse.scan(load).selectExpr(f"max({fact.key})").first()[0]
+        if last_key is not None:
+            return last_key
+    return 0

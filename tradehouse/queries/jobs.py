@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tradehouse.analytics.star import FeedStar
 from tradehouse.analytics.summaries import VIEWS
 from tradehouse.functions.literals import text
-from tradehouse.model.feed import ITEM
+from tradehouse.model.feed import ITEM, MONTHS
 from tradehouse.model.measures import AGGREGATES
 from tradehouse.model.star import FACTS, ITEM_FACT
 from tradehouse.operators.dimensions import members_of_raw
 from tradehouse.operators.tables import no_rows, shapes, tally, union_all
 from tradehouse.plans import exports, monthly_totals
 from tradehouse.plans.latest_items import LatestItems
+from tradehouse.plans.month_append import append_months
 from tradehouse.plans.rebuild import control_totals, monthly_control_totals, rebuild
 from tradehouse.plans.reporting import (
     deliver_analyses,
@@ -62,6 +63,14 @@ def restarted_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_control_totals(reopened)
 
 
+def appended_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse up to November, then add December's files without rebuilding it."""
+    warehouse, records = new_warehouse(spark), LandedTables(spark, folder).csv_records()
+    rebuild(warehouse, records, months=MONTHS[:-1], silver=False)
+    append_months(warehouse, records, MONTHS[-1:], silver=False)
+    return control_totals(warehouse)
+
+
 def staging_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the year's CSV files into staging and report what each contributed."""
     warehouse = new_warehouse(spark)

@@ -93,6 +93,10 @@ class MonthlyFeed:
             )
         )
 
+    def delivered_months(self) -> list[int]:
+        """The chosen months of which there is at least one file."""
+        return sorted(self.catalog.selectExpr("collect_set(file_month)").first()[0])
+
     def warn_of_missing_files(self) -> None:
         for missing in self.expected_files().where("NOT present").toLocalIterator():
             log.warning("%s is missing and is skipped", missing.file_path)

@@ -11,17 +11,17 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradehouse.operators.tables import no_rows
-from tradehouse.runtime import concurrently
 from tradehouse.sources.filesystem import FileSystem
 
 _PUBLISHED = "published"
+_TABLE_OF_FILE = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1)"
 # Written folders never change, so their files need to be listed only once.
 _REMEMBERED_SCANS = 64
 
@@ -78,6 +78,14 @@ class Warehouse:
             raise KeyError(f"the warehouse at {self.root} has no table {name}")
         return self.scan(self.tables[name])
 
+    def read_together(self, names: Sequence[str]) -> DataFrame:
+        """Unpartitioned tables in a single scan: ``table_name`` and the columns of them all."""
+        tables = [self.tables[name] for name in names]
+        schema = ", ".join(table.schema for table in tables)
+        folders = tuple(folder for table in tables for folder in table.folders)
+        name = _TABLE_OF_FILE if folders else "''"
+        return self.scan(Table(schema, folders)).selectExpr(f"{name} AS table_name", "*")
+
     def scan(self, table: Table) -> DataFrame:
         """Read written rows, whether or not they are committed."""
         return self._scan(table)
@@ -88,11 +96,6 @@ class Warehouse:
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         return Table(schema_of(rows), (folder,), partitioned=partition_by is not None)
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Table]:
-        """:meth:`write` several tables side by side."""
-        written = concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
-        return dict(zip(tables, written))
-
     def write_parts(self, name: str, rows: DataFrame, by: str) -> dict[int, Table]:
         """Write rows in one pass, as one part per value of the non-null integer column ``by``."""
         folder = _new_folder(name)

@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradehouse.model.feed import ITEM
-from tradehouse.model.star import DIMENSIONS, FILING_MONTH, ITEM_FACT
+from tradehouse.model.star import ITEM_FACT
 from tradehouse.operators.cleaning import clean
 from tradehouse.operators.dimensions import members_of_raw
-from tradehouse.operators.facts import build_fact
-from tradehouse.plans.dimension_merge import write_new_members
-from tradehouse.plans.star_load import declare_star
+from tradehouse.plans.star_load import declare_star, write_additions
 from tradehouse.sources.warehouse import Warehouse
 from tradehouse.streaming.sink import Changes, start_sink
 
@@ -22,26 +19,13 @@ def start_star_load(
 ) -> StreamingQuery:
     """Append a fact row per arriving item, and to the dimensions the members that they lack.
 
-    Members keep the key and attributes with which they first came. A batch's members and facts
-    are committed together, so every foreign key resolves at every moment.
+    Members keep the key and attributes with which they first came. In a new warehouse the unknown
+    members come with the first batch.
     """
     declare_star(warehouse, [ITEM_FACT])
 
-    def load(raw_batch: DataFrame) -> Changes:
-        new = write_new_members(warehouse, members_of_raw({ITEM: raw_batch}))
-        grown = {name: warehouse.tables[name] + members for name, members in new.items()}
-        dimensions = {d: warehouse.scan((warehouse.tables | grown)[d.table]) for d in DIMENSIONS}
-        facts = build_fact(ITEM_FACT, clean(raw_batch, ITEM), dimensions, _last_fact_key(warehouse))
-        new[ITEM_FACT.table] = warehouse.write(ITEM_FACT.table, facts, FILING_MONTH)
-        return Changes(append=new)
+    def load(raw: DataFrame) -> Changes:
+        members = members_of_raw({ITEM: raw})
+        return Changes(append=write_additions(warehouse, members, {ITEM_FACT: clean(raw, ITEM)}))
 
     return start_sink(raw_items, warehouse, "star", load, every=every)
-
-
-def _last_fact_key(warehouse: Warehouse) -> int:
-    """Keys rise from load to load, so only the latest load that has rows is read."""
-    for load in reversed(warehouse.tables[ITEM_FACT.table].loads()):
-        last_key = warehouse.scan(load).agg(F.max(ITEM_FACT.key)).first()[0]
-        if last_key is not None:
-            return last_key
-    return 0
