@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -71,11 +72,29 @@ def empty(samples, tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request, rough, empty):
+    """The selected comparisons, run a few at a time: each leaves most cores idle."""
+    folders = {"rough": rough, "empty": empty}
+
+    def compare(job, landing: str) -> None:
+        result = job(spark.newSession(), str(folders[landing]))
+        assert_matches_sql(job, result, folders[landing])
+
+    selected = [
+        (test.callspec.params["job"], test.callspec.params["landing"])
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("landing", ["rough", "empty"])
 @pytest.mark.parametrize("job", JOBS)
-def test_job_matches_its_sql(spark, request, job, landing):
-    folder = request.getfixturevalue(landing)
-    assert_matches_sql(job, job(spark, str(folder)), folder)
+def test_job_matches_its_sql(comparisons, job, landing):
+    comparisons[job, landing].result()
 
 
 def test_later_scripts_see_the_views_of_earlier_ones(spark, rough):

@@ -66,6 +66,13 @@ def test_gold_reads_back_exactly_and_replaces_earlier_exports(spark, warehouse,
         assert bag(read_gold(warehouse, gold, "dim_marca")) == bag(brands)
 
 
+def test_an_export_never_replaces_other_files(spark, warehouse):
+    warehouse.replace("dim_marca", spark.range(3))
+    with pytest.raises(FileExistsError, match="not an earlier export"):
+        export_gold(warehouse, warehouse.root, ["dim_marca"])
+    assert reopened(warehouse).read("dim_marca").count() == 3
+
+
 def test_silver_replaces_only_the_exported_months(spark, tmp_path):
     def export(*rows):
         export_silver({SUBITEM: cleaned(spark, SUBITEM, rows)}, str(tmp_path))

@@ -47,18 +47,26 @@ def spelling_groups(items: DataFrame, subitems: DataFrame) -> DataFrame:
 def _one_edit_links(brands: DataFrame) -> DataFrame:
     """Links that connect exactly the forms one edit apart, without comparing any pairs.
 
-    Each form gives the patterns in which a wildcard replaces one of its characters or stands
-    between two. Two forms are one edit apart just if they share a pattern, so linking each form to
-    the smallest with the same pattern is enough: the work is linear in the forms' total length.
+    Each form gives one stem per character, with that character left out, and is its own stem at
+    place 0. Forms with the same stem and place differ by a replacement, and a form that is the stem
+    of another differs by a deletion. Linking each form to one such partner per stem is enough. The
+    alphabet bounds how many forms can share a stem.
     """
-    forms = brands.where(F.length("form") >= MIN_LENGTH_FOR_TYPOS).select("node", "form").distinct()
-    pattern = "concat(left(form, place div 2), '*', substr(form, (place + 3) div 2))"
-    return (
-        forms.selectExpr("*", "explode(sequence(0, 2 * length(form))) AS place")
-        .selectExpr("node", f"{pattern} AS pattern")
-        .selectExpr("node", f"{_short('pattern')} AS pattern")
-        .select("node", F.min("node").over(Window.partitionBy("pattern")).alias("smallest"))
+    forms = brands.where(f"length(form) >= {MIN_LENGTH_FOR_TYPOS}").select("node", "form")
+    same_stem = Window.partitionBy("stem")
+    stems = (
+        forms.distinct()
+        .selectExpr("*", "explode(sequence(0, length(form))) AS place")
+        .selectExpr("node", "place", "left(form, place - 1) || substr(form, place + 1) AS stem")
+        .withColumn("stem", F.expr(_short("stem")))
     )
+    shared = stems.select(
+        "*",
+        F.count("*").over(same_stem).alias("sharers"),
+        F.min(F.expr("IF(place = 0, node, NULL)")).over(same_stem).alias("shorter"),
+    ).where("sharers > 1")
+    smallest_alike = F.min("node").over(Window.partitionBy("stem", "place"))
+    return shared.select("node", F.coalesce("shorter", smallest_alike).alias("partner"))
 
 
 def _short(key: str) -> str:

@@ -50,9 +50,12 @@ def staged_months(warehouse: Warehouse) -> list[list[int]]:
 
 
 def warn_of_rejected(rejected: DataFrame) -> None:
-    """Log one warning per file that had over-long records."""
-    for file_path, records in rejected.groupBy("file_path").count().toLocalIterator():
-        log.warning("%s: skipped %d record(s) with more fields than the header", file_path, records)
+    """Log how many over-long records there were, in one line however many files had some."""
+    per_file = rejected.groupBy("file_path").count()
+    records, files, first = per_file.selectExpr("sum(count)", "count(*)", "min(file_path)").first()
+    if records:
+        message = "skipped %d record(s) with more fields than their header in %d file(s), like %s"
+        log.warning(message, records, files, first)
 
 
 def load_report(warehouse: Warehouse, feed: MonthlyFeed) -> DataFrame:

@@ -10,11 +10,15 @@ from tradehouse.model.feed import ITEM
 from tradehouse.model.star import ITEM_FACT
 from tradehouse.operators.cleaning import clean
 from tradehouse.operators.totals import totals_by
+from tradehouse.runtime import session_settings
 from tradehouse.sources.warehouse import Warehouse, schema_of
 from tradehouse.streaming.sink import Changes, start_sink
 
 OFFICE_TOTALS = "office_monthly_totals"
 
+# Every state partition writes a file per batch, which is not worth it for so few rows.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 
 def start_office_totals(
     warehouse: Warehouse, raw_items: DataFrame, every: str | None = None
@@ -34,4 +38,5 @@ def start_office_totals(
     def replace(batch: DataFrame) -> Changes:
         return Changes(replace={OFFICE_TOTALS: warehouse.write(OFFICE_TOTALS, batch)})
 
-    return start_sink(totals, warehouse, OFFICE_TOTALS, replace, mode="complete", every=every)
+    with session_settings(warehouse.spark, _SMALL_STATE):
+        return start_sink(totals, warehouse, OFFICE_TOTALS, replace, mode="complete", every=every)
