@@ -89,7 +89,7 @@ def test_hand_worked_answers(stars, kind, code):
         ([], ITEM_FACT),
     ],
 )
-def test_raw_rows_and_the_warehouse_agree_on_any_totals(stars, by, fact):
+def test_raw_rows_and_the_warehouse_agree_on_any_totals(stars, by, fact, either_lookup):
     feed, stored = (stars[kind].totals(by, ["items"], fact) for kind in ("feed", "stored"))
     assert feed.dtypes == stored.dtypes
     assert bag(feed) == bag(stored)

@@ -53,7 +53,7 @@ def test_a_trial_replaces_every_table_but_leaves_silver(spark, warehouse):
     rebuild(warehouse, records(spark, FILES))
     refresh_olap(warehouse)
     assert totals(warehouse) == FULL_LOAD
-    silver = set(Path(silver_folder(warehouse)).rglob("*.csv"))
+    silver = set(Path(silver_folder(warehouse, 2025)).rglob("*.csv"))
     assert {path.parent.name for path in silver} == {"file_month=1", "file_month=5"}
 
     rebuild(warehouse, records(spark, FILES), months=["enero"], rows_per_file=1, silver=False)
@@ -64,7 +64,7 @@ def test_a_trial_replaces_every_table_but_leaves_silver(spark, warehouse):
         "dim_aduana": (2, None),
     }
     assert "agg_producto" not in warehouse.tables
-    assert set(Path(silver_folder(warehouse)).rglob("*.csv")) == silver
+    assert set(Path(silver_folder(warehouse, 2025)).rglob("*.csv")) == silver
 
 
 def test_a_run_that_dies_while_writing_a_fact_goes_on_from_there(spark, warehouse, monkeypatch):

@@ -9,6 +9,8 @@ import pytest
 
 from tests.builders import bag, cleaned, listed, named, table
 from tradehouse.model.feed import ITEM, SUBITEM
+from tradehouse.model.star import FILING_MONTH
+from tradehouse.plans.compaction import compact
 from tradehouse.plans.exports import export_gold, export_silver, read_gold, read_silver
 from tradehouse.plans.latest_items import WITHOUT_KEY, LatestItems
 from tradehouse.plans.monthly_totals import merge_months
@@ -57,6 +59,19 @@ def test_appended_rows_must_have_the_declared_schema(spark, warehouse):
     assert warehouse.read("numbers").isEmpty()
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
+    rows = spark.range(12, numPartitions=3).selectExpr(
+        "id", f"IF(id % 2 = 0, DATE '0001-01-01', NULL) AS {FILING_MONTH}"
+    )
+    for _ in range(2):
+        warehouse.commit(append={"facts": warehouse.write("facts", rows, FILING_MONTH)})
+        warehouse.append("members", rows)
+    compact(warehouse, ["facts", "members"])
+    for name, files in (("facts", 2), ("members", 1)):
+        assert len(warehouse.read(name).inputFiles()) == files
+        assert bag(warehouse.read(name)) == bag(rows.union(rows))
+
+
 def test_gold_reads_back_exactly_and_replaces_earlier_exports(spark, warehouse, tmp_path):
     gold = str(tmp_path / "gold")
     for texts in (["stale"], AWKWARD_TEXTS):

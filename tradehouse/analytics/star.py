@@ -29,6 +29,7 @@ from tradehouse.model.star import (
     Role,
 )
 from tradehouse.operators.cleaning import clean, clean_once
+from tradehouse.operators.lookup import lookup
 from tradehouse.operators.tables import aliased
 from tradehouse.operators.totals import roll_up, summed, totals_by
 from tradehouse.sources.warehouse import Warehouse
@@ -88,7 +89,7 @@ class StoredStar(Star):
     """The star schema as stored in a warehouse.
 
     Facts are first reduced to one row per combination of foreign keys. Only those rows meet the
-    dimensions, and only the dimensions that are asked for, so no key can skew a join.
+    dimensions, and only the dimensions that are asked for.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -109,11 +110,16 @@ class StoredStar(Star):
         wanted = by_role(fact, by)
         of_month = {name: MONTH_ATTRIBUTES[name] for name in by if name in MONTH_ATTRIBUTES}
         keys = [role.key for role in wanted] + ([FILING_MONTH] if of_month else [])
-        rows = totals_by(self.facts(fact), keys, measures)
+        facts = self.facts(fact)
+        rows = totals_by(facts, keys, measures)
         for role, columns in wanted.items():
             members = self.warehouse.read(role.dimension.table)
             named = members.selectExpr(*aliased({role.key: role.dimension.key, **columns}))
-            rows = rows.join(named, role.key)
+            if len(wanted) == 1:
+                rows = rows.join(named, role.key)
+            else:
+                # One key may go with very many others, as a common product does with brands.
+                rows = lookup(rows, named, role.key, ", ".join(keys), how="inner", keys_from=facts)
         return roll_up(rows.selectExpr("*", *aliased(of_month)), by, measures)
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tradehouse.model.feed import DEFAULT_YEAR, LEVELS, MONTHS, month_numbers
+from tradehouse.plans.compaction import compact
 from tradehouse.plans.exports import GOLD_TABLES, export_gold
 from tradehouse.plans.month_append import append_months
 from tradehouse.plans.rebuild import control_totals, rebuild
@@ -84,6 +85,11 @@ def _validate(warehouse: Warehouse, _: argparse.Namespace) -> None:
     print("All keys hold.")
 
 
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Rewrite tables that have come to consist of many small files."""
+    compact(warehouse, options.tables)
+
+
 def _unused(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """List the folders that no current table reads."""
     for folder in warehouse.unused_folders():
@@ -120,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         "--run-id": {"help": "repeat a stopped run's id to go on where it stopped"},
         "--tables": {"nargs": "+", "default": GOLD_TABLES, "help": "default: all sixteen"},
         "months": {"nargs": "+", "type": str.upper, "choices": MONTHS},
+        "tables": {"nargs": "+", "help": "names of stored tables"},
         "scripts": {"nargs": "+", "help": "SQL files, run in this order"},
     }
     commands = {
@@ -133,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
         "report": (_report, "--year"),
         "sql": (_sql, "scripts"),
         "validate": (_validate,),
+        "compact": (_compact, "tables"),
         "unused": (_unused,),
     }
     parser = argparse.ArgumentParser(prog="tradehouse", description="A customs trade warehouse.")

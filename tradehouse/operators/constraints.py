@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradehouse.functions.literals import text, text_at
 from tradehouse.model.star import DATE, DIMENSIONS, Dimension, Fact
-from tradehouse.operators.tables import stack, union_all
+from tradehouse.operators.tables import union_all
 from tradehouse.runtime import concurrently
 
 
@@ -76,8 +76,13 @@ def foreign_keys(members: DataFrame, facts: Mapping[Fact, DataFrame]) -> DataFra
     checks = [(fact, role) for fact in facts for role in fact.roles]
 
     def pointers(fact: Fact) -> DataFrame:
-        keys = [(str(checks.index((fact, role))), f"bigint({role.key})") for role in fact.roles]
-        return facts[fact].selectExpr(stack(keys, ["check_id", "sk"]), "1", "false")
+        keys = ", ".join(role.key for role in fact.roles)
+        first_check = checks.index((fact, fact.roles[0]))
+        return (
+            facts[fact]
+            .selectExpr(f"posexplode(array({keys})) AS (place, sk)")
+            .selectExpr(f"{first_check} + place", "sk", "1", "false")
+        )
 
     targets = _with_checks(members, [role.dimension for _, role in checks]).selectExpr(
         "check_id", "sk", "0 AS uses", "true AS resolves"

@@ -1,0 +1,23 @@
+"""Rewriting tables that appends, stream batches and late rows have left in many small files."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from tradehouse.model.star import FILING_MONTH
+from tradehouse.runtime import concurrently
+from tradehouse.sources.warehouse import Table, Warehouse
+
+
+def compact(warehouse: Warehouse, names: Iterable[str]) -> None:
+    """Store the same rows again in files of even size, facts month by month.
+
+    Rebalancing splits a large month over many tasks and gives several small ones to a single task.
+    """
+
+    def rewrite(name: str) -> tuple[str, Table]:
+        partitions = [FILING_MONTH] if warehouse.tables[name].partitioned else []
+        rows = warehouse.read(name).hint("rebalance", *partitions)
+        return name, warehouse.write(name, rows, *partitions)
+
+    warehouse.commit(replace=dict(concurrently(warehouse.spark, rewrite, names)))

@@ -45,7 +45,7 @@ def append_months(
     staging = draft.tables
     staged = {level: draft.read(level.staging_table) for level in LEVELS}
     if silver:
-        export_silver(staged, silver_folder(warehouse))
+        export_silver(staged, silver_folder(warehouse, year))
 
     declare_star(warehouse)
     cleaned = {fact: staged[fact.level] for fact in FACTS}

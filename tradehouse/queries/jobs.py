@@ -35,9 +35,8 @@ from tradehouse.sources.landed import LandedTables
 from tradehouse.sources.monthly_feed import MonthlyFeed
 from tradehouse.sources.warehouse import Warehouse
 
-EXAMPLE_SCRIPTS = tuple(
-    path.as_uri() for path in sorted(Path(__file__).resolve().parent.glob("example_scripts/*.sql"))
-)
+_EXAMPLES = Path(__file__).resolve().with_name("example_scripts")
+EXAMPLE_SCRIPTS = tuple(f"file:{path}" for path in sorted(_EXAMPLES.glob("*.sql")))
 
 
 def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:

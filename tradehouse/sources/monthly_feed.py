@@ -67,7 +67,7 @@ class MonthlyFeed:
         expected = _expected_files(year, chosen)
         monthly = listing.selectExpr("*", f"inline({expected})").where(f"file_name = {_FILE_NAME}")
         names = csv_records.fields(csv_records.without_byte_order_mark(_RECORD))
-        catalog = (
+        headers = (
             _joined_to_files(records, monthly, _file_names(year, chosen, LEVELS))
             .where("record_id = header_id")
             .selectExpr(
@@ -75,7 +75,9 @@ class MonthlyFeed:
                 f"transform({names}, name -> {stripped(csv_records.unquoted('name'))}) AS header",
             )
         )
-        return cls(records, listing, materialize(catalog, "file-catalog"), year, chosen)
+        # A file per scanning task would make the catalog seem too large to broadcast.
+        catalog = materialize(headers.hint("rebalance"), "file-catalog")
+        return cls(records, listing, catalog, year, chosen)
 
     def expected_files(self) -> DataFrame:
         """Every file that a delivery folder should hold, and whether it is ``present``."""
