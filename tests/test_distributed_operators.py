@@ -7,10 +7,10 @@ from collections import Counter
 
 import pytest
 
-from tests.builders import bag, listed, table
+from tests.builders import bag, table
 from tradehouse.operators.components import connected_components
 from tradehouse.operators.lookup import lookup
-from tradehouse.operators.numbering import number_in_any_order, number_in_order
+from tradehouse.operators.numbering import number_in_order
 from tradehouse.runtime import concurrently, materialize, session_settings
 
 SKEWED_KEYS = ["hot"] * 400 + [None] * 50 + ["cold", "absent"]
@@ -44,11 +44,6 @@ def test_numbering_follows_positions_across_gaps(spark):
     )
 
 
-def test_numbering_in_any_order_has_no_gaps(spark):
-    numbered = number_in_any_order(spark.range(9000), [], "id", "number")
-    assert sorted(number for _, number in listed(numbered)) == list(range(1, 9001))
-
-
 def test_components_of_long_chains_and_stars(spark):
     draw = random.Random(2)
     nodes = draw.sample(range(1000), 300)

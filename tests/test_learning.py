@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests.builders import cleaned, listed, named
 from tradehouse.learning.clearance_days import predict_clearance_days
 from tradehouse.learning.features import LAST_QUARTER, split_in_time
 from tradehouse.learning.red_channel import score_red_channel
-from tradehouse.learning.sectors import predict_sectors
+from tradehouse.learning.sectors import fit_sectors, predict_sectors
 from tradehouse.model.feed import ITEM
 from tradehouse.queries import studies
 from tradehouse.queries.workspace import items
@@ -61,6 +62,14 @@ def test_sectors_come_from_earlier_descriptions_in_any_case(spark):
     assert sorted(listed(predicted, "item", "predicted_rubro")) == [(3, "ROPA"), (4, "METALES")]
 
 
+def test_a_saved_model_predicts_from_the_description_alone(spark, tmp_path):
+    rows = named("mercaderia rubro", ("tornillo", "METALES"), ("camisa", "ROPA Ñ"))
+    examples = cleaned(spark, ITEM, rows)
+    fit_sectors(examples).save(str(tmp_path / "model"))
+    predicted = PipelineModel.load(str(tmp_path / "model")).transform(examples.select("mercaderia"))
+    assert listed(predicted, "predicted_rubro") == [("METALES",), ("ROPA Ñ",)]
+
+
 @pytest.mark.parametrize(
     ("model", "untrained", "from_one_example"),
     [

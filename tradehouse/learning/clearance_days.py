@@ -4,44 +4,42 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tradehouse.learning.features import (
-    FILING_CATEGORIES,
-    FILING_COLUMNS,
-    LAST_QUARTER,
-    REGRESSION_SETTINGS,
-    split_in_time,
-    with_features,
-)
+
+from tradehouse.learning import features
 from tradehouse.runtime import materialize
 
-ITEM_COLUMNS = (*FILING_COLUMNS, "canal", "cancelacion")
+ITEM_COLUMNS = (*features.FILING_COLUMNS, "canal", "cancelacion")
 
-_CATEGORIES = FILING_CATEGORIES | {"channel": "canal", "weekday": "weekday(oficializacion)"}
+_OWN_CATEGORIES = {"channel": "canal", "weekday": "weekday(oficializacion)"}
+_DAYS = "datediff(cancelacion, oficializacion)"
 
 
-def predict_clearance_days(items: DataFrame, cutoff: date = LAST_QUARTER) -> DataFrame:
-    """Learn from closed items filed before ``cutoff`` and predict for those filed since.
+def fit_clearance_days(items: DataFrame) -> PipelineModel:
+    """A model that adds ``predicted_days``, within the range of the spans that it learned from.
 
     The regression is on the logarithm of the span. It therefore aims at the typical span and not
-    the mean, which a few items held for months would dominate. Items that were closed before they
-    were filed are left out.
+    the mean, which a few items held for months would dominate. Items that are open, or were closed
+    before they were filed, are left out.
     """
-    closed = items.selectExpr("*", "datediff(cancelacion, oficializacion) AS actual_days").where(
-        "actual_days >= 0"
-    )
-    earlier, later = split_in_time(with_features(closed, _CATEGORIES), cutoff)
-    labelled = earlier.selectExpr("features", "log1p(actual_days) AS label")
-    examples = materialize(labelled, "examples")
+    encoding = features.one_hot(features.FILING_CATEGORIES | _OWN_CATEGORIES)
+    encoded = encoding.transform(items.where(f"{_DAYS} >= 0"))
+    examples = materialize(encoded.selectExpr("features", f"log1p({_DAYS}) AS label"), "examples")
     shortest, longest = examples.selectExpr("nvl(min(label), 0)", "nvl(max(label), 0)").first()
-    if shortest < longest:
-        regression = LinearRegression(**REGRESSION_SETTINGS)
-        later = regression.fit(examples).transform(later)
-        log_days = F.least(F.greatest("prediction", F.lit(shortest)), F.lit(longest))
-    else:
-        log_days = F.lit(shortest)
-    predicted_days = F.round(F.expm1(log_days)).alias("predicted_days")
-    return later.select("despacho_cifrado", "item", "actual_days", predicted_days)
+    if shortest == longest:
+        return PipelineModel([features.adding(predicted_days=f"round(expm1({shortest}D))")])
+    regression = LinearRegression(**features.REGRESSION_SETTINGS).fit(examples)
+    days = f"round(expm1(least(greatest(prediction, {shortest}D), {longest}D)))"
+    return PipelineModel([encoding, regression, features.adding(predicted_days=days)])
+
+
+def predict_clearance_days(items: DataFrame, cutoff: date = features.LAST_QUARTER) -> DataFrame:
+    """Learn from the items filed before ``cutoff``; predict for the closed ones filed since."""
+    earlier, later = features.split_in_time(items, cutoff)
+    return (
+        fit_clearance_days(earlier)
+        .transform(later.where(f"{_DAYS} >= 0"))
+        .selectExpr("despacho_cifrado", "item", f"{_DAYS} AS actual_days", "predicted_days")
+    )

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehouse.model.feed import DEFAULT_YEAR, ITEM
+from tradehouse.operators.tables import aliased
 
 LAST_QUARTER = date(DEFAULT_YEAR, 10, 1)
 
@@ -45,8 +47,13 @@ def split_in_time(items: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]
     return items.where(is_earlier), items.where(~is_earlier)
 
 
-def with_features(items: DataFrame, categories: Mapping[str, str]) -> DataFrame:
-    """Add ``features``, the one-hot encoding of the SQL expressions in ``categories``."""
-    columns = {f"category_{name}": F.expr(f"string({sql})") for name, sql in categories.items()}
+def adding(**columns: str) -> SQLTransformer:
+    """A model stage that adds the given SQL expressions as columns."""
+    return SQLTransformer(statement=f"SELECT *, {', '.join(aliased(columns))} FROM __THIS__")
+
+
+def one_hot(categories: Mapping[str, str]) -> PipelineModel:
+    """A model stage that adds ``features``, the encoding of the SQL in ``categories``."""
+    columns = {f"category_{name}": f"string({sql})" for name, sql in categories.items()}
     hasher = FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=_FEATURES)
-    return hasher.transform(items.withColumns(columns))
+    return PipelineModel([adding(**columns), hasher])

@@ -4,38 +4,45 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tradehouse.learning.features import (
-    FILING_CATEGORIES,
-    FILING_COLUMNS,
-    LAST_QUARTER,
-    REGRESSION_SETTINGS,
-    split_in_time,
-    with_features,
-)
+
+from tradehouse.learning import features
 from tradehouse.runtime import materialize
 
-ITEM_COLUMNS = (*FILING_COLUMNS, "canal")
+ITEM_COLUMNS = (*features.FILING_COLUMNS, "canal")
+
+_HAS_CHANNEL = "canal IN ('V', 'N', 'R')"
 
 
-def score_red_channel(items: DataFrame, cutoff: date = LAST_QUARTER) -> DataFrame:
-    """Fit a logistic regression on items filed before ``cutoff`` and score those filed since.
+def fit_red_channel(items: DataFrame) -> PipelineModel:
+    """A logistic regression whose ``probability`` has the chance of red in second place.
 
     Only items in the green, orange or red channel count. Without examples of both outcomes every
     item gets the smoothed share of red ones.
     """
-    labelled = items.where("canal IN ('V', 'N', 'R')").selectExpr("*", "canal = 'R' AS is_red")
-    earlier, later = split_in_time(with_features(labelled, FILING_CATEGORIES), cutoff)
-    examples = materialize(earlier.selectExpr("features", "double(is_red) AS label"), "examples")
+    encoding = features.one_hot(features.FILING_CATEGORIES)
+    encoded = encoding.transform(items.where(_HAS_CHANNEL))
+    examples = materialize(encoded.selectExpr("features", "int(canal = 'R') AS label"), "examples")
     total, red = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < red < total:
-        regression = LogisticRegression(**REGRESSION_SETTINGS)
-        later = regression.fit(examples).transform(later)
-        score = vector_to_array("probability")[1]
-    else:
-        score = F.lit((red + 1) / (total + 2))
-    return later.select("despacho_cifrado", "item", "is_red", score.alias("score"))
+        regression = LogisticRegression(**features.REGRESSION_SETTINGS)
+        return PipelineModel([encoding, regression.fit(examples)])
+    share = (red + 1) / (total + 2)
+    shares = features.adding(other_share=f"{1 - share}D", red_share=f"{share}D")
+    as_vector = VectorAssembler(inputCols=["other_share", "red_share"], outputCol="probability")
+    return PipelineModel([shares, as_vector])
+
+
+def score_red_channel(items: DataFrame, cutoff: date = features.LAST_QUARTER) -> DataFrame:
+    """Learn from the items filed before ``cutoff``; give those filed since outcome and score."""
+    earlier, later = features.split_in_time(items, cutoff)
+    return (
+        fit_red_channel(earlier)
+        .transform(later.where(_HAS_CHANNEL))
+        .withColumn("score", vector_to_array("probability")[1])
+        .selectExpr("despacho_cifrado", "item", "canal = 'R' AS is_red", "score")
+    )

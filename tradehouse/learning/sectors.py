@@ -4,49 +4,54 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehouse.functions.literals import text
-from tradehouse.learning.features import LAST_QUARTER, split_in_time
-from tradehouse.operators.lookup import lookup
-from tradehouse.operators.numbering import number_in_any_order
+from tradehouse.learning import features
 from tradehouse.runtime import materialize
 
 ITEM_COLUMNS = ("despacho_cifrado", "item", "oficializacion", "rubro", "mercaderia")
 
 _WORD = text(r"[\p{L}\p{M}\p{Nd}]+")
-_WORDS = f"regexp_extract_all(upper(lower(mercaderia)), {_WORD}, 0) AS words"
 
-# The model has a weight per sector and word bucket. Many sectors get fewer buckets each.
+# The model has a weight per sector and word bucket, and takes at most 64 MB. A tariff has a few
+# dozen sectors; should stray text add thousands, the model tells the most frequent ones apart.
+_MAX_SECTORS = 2**12
 _MAX_WORD_BUCKETS = 2**16
 _MAX_WEIGHTS = 2**23
 
 
-def predict_sectors(items: DataFrame, cutoff: date = LAST_QUARTER) -> DataFrame:
-    """Fit naive Bayes on the words of items filed before ``cutoff``; classify those filed since.
+def fit_sectors(items: DataFrame) -> PipelineModel:
+    """Naive Bayes on the words of ``mercaderia``, which adds ``predicted_rubro``.
 
     The complement variant (Rennie et al., 2003) keeps large sectors from drowning small ones.
-    The prediction fills a missing ``rubro`` or questions a declared one. It is null only if no
-    earlier item has both a description and a sector.
+    Predictions are null only if no item has both a description and a sector.
     """
-    described = items.where("mercaderia IS NOT NULL").selectExpr("*", _WORDS)
-    earlier, later = split_in_time(described, cutoff)
-    reported = ["despacho_cifrado", "item", "rubro"]
-
-    examples = materialize(earlier.where("rubro IS NOT NULL").select("rubro", "words"), "examples")
-    numbered = number_in_any_order(examples.select("rubro").distinct(), [], "rubro", "number")
-    labels = materialize(numbered.selectExpr("rubro", "double(number - 1) AS label"), "sectors")
-    sectors = labels.count()
-    if sectors == 0:
-        return later.select(*reported, F.lit(None).cast("string").alias("predicted_rubro"))
-
-    buckets = max(1, min(_MAX_WORD_BUCKETS, _MAX_WEIGHTS // sectors))
+    examples = materialize(items.select("rubro", "mercaderia").dropna(), "examples")
+    by_size = examples.groupBy("rubro").count().orderBy(F.desc("count"), "rubro")
+    sectors = [row.rubro for row in by_size.take(_MAX_SECTORS)]
+    if not sectors:
+        return PipelineModel([features.adding(predicted_rubro=text(None))])
+
+    buckets = min(_MAX_WORD_BUCKETS, _MAX_WEIGHTS // len(sectors))
+    words = features.adding(words=f"regexp_extract_all(upper(lower(mercaderia)), {_WORD}, 0)")
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True)
+    labels = StringIndexerModel.from_labels(sectors, "rubro", "label", handleInvalid="skip")
     bayes = NaiveBayes(modelType="complement", smoothing=0.5, probabilityCol="")
-    model = bayes.fit(hashing.transform(lookup(examples, labels, "rubro")))
-    predicted = model.transform(hashing.transform(later.select(*reported, "words")))
-    names = labels.selectExpr("label AS prediction", "rubro AS predicted_rubro")
-    return lookup(predicted, names, "prediction").select(*reported, "predicted_rubro")
+    classifier = bayes.fit(PipelineModel([labels, words, hashing]).transform(examples))
+    names = IndexToString(inputCol="prediction", outputCol="predicted_rubro", labels=sectors)
+    return PipelineModel([words, hashing, classifier, names])
+
+
+def predict_sectors(items: DataFrame, cutoff: date = features.LAST_QUARTER) -> DataFrame:
+    """Learn from the items filed before ``cutoff``; classify the described ones filed since.
+
+    The prediction fills a missing ``rubro`` or questions a declared one.
+    """
+    earlier, later = features.split_in_time(items, cutoff)
+    predicted = fit_sectors(earlier).transform(later.where("mercaderia IS NOT NULL"))
+    return predicted.select("despacho_cifrado", "item", "rubro", "predicted_rubro")
