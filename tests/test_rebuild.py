@@ -84,6 +84,23 @@ def test_a_run_that_dies_while_writing_a_fact_goes_on_from_there(spark, warehous
     assert [Path(folder).parent.name for folder in restarted.unused_folders()] == ["fact_subitem"]
 
 
+def test_a_run_that_dies_after_every_commit_still_gets_there(spark, warehouse, monkeypatch):
+    commit = Warehouse.commit
+
+    def commit_and_die(self, **changes):
+        commit(self, **changes)
+        raise ConnectionError("made-up crash")
+
+    monkeypatch.setattr(Warehouse, "commit", commit_and_die)
+    attempts = 0
+    while not (restarted := Warehouse(spark, warehouse.root)).tables:
+        attempts += 1
+        assert attempts < 12
+        with pytest.raises(ConnectionError):
+            rebuild(restarted, records(spark, FILES), run_id="night")
+    assert totals(restarted) == FULL_LOAD
+
+
 def test_tables_with_broken_keys_are_never_published(spark, warehouse, monkeypatch):
     def doubled(*arguments):
         return build_fact(*arguments).selectExpr("*", "explode(array(1, 2))").drop("col")

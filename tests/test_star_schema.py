@@ -12,7 +12,12 @@ from tests.builders import bag, listed, named, raw_levels, table
 from tradehouse.model import star
 from tradehouse.operators import keys
 from tradehouse.operators.cleaning import clean
-from tradehouse.operators.constraints import ConstraintViolation, foreign_keys, unique_keys
+from tradehouse.operators.constraints import (
+    ConstraintViolation,
+    foreign_keys,
+    key_runs,
+    unique_keys,
+)
 from tradehouse.operators.dimensions import dimension_table, members_of_raw, observed_members
 from tradehouse.operators.facts import with_business_keys
 from tradehouse.operators.feed_audits import grain_repeats, unknown_members
@@ -121,6 +126,12 @@ def test_audits_count_repeats_nulls_and_orphans(spark):
     assert listed(failed) == [("fact_item", "canal_sk", 3, 2, 0, False)]
 
 
+def test_runs_of_keys_count_distinct_values_exactly(spark):
+    values = [*range(-70, 200), 0, 63, 64, -1, -64, 2**63 - 1, -(2**63), 2**33, None, None]
+    runs = key_runs(table(spark, sk=values), "sk")
+    assert listed(runs, "sum(row_count)", "sum(distinct_keys)") == [(280, 273)]
+
+
 @pytest.mark.parametrize("stored_keys", [[40, 40, None], [-5, None, None]])
 def test_merging_adds_only_missing_members_above_the_stored_keys(spark, warehouse, stored_keys):
     stored = table(spark, marca_sk=stored_keys, marca=["ACME", "ACME", " SOLO"])

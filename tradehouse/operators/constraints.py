@@ -8,6 +8,7 @@ that a third of the rows hold costs no more than any other.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tradehouse.functions.literals import text, text_at
 from tradehouse.model.star import DATE, DIMENSIONS, Dimension, Fact
 from tradehouse.operators.tables import union_all
-from tradehouse.runtime import concurrently
+from tradehouse.runtime import side_by_side
 
 
 class ConstraintViolation(Exception):
@@ -25,16 +26,37 @@ class ConstraintViolation(Exception):
 def require_valid_keys(members: DataFrame, facts: Mapping[Fact, DataFrame]) -> None:
     """Raise :class:`ConstraintViolation`, naming every failed check, unless all keys hold."""
 
-    def failures(audit: Callable[..., DataFrame]) -> list[str]:
-        return [str(check) for check in audit(members, facts).collect() if not check.passed]
+    def failures(audit: Callable[..., DataFrame], *checked: Fact) -> list[str]:
+        report = audit(members, {fact: facts[fact] for fact in checked})
+        return [str(check) for check in report.collect() if not check.passed]
 
-    audits = (unique_keys, foreign_keys) if facts else (unique_keys,)
-    reports = concurrently(members.sparkSession, failures, audits)
-    if any(reports):
-        failed = (check for report in reports for check in report)
+    def own_key_failures(fact: Fact) -> list[str]:
+        runs = key_runs(facts[fact], fact.key).where("distinct_keys < row_count")
+        return failures(unique_keys, fact) if runs.count() else []
+
+    audits = [partial(failures, unique_keys), *(partial(own_key_failures, fact) for fact in facts)]
+    if facts:
+        audits.append(partial(failures, foreign_keys, *facts))
+    reports = side_by_side(members.sparkSession, *audits)
+    failed = dict.fromkeys(check for report in reports for check in report)
+    if failed:
         raise ConstraintViolation("\n".join(["key checks failed:", *failed]))
 
 
+def key_runs(
+    rows: DataFrame, key: str, by: Sequence[str] = (), totals: Sequence[str] = ()
+) -> DataFrame:
+    """``row_count``, ``distinct_keys`` and further ``totals`` per run of 64 consecutive keys.
+
+    A run's keys are the bits of one number. Facts have their keys close together, so this counts
+    them exactly with a sixty-fourth of the shuffle that ``count(DISTINCT ...)`` would take.
+    """
+    bits = f"bit_or(shiftleft(1L, int({key} & 63)))"
+    counts = ["count(*) AS row_count", f"nvl(bit_count({bits}), 0) AS distinct_keys"]
+    runs = rows.groupBy(*by, F.expr(f"shiftright({key}, 6) AS run"))
+    return runs.agg(*map(F.expr, [*counts, *totals]))
+
+
 def unique_keys(members: DataFrame, facts: Mapping[Fact, DataFrame]) -> DataFrame:
     """One row per primary key and business key, with its repeats and nulls."""
     primary = [*facts, *DIMENSIONS]

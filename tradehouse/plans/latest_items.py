@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehouse.model.feed import ITEM
-from tradehouse.runtime import side_by_side
+from tradehouse.runtime import concurrently
 from tradehouse.sources.warehouse import Table, Warehouse
 
 LATEST_ITEMS = "latest_items"
@@ -53,10 +51,11 @@ class LatestItems:
             PENDING_VERSIONS: new.where(_HAS_KEY).selectExpr("*", "file_month AS first_file_month"),
             WITHOUT_KEY: new.where(f"NOT ({_HAS_KEY})"),
         }
-        written = side_by_side(
-            warehouse.spark,
-            {name: partial(warehouse.write_parts, name, rows[name], "file_month") for name in rows},
-        )
+
+        def write_by_month(name: str) -> tuple[str, dict[int, Table]]:
+            return name, warehouse.write_parts(name, rows[name], "file_month")
+
+        written = dict(concurrently(warehouse.spark, write_by_month, rows))
         for month in sorted(set().union(*written.values())):
             warehouse.commit(
                 append={name: parts[month] for name, parts in written.items() if month in parts},

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tradehouse.analytics.star import Star, StoredStar, SummarizedStar, item_fac
 from tradehouse.analytics.summaries import VIEWS
 from tradehouse.model.feed import DEFAULT_YEAR
 from tradehouse.model.measures import AGGREGATES
-from tradehouse.runtime import SQL_SCHEMA, concurrently
+from tradehouse.runtime import SQL_SCHEMA, concurrently, side_by_side
 from tradehouse.sources.warehouse import Table, Warehouse
 
 # Second names under which the facts answer in SQL.
@@ -58,8 +57,9 @@ def store_aggregates(warehouse: Warehouse, star: Star, names: Iterable[str] = AG
 def refresh_olap(warehouse: Warehouse) -> None:
     """Bring the six views and the four aggregates up to date with the stored facts."""
     star = StoredStar(warehouse)
-    steps = (partial(store_aggregates, warehouse), publish_views)
-    concurrently(warehouse.spark, lambda step: step(star), steps)
+    side_by_side(
+        warehouse.spark, lambda: store_aggregates(warehouse, star), lambda: publish_views(star)
+    )
 
 
 def deliver_analyses(warehouse: Warehouse, year: int = DEFAULT_YEAR) -> list[str]:

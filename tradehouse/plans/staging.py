@@ -37,9 +37,9 @@ def load_staging(warehouse: Warehouse, feed: MonthlyFeed) -> None:
         warn_of_rejected(warehouse.scan(rejected))
         return rejected
 
-    writes = {level.staging_table: partial(stage, level) for level in LEVELS}
-    written = side_by_side(warehouse.spark, writes | {REJECTED_RECORDS: report_faults})
     warehouse.create_missing(STAGING_SCHEMAS)
+    tables = side_by_side(warehouse.spark, *(partial(stage, lv) for lv in LEVELS), report_faults)
+    written = dict(zip([*STAGING_SCHEMAS, REJECTED_RECORDS], tables))
     months = staged_months(warehouse) + [[feed.year, month] for month in feed.delivered_months()]
     warehouse.commit(append=written, marks={STAGED_MONTHS: months})
 

@@ -17,6 +17,7 @@ from tradehouse.operators.constraints import require_valid_keys
 from tradehouse.operators.dimensions import KEYED_MEMBER_SCHEMA, dimension_table, members_of_raw
 from tradehouse.operators.facts import build_fact
 from tradehouse.operators.keys import assign_keys, displaced, fit_keys
+from tradehouse.plans.staging import REJECTED_RECORDS, STAGED_MONTHS, STAGING_SCHEMAS, staged_months
 from tradehouse.runtime import concurrently, materialize
 from tradehouse.sources.warehouse import Table, Warehouse, schema_of
 
@@ -100,11 +101,14 @@ def publish_star(
 ) -> None:
     """Validate a draft and make its tables current.
 
-    Facts and aggregates built on the earlier dimensions go out of use in the same commit.
+    The staging tables, facts and aggregates of earlier loads go out of use in the same commit.
     """
     validate_star(draft)
-    outdated = [*AGGREGATES, *(fact.table for fact in FACTS)]
-    warehouse.commit(replace=draft.tables, drop=outdated, marks=marks)
+    warehouse.commit(
+        replace=draft.tables,
+        drop=[*STAGING_SCHEMAS, REJECTED_RECORDS, *(fact.table for fact in FACTS), *AGGREGATES],
+        marks={STAGED_MONTHS: staged_months(draft), **(marks or {})},
+    )
 
 
 def _write_members(

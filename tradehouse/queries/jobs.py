@@ -103,10 +103,8 @@ def gold_export(spark: SparkSession, folder: str) -> DataFrame:
     raw = LandedTables(spark, folder).raw_levels()
     side_by_side(
         spark,
-        {
-            "dimensions": lambda: store_dimensions(warehouse, members_of_raw(raw)),
-            "aggregates": lambda: store_aggregates(warehouse, FeedStar(raw)),
-        },
+        lambda: store_dimensions(warehouse, members_of_raw(raw)),
+        lambda: store_aggregates(warehouse, FeedStar(raw)),
     )
     exports.export_gold(warehouse, gold)
     read_back = {name: exports.read_gold(warehouse, gold, name) for name in exports.GOLD_TABLES}

@@ -70,11 +70,9 @@ def concurrently(
     return [future.result() for future in futures]
 
 
-def side_by_side(
-    spark: SparkSession, actions: Mapping[Item, Callable[[], Result]]
-) -> dict[Item, Result]:
-    """Run different actions :func:`concurrently`, and return their results under the same keys."""
-    return dict(zip(actions, concurrently(spark, lambda key: actions[key](), actions)))
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run different actions :func:`concurrently`."""
+    return concurrently(spark, lambda action: action(), actions)
 
 
 @contextmanager
