@@ -31,6 +31,17 @@ def test_shuffled_lookup_spreads_copies_of_a_hot_key(spark, no_broadcasts):
     assert max(per_task.values()) < 100
 
 
+def test_rows_reach_the_same_tasks_after_a_shuffle_is_lost(spark, no_broadcasts):
+    rows = materialize(table(spark, key=SKEWED_KEYS, id=range(len(SKEWED_KEYS))), "rows")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(rows, table(spark, key=["hot"], name=["h"]), "key")
+        placed = joined.selectExpr("*", "spark_partition_id()")
+        before = Counter(placed.collect())
+        engine = spark._jsc.sc().env()
+        engine.mapOutputTracker().removeOutputsOnExecutor(engine.executorId())
+        assert Counter(placed.collect()) == before
+
+
 def test_numbering_follows_positions_across_gaps(spark):
     draw = random.Random(1)
     positions = list({draw.randint(-(2**bits), 2**bits) for bits in [4, 20, 62] * 200})

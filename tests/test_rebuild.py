@@ -157,6 +157,8 @@ def test_the_command_line_goes_from_files_to_answers(spark, tmp_path, capsys):
         FROM offices"""
     )
 
+    with pytest.raises(SystemExit, match="has no table"):
+        run("validate")
     assert "|2025-01 |1.50 " in run("year", "--bronze", bronze, "--gold", gold)
     assert len(list(gold.iterdir())) == 16
     with pytest.raises(SystemExit, match="holds none of"):

@@ -5,33 +5,38 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tradehouse.model.feed import DEFAULT_YEAR, LEVELS, MONTHS, month_numbers
+from tradehouse.operators.constraints import ConstraintViolation
 from tradehouse.plans.compaction import compact
 from tradehouse.plans.exports import GOLD_TABLES, export_gold
 from tradehouse.plans.month_append import append_months
 from tradehouse.plans.rebuild import control_totals, rebuild
 from tradehouse.plans.reporting import deliver_analyses, read_analysis, refresh_olap
-from tradehouse.plans.sql_scripts import run_scripts
+from tradehouse.plans.sql_scripts import ScriptError, run_scripts
 from tradehouse.plans.star_load import validate_star
 from tradehouse.plans.yearly import run_year
 from tradehouse.runtime import build_session
 from tradehouse.sources.csv_files import read_csv_records
-from tradehouse.sources.warehouse import Warehouse
+from tradehouse.sources.warehouse import MissingTable, Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tradehouse").setLevel(logging.INFO)
-    options.run(Warehouse(build_session(), options.warehouse), options)
+    try:
+        options.run(Warehouse(build_session(), options.warehouse), options)
+    except (ConstraintViolation, FileExistsError, MissingTable, ScriptError) as error:
+        raise SystemExit(f"tradehouse: {error}") from error
 
 
 def _year(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run the whole process: rebuild, refresh, gold and report."""
-    records = _records(warehouse, options, MONTHS)
+    records = partial(_records, warehouse, options, MONTHS)
     codes = run_year(warehouse, records, options.gold, year=options.year, run_id=options.run_id)
     _show_analyses(warehouse, codes, options)
 
@@ -40,7 +45,7 @@ def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Replace staging, dimensions and facts by what the monthly CSV files give."""
     rebuild(
         warehouse,
-        _records(warehouse, options, options.months),
+        partial(_records, warehouse, options, options.months),
         year=options.year,
         months=options.months,
         rows_per_file=options.rows_per_file,
@@ -116,16 +121,17 @@ def _show(rows: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
+    months = {"nargs": "+", "type": str.upper, "choices": MONTHS, "metavar": "MONTH"}
     arguments = {
         "--bronze": {"required": True, "help": "folder of monthly CSV files, at any depth"},
         "--gold": {"required": True, "help": "folder for the CSV exports"},
         "--year": {"type": int, "default": DEFAULT_YEAR, "help": "default: %(default)s"},
-        "--months": {"nargs": "+", "type": str.upper, "choices": MONTHS, "default": MONTHS},
+        "--months": {**months, "default": MONTHS, "help": "default: ENERO to DICIEMBRE"},
         "--rows-per-file": {"type": int, "help": "load only each file's first rows, as a trial"},
         "--silver": {"action": argparse.BooleanOptionalAction, "default": True},
         "--run-id": {"help": "repeat a stopped run's id to go on where it stopped"},
         "--tables": {"nargs": "+", "default": GOLD_TABLES, "help": "default: all sixteen"},
-        "months": {"nargs": "+", "type": str.upper, "choices": MONTHS},
+        "months": {**months, "help": "Spanish month names, such as ENERO"},
         "tables": {"nargs": "+", "help": "names of stored tables"},
         "scripts": {"nargs": "+", "help": "SQL files, run in this order"},
     }

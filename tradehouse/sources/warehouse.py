@@ -26,6 +26,10 @@ _TABLE_OF_FILE = "substring_index(substring_index(_metadata.file_path, '/', -3),
 _REMEMBERED_SCANS = 64
 
 
+class MissingTable(LookupError):
+    """The warehouse has no table of the name that was asked for."""
+
+
 @dataclass(frozen=True)
 class Table:
     """Rows that have been written: their schema and their folders below the warehouse root."""
@@ -74,13 +78,11 @@ class Warehouse:
         return draft
 
     def read(self, name: str) -> DataFrame:
-        if name not in self.tables:
-            raise KeyError(f"the warehouse at {self.root} has no table {name}")
-        return self.scan(self.tables[name])
+        return self.scan(self._table(name))
 
     def read_together(self, names: Sequence[str]) -> DataFrame:
         """Unpartitioned tables in a single scan: ``table_name`` and the columns of them all."""
-        tables = [self.tables[name] for name in names]
+        tables = [self._table(name) for name in names]
         schema = ", ".join(table.schema for table in tables)
         folders = tuple(folder for table in tables for folder in table.folders)
         name = _TABLE_OF_FILE if folders else "''"
@@ -164,6 +166,11 @@ class Warehouse:
             if load.startswith("load=") and (name, load) not in used
         ]
 
+    def _table(self, name: str) -> Table:
+        if name not in self.tables:
+            raise MissingTable(f"the warehouse at {self.root} has no table {name}")
+        return self.tables[name]
+
     def _open(self, table: Table) -> DataFrame:
         if not table.folders:
             return no_rows(self.spark, table.schema)
