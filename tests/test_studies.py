@@ -28,7 +28,9 @@ def are_linked(*brands: str) -> bool:
     return short == long != "" or (len(short) >= 6 and one_edit)
 
 
-def test_brand_groups_equal_comparing_all_pairs(spark, either_lookup):
+@pytest.mark.parametrize("piece_length", [3, 1024])
+def test_brand_groups_equal_comparing_all_pairs(spark, monkeypatch, either_lookup, piece_length):
+    monkeypatch.setattr("tradehouse.analytics.brands._PIECE_LENGTH", piece_length)
     draw = random.Random(3)
     # Made-up brands: random ones, a long chain of slips, and spellings at the edges of the rule.
     spellings = ["".join(draw.choices("abcÑ𝐀-", k=draw.randint(5, 8))) for _ in range(400)]
@@ -50,6 +52,14 @@ def test_brand_groups_equal_comparing_all_pairs(spark, either_lookup):
     )
 
 
+def test_very_long_brands_are_compared_whole(spark):
+    pasted = "".join(random.Random(6).choices("ABCDEFÑ", k=100_000))
+    slip, other = pasted[:70_000] + pasted[70_001:], pasted[:-2] + "XY"
+    items, subitems = table(spark, marca_item=[pasted, slip]), table(spark, marca_subitem=[other])
+    sizes = dict(listed(spelling_groups(items, subitems), "marca", "group_size"))
+    assert [sizes[brand] for brand in (pasted, slip, other)] == [2, 2, 1]
+
+
 def trimmed(prices: list[int]) -> tuple[int, int, int, float]:
     remaining, passes = [math.log(price) for price in prices], 0
     while True:

@@ -16,6 +16,7 @@ MIN_LENGTH_FOR_TYPOS = 6
 
 _NOT_LETTER_OR_DIGIT = text(r"[^\p{L}\p{Nd}]+")
 _LONGEST_PLAIN_KEY = 64
+_PIECE_LENGTH = 1024
 
 
 def spelling_groups(items: DataFrame, subitems: DataFrame) -> DataFrame:
@@ -54,13 +55,7 @@ def _one_edit_links(brands: DataFrame) -> DataFrame:
     """
     forms = brands.where(f"length(form) >= {MIN_LENGTH_FOR_TYPOS}").select("node", "form")
     same_stem = Window.partitionBy("stem")
-    stems = (
-        forms.distinct()
-        .selectExpr("*", "explode(sequence(0, length(form))) AS place")
-        .selectExpr("node", "place", "left(form, place - 1) || substr(form, place + 1) AS stem")
-        .withColumn("stem", F.expr(_short("stem")))
-    )
-    shared = stems.select(
+    shared = _stems(forms.distinct()).select(
         "*",
         F.count("*").over(same_stem).alias("sharers"),
         F.min(F.expr("IF(place = 0, node, NULL)")).over(same_stem).alias("shorter"),
@@ -69,6 +64,29 @@ def _one_edit_links(brands: DataFrame) -> DataFrame:
     return shared.select("node", F.coalesce("shorter", smallest_alike).alias("partner"))
 
 
+def _stems(forms: DataFrame) -> DataFrame:
+    """Each form's stems, with the ``place`` of the character that is left out.
+
+    A very long form is edited one piece at a time, with a hash standing for the rest of it.
+    Otherwise a text pasted into the brand column would cost the square of its length.
+    """
+    size = f"({_PIECE_LENGTH} + left_out)"
+    rest = f"left(form, start) || substr(form, start + {size} + 1)"
+    return (
+        forms.selectExpr("*", f"explode(sequence(0, length(form), {_PIECE_LENGTH})) AS start")
+        .selectExpr("*", "explode(sequence(0, int(start < length(form)))) AS left_out")
+        .selectExpr(
+            "node",
+            "left_out",
+            f"substr(form, start + 1, {size}) AS piece",
+            f"IF({rest} = '', '', '#' || sha2(start || ':' || {rest}, 256)) AS rest",
+        )
+        .selectExpr("*", "explode(sequence(left_out, left_out * length(piece))) AS place")
+        .selectExpr("*", "left(piece, place - 1) || substr(piece, place + 1) || rest AS stem")
+        .selectExpr("node", "place", f"{_short('stem')} AS stem")
+    )
+
+
 def _short(key: str) -> str:
     """The key itself, or its SHA-256 if it is long, so that long brands do not swell a shuffle."""
     return f"IF(octet_length({key}) > {_LONGEST_PLAIN_KEY}, '~' || sha2({key}, 256), {key})"

@@ -35,9 +35,13 @@ def append_months(
     unknown member, until the next rebuild. The aggregates need a refresh afterwards.
     """
     earlier = staged_months(warehouse)
-    new = [MONTHS[month - 1] for month in month_numbers(months) if [year, month] not in earlier]
+    new = []
+    for month in month_numbers(months):
+        if [year, month] in earlier:
+            log.warning("%s %d is already loaded and is skipped", MONTHS[month - 1], year)
+        else:
+            new.append(MONTHS[month - 1])
     if not new:
-        log.warning("%s already has these months", warehouse.root)
         return
 
     draft = warehouse.draft(uuid.uuid4().hex)

@@ -1,4 +1,5 @@
--- Quotients are cut off in integers one place past the last, since DuckDB divides decimals as doubles.
+-- Quotients are cut off in integers one place past the last, since DuckDB divides decimals
+-- as doubles.
 SELECT *, round((cif_usd * 100)::HUGEINT * 100000 // nullif(fob_usd * 100, 0)::HUGEINT * 0.00001, 4)
            AS ratio_cif_fob
 FROM (

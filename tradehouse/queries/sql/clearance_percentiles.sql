@@ -1,5 +1,6 @@
 WITH groups AS (
-    SELECT aduana, canal, count(*) AS items, list_sort(list((cancelacion - oficializacion)::INTEGER)) AS spans
+    SELECT aduana, canal, count(*) AS items,
+           list_sort(list((cancelacion - oficializacion)::INTEGER)) AS spans
     FROM items WHERE cancelacion - oficializacion IS NOT NULL GROUP BY ALL
 )
 SELECT aduana, canal, items, spans[(items * 50 + 99) // 100] AS p50_days,

@@ -10,5 +10,6 @@ WITH pointers AS (
 SELECT fact_name, key_column, count(sk) FILTER (resolves IS NULL) AS orphan_rows,
        count(DISTINCT sk) FILTER (resolves IS NULL) AS orphan_keys,
        count(counts) - count(sk) AS null_rows, orphan_rows = 0 AS passed
-FROM fact_keys LEFT JOIN pointers USING (fact_name, key_column) LEFT JOIN targets USING (dim_name, sk)
+FROM fact_keys LEFT JOIN pointers USING (fact_name, key_column)
+LEFT JOIN targets USING (dim_name, sk)
 GROUP BY fact_name, key_column

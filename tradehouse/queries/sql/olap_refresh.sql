@@ -1,4 +1,5 @@
-SELECT 'vw_item' AS object_name, count(*) AS row_count, sum(cif_usd) AS cif_usd FROM result_of_item_view
+SELECT 'vw_item' AS object_name, count(*) AS row_count, sum(cif_usd) AS cif_usd
+FROM result_of_item_view
 UNION ALL SELECT 'vw_evolucion_mensual', count(*), sum(cif_usd) FROM result_of_monthly_trend_view
 UNION ALL SELECT 'vw_importaciones_pais', count(*), sum(cif_usd) FROM result_of_import_origins_view
 UNION ALL SELECT 'vw_top_productos', count(*), sum(cif_usd) FROM result_of_products_view

@@ -1,2 +1,3 @@
-SELECT quarter(oficializacion)::SMALLINT AS trimestre, round(sum(imponible_usd) * 0.000001, 2) AS cif_millones
+SELECT quarter(oficializacion)::SMALLINT AS trimestre,
+       round(sum(imponible_usd) * 0.000001, 2) AS cif_millones
 FROM items WHERE upper(operacion) = 'IMPORTACION' AND anio = 2025 GROUP BY ALL ORDER BY trimestre

@@ -1,2 +1,3 @@
-SELECT * EXCLUDE (file_row, numero_subitem, cantidad_subitem, precio_unitario, desc_subitem, marca_subitem)
+SELECT * EXCLUDE (file_row, numero_subitem, cantidad_subitem, precio_unitario, desc_subitem,
+       marca_subitem)
 FROM csv_rows WHERE file_path LIKE '%Item.csv'

@@ -28,11 +28,13 @@ WITH both_layouts AS (
 SELECT COLUMNS('^(file_|desc_|pais_|marca_|despacho|operacion|destinacion|regimen|mes|aduana)'),
        medio_transporte, canal, uso, unidad_medida, posicion, rubro, mercaderia, acuerdo,
        try_strptime(replace(COLUMNS('oficializacion|cancelacion'), '/0000', ''), '%d/%m/%Y')::DATE,
-       CASE WHEN TRY_CAST(anio AS DOUBLE) % 1 = 0 THEN TRY_CAST(anio::DOUBLE AS SMALLINT) END AS anio,
+       CASE WHEN TRY_CAST(anio AS DOUBLE) % 1 = 0 THEN TRY_CAST(anio::DOUBLE AS SMALLINT) END
+           AS anio,
        CASE WHEN TRY_CAST(COLUMNS('^(item|numero_subitem)$') AS DOUBLE) % 1 = 0
             THEN TRY_CAST(COLUMNS('^(item|numero_subitem)$')::DOUBLE AS INTEGER) END,
        TRY_CAST(COLUMNS('^(cotizacion|precio)') AS DECIMAL(18, 4)),
        TRY_CAST(COLUMNS('^(cantidad|kilo)') AS DECIMAL(18, 3)),
-       TRY_CAST(COLUMNS('^(ajuste|derecho|isc|servicio|renta|iva|otros|total)|_usd$') AS DECIMAL(18, 2)),
+       TRY_CAST(COLUMNS('^(ajuste|derecho|isc|servicio|renta|iva|otros|total)|_usd$')
+           AS DECIMAL(18, 2)),
        TRY_CAST(imponible_gs AS DECIMAL(20, 2)) AS imponible_gs
 FROM numerals

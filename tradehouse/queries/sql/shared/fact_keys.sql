@@ -1,6 +1,7 @@
 -- The 25 foreign keys with the cleaned column and the dimension that each stands for.
 SELECT fact_name, column_name AS key_column,
-       regexp_replace(column_name, '(_oficializacion|_cancelacion|_origen|_destino|_subitem)?_sk$', '')
+       regexp_replace(column_name, '(_oficializacion|_cancelacion|_origen|_destino|_subitem)?_sk$',
+       '')
            AS dim_name,
        CASE column_name WHEN 'producto_sk' THEN 'posicion' WHEN 'marca_sk' THEN 'marca_item'
             ELSE regexp_replace(column_name, '^fecha_|_sk$', '', 'g') END AS source

@@ -2,10 +2,12 @@
 WITH loaded AS (
     SELECT 'full' AS run, * FROM staged
     UNION ALL
-    SELECT 'trial', * FROM staged WHERE regexp_matches(file_path, 'ENERO[^/]*$') AND file_row <= 5000
+    SELECT 'trial', *
+    FROM staged WHERE regexp_matches(file_path, 'ENERO[^/]*$') AND file_row <= 5000
 ), mentions AS (
     SELECT run, unnest([
-        {'table_name': 'dim_fecha', 'clave': oficializacion::VARCHAR}, ('dim_fecha', cancelacion::VARCHAR),
+        {'table_name': 'dim_fecha', 'clave': oficializacion::VARCHAR},
+        ('dim_fecha', cancelacion::VARCHAR),
         ('dim_pais', pais_origen), ('dim_pais', pais_destino),
         ('dim_marca', coalesce(marca_item, marca_subitem))
     ], recursive := true) FROM loaded

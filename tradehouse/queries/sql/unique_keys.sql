@@ -4,7 +4,8 @@ WITH checks AS (
     UNION ALL SELECT 'dim_' || dim_name, 'business' FROM dimensions WHERE dim_name <> 'fecha'
 ), held AS (
     SELECT *, count(*) AS holders FROM (
-        SELECT 'fact_item' AS table_name, 'primary' AS key_kind, item_sk::VARCHAR AS key FROM prior_fact_item
+        SELECT 'fact_item' AS table_name, 'primary' AS key_kind, item_sk::VARCHAR AS key
+        FROM prior_fact_item
         UNION ALL SELECT 'fact_subitem', 'primary', subitem_sk FROM prior_fact_subitem
         UNION ALL SELECT 'dim_' || dim_name, 'primary', sk FROM prior_members
         UNION ALL SELECT 'dim_' || dim_name, 'business', clave FROM prior_members
