@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import bag, land, listed, named
 from tradehouse.analytics.star import StoredStar
 from tradehouse.model.feed import ITEM
-from tradehouse.plans.star_load import validate_star
+from tradehouse.plans.star_load import stored_members, validate_star
 from tradehouse.sources.landed import LandedTables
 from tradehouse.sources.warehouse import Warehouse
 from tradehouse.streaming.office_totals import OFFICE_TOTALS, start_office_totals
@@ -88,3 +88,10 @@ def test_members_keep_what_they_first_came_with(run_with_crash):
         ("0202", "B", 3, 24),
         ("ND", "NO DEFINIDO", 1, None),
     ]
+
+
+def test_a_star_has_its_unknown_members_before_any_row_arrives(spark, warehouse, tmp_path):
+    (tmp_path / "bronze_item.parquet").mkdir()
+    nothing_yet = LandedTables(spark, str(tmp_path)).raw_stream(ITEM)
+    start_star_load(warehouse, nothing_yet).awaitTermination()
+    assert bag(stored_members(warehouse), "sk") == {(-1,): 12}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradehouse.functions import attributes
@@ -27,11 +27,6 @@ from tradehouse.model.star import (
 )
 from tradehouse.operators.tables import aliased, constant_rows, stack, union_all
 
-KEYED_MEMBER_SCHEMA = ", ".join(
-    ["sk bigint", "dim_name string", "clave string"]
-    + [f"{attribute.name} string" for d in DIMENSIONS for attribute in d.attributes]
-)
-
 
 def observed_members(
     cleaned: Mapping[Level, DataFrame], dimensions: Sequence[Dimension] = DIMENSIONS
@@ -51,6 +46,18 @@ def members_of_raw(
     return _all_members(dimensions, lambda group: _cleaned(_mentions(raw, group), group))
 
 
+def unknown_only(spark: SparkSession, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """The members that dimensions have without any rows: one unknown member each."""
+    described = _attributes(dimensions)
+
+    def member(dimension: Dimension) -> list[str | bool | None]:
+        own = (a.unknown if a in dimension.attributes else None for a in described)
+        return [dimension.name, dimension.unknown, *own, True]
+
+    columns = ["dim_name", "clave", *(attribute.name for attribute in described), "is_unknown"]
+    return constant_rows(spark, columns, map(member, dimensions))
+
+
 def dimension_table(keyed_members: DataFrame, dimension: Dimension) -> DataFrame:
     """One dimension's members, with the columns of its table."""
     columns = {dimension.key: "sk", dimension.business_key: "clave"}
@@ -128,14 +135,8 @@ def _cleaned(mentions: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
 
 def _members(mentions: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     described = _attributes(dimensions)
-
-    def unknown_member(dimension: Dimension) -> list[str | bool | None]:
-        own = (a.unknown if a in dimension.attributes else None for a in described)
-        return [dimension.name, dimension.unknown, *own, True]
-
     seen = mentions.where("clave IS NOT NULL").selectExpr("*", "false AS is_unknown")
-    unknown = constant_rows(seen.sparkSession, seen.columns, map(unknown_member, dimensions))
-    variants = seen.union(unknown).groupBy("dim_name", "clave")
+    variants = seen.union(unknown_only(seen.sparkSession, dimensions)).groupBy("dim_name", "clave")
     if not described:
         return variants.agg(F.expr("any(is_unknown) AS is_unknown"))
     order = ", ".join(f"{a.name} IS NULL, {a.name}" for a in described)

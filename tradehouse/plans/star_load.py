@@ -11,15 +11,15 @@ from tradehouse.analytics.star import StoredStar
 from tradehouse.functions.literals import text
 from tradehouse.model.feed import Level
 from tradehouse.model.measures import AGGREGATES
-from tradehouse.model.star import DIMENSIONS, FACTS, FILING_MONTH, Dimension, Fact
+from tradehouse.model.star import DIMENSIONS, FACTS, FILING_MONTH, UNKNOWN_KEY, Dimension, Fact
 from tradehouse.operators.cleaning import clean
 from tradehouse.operators.constraints import require_valid_keys
-from tradehouse.operators.dimensions import KEYED_MEMBER_SCHEMA, dimension_table, members_of_raw
+from tradehouse.operators.dimensions import dimension_table, members_of_raw, unknown_only
 from tradehouse.operators.facts import build_fact
 from tradehouse.operators.keys import assign_keys, displaced, fit_keys
 from tradehouse.plans.staging import REJECTED_RECORDS, STAGED_MONTHS, STAGING_SCHEMAS, staged_months
 from tradehouse.runtime import concurrently, materialize
-from tradehouse.sources.warehouse import Table, Warehouse, schema_of
+from tradehouse.sources.warehouse import Table, Warehouse
 
 
 def load_star(
@@ -34,11 +34,12 @@ def load_star(
 
 
 def declare_star(warehouse: Warehouse, facts: Sequence[Fact] = FACTS) -> None:
-    """Create, empty, whichever of the dimensions and facts the warehouse does not have yet."""
-    no_members = warehouse.scan(Table(KEYED_MEMBER_SCHEMA))
-    absent = (dimension for dimension in DIMENSIONS if dimension.table not in warehouse.tables)
-    schemas = {d.table: schema_of(dimension_table(no_members, d)) for d in absent}
-    warehouse.create_missing(schemas | {fact.table: fact.schema for fact in facts})
+    """Create the tables that are absent: dimensions with their unknown member, and empty facts."""
+    absent = [dimension for dimension in DIMENSIONS if dimension.table not in warehouse.tables]
+    if absent:
+        keyed = unknown_only(warehouse.spark).selectExpr(f"{UNKNOWN_KEY}L AS sk", "*")
+        warehouse.commit(replace=_write_members(warehouse, keyed, absent))
+    warehouse.create_missing({fact.table: fact.schema for fact in facts})
 
 
 def store_dimensions(warehouse: Warehouse, members: DataFrame) -> None:

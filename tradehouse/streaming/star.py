@@ -19,8 +19,8 @@ def start_star_load(
 ) -> StreamingQuery:
     """Append a fact row per arriving item, and to the dimensions the members that they lack.
 
-    Members keep the key and attributes with which they first came. In a new warehouse the unknown
-    members come with the first batch.
+    Members keep the key and attributes with which they first came. In a new warehouse each
+    dimension starts with only its unknown member.
     """
     declare_star(warehouse, [ITEM_FACT])
 
