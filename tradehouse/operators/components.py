@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehouse.operators.lookup import lookup
-from tradehouse.runtime import materialize
+from tradehouse.runtime import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,7 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         ).where("node != root")
     )
     while not _is_star_forest(edges):
-        edges = _stored(_small_star(_large_star(edges)))
+        for step in (_large_star, _small_star):
+            lowest = materialize(edges.groupBy("node").agg(F.min("root").alias("lowest")), "lowest")
+            edges, superseded = _stored(step(edges, lowest)), edges
+            discard(superseded, lowest)
     return edges
 
 
@@ -34,19 +37,15 @@ def _stored(edges: DataFrame) -> DataFrame:
     return materialize(edges.distinct(), "edges")
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node around it."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return lookup(edges, lowest, "root", "node").selectExpr("node", "nvl(lowest, root) AS root")
+    of_root = lowest.withColumnRenamed("node", "root")
+    return lookup(edges, of_root, "root", "node").selectExpr("node", "nvl(lowest, root) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    return edges.join(_lowest_neighbours(edges), "node").selectExpr(
+    return lookup(edges, lowest, "node", "root").selectExpr(
         "IF(root = lowest, node, root) AS node", "lowest AS root"
     )
 

@@ -1,10 +1,12 @@
-"""Joining many rows to a stored table with unique keys, however large or skewed either is."""
+"""Joining many rows to a stored table, however large either is and however skewed the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradehouse.operators.tables import spare_name
+
 # Session setting for the largest table, in stored bytes, that is sent to every executor.
 BROADCAST_LIMIT = "spark.tradehouse.lookup.broadcastBytes"
 # Session setting for the number of rows with one key that a task of a shuffled lookup gets.
@@ -23,6 +25,7 @@ def lookup(
     *,
     how: str = "left",
     keys_from: DataFrame | None = None,
+    unique: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on the column ``key``.
 
@@ -32,22 +35,26 @@ def lookup(
     straight from files, whose order a retried task repeats. Key frequencies are counted on
     ``keys_from`` when that is a cheaper way to the same key column.
 
-    A query that uses none of the table's columns does not pay for the shuffle: Spark drops a left
-    join whose right side it can see to be unique.
+    The table has one row per key unless ``unique`` is false. A query that uses none of its columns
+    then does not pay for the shuffle: Spark drops a left join whose right side is visibly unique.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    hot = F.broadcast(_hot_keys(rows if keys_from is None else keys_from, key))
+    key_hash, salts, salt = (spare_name(rows, name) for name in ("key_hash", "salts", "salt"))
+    hot = _hot_keys(rows if keys_from is None else keys_from, key).toDF(key_hash, salts)
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        with_salts = side.withColumn("key_hash", F.xxhash64(key)).join(hot, "key_hash", "left")
-        return with_salts.withColumn("salt", F.expr(salt)).drop("key_hash", "salts")
+    def salted(side: DataFrame, choice: str) -> DataFrame:
+        hashed = side.withColumn(key_hash, F.xxhash64(key))
+        with_salts = hashed.join(F.broadcast(hot), key_hash, "left")
+        return with_salts.withColumn(salt, F.expr(choice)).drop(key_hash, salts)
 
-    spread = salted(rows, f"pmod(xxhash64({spread_by}), nvl(salts, 1))")
-    repeated = salted(table, "explode(sequence(0, nvl(salts, 1) - 1))")
-    on = [key, "salt"]
-    return spread.join(repeated.dropDuplicates(on).hint("merge"), on, how).drop("salt")
+    spread = salted(rows, f"pmod(xxhash64({spread_by}), nvl({salts}, 1))")
+    repeated = salted(table, f"explode(sequence(0, nvl({salts}, 1) - 1))")
+    on = [key, salt]
+    if unique:
+        repeated = repeated.dropDuplicates(on)
+    return spread.join(repeated.hint("merge"), on, how).drop(salt)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -16,6 +16,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.union(second), tables)
 
 
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the table's own columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def aliased(expressions: Mapping[str, str]) -> list[str]:
     """Arguments for ``selectExpr`` from a mapping of column names to SQL."""
     return [f"{expression} AS {name}" for name, expression in expressions.items()]

@@ -7,11 +7,15 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tradehouse.sources.filesystem import FileSystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -20,6 +24,9 @@ SQL_SCHEMA = "dw"
 
 _CONCURRENT_ACTIONS = 12
 
+# The folder behind each table that ``materialize`` has returned in this process.
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(app_name: str = "tradehouse") -> SparkSession:
     """A session for the command line. Master and sizing come from ``spark-submit``.
@@ -40,11 +47,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tradehouse-"))
-        shared = context.getCheckpointDir()
+        shared = _local_session_folder()
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_session_folder() -> str:
+    return tempfile.mkdtemp(prefix="tradehouse-")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
@@ -54,7 +65,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _scratch_tables[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned and nothing will read again.
+
+    Any other table is left alone.
+    """
+    for table in tables:
+        if folder := _scratch_tables.pop(table, None):
+            FileSystem(table.sparkSession, folder).remove(folder)
 
 
 def concurrently(

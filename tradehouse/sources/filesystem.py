@@ -24,6 +24,9 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
 
+    def remove(self, folder: str) -> None:
+        self._fs.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
