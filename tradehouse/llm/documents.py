@@ -20,6 +20,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """:func:`whole_text` as Python can read it: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text())
+
+
 def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 

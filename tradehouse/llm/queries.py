@@ -1,17 +1,28 @@
-"""Ready-made corpus jobs. Each takes a session and the folder that holds the corpus tables."""
+"""Ready-made corpus jobs. Each takes a session and the folder that holds the corpus tables.
+
+Vocabularies are read from the folder that ``TOKENIZER_DIR`` names.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradehouse.llm.documents import whole_text
+from tradehouse.llm import recipe
+from tradehouse.llm.documents import valid_text, whole_text
 from tradehouse.llm.exact_dedup import mark_copies
+from tradehouse.llm.jaccard_join import JaccardJoin
+from tradehouse.llm.merge_dropout import decode_pieces, encode_pieces
 from tradehouse.llm.quality_rules import judge_quality
 from tradehouse.llm.sharding import document_size, shard_documents
-from tradehouse.llm.sources import read_table
-
-SHARDS = 8
+from tradehouse.llm.sources import PIECE_VOCABULARY, WORD_VOCABULARY, read_table, vocabulary_path
+from tradehouse.llm.token_counts import count_tokens
+from tradehouse.llm.token_store import TokenStore
+from tradehouse.llm.tokenizing import ids_crc32
+from tradehouse.llm.toxicity import score_toxicity
+from tradehouse.llm.url_filter import judge_urls
+from tradehouse.operators.tables import constant_rows
+from tradehouse.runtime import scratch_folder
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +32,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in eight shards of nearly equal bytes."""
-    return shard_documents(read_table(spark, folder, "documents"), SHARDS).select(
+    return shard_documents(read_table(spark, folder, "documents"), recipe.SHARDS).select(
         "doc_id",
         document_size().alias("size"),
         F.crc32(whole_text().cast("binary")).alias("text_crc32"),
@@ -32,6 +43,53 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    return recipe.packing_plan(read_table(spark, folder, "documents"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to a token store, and give each one's place and checksum as read back."""
+    store = TokenStore(spark, scratch_folder(spark, "tokens"))
+    store.write(
+        read_table(spark, folder, "documents"),
+        vocabulary_path(WORD_VOCABULARY),
+        end_id=recipe.STORED_END_ID,
+    )
+    return store.read().select(
+        "doc_id", "start", "n_tokens", ids_crc32(F.col("token_ids")).alias("ids_crc32")
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's verdict, by a listed rule or else by the trust and distrust of its host."""
+    rules = constant_rows(spark, ["verdict", "host", "path"], recipe.URL_RULES)
+    return judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies, and the number of documents that it resembles."""
+    return JaccardJoin(read_table(spark, folder, "documents")).classes()
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, with the piece vocabulary read as a unigram model."""
+    counted = count_tokens(read_table(spark, folder, "documents"), vocabulary_path(PIECE_VOCABULARY))
+    return counted.select("doc_id", "n_tokens")
+
+
+def dropout_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's ids with a tenth of the merges dropped, and whether they decode to its text."""
+    model = vocabulary_path(PIECE_VOCABULARY)
+    encoded = encode_pieces(read_table(spark, folder, "documents"), model, dropout=recipe.DROPOUT)
+    return decode_pieces(encoded, model).select(
+        "doc_id",
+        "piece_ids",
+        F.size("piece_ids").cast("long").alias("n_pieces"),
+        (F.col("decoded") == valid_text()).alias("lossless"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality counts, and its verdict under cutoffs certified per language."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
@@ -46,3 +104,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of the held-out third."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return score_toxicity(docs, recipe.toxicity_model(docs, labels)).select(
+        "doc_id", recipe.is_held_out().alias("held_out"), "score", "predicted"
+    )
