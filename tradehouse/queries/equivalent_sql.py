@@ -1,13 +1,14 @@
 """Plain DuckDB SQL for what the ready-made jobs return, as a second opinion on their results.
 
-``sql/<job>.sql`` is named after the job's function. A file in ``sql/partial/`` leaves out what the
-job is free to choose, such as surrogate keys and estimates. Besides the landed tables, a file may
-read a relation of ``sql/shared/``, another job's result as ``result_of_<job>``, and any raw
-relation after cleaning as ``cleaned_<relation>``.
+``sql/<job>.sql`` lies beside the job's module and is named after its function. A file in
+``sql/partial/`` leaves out what the job is free to choose, such as surrogate keys and estimates.
+Besides the landed tables, a file may read a relation of ``sql/shared/``, another job's result as
+``result_of_<job>``, and any raw relation after cleaning as ``cleaned_<relation>``.
 """
 
 from __future__ import annotations
 
+import inspect
 import re
 from collections.abc import Callable
 from pathlib import Path
@@ -23,14 +24,16 @@ class EquivalentSql(NamedTuple):
 
 def equivalent_sql(job: Callable) -> EquivalentSql | None:
     """A self-contained query for ``job``; none where SQL cannot say what it returns."""
-    body = _job_sql(job.__name__)
+    folder = Path(inspect.getfile(job)).with_name("sql")
+    body = _job_sql(job.__name__, folder)
     if body is None:
         return None
     relations: dict[str, str] = {}
     _add_relations_read_by(body, relations)
     definitions = ",\n".join(f"{name} AS (\n{sql})" for name, sql in relations.items())
     return EquivalentSql(
-        f"WITH {definitions}\nSELECT * FROM (\n{body})", _read(job.__name__) is not None
+        f"WITH {definitions}\nSELECT * FROM (\n{body})" if relations else body,
+        _read(job.__name__, folder) is not None,
     )
 
 
@@ -51,10 +54,10 @@ def _relation_sql(name: str) -> str | None:
     return _read(f"shared/{name}")
 
 
-def _job_sql(job_name: str) -> str | None:
-    return _read(job_name) or _read(f"partial/{job_name}")
+def _job_sql(job_name: str, folder: Path = _FOLDER) -> str | None:
+    return _read(job_name, folder) or _read(f"partial/{job_name}", folder)
 
 
-def _read(name: str) -> str | None:
-    path = _FOLDER / f"{name}.sql"
+def _read(name: str, folder: Path = _FOLDER) -> str | None:
+    path = folder / f"{name}.sql"
     return path.read_text(encoding="utf-8") if path.exists() else None
