@@ -23,6 +23,8 @@ EXAMPLES = {
         "1,5e3": Decimal(1500), "\u20031,5\x1f": Decimal("1.5"), "1e-99999999": Decimal(0),
         "0e99999999": Decimal(0), "9999999999999999,99": Decimal("9999999999999999.99"),
         "9999999999999999,995": None, "1e99999999": None, "1,2,3": None, "1 000": None,
+        "1e2147483647": None, "12e2147483646": None, "-1e2147483648": None, "1e39": None,
+        "1e-2147483647": Decimal(0), "1,5e-2147483648": Decimal(0), "0e2147483647": Decimal(0),
         "inf": None, "NaN": None, "٣,٥": None, "1d": None, ",": None, ".": None, "": None,
     },
     "int": {
@@ -121,3 +123,8 @@ def test_loss_profile_tells_missing_from_unreadable(spark):
     assert ("item", "fob_usd", 1, 2, 1) in profile
     assert ("item", "aduana", 2, 0, 2) in profile
     assert ("subitem", "aduana", 0, 0, 0) in profile
+
+
+def test_loss_profile_counts_huge_exponents_as_unreadable(spark):
+    items = named("fob_usd", ("1e2147483647",), ("12e2147483646",), ("1e-2147483648",))
+    assert ("item", "fob_usd", 0, 2, 1) in bag(loss_profile(raw_levels(spark, items)))

@@ -52,14 +52,16 @@ def as_text(raw: str) -> str:
 def as_decimal(raw: str, decimal_type: str) -> str:
     """A number whose dots mean nothing and whose comma is the decimal mark: ``2.048,5``.
 
-    Extra digits round half away from zero. Values that vanish at any scale are settled as doubles,
-    since rescaling an exponent like ``1e-99999999`` exactly would stall the task.
+    Extra digits round half away from zero. Values that vanish at any scale, or overflow any
+    type, are settled as doubles: rescaling ``1e-99999999`` exactly would stall the task, and
+    ``1e2147483647`` makes even ``try_cast`` throw.
     """
     number = f"translate({stripped(raw)}, ',.', '.')"
-    vanishes = f"abs(try_cast({number} AS double)) < 1e-20"
+    size = f"abs(try_cast({number} AS double))"
+    castable = f"CASE WHEN {size} < 1e-20 THEN '0' WHEN {size} < 1e39 THEN {number} END"
     parsed = f"""try_cast(CASE
         WHEN {raw} RLIKE {_PLAIN_DECIMAL} THEN replace({raw}, ',', '.')
-        WHEN {raw} RLIKE {_NUMBER_LIKE} THEN IF({vanishes}, '0', {number})
+        WHEN {raw} RLIKE {_NUMBER_LIKE} THEN {castable}
     END AS {decimal_type})"""
     return f"IF({raw} = {_PLAIN_ZERO}, CAST(0 AS {decimal_type}), {parsed})"
 
