@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from tests.builders import cleaned, listed, named
 from tradehouse.learning.clearance_days import predict_clearance_days
 from tradehouse.learning.features import LAST_QUARTER, split_in_time
 from tradehouse.learning.red_channel import score_red_channel
-from tradehouse.learning.sectors import fit_sectors, predict_sectors
+from tradehouse.learning.sectors import SectorModel, fit_sectors, predict_sectors
 from tradehouse.model.feed import ITEM
 from tradehouse.queries import studies
 from tradehouse.queries.workspace import items
@@ -42,11 +41,11 @@ def test_clearance_predictions_beat_the_median(spark, folder):
     assert (later.predicted_days >= 0).all()
 
 
-def test_most_sectors_are_recognized(spark, folder):
-    [(accuracy,)] = listed(
-        studies.sector_predictions(spark, folder), "avg(int(rubro = predicted_rubro))"
-    )
-    assert accuracy > 0.75
+@pytest.mark.parametrize(("sample", "bar"), [("sf0.1", 0.75), ("sf0.01", 0.35)])
+def test_most_sectors_are_recognized(spark, samples, sample, bar):
+    predicted = studies.sector_predictions(spark, str(samples / sample))
+    [(accuracy,)] = listed(predicted, "avg(int(rubro = predicted_rubro))")
+    assert accuracy > bar
 
 
 def test_sectors_come_from_earlier_descriptions_in_any_case(spark):
@@ -66,10 +65,18 @@ def test_a_saved_model_predicts_from_the_description_alone(spark, tmp_path):
     rows = named("mercaderia rubro", ("tornillo", "METALES"), ("camisa", "ROPA Ñ"))
     examples = cleaned(spark, ITEM, rows)
     fit_sectors(examples).save(str(tmp_path / "model"))
-    predicted = PipelineModel.load(str(tmp_path / "model")).transform(examples.select("mercaderia"))
+    model = SectorModel.load(spark, str(tmp_path / "model"))
+    predicted = model.transform(examples.select("mercaderia"))
     assert listed(predicted, "predicted_rubro") == [("METALES",), ("ROPA Ñ",)]
 
 
+def test_thousands_of_sectors_are_all_learned(spark, either_lookup):
+    rows = spark.range(5000).selectExpr("'sector ' || id AS rubro", "'caja de w' || id AS mercaderia")
+    model = fit_sectors(rows)
+    assert listed(model.transform(rows), "count_if(predicted_rubro = rubro)") == [(5000,)]
+    assert model.votes.where("word IN ('CAJA', 'DE')").isEmpty()
+
+
 @pytest.mark.parametrize(
     ("model", "untrained", "from_one_example"),
     [

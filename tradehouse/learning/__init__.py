@@ -1,4 +1,4 @@
 """Models that learn from the earlier months of the cleaned items and score the later ones.
 
-Each ``fit_`` function returns a plain Spark ML model, which can be saved and applied elsewhere.
+Each ``fit_`` function returns a model with ``transform``, which can be saved and applied elsewhere.
 """

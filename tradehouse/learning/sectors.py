@@ -1,50 +1,99 @@
-"""The product sector that an item's free-text description suggests."""
+"""The product sector that an item's free-text description suggests.
+
+The model is complement naive Bayes (Rennie et al., 2003), which keeps large sectors from drowning
+small ones. It is kept as a table of words and the sectors that they speak for, so it takes any
+number of either, and every labelled row is learned from.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradehouse.functions.literals import text
 from tradehouse.learning import features
-from tradehouse.runtime import materialize
+from tradehouse.operators.lookup import lookup
+from tradehouse.operators.tables import constant_rows, spare_name
+from tradehouse.runtime import discard, materialize, side_by_side
 
 ITEM_COLUMNS = ("despacho_cifrado", "item", "oficializacion", "rubro", "mercaderia")
 
 _WORD = text(r"[\p{L}\p{M}\p{Nd}]+")
+_EACH_WORD = f"explode(array_distinct(regexp_extract_all(upper(lower(mercaderia)), {_WORD}, 0)))"
+_SMOOTHING = 0.5
+# A vote is the logarithm of how much rarer a word is outside a sector than overall. A weaker one is
+# noise. To reach this, a sector must have about a twentieth of the word's uses, so no word can vote
+# for more than twenty sectors, and one that all sectors use alike votes for none.
+_WEAKEST_VOTE = 0.05
 
-# The model has a weight per sector and word bucket, and takes at most 64 MB. A tariff has a few
-# dozen sectors; should stray text add thousands, the model tells the most frequent ones apart.
-_MAX_SECTORS = 2**12
-_MAX_WORD_BUCKETS = 2**16
-_MAX_WEIGHTS = 2**23
 
+@dataclass(frozen=True)
+class SectorModel:
+    """``votes`` has ``word``, ``rubro`` and ``weight``. Without any, the ``commonest`` sector wins."""
 
-def fit_sectors(items: DataFrame) -> PipelineModel:
-    """Naive Bayes on the words of ``mercaderia``, which adds ``predicted_rubro``.
+    votes: DataFrame
+    commonest: str | None
 
-    The complement variant (Rennie et al., 2003) keeps large sectors from drowning small ones.
-    Predictions are null only if no item has both a description and a sector.
-    """
-    examples = materialize(items.select("rubro", "mercaderia").dropna(), "examples")
-    by_size = examples.groupBy("rubro").count().orderBy(F.desc("count"), "rubro")
-    sectors = [row.rubro for row in by_size.take(_MAX_SECTORS)]
-    if not sectors:
-        return PipelineModel([features.adding(predicted_rubro=text(None))])
-
-    buckets = min(_MAX_WORD_BUCKETS, _MAX_WEIGHTS // len(sectors))
-    words = features.adding(words=f"regexp_extract_all(upper(lower(mercaderia)), {_WORD}, 0)")
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True)
-    labels = StringIndexerModel.from_labels(sectors, "rubro", "label", handleInvalid="skip")
-    bayes = NaiveBayes(modelType="complement", smoothing=0.5, probabilityCol="")
-    classifier = bayes.fit(PipelineModel([labels, words, hashing]).transform(examples))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_rubro", labels=sectors)
-    return PipelineModel([words, hashing, classifier, names])
+    def transform(self, items: DataFrame) -> DataFrame:
+        """Add ``predicted_rubro``. Each distinct ``mercaderia`` is scored once; ties go by name."""
+        key = spare_name(items, "description")
+        described = F.xxhash64("mercaderia").alias(key)
+        words = items.select("mercaderia").distinct().select(described, F.expr(_EACH_WORD))
+        winners = (
+            lookup(words.toDF(key, "word"), self.votes, "word", key, how="inner", unique=False)
+            .groupBy(key, "rubro")
+            .agg(F.sum("weight").alias("score"))
+            .groupBy(key)
+            .agg(F.expr("min_by(rubro, (-score, rubro)) AS predicted_rubro"))
+        )
+        prediction = F.expr(f"nvl(predicted_rubro, {text(self.commonest)})")
+        predicted = lookup(items.select("*", described), materialize(winners, "sectors"), key)
+        return predicted.withColumn("predicted_rubro", prediction).drop(key)
+
+    def save(self, folder: str) -> None:
+        self.votes.write.parquet(f"{folder}/votes")
+        commonest = constant_rows(self.votes.sparkSession, ["rubro"], [[self.commonest]])
+        commonest.write.parquet(f"{folder}/commonest")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SectorModel:
+        commonest = spark.read.parquet(f"{folder}/commonest").first().rubro
+        return cls(spark.read.parquet(f"{folder}/votes"), commonest)
+
+
+def fit_sectors(items: DataFrame) -> SectorModel:
+    """Learn from the items that have ``mercaderia`` and ``rubro``; with none, predictions are null."""
+    examples = items.select("rubro", "mercaderia").dropna()
+    by_size = examples.groupBy("rubro").count()
+    used = examples.selectExpr("rubro", f"{_EACH_WORD} AS word").groupBy("word", "rubro")
+    uses = materialize(used.agg(F.count("*").alias("uses")), "word-uses")
+
+    def totals(by: str) -> DataFrame:
+        return materialize(uses.groupBy(by).agg(F.sum("uses").alias(f"of_{by}")), "word-totals")
+
+    of_word, of_sector, everything, commonest = side_by_side(
+        items.sparkSession,
+        lambda: totals("word"),
+        lambda: totals("rubro"),
+        lambda: uses.agg(F.sum("uses")).first()[0] or 0,
+        lambda: by_size.selectExpr("min_by(rubro, (-count, rubro))").first()[0],
+    )
+
+    def outside(part: str, whole: Column | int) -> Column:
+        return F.log1p(-F.col(part) / (whole + _SMOOTHING))
+
+    weight = outside("of_rubro", everything) - outside("uses", F.col("of_word"))
+    counted = lookup(lookup(uses, of_word, "word", "rubro"), of_sector, "rubro", "word", keys_from=uses)
+    strong = counted.where(weight >= _WEAKEST_VOTE)
+    # Decimal weights add up alike in any order, so that ties stay ties.
+    votes = materialize(
+        strong.select("word", "rubro", weight.cast("decimal(8,6)").alias("weight")), "votes"
+    )
+    discard(uses, of_word, of_sector)
+    return SectorModel(votes, commonest)
 
 
 def predict_sectors(items: DataFrame, cutoff: date = features.LAST_QUARTER) -> DataFrame:
