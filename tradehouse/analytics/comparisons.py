@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehouse.analytics.star import Star
-from tradehouse.functions.amounts import percentage
+from tradehouse.functions.amounts import percentage, rejoined
 from tradehouse.model.feed import ITEM
 from tradehouse.model.star import UNKNOWN_CODE
 from tradehouse.operators.totals import roll_up, totals_by
@@ -23,10 +23,15 @@ def reconcile_levels(items: DataFrame, subitems: DataFrame) -> DataFrame:
     """Per declaration item, whether its sub-items exist and add up to its FOB value."""
     key = list(ITEM.grain)
     declared = items.selectExpr(*key, "true AS is_item", "fob_usd")
+    # Seven decimals leave a sum too few whole digits, so cents and their fractions are summed apart.
+    value = "cantidad_subitem * precio_unitario"
     detailed = subitems.selectExpr(
-        *key, "false AS is_item", "cantidad_subitem * precio_unitario AS subitem_usd"
+        *key,
+        "false AS is_item",
+        f"CAST({value} AS decimal(32,2)) AS in_cents",
+        f"CAST({value} - in_cents AS decimal(7,7)) AS fraction",
     )
-    difference = "abs(CAST(subitem_usd AS decimal(34,2)) - fob_usd)"
+    difference = "abs(try_cast(subitem_usd AS decimal(30,2)) - fob_usd)"
     status = f"""CASE
         WHEN item_rows = 0 THEN 'no_item'
         WHEN subitem_rows = 0 THEN 'no_subitems'
@@ -42,7 +47,7 @@ def reconcile_levels(items: DataFrame, subitems: DataFrame) -> DataFrame:
             F.expr("count_if(is_item) AS item_rows"),
             F.expr("count_if(NOT is_item) AS subitem_rows"),
             F.expr("sum(fob_usd) AS fob_usd"),
-            F.expr("CAST(sum(subitem_usd) AS decimal(38,2)) AS subitem_usd"),
+            F.expr(f"{rejoined('sum(in_cents)', 'sum(fraction)')} AS subitem_usd"),
         )
         .selectExpr("*", f"{status} AS status")
     )

@@ -49,14 +49,18 @@ def origin_dependence(star: Star) -> DataFrame:
 
 
 def effective_tax_rates(star: Star) -> DataFrame:
-    """What imports pay in duty and in all taxes, as a share of CIF, by agreement and origin."""
-    measures = ["items", "cif_usd", "derecho", "tributos_total"]
+    """What imports pay in duty and in all taxes, as a share of CIF, by agreement and origin.
+
+    Each rate is taken over the items that have both the tax and a CIF value. ``duty_items`` and
+    ``taxes_items`` say how many of the ``items`` those are.
+    """
+    parts = [f"{tax}_{part}" for tax in ("duty", "taxes") for part in ("items", "usd", "cif_usd")]
     return (
-        star.totals(["acuerdo", "pais_origen", "es_importacion"], measures)
+        star.totals(["acuerdo", "pais_origen", "es_importacion"], ["items", *parts])
         .where("es_importacion")
         .selectExpr(
             "* EXCEPT (es_importacion)",
-            f"{percentage('derecho', 'cif_usd')} AS duty_pct",
-            f"{percentage('tributos_total', 'cif_usd')} AS taxes_pct",
+            f"{percentage('duty_usd', 'duty_cif_usd')} AS duty_pct",
+            f"{percentage('taxes_usd', 'taxes_cif_usd')} AS taxes_pct",
         )
     )

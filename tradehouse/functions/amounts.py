@@ -35,3 +35,12 @@ def ratio(numerator: str, denominator: str, places: int) -> str:
 
 def percentage(part: str, whole: str) -> str:
     return ratio(f"({part}) * 100", whole, 2)
+
+
+def rejoined(in_cents: str, fraction: str) -> str:
+    """A huge amount in cents plus a small one with more places, rounded to cents.
+
+    Only a part of the huge one goes into the rounding: enough to lend it the sign of the total.
+    """
+    part = f"CAST(greatest(least({in_cents}, 1e12BD), -1e12BD) AS decimal(15,2))"
+    return f"CAST({in_cents} - {part} + round({part} + {fraction}, 2) AS decimal(38,2))"

@@ -10,14 +10,20 @@ _QUANTITY_TOTAL = "decimal(28,3)"
 
 
 class Measure(NamedTuple):
-    """The sum of ``addends`` over the rows that have them all, or without any the row count."""
+    """The sum of ``addends``, or without any the row count.
+
+    Only rows count that have a value in each of the addends and of the columns ``given``.
+    """
 
     type: str
     addends: tuple[str, ...] = ()
+    given: tuple[str, ...] = ()
 
     @property
     def sql(self) -> str:
-        return f"sum({' + '.join(self.addends)})" if self.addends else "count(*)"
+        total = f"sum({' + '.join(self.addends)})" if self.addends else "count(*)"
+        has_values = " AND ".join(f"{column} IS NOT NULL" for column in self.given)
+        return f"{total} FILTER (WHERE {has_values})" if self.given else total
 
 
 MEASURES = {
@@ -26,12 +32,18 @@ MEASURES = {
     "fob_usd": Measure(_MONEY_TOTAL, ("fob_usd",)),
     "cif_usd": Measure(_MONEY_TOTAL, ("imponible_usd",)),
     "logistica_usd": Measure(_MONEY_TOTAL, ("flete_usd", "seguro_usd")),
-    "derecho": Measure(_MONEY_TOTAL, ("derecho",)),
     "iva": Measure(_MONEY_TOTAL, ("iva",)),
     "tributos_total": Measure(_MONEY_TOTAL, ("total",)),
     "kilo_neto": Measure(_QUANTITY_TOTAL, ("kilo_neto",)),
     "kilo_bruto": Measure(_QUANTITY_TOTAL, ("kilo_bruto",)),
     "cantidad": Measure(_QUANTITY_TOTAL, ("cantidad_subitem",)),
+    # Both sides of a tax rate, over the same items.
+    "duty_items": Measure("bigint", given=("derecho", "imponible_usd")),
+    "duty_usd": Measure(_MONEY_TOTAL, ("derecho",), given=("imponible_usd",)),
+    "duty_cif_usd": Measure(_MONEY_TOTAL, ("imponible_usd",), given=("derecho",)),
+    "taxes_items": Measure("bigint", given=("total", "imponible_usd")),
+    "taxes_usd": Measure(_MONEY_TOTAL, ("total",), given=("imponible_usd",)),
+    "taxes_cif_usd": Measure(_MONEY_TOTAL, ("imponible_usd",), given=("total",)),
 }
 
 
@@ -57,4 +69,5 @@ AGGREGATES = {
 
 def addends_of(measures: Iterable[str]) -> list[str]:
     """The fact columns that the named measures read."""
-    return list(dict.fromkeys(column for name in measures for column in MEASURES[name].addends))
+    read = (MEASURES[name].addends + MEASURES[name].given for name in measures)
+    return list(dict.fromkeys(column for columns in read for column in columns))
