@@ -10,7 +10,7 @@ from tradehouse.functions.literals import text
 from tradehouse.model.feed import ITEM
 from tradehouse.model.star import UNKNOWN_CODE
 from tradehouse.operators.lookup import lookup
-from tradehouse.runtime import materialize
+from tradehouse.runtime import discard, materialize
 
 ITEM_COLUMNS = ("operacion", "posicion", "imponible_usd", "kilo_neto")
 
@@ -27,36 +27,30 @@ def trimmed_price_per_kilo(items: DataFrame, deviations: float = 3.0) -> DataFra
     Each pass discards the items whose log price is more than ``deviations`` standard deviations
     from the mean of those that remain, until none is. ``rounds`` counts the passes that did.
 
-    The remaining items of a code are always those within an interval. So the prices are stored
-    once, and a pass is a scan that updates one row of state for each code still changing.
+    A pass carries forward only the remaining prices of the codes that are still changing, so each
+    pass reads less than the one before.
     """
     if deviations < 1:
         raise ValueError("below one standard deviation a pass could discard all items of a code")
-    prices = materialize(_log_prices(items), "log-prices")
-    state = materialize(
-        _moments(prices, ["posicion"]).selectExpr(
-            "*",
-            "kept AS items",
-            "0 AS rounds",
-            "double('-inf') AS low",
-            "double('inf') AS high",
-        ),
-        "price-state",
-    )
     reach = F.col("deviation") * deviations + _SLACK
     low, high = F.col("mean") - reach, F.col("mean") + reach
     has_outliers = (F.col("smallest") < low) | (F.col("largest") > high)
+
+    prices = materialize(_log_prices(items), "log-prices")
+    first = _moments(prices, ["posicion"]).selectExpr("*", "kept AS items", "0 AS rounds")
+    state = materialize(first, "price-state")
     while not state.where(has_outliers).isEmpty():
-        narrowed = state.where(has_outliers).select(
-            "posicion",
-            "items",
-            (F.col("rounds") + 1).alias("rounds"),
-            F.greatest("low", low).alias("low"),
-            F.least("high", high).alias("high"),
+        superseded = prices, state
+        remaining = (
+            lookup(prices.select("posicion", "log_price"), state.where(has_outliers), "posicion")
+            .where(F.col("log_price").between(low, high))
+            .selectExpr("posicion", "items", "rounds + 1 AS rounds", "log_price")
         )
-        bounded = lookup(prices, narrowed, "posicion", how="inner")
-        updated = _moments(bounded.where("log_price BETWEEN low AND high"), narrowed.columns)
+        prices = materialize(remaining, "log-prices")
+        updated = _moments(prices, ["posicion", "items", "rounds"])
         state = materialize(state.where(~has_outliers).unionByName(updated), "price-state")
+        discard(*superseded)
+    discard(prices)
     return state.selectExpr("posicion", "items", "kept", "rounds", "exp(mean) AS usd_por_kilo")
 
 

@@ -42,9 +42,13 @@ def clean(raw: DataFrame, level: Level, only: Collection[str] | None = None) ->
 
 
 def clean_once(raw: DataFrame, level: Level, columns: Sequence[str]) -> DataFrame:
-    """:func:`clean` for ``columns`` that are going to be filtered on. They come first."""
-    others = (identifier(name) for name in raw.columns if name not in columns)
-    return clean(raw, level, columns).selectExpr(each_evaluated_once(columns), *others)
+    """:func:`clean` for ``columns`` that are going to be filtered on. They come first.
+
+    Columns that need no cleaning stay plain, so that a filter on them still reaches the scan.
+    """
+    fields = [name for name in columns if name in level.columns]
+    others = (identifier(name) for name in raw.columns if name not in fields)
+    return clean(raw, level, fields).selectExpr(each_evaluated_once(fields), *others)
 
 
 def loss_profile(raw: Mapping[Level, DataFrame]) -> DataFrame:
