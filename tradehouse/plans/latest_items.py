@@ -13,6 +13,7 @@ LATEST_ITEMS = "latest_items"
 PENDING_VERSIONS = "latest_items_pending"
 WITHOUT_KEY = "items_without_key"
 
+_MERGED_DELIVERIES = "deliveries in latest_items"
 _SCHEMA = f"{ITEM.clean_schema}, first_file_month int"
 _HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in ITEM.grain)
 
@@ -23,9 +24,9 @@ class LatestItems:
     The row from the latest file wins, then the one closed last, then the one of greatest value.
     The outcome does not depend on the order in which months are applied.
 
-    Rewriting the table for every month would cost the square of its size over a year. A month's
-    rows are therefore stored as pending versions, which :meth:`read` already takes into account,
-    and are merged into the table once they cover more months than it does.
+    Rewriting the table for every delivery would cost the square of its size over a year. A
+    delivery's rows are therefore stored as pending versions, which :meth:`read` already takes into
+    account, and are merged into the table once they are more deliveries than it holds.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -34,22 +35,18 @@ class LatestItems:
             {LATEST_ITEMS: _SCHEMA, PENDING_VERSIONS: _SCHEMA, WITHOUT_KEY: ITEM.clean_schema}
         )
 
-    @property
-    def applied_months(self) -> list[int]:
-        return self._warehouse.marks.get(LATEST_ITEMS, [])
-
     def upsert(self, items: DataFrame) -> None:
         """Apply the cleaned ``items``, committing one ``file_month`` at a time.
 
-        Rows without a full key go to ``items_without_key``. A month that was applied before is
-        skipped, so replaying it after a stop changes nothing.
+        A month may come in any number of deliveries. Replaying one after a stop changes nothing,
+        since a version cannot beat itself. Rows without a full key go to ``items_without_key``,
+        which holds equal rows as often as one delivery brought them.
         """
         warehouse = self._warehouse
-        new = items.where(~F.col("file_month").isin(self.applied_months))
-        new = new.selectExpr(*ITEM.columns, "file_month")
+        new = items.selectExpr(*ITEM.columns, "file_month")
         rows = {
             PENDING_VERSIONS: new.where(_HAS_KEY).selectExpr("*", "file_month AS first_file_month"),
-            WITHOUT_KEY: new.where(f"NOT ({_HAS_KEY})"),
+            WITHOUT_KEY: new.where(f"NOT ({_HAS_KEY})").exceptAll(warehouse.read(WITHOUT_KEY)),
         }
 
         def write_by_month(name: str) -> tuple[str, dict[int, Table]]:
@@ -58,28 +55,33 @@ class LatestItems:
         written = dict(concurrently(warehouse.spark, write_by_month, rows))
         for month in sorted(set().union(*written.values())):
             warehouse.commit(
-                append={name: parts[month] for name, parts in written.items() if month in parts},
-                marks={LATEST_ITEMS: [*self.applied_months, month]},
+                append={name: parts[month] for name, parts in written.items() if month in parts}
             )
-        if 2 * self._pending_months() > len(self.applied_months):
+        if self._pending_deliveries() > self._merged_deliveries():
             self.merge_pending()
 
     def merge_pending(self) -> None:
         """Fold the pending versions into the table, which makes reading it a plain scan."""
-        if self._pending_months():
+        if pending := self._pending_deliveries():
             merged = self._warehouse.write(LATEST_ITEMS, self.read())
-            self._warehouse.commit(replace={LATEST_ITEMS: merged, PENDING_VERSIONS: Table(_SCHEMA)})
+            self._warehouse.commit(
+                replace={LATEST_ITEMS: merged, PENDING_VERSIONS: Table(_SCHEMA)},
+                marks={_MERGED_DELIVERIES: self._merged_deliveries() + pending},
+            )
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``first_file_month`` in which its item appeared."""
         merged = self._warehouse.read(LATEST_ITEMS)
-        if not self._pending_months():
+        if not self._pending_deliveries():
             return merged
         return _winners(merged.unionByName(self._warehouse.read(PENDING_VERSIONS)))
 
-    def _pending_months(self) -> int:
+    def _pending_deliveries(self) -> int:
         return len(self._warehouse.tables[PENDING_VERSIONS].folders)
 
+    def _merged_deliveries(self) -> int:
+        return self._warehouse.marks.get(_MERGED_DELIVERIES, 0)
+
 
 def _winners(versions: DataFrame) -> DataFrame:
     """The greatest version of each item. Tasks pick theirs first, so no key floods the shuffle.

@@ -11,12 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tradehouse.model.feed import DEFAULT_YEAR, ITEM
 from tradehouse.operators.cleaning import clean
 from tradehouse.runtime import session_settings
-from tradehouse.sources.warehouse import Warehouse, schema_of
+from tradehouse.sources.warehouse import Table, Warehouse, schema_of
 from tradehouse.streaming.sink import Changes, start_sink
 
 OPEN_ITEMS = "open_items"
+PENDING_CHANGES = "open_items_changes"
 YEAR_END = date(DEFAULT_YEAR, 12, 31)
 
+_CHANGES_UNTIL_FOLD = "changes until open_items is rewritten"
+
 # The state has a row for every item ever seen, so it belongs on disk and not on the heap.
 _DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,29 +33,38 @@ _DISK_BACKED_STATE = {
 def start_open_items(
     warehouse: Warehouse, raw_items: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep in ``open_items`` every item of which no row so far has a close-out date.
+    """Keep the :func:`backlog`: every item of which no row so far has a close-out date.
 
     Closed items stay in the stream's state, so that an older row arriving later cannot reopen
-    them. A batch passes on only the items that it mentions.
+    them. A batch stores only the status of the items that it mentions. These changes are folded
+    into ``open_items`` once they outnumber its rows, so all writing stays in step with the input.
     """
-    key = list(ITEM.grain)
     status = (
         clean(raw_items, ITEM)
-        .dropna(subset=key)
-        .groupBy(key)
-        .agg(
-            F.min("oficializacion").alias("filed"),
-            F.max("file_month").alias("last_file_month"),
-            F.expr("any(cancelacion IS NOT NULL) AS is_closed"),
+        .dropna(subset=ITEM.grain)
+        .selectExpr(
+            *ITEM.grain,
+            "oficializacion AS filed",
+            "file_month AS last_file_month",
+            "cancelacion IS NOT NULL AS is_closed",
         )
+        .transform(_status)
+    )
+    warehouse.create_missing(
+        {OPEN_ITEMS: schema_of(status.drop("is_closed")), PENDING_CHANGES: schema_of(status)}
     )
-    warehouse.create_missing({OPEN_ITEMS: schema_of(status.drop("is_closed"))})
 
     def update(batch: DataFrame) -> Changes:
-        changed = warehouse.scan(warehouse.write(f"{OPEN_ITEMS}_changes", batch))
-        untouched = warehouse.read(OPEN_ITEMS).join(changed, key, "left_anti")
-        backlog = untouched.unionByName(changed.where("NOT is_closed").drop("is_closed"))
-        return Changes(replace={OPEN_ITEMS: warehouse.write(OPEN_ITEMS, backlog)})
+        changed = warehouse.write(PENDING_CHANGES, batch)
+        left = warehouse.marks.get(_CHANGES_UNTIL_FOLD, 0) - warehouse.scan(changed).count()
+        if left >= 0:
+            return Changes(append={PENDING_CHANGES: changed}, marks={_CHANGES_UNTIL_FOLD: left})
+        pending = warehouse.tables[PENDING_CHANGES] + changed
+        folded = warehouse.write(OPEN_ITEMS, _still_open(warehouse, pending))
+        return Changes(
+            replace={OPEN_ITEMS: folded, PENDING_CHANGES: Table(changed.schema)},
+            marks={_CHANGES_UNTIL_FOLD: warehouse.scan(folded).count()},
+        )
 
     with session_settings(warehouse.spark, _DISK_BACKED_STATE):
         return start_sink(status, warehouse, OPEN_ITEMS, update, mode="update", every=every)
@@ -61,4 +73,27 @@ def start_open_items(
 def backlog(warehouse: Warehouse, as_of: date = YEAR_END) -> DataFrame:
     """The stored open items with the days from their filing to ``as_of``."""
     days_open = F.datediff(F.lit(as_of.isoformat()).cast("date"), "filed")
-    return warehouse.read(OPEN_ITEMS).withColumn("days_open", days_open)
+    open_items = _still_open(warehouse, warehouse.tables[PENDING_CHANGES])
+    return open_items.withColumn("days_open", days_open)
+
+
+def _still_open(warehouse: Warehouse, pending: Table) -> DataFrame:
+    """A status only ever moves one way, so the changes can be applied in any order."""
+    folded = warehouse.read(OPEN_ITEMS)
+    if not pending.folders:
+        return folded
+    return (
+        folded.withColumn("is_closed", F.lit(False))
+        .unionByName(warehouse.scan(pending))
+        .transform(_status)
+        .where("NOT is_closed")
+        .drop("is_closed")
+    )
+
+
+def _status(mentions: DataFrame) -> DataFrame:
+    return mentions.groupBy(*ITEM.grain).agg(
+        F.min("filed").alias("filed"),
+        F.max("last_file_month").alias("last_file_month"),
+        F.bool_or("is_closed").alias("is_closed"),
+    )

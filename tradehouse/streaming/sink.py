@@ -17,6 +17,7 @@ class Changes:
 
     replace: Mapping[str, Table] = field(default_factory=dict)
     append: Mapping[str, Table] = field(default_factory=dict)
+    marks: Mapping[str, object] = field(default_factory=dict)
 
 
 def start_sink(
@@ -44,7 +45,8 @@ def start_sink(
             batch.write.format("noop").mode("append").save()
             return
         changes = write_batch(batch)
-        warehouse.commit(replace=changes.replace, append=changes.append, marks={mark: batch_id})
+        marks = {**changes.marks, mark: batch_id}
+        warehouse.commit(replace=changes.replace, append=changes.append, marks=marks)
 
     writer = (
         rows.writeStream.outputMode(mode)
