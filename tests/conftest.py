@@ -1,13 +1,17 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tradehouse.operators.lookup import BROADCAST_LIMIT, ROWS_PER_SALT
-from tradehouse.runtime import SQL_SCHEMA, session_settings
+from tradehouse.runtime import session_settings
 from tradehouse.sources.warehouse import Warehouse
 
 
@@ -20,7 +24,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.globalTempDatabase", SQL_SCHEMA)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
     )
@@ -34,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample landing folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,3 +59,29 @@ def either_lookup(request):
     """Run a test once for each way in which a lookup can go."""
     if request.param == "shuffled":
         request.getfixturevalue("no_broadcasts")
+
+
+@pytest.fixture
+def work_done(spark):
+    """Tells how many records a block of code read from files, shuffled and wrote."""
+    engine = spark._jsc.sc()
+
+    def stages() -> Iterator:
+        """Spark's records of the stages that have run, newest first."""
+        engine.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        known = engine.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while known.hasNext():
+            yield known.next()
+
+    @contextmanager
+    def measure() -> Iterator[Counter]:
+        work, newest = Counter(), next(stages(), None)
+        last_before = newest.stageId() if newest else -1
+        yield work
+        for stage in takewhile(lambda stage: stage.stageId() > last_before, stages()):
+            work["read"] += stage.inputRecords()
+            work["shuffled"] += stage.shuffleWriteRecords()
+            work["written"] += stage.outputRecords()
+
+    return measure

@@ -99,7 +99,7 @@ def test_job_matches_its_sql(comparisons, job, landing):
 
 def test_later_scripts_see_the_views_of_earlier_ones(spark, rough):
     results = jobs.script_results(spark, str(rough))
-    rows = [(number, json.loads(row)) for _, number, row in listed(results)]
+    rows = [(number, json.loads(row)) for _, number, _, row in listed(results)]
     assert {number for number, _ in rows} == {1, 2, 3}
     subitems = pq.read_metadata(rough / "bronze_subitem.parquet").num_rows
     assert sum(row["subitems"] for number, row in rows if number == 3) == subitems

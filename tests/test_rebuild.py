@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from tests.builders import csv_file, listed, named, records
+from tests.builders import bag, csv_file, listed, named, records
 from tradehouse import cli
 from tradehouse.analytics.star import StoredStar
 from tradehouse.model.feed import ITEM, SUBITEM
@@ -16,11 +17,11 @@ from tradehouse.operators import keys
 from tradehouse.operators.constraints import ConstraintViolation
 from tradehouse.operators.facts import build_fact
 from tradehouse.plans import star_load
-from tradehouse.plans.exports import silver_folder
+from tradehouse.plans.exports import export_gold, read_gold, read_silver, silver_folder
 from tradehouse.plans.month_append import append_months
 from tradehouse.plans.rebuild import control_totals, rebuild
 from tradehouse.plans.reporting import refresh_olap
-from tradehouse.plans.sql_scripts import ScriptError, run_scripts, statements
+from tradehouse.plans.staging import IncompleteLoad, load_report
 from tradehouse.sources.warehouse import Warehouse
 
 COLUMNS = "operacion oficializacion aduana imponible_usd"
@@ -81,7 +82,8 @@ def test_a_run_that_dies_while_writing_a_fact_goes_on_from_there(spark, warehous
 
     rebuild(restarted, records(spark, FILES), run_id="night")
     assert totals(restarted) == FULL_LOAD
-    assert [Path(folder).parent.name for folder in restarted.unused_folders()] == ["fact_subitem"]
+    writes = Counter(load.parent.name for load in Path(warehouse.root).glob("*/load=*"))
+    assert {table: count for table, count in writes.items() if count > 1} == {"fact_subitem": 2}
 
 
 def test_a_run_that_dies_after_every_commit_still_gets_there(spark, warehouse, monkeypatch):
@@ -128,18 +130,36 @@ def test_appended_months_come_in_once_even_where_hashes_collide(spark, warehouse
     assert dict(listed(by_office)) == {"NORTE": 1_500_000, "SUR\nDOS": Decimal("2.25"), "ESTE": 4}
 
 
-def test_semicolons_in_quotes_and_comments_end_no_statement():
-    script = "SET search_path TO dw; -- don't; stop\nSELECT ';', `a;b` /* ; */ ;; SELECT '--'"
-    assert statements(script) == ["-- don't; stop\nSELECT ';', `a;b` /* ; */", "SELECT '--'"]
-
-
-def test_a_failing_statement_is_named_and_ends_the_run(warehouse, tmp_path):
-    script = tmp_path / "questions.sql"
-    script.write_text("SELECT 1; SELECT * FROM nowhere; SELECT 3")
-    results = run_scripts(warehouse, [str(script)])
-    assert listed(next(results).rows) == [(1,)]
-    with pytest.raises(ScriptError, match="questions.sql, statement 2"):
-        next(results)
+def test_a_late_file_and_a_second_folder_complete_their_month(spark, warehouse, tmp_path):
+    late = {"b/2025_ENERO_Nivel_Item.csv": [*FILES["2025_MAYO_Nivel_Item.csv"], b"," * 50]}
+    first = {name: content for name, content in FILES.items() if "Item" in name}
+    rebuild(warehouse, records(spark, first))
+    refresh_olap(warehouse)
+    added = append_months(warehouse, records(spark, FILES | late), ["enero"])
+    assert sorted(listed(added, "file_path", "status", "rows_loaded", "rows_rejected")) == [
+        ("2025_ENERO.csv", "loaded", 2, 0),
+        ("b/2025_ENERO.csv", "missing", 0, 0),
+        ("b/2025_ENERO_Nivel_Item.csv", "loaded", 1, 1),
+    ]
+    grown = dict(warehouse.tables)
+    append_months(warehouse, records(spark, FILES | late), ["enero", "mayo"])
+    assert warehouse.tables == grown
+
+    rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
+    rebuild(rebuilt, records(spark, FILES | late), silver=False)
+    assert bag(control_totals(warehouse)) == bag(control_totals(rebuilt))
+    appended, at_once = (load_report(w).where("status = 'loaded'") for w in (warehouse, rebuilt))
+    assert bag(appended) == bag(at_once)
+    assert read_silver(spark, silver_folder(warehouse, 2025), ITEM).count() == 4
+    gold = str(tmp_path / "gold")
+    export_gold(warehouse, gold, ["agg_producto"])
+    assert listed(read_gold(warehouse, gold, "agg_producto"), "items") == [(4,)]
+
+
+def test_a_trial_is_not_taken_for_the_whole_month(spark, warehouse):
+    rebuild(warehouse, records(spark, FILES), months=["enero"], rows_per_file=1, silver=False)
+    with pytest.raises(IncompleteLoad, match="2025_ENERO"):
+        append_months(warehouse, records(spark, FILES), ["enero"])
 
 
 def test_the_command_line_goes_from_files_to_answers(spark, tmp_path, capsys):
@@ -159,11 +179,12 @@ def test_the_command_line_goes_from_files_to_answers(spark, tmp_path, capsys):
 
     with pytest.raises(SystemExit, match="has no table"):
         run("validate")
-    assert "|2025-01 |1.50 " in run("year", "--bronze", bronze, "--gold", gold)
+    shown = run("year", "--bronze", bronze, "--gold", gold).replace(" ", "")
+    assert "|2025-01|1.50|" in shown and "|2025_ENERO.csv|loaded|2|0|" in shown
     assert len(list(gold.iterdir())) == 16
     with pytest.raises(SystemExit, match="holds none of"):
         run("rebuild", "--bronze", bronze, "--months", "junio", "--no-silver")
     assert "|NORTE|2|" in run("sql", script).replace(" ", "")
     run("append", "--bronze", bronze, "mayo")
     assert run("validate") == "All keys hold.\n"
-    assert run("unused") == ""
+    assert run("gold", "--gold", gold, "--tables", "dim_aduana") == "dim_aduana: 4 row(s)\n"

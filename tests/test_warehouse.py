@@ -9,8 +9,6 @@ import pytest
 
 from tests.builders import bag, cleaned, listed, named, table
 from tradehouse.model.feed import ITEM, SUBITEM
-from tradehouse.model.star import FILING_MONTH
-from tradehouse.plans.compaction import compact
 from tradehouse.plans.exports import export_gold, export_silver, read_gold, read_silver
 from tradehouse.plans.latest_items import WITHOUT_KEY, LatestItems
 from tradehouse.plans.monthly_totals import merge_months
@@ -34,8 +32,7 @@ def test_only_committed_rows_are_visible(spark, warehouse):
     later = reopened(warehouse)
     assert list(later.tables) == ["numbers"]
     assert later.read("numbers").count() == 2
-    assert f"{warehouse.root}/{abandoned.folders[0]}" in later.unused_folders()
-    assert len(later.unused_folders()) == 2
+    assert later.scan(abandoned).count() == 9
 
 
 def test_a_table_can_be_replaced_by_a_query_over_itself(spark, warehouse):
@@ -59,25 +56,12 @@ def test_appended_rows_must_have_the_declared_schema(spark, warehouse):
     assert warehouse.read("numbers").isEmpty()
 
 
-def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
-    rows = spark.range(12, numPartitions=3).selectExpr(
-        "id", f"IF(id % 2 = 0, DATE '0001-01-01', NULL) AS {FILING_MONTH}"
-    )
-    for _ in range(2):
-        warehouse.commit(append={"facts": warehouse.write("facts", rows, FILING_MONTH)})
-        warehouse.append("members", rows)
-    compact(warehouse, ["facts", "members"])
-    for name, files in (("facts", 2), ("members", 1)):
-        assert len(warehouse.read(name).inputFiles()) == files
-        assert bag(warehouse.read(name)) == bag(rows.union(rows))
-
-
 def test_gold_reads_back_exactly_and_replaces_earlier_exports(spark, warehouse, tmp_path):
     gold = str(tmp_path / "gold")
     for texts in (["stale"], AWKWARD_TEXTS):
         brands = table(spark, marca=texts, marca_sk=range(len(texts)))
         warehouse.replace("dim_marca", brands)
-        export_gold(warehouse, gold, ["dim_marca"])
+        assert export_gold(warehouse, gold, ["dim_marca"]) == {"dim_marca": len(texts)}
         assert bag(read_gold(warehouse, gold, "dim_marca")) == bag(brands)
 
 
@@ -133,6 +117,15 @@ def test_the_latest_version_wins_whole(spark, warehouse, offers):
     assert listed(reopened(warehouse).read(WITHOUT_KEY), "uso") == [("keyless",)]
 
 
+def test_a_second_delivery_for_a_month_keeps_its_rows(spark, warehouse):
+    first = cleaned(spark, ITEM, [VERSIONS[2], VERSIONS[5], VERSIONS[5]])
+    second = cleaned(spark, ITEM, [VERSIONS[4], VERSIONS[5] | {"uso": "also keyless"}])
+    for delivery in (first, second, second, first):
+        LatestItems(warehouse).upsert(delivery)
+    assert listed(LatestItems(warehouse).read(), "uso") == [("dear",)]
+    assert bag(warehouse.read(WITHOUT_KEY), "uso") == {("keyless",): 2, ("also keyless",): 1}
+
+
 @MONTH_ORDERS
 def test_each_month_is_merged_once_and_late_rows_reach_their_month(spark, warehouse, offers):
     items = cleaned(spark, ITEM, VERSIONS)

@@ -135,15 +135,18 @@ class SummarizedStar(StoredStar):
                 known = month_attributes("date(anio_mes)") | known
             if "operacion" in known:
                 known |= operation_flags("operacion")
-            if fact is ITEM_FACT and {*by, *measures} <= known.keys() and self._is_current(table):
+            has_answer = fact is ITEM_FACT and {*by, *measures} <= known.keys()
+            if has_answer and is_current(self.warehouse, table):
                 columns = aliased({name: known[name] for name in (*by, *measures)})
                 rows = self.warehouse.read(table).selectExpr(*columns)
                 return rows if set(aggregate.by) <= set(by) else roll_up(rows, by, measures)
         return super().totals(by, measures, fact)
 
-    def _is_current(self, table: str) -> bool:
-        stored = self.warehouse
-        return table in stored.tables and stored.marks.get(table) == item_fact_version(stored)
+
+def is_current(warehouse: Warehouse, aggregate: str) -> bool:
+    """Whether the aggregate is stored, and the item fact has not changed since."""
+    version = item_fact_version(warehouse)
+    return aggregate in warehouse.tables and warehouse.marks.get(aggregate) == version
 
 
 def item_fact_version(warehouse: Warehouse) -> list[str]:

@@ -1,13 +1,15 @@
-"""The six views. Calendar columns follow the filing date."""
+"""The six views, as DataFrames and as SQL. Calendar columns follow the filing date."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tradehouse.analytics.star import MONTH_ATTRIBUTES, Star, StoredStar, by_role
 from tradehouse.functions.amounts import ratio
+from tradehouse.model.measures import MEASURES, addends_of
 from tradehouse.model.star import ITEM_FACT
 from tradehouse.operators.facts import with_attributes
 
@@ -22,52 +24,83 @@ _ITEM_DETAIL_COLUMNS = (
     "fob_usd", "flete_usd", "seguro_usd", "cif_usd", "imponible_gs",
     "derecho", "isc", "servicio", "renta", "iva", "otros", "total",
 )
+_COMPUTED = MONTH_ATTRIBUTES | {"cif_usd": "imponible_usd"}
 
 
 def item_detail(star: StoredStar) -> DataFrame:
     """Every item fact with its dimensions resolved."""
     wanted = by_role(ITEM_FACT, _ITEM_DETAIL_COLUMNS)
     resolved = with_attributes(ITEM_FACT, star.facts(ITEM_FACT), star.dimensions(), wanted)
-    computed = MONTH_ATTRIBUTES | {"cif_usd": "imponible_usd"}
-    return resolved.selectExpr(*(f"{computed.get(n, n)} AS {n}" for n in _ITEM_DETAIL_COLUMNS))
+    return resolved.selectExpr(*(f"{_COMPUTED.get(n, n)} AS {n}" for n in _ITEM_DETAIL_COLUMNS))
 
 
-def monthly_trend(star: Star) -> DataFrame:
-    """Value, taxes and weight by month and operation."""
-    return star.totals(
-        ["anio", "anio_mes", "operacion"],
-        ["items", "fob_usd", "cif_usd", "tributos_total", "kilo_neto"],
-    )
+@dataclass(frozen=True)
+class Summary:
+    """Item totals ``by`` attributes, over items with all the ``flags``, and ``derived`` columns."""
 
+    by: Sequence[str]
+    measures: Sequence[str]
+    flags: Sequence[str] = ()
+    derived: Sequence[str] = ()
 
-def imports_by_origin(star: Star) -> DataFrame:
-    """Imports in any letter case, of all dates, by country of origin."""
-    measures = ["items", "cif_usd", "fob_usd", "kilo_neto"]
-    by_origin = star.totals(["pais_origen", "es_importacion"], measures)
-    return by_origin.where("es_importacion").drop("es_importacion")
+    def __call__(self, star: Star) -> DataFrame:
+        totals = star.totals([*self.by, *self.flags], self.measures)
+        for flag in self.flags:
+            totals = totals.where(flag).drop(flag)
+        return totals.selectExpr("*", *self.derived) if self.derived else totals
 
+    def sql(self, schema: str) -> str:
+        items = _items_sql([*self.by, *self.flags, *addends_of(self.measures)], schema)
+        sums = (f"CAST({MEASURES[m].sql} AS {MEASURES[m].type}) AS {m}" for m in self.measures)
+        totals = f"""SELECT {", ".join([*self.by, *sums])} FROM ({items})
+            WHERE {" AND ".join(self.flags) or "true"} GROUP BY {", ".join(self.by)}"""
+        return f"SELECT {', '.join(['*', *self.derived])} FROM ({totals})"
 
-def by_product(star: Star) -> DataFrame:
-    """Every tariff code under the sector that the product dimension gives it."""
-    return star.totals(["posicion_ncm", "rubro"], ["items", "cif_usd", "kilo_neto"])
-
-
-def by_office(star: Star) -> DataFrame:
-    """The volume that each customs office handles."""
-    return star.totals(["aduana"], ["items", "cif_usd", "kilo_bruto"])
-
-
-def cif_against_fob(star: Star) -> DataFrame:
-    """Monthly FOB and CIF value. Logistics counts only items with both freight and insurance."""
-    monthly = star.totals(["anio_mes"], ["fob_usd", "cif_usd", "logistica_usd"])
-    return monthly.selectExpr("*", f"{ratio('cif_usd', 'fob_usd', 4)} AS ratio_cif_fob")
 
+monthly_trend = Summary(
+    ("anio", "anio_mes", "operacion"), ("items", "fob_usd", "cif_usd", "tributos_total", "kilo_neto")
+)
+# Imports in any letter case, of all dates.
+imports_by_origin = Summary(
+    ("pais_origen",), ("items", "cif_usd", "fob_usd", "kilo_neto"), flags=("es_importacion",)
+)
+# Every tariff code under the sector that the product dimension gives it.
+by_product = Summary(("posicion_ncm", "rubro"), ("items", "cif_usd", "kilo_neto"))
+by_office = Summary(("aduana",), ("items", "cif_usd", "kilo_bruto"))
+# Logistics counts only items with both freight and insurance.
+cif_against_fob = Summary(
+    ("anio_mes",),
+    ("fob_usd", "cif_usd", "logistica_usd"),
+    derived=(f"{ratio('cif_usd', 'fob_usd', 4)} AS ratio_cif_fob",),
+)
 
-VIEWS: dict[str, Callable[..., DataFrame]] = {
-    "vw_item": item_detail,
+_SUMMARIES = {
     "vw_evolucion_mensual": monthly_trend,
     "vw_importaciones_pais": imports_by_origin,
     "vw_top_productos": by_product,
     "vw_aduana_volumen": by_office,
     "vw_cif_vs_fob": cif_against_fob,
 }
+
+VIEWS: dict[str, Callable[..., DataFrame]] = {"vw_item": item_detail, **_SUMMARIES}
+
+
+def view_definitions(schema: str) -> dict[str, str]:
+    """Each of the ``VIEWS`` as a query over the facts and dimensions in an SQL schema."""
+    summaries = {name: summary.sql(schema) for name, summary in _SUMMARIES.items()}
+    return {"vw_item": _items_sql(_ITEM_DETAIL_COLUMNS, schema), **summaries}
+
+
+def _items_sql(columns: Sequence[str], schema: str) -> str:
+    """The item fact, joined to just those dimensions that the ``columns`` come from."""
+    values, joins = dict(_COMPUTED), []
+    for role, wanted in by_role(ITEM_FACT, columns).items():
+        member, dimension = f"of_{role.source}", role.dimension
+        values |= {name: f"{member}.{column}" for name, column in wanted.items()}
+        joins.append(
+            f"JOIN (SELECT {', '.join([dimension.key, *wanted.values()])} "
+            f"FROM {schema}.{dimension.table}) {member} "
+            f"ON {member}.{dimension.key} = fact.{role.key}"
+        )
+    selected = ", ".join(f"{values.get(name, name)} AS {name}" for name in columns)
+    return f"SELECT {selected} FROM {schema}.{ITEM_FACT.table} fact {' '.join(joins)}"

@@ -9,20 +9,38 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tradehouse.model.feed import DEFAULT_YEAR, LEVELS, MONTHS, month_numbers
+from tradehouse.model.feed import DEFAULT_YEAR, MONTHS
+from tradehouse.model.star import FACTS
 from tradehouse.operators.constraints import ConstraintViolation
-from tradehouse.plans.compaction import compact
 from tradehouse.plans.exports import GOLD_TABLES, export_gold
 from tradehouse.plans.month_append import append_months
+from tradehouse.plans.month_replace import AmbiguousMonth, replace_month
 from tradehouse.plans.rebuild import control_totals, rebuild
-from tradehouse.plans.reporting import deliver_analyses, read_analysis, refresh_olap
+from tradehouse.plans.repair import QUARANTINED_MEMBERS, quarantine_of, repair
+from tradehouse.plans.reporting import (
+    deliver_analyses,
+    publish_warehouse,
+    read_analysis,
+    refresh_olap,
+)
 from tradehouse.plans.sql_scripts import ScriptError, run_scripts
+from tradehouse.plans.staging import IncompleteLoad, load_report
 from tradehouse.plans.star_load import validate_star
-from tradehouse.plans.yearly import run_year
+from tradehouse.plans.yearly import load_folder
 from tradehouse.runtime import build_session
-from tradehouse.sources.csv_files import read_csv_records
+from tradehouse.sources.csv_files import UnreadableFeed, read_monthly_files
 from tradehouse.sources.warehouse import MissingTable, Warehouse
 
+_USER_ERRORS = (
+    AmbiguousMonth,
+    ConstraintViolation,
+    FileExistsError,
+    IncompleteLoad,
+    MissingTable,
+    ScriptError,
+    UnreadableFeed,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -30,35 +48,53 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tradehouse").setLevel(logging.INFO)
     try:
         options.run(Warehouse(build_session(), options.warehouse), options)
-    except (ConstraintViolation, FileExistsError, MissingTable, ScriptError) as error:
+    except _USER_ERRORS as error:
         raise SystemExit(f"tradehouse: {error}") from error
 
 
 def _year(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run the whole process: rebuild, refresh, gold and report."""
-    records = partial(_records, warehouse, options, MONTHS)
-    codes = run_year(warehouse, records, options.gold, year=options.year, run_id=options.run_id)
-    _show_analyses(warehouse, codes, options)
+    run = {"year": options.year, "run_id": options.run_id}
+    _show(load_folder(warehouse, options.bronze, options.gold, **run).orderBy("name"), options)
+    _report(warehouse, options)
 
 
 def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Replace staging, dimensions and facts by what the monthly CSV files give."""
     rebuild(
         warehouse,
-        partial(_records, warehouse, options, options.months),
+        partial(_records, warehouse, options),
         year=options.year,
         months=options.months,
         rows_per_file=options.rows_per_file,
         silver=options.silver,
         run_id=options.run_id,
     )
+    _show(load_report(warehouse).orderBy("file_path"), options)
     _show(control_totals(warehouse).orderBy("table_name"), options)
 
 
 def _append(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Add the files of months that the warehouse does not have yet."""
-    records = _records(warehouse, options, options.months)
-    append_months(warehouse, records, options.months, year=options.year, silver=options.silver)
+    """Add those files of the given months that the warehouse does not have yet."""
+    load = {"year": options.year, "silver": options.silver}
+    added = append_months(warehouse, _records(warehouse, options), options.months, **load)
+    _show(added.orderBy("file_path"), options)
+
+
+def _replace(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Withdraw the given months and load their reissued files instead."""
+    records = _records(warehouse, options)
+    for month in options.months:
+        loaded = replace_month(warehouse, records, month, year=options.year, silver=options.silver)
+        _show(loaded.orderBy("file_path"), options)
+
+
+def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Fill the warehouse with a repaired copy of a landing folder's earlier warehouse."""
+    landed = LandedTables(warehouse.spark, options.landing)
+    repair(warehouse, landed.prior_members(), landed.prior_facts())
+    for table in (QUARANTINED_MEMBERS, *map(quarantine_of, FACTS)):
+        print(f"{table}: {warehouse.read(table).count()} row(s)")
 
 
 def _refresh(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -68,12 +104,20 @@ def _refresh(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 def _gold(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Export dimensions and aggregates as CSV."""
-    export_gold(warehouse, options.gold, options.tables)
+    for table, rows in export_gold(warehouse, options.gold, options.tables).items():
+        print(f"{table}: {rows} row(s)")
+
+
+def _publish(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Enter tables, views and aggregates in the session's catalog, under the schema dw."""
+    publish_warehouse(warehouse)
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run, store and print the 24 standard analyses."""
-    _show_analyses(warehouse, deliver_analyses(warehouse, options.year), options)
+    for code in deliver_analyses(warehouse, options.year):
+        print(code)
+        _show(read_analysis(warehouse, code), options)
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -90,30 +134,8 @@ def _validate(warehouse: Warehouse, _: argparse.Namespace) -> None:
     print("All keys hold.")
 
 
-def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Rewrite tables that have come to consist of many small files."""
-    compact(warehouse, options.tables)
-
-
-def _unused(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    """List the folders that no current table reads."""
-    for folder in warehouse.unused_folders():
-        print(folder)
-
-
-def _records(warehouse: Warehouse, options: argparse.Namespace, months: Sequence[str]) -> DataFrame:
-    """Without any file the command stops, so that a wrong path cannot empty the warehouse."""
-    names = [lv.file_name(options.year, month) for month in month_numbers(months) for lv in LEVELS]
-    records = read_csv_records(warehouse.spark, options.bronze, "{" + ",".join(names) + "}")
-    if records.isEmpty():
-        raise SystemExit(f"{options.bronze} holds none of {', '.join(names)}")
-    return records
-
-
-def _show_analyses(warehouse: Warehouse, codes: list[str], options: argparse.Namespace) -> None:
-    for code in codes:
-        print(code)
-        _show(read_analysis(warehouse, code), options)
+def _records(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return read_monthly_files(warehouse.spark, options.bronze, options.year, options.months)
 
 
 def _show(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -124,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     months = {"nargs": "+", "type": str.upper, "choices": MONTHS, "metavar": "MONTH"}
     arguments = {
         "--bronze": {"required": True, "help": "folder of monthly CSV files, at any depth"},
+        "--landing": {"required": True, "help": "folder with the prior_* Parquet tables"},
         "--gold": {"required": True, "help": "folder for the CSV exports"},
         "--year": {"type": int, "default": DEFAULT_YEAR, "help": "default: %(default)s"},
         "--months": {**months, "default": MONTHS, "help": "default: ENERO to DICIEMBRE"},
@@ -132,7 +155,6 @@ def _parser() -> argparse.ArgumentParser:
         "--run-id": {"help": "repeat a stopped run's id to go on where it stopped"},
         "--tables": {"nargs": "+", "default": GOLD_TABLES, "help": "default: all sixteen"},
         "months": {**months, "help": "Spanish month names, such as ENERO"},
-        "tables": {"nargs": "+", "help": "names of stored tables"},
         "scripts": {"nargs": "+", "help": "SQL files, run in this order"},
     }
     commands = {
@@ -141,13 +163,14 @@ def _parser() -> argparse.ArgumentParser:
             _rebuild, "--bronze", "--year", "--months", "--rows-per-file", "--silver", "--run-id",
         ),
         "append": (_append, "--bronze", "--year", "--silver", "months"),
+        "replace": (_replace, "--bronze", "--year", "--silver", "months"),
+        "repair": (_repair, "--landing"),
         "refresh": (_refresh,),
         "gold": (_gold, "--gold", "--tables"),
+        "publish": (_publish,),
         "report": (_report, "--year"),
         "sql": (_sql, "scripts"),
         "validate": (_validate,),
-        "compact": (_compact, "tables"),
-        "unused": (_unused,),
     }
     parser = argparse.ArgumentParser(prog="tradehouse", description="A customs trade warehouse.")
     subparsers = parser.add_subparsers(required=True, metavar="command")

@@ -22,6 +22,11 @@ def month_start(date: str) -> str:
     return f"trunc({date}, 'MONTH')"
 
 
+def month_of_key(key: str) -> str:
+    """:func:`month_start` of the date that a calendar key stands for; null for the unknown one."""
+    return f"IF({key} = {UNKNOWN_KEY}, NULL, make_date({key} div 10000, {key} div 100 % 100, 1))"
+
+
 def year_month(date: str) -> str:
     """The month as YYYY-MM."""
     return f"substr(CAST({date} AS string), 1, 7)"

@@ -133,6 +133,7 @@ class Fact:
 
     @property
     def schema(self) -> str:
+        """``file_month`` is the month of the file that brought a row, so that it can be withdrawn."""
         types = {field.name: field.type for field in self.level.fields}
         columns = [
             f"{self.key} bigint",
@@ -140,6 +141,7 @@ class Fact:
             *(f"{role.key} int" for role in self.date_roles),
             *(f"{role.key} bigint" for role in self.text_roles),
             *(f"{name} {types[name]}" for name in self.carried),
+            "file_month int",
             f"{FILING_MONTH} date",
         ]
         return ", ".join(columns)

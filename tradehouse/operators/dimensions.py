@@ -46,6 +46,12 @@ def members_of_raw(
     return _all_members(dimensions, lambda group: _cleaned(_mentions(raw, group), group))
 
 
+def distinct_members(stacked: DataFrame) -> DataFrame:
+    """:func:`observed_members` of stacked dimension rows, which may repeat business keys."""
+    columns = (attribute.name for attribute in _attributes(DIMENSIONS))
+    return _members(stacked.select("dim_name", "clave", *columns), DIMENSIONS)
+
+
 def unknown_only(spark: SparkSession, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """The members that dimensions have without any rows: one unknown member each."""
     described = _attributes(dimensions)
@@ -60,15 +66,19 @@ def unknown_only(spark: SparkSession, dimensions: Sequence[Dimension] = DIMENSIO
 
 def dimension_table(keyed_members: DataFrame, dimension: Dimension) -> DataFrame:
     """One dimension's members, with the columns of its table."""
-    columns = {dimension.key: "sk", dimension.business_key: "clave"}
-    columns |= {attribute.name: attribute.name for attribute in dimension.attributes}
-    if dimension is OPERATION:
-        columns |= attributes.operation_flags("clave")
+    own = keyed_members.where(f"dim_name = {text(dimension.name)}")
+    return own.selectExpr(*aliased(dimension_columns(dimension)))
+
+
+def dimension_columns(dimension: Dimension) -> dict[str, str]:
+    """SQL for each column of a dimension's table, over its stacked and keyed members."""
     if dimension is DATE:
         day = "date(clave)"
         columns = {DATE.key: "int(sk)", DATE.business_key: day}
-        columns |= attributes.month_attributes(day) | attributes.day_attributes(day)
-    return keyed_members.where(f"dim_name = {text(dimension.name)}").selectExpr(*aliased(columns))
+        return columns | attributes.month_attributes(day) | attributes.day_attributes(day)
+    columns = {dimension.key: "sk", dimension.business_key: "clave"}
+    columns |= {attribute.name: attribute.name for attribute in dimension.attributes}
+    return columns | (attributes.operation_flags("clave") if dimension is OPERATION else {})
 
 
 def member_keys(tables: Mapping[Dimension, DataFrame]) -> DataFrame:

@@ -40,6 +40,7 @@ def build_fact(
         *fact.level.grain,
         *aliased(keys),
         *fact.carried,
+        "file_month",
         f"{month_start('oficializacion')} AS {FILING_MONTH}",
     )
 

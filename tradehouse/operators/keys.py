@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tradehouse.functions.attributes import date_key
 from tradehouse.functions.literals import text, text_list
 from tradehouse.model.star import DATE, DIMENSIONS, UNKNOWN_KEY
+from tradehouse.operators.lookup import lookup
 
 # Keys of this size stay exact in reporting tools that hold numbers as doubles.
 HOME_SLOTS = 2**50
@@ -49,11 +50,22 @@ def assign_keys(members: DataFrame) -> DataFrame:
     return _keyed(_slotted(members, HOME_SLOTS), members.columns, HOME_SLOTS, first_free="slot")
 
 
+def rivals(stored: DataFrame, members: DataFrame) -> DataFrame:
+    """The stored rows that bear on the keys of ``members``: they are one, or hold one's slot.
+
+    ``members`` must be a stored table. Few of them are broadcast, and ``stored`` then only scanned.
+    """
+    slots = f"array_distinct(array({_slot('clave', HOME_SLOTS)}, {_slot_held()}))"
+    wanted = _slotted(members, HOME_SLOTS).select("slot")
+    probes = stored.selectExpr("*", f"explode({slots}) AS slot")
+    return lookup(probes, wanted, "slot", "sk", how="left_semi").drop("slot").distinct()
+
+
 def fit_keys(members: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``members`` that ``stored`` lacks, with their home keys where those are still free."""
     taken = (
         stored.where("sk > 0")
-        .groupBy("dim_name", F.expr(f"pmod(sk - 1, {HOME_SLOTS}L) + 1 AS slot"))
+        .groupBy("dim_name", F.expr(f"{_slot_held()} AS slot"))
         .agg(F.max("sk").alias("last_key"))
     )
     new = _slotted(_missing(members, stored), HOME_SLOTS).join(taken, ["dim_name", "slot"], "left")
@@ -87,6 +99,10 @@ def _slot(business_key: str, slots: int) -> str:
     return f"pmod(xxhash64({business_key}), {slots}L) + 1"
 
 
+def _slot_held() -> str:
+    return f"pmod(pmod(sk, {HOME_SLOTS}L) - 1, {HOME_SLOTS}L) + 1"
+
+
 def _slotted(members: DataFrame, slots: int) -> DataFrame:
     return members.selectExpr("*", f"{_slot('clave', slots)} AS slot")
 

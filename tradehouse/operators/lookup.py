@@ -12,7 +12,8 @@ BROADCAST_LIMIT = "spark.tradehouse.lookup.broadcastBytes"
 # Session setting for the number of rows with one key that a task of a shuffled lookup gets.
 ROWS_PER_SALT = "spark.tradehouse.lookup.rowsPerSalt"
 
-_DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+# Stored bytes are compressed. In memory, a table of this size may take ten times as much.
+_DEFAULT_BROADCAST_LIMIT = 8 * 2**20
 _DEFAULT_ROWS_PER_SALT = 100_000
 _HOT_KEYS = 10_000
 

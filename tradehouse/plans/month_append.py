@@ -1,4 +1,4 @@
-"""Adding newly delivered months to the warehouse, at the cost of those months alone."""
+"""Adding newly delivered files to the warehouse, at the cost of those files alone."""
 
 from __future__ import annotations
 
@@ -8,14 +8,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tradehouse.model.feed import DEFAULT_YEAR, LEVELS, MONTHS, month_numbers
-from tradehouse.model.star import DIMENSIONS, FACTS
+from tradehouse.functions.literals import text_list
+from tradehouse.model.feed import DEFAULT_YEAR, LEVELS, Level
+from tradehouse.model.star import FACTS
 from tradehouse.operators.dimensions import observed_members
 from tradehouse.plans.exports import export_silver, silver_folder
-from tradehouse.plans.staging import STAGED_MONTHS, load_staging, staged_months
-from tradehouse.plans.star_load import declare_star, validate_star, write_additions
+from tradehouse.plans.staging import load_report, load_staging, not_yet_staged
+from tradehouse.plans.star_load import declare_star, write_additions
 from tradehouse.sources.monthly_feed import MonthlyFeed
-from tradehouse.sources.warehouse import Warehouse
+from tradehouse.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -27,34 +28,39 @@ def append_months(
     *,
     year: int = DEFAULT_YEAR,
     silver: bool = True,
-) -> None:
-    """Add the files of the ``months`` to staging, dimensions and facts, in a single commit.
+) -> DataFrame:
+    """Add the new files of the ``months`` to staging, dimensions and facts, in a single commit.
 
-    A month of which the warehouse already has a file is skipped, so the job can be repeated.
-    Earlier facts stay as they are: a sub-item whose code no item had then keeps pointing to the
-    unknown member, until the next rebuild. The aggregates need a refresh afterwards.
+    A file that the warehouse already has is skipped, so the job can be repeated, and a file that
+    comes late or in a further delivery folder is added to its month. Earlier facts stay as they
+    are: a sub-item whose code no item had then keeps pointing to the unknown member, until the next
+    rebuild. Returns what each new file brought, and which are still missing.
     """
-    earlier = staged_months(warehouse)
-    new = []
-    for month in month_numbers(months):
-        if [year, month] in earlier:
-            log.warning("%s %d is already loaded and is skipped", MONTHS[month - 1], year)
-        else:
-            new.append(MONTHS[month - 1])
-    if not new:
-        return
-
+    feed = not_yet_staged(warehouse, MonthlyFeed.open(records, year, months))
     draft = warehouse.draft(uuid.uuid4().hex)
-    load_staging(draft, MonthlyFeed.open(records, year, new))
-    staging = draft.tables
-    staged = {level: draft.read(level.staging_table) for level in LEVELS}
+    load_staging(draft, feed)
+    names = feed.file_names()
+    if not names:
+        log.warning("there is no file that is not loaded yet")
+        return load_report(draft)
+
+    def whole_months(level: Level) -> DataFrame:
+        """Silver is replaced month by month, so it takes the month's earlier files as well."""
+        new = draft.tables[level.staging_table]
+        staged = warehouse.scan(warehouse.tables.get(level.staging_table, Table(new.schema)) + new)
+        has_new_file = f"substring_index(file_path, '/', -1) IN ({text_list(names)})"
+        return staged.where(staged.file_month.isin(feed.months)).where(has_new_file)
+
+    additions = write_staged_additions(warehouse, draft)
     if silver:
-        export_silver(staged, silver_folder(warehouse, year))
+        export_silver({lv: whole_months(lv) for lv in LEVELS}, silver_folder(warehouse, year))
+    warehouse.commit(append=draft.tables | additions)
+    return load_report(draft)
+
 
+def write_staged_additions(warehouse: Warehouse, draft: Warehouse) -> dict[str, Table]:
+    """The validated members and facts that a draft's staging tables add to the warehouse."""
     declare_star(warehouse)
+    staged = {level: draft.read(level.staging_table) for level in LEVELS}
     cleaned = {fact: staged[fact.level] for fact in FACTS}
-    additions = write_additions(warehouse, observed_members(staged), cleaned)
-    draft.commit(replace={d.table: warehouse.tables[d.table] for d in DIMENSIONS}, append=additions)
-    validate_star(draft)
-    all_months = earlier + staged_months(draft)
-    warehouse.commit(append=staging | additions, marks={STAGED_MONTHS: all_months})
+    return write_additions(warehouse, observed_members(staged), cleaned)

@@ -8,16 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehouse.analytics.analyses import standard_analyses
-from tradehouse.analytics.star import Star, StoredStar, SummarizedStar, item_fact_version
+from tradehouse.analytics.star import (
+    Star,
+    StoredStar,
+    SummarizedStar,
+    is_current,
+    item_fact_version,
+)
 from tradehouse.analytics.summaries import VIEWS
 from tradehouse.model.feed import DEFAULT_YEAR
 from tradehouse.model.measures import AGGREGATES
-from tradehouse.runtime import SQL_SCHEMA, concurrently, side_by_side
+from tradehouse.model.star import ITEM_FACT
+from tradehouse.plans.sql_schema import FACT_ALIASES, publish_schema
+from tradehouse.runtime import concurrently, side_by_side
 from tradehouse.sources.warehouse import Table, Warehouse
 
-# Second names under which the facts answer in SQL.
-_SQL_ALIASES = {"fact_aduana_item": "fact_item", "fact_aduana_subitem": "fact_subitem"}
-
 _ROW_ORDER = "row_order"
 
 
@@ -25,8 +30,6 @@ def publish(tables: Mapping[str, DataFrame]) -> None:
     """Make each table queryable by its name in the session's SQL."""
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-        if rows.sparkSession.conf.get("spark.sql.globalTempDatabase") == SQL_SCHEMA:
-            rows.createOrReplaceGlobalTempView(name)
 
 
 def publish_views(star: Star, names: Iterable[str] = VIEWS) -> None:
@@ -34,11 +37,24 @@ def publish_views(star: Star, names: Iterable[str] = VIEWS) -> None:
 
 
 def publish_warehouse(warehouse: Warehouse) -> None:
-    """Publish every stored table and, where there is an item fact, the views."""
+    """Publish the stored tables and, where there is an item fact, the views.
+
+    They answer to their plain names in this session, and to ``dw.<name>`` in its catalog. Stored
+    aggregates that have fallen behind the facts are refreshed first.
+    """
+    update_aggregates(warehouse, warehouse.tables)
     tables = {name: warehouse.read(name) for name in warehouse.tables}
-    publish(tables | {alias: tables[of] for alias, of in _SQL_ALIASES.items() if of in tables})
-    if "fact_item" in tables:
+    publish(tables | {alias: tables[of] for of, alias in FACT_ALIASES.items() if of in tables})
+    if ITEM_FACT.table in tables:
         publish_views(StoredStar(warehouse))
+    publish_schema(warehouse)
+
+
+def update_aggregates(warehouse: Warehouse, names: Iterable[str] = AGGREGATES) -> None:
+    """Recompute the aggregates among ``names`` that are absent or older than the item fact."""
+    stale = [name for name in names if name in AGGREGATES and not is_current(warehouse, name)]
+    if stale:
+        store_aggregates(warehouse, StoredStar(warehouse), stale)
 
 
 def store_aggregates(warehouse: Warehouse, star: Star, names: Iterable[str] = AGGREGATES) -> None:

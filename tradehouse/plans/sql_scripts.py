@@ -6,19 +6,19 @@ import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, SparkSession
 
+from tradehouse.functions.literals import text
+from tradehouse.operators.numbering import number_in_order
+from tradehouse.operators.tables import no_rows, union_all
 from tradehouse.plans.reporting import publish_warehouse
+from tradehouse.runtime import materialize
 from tradehouse.sources.filesystem import FileSystem
 from tradehouse.sources.warehouse import Warehouse
 
-_QUOTED = r"""\b[rR]'[^']*'|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
-_COMMENT = r"--[^\n]*|/\*.*?\*/"
-_STATEMENT = re.compile(rf"(?:{_QUOTED}|{_COMMENT}|[^;])+", re.DOTALL)
-
 # Names resolve without a search path, so scripts that set one can stay as they are.
-_NOTHING_TO_RUN = re.compile(r"\s*(SET\s+search_path\b.*)?", re.DOTALL | re.IGNORECASE)
+_SEARCH_PATH = re.compile(r"\bSET\s+search_path\b[\w\s=,]*\Z", re.IGNORECASE)
 
 
 class ScriptError(Exception):
@@ -43,7 +43,7 @@ def run_scripts(warehouse: Warehouse, scripts: Iterable[str]) -> Iterator[Statem
     contents = [(script, FileSystem(spark, script).read_text(script)) for script in scripts]
     publish_warehouse(warehouse)
     for script, content in contents:
-        for number, statement in enumerate(statements(content), start=1):
+        for number, statement in enumerate(statements(spark, content), start=1):
             try:
                 rows = spark.sql(statement)
             except PySparkException as error:
@@ -51,10 +51,56 @@ def run_scripts(warehouse: Warehouse, scripts: Iterable[str]) -> Iterator[Statem
             yield StatementResult(script, number, rows)
 
 
-def statements(script: str) -> list[str]:
-    """Cut a script at the semicolons that stand outside quotes and comments."""
-    return [
-        statement.strip()
-        for statement in _STATEMENT.findall(script)
-        if not _NOTHING_TO_RUN.fullmatch(re.sub(_COMMENT, " ", statement, flags=re.DOTALL))
-    ]
+def result_rows(spark: SparkSession, results: Iterable[StatementResult]) -> DataFrame:
+    """All results as one table: ``script``, ``statement``, ``row_no`` and ``result_row``, as JSON.
+
+    ``row_no`` counts from 1 in the order in which the statement gave its rows.
+    """
+    columns = "result int, script string, statement int, place bigint, result_row string"
+    stored = [no_rows(spark, columns)]
+    for script, number, rows in results:
+        if rows.columns:
+            placed = rows.selectExpr(
+                f"{len(stored)} AS result",
+                f"{text(script.rpartition('/')[2])} AS script",
+                f"{number} AS statement",
+                "monotonically_increasing_id() AS place",
+                "to_json(struct(*), map('ignoreNullFields', 'false')) AS result_row",
+            )
+            stored.append(materialize(placed, "script-result"))
+    numbered = number_in_order(union_all(stored), "result", "place", "row_no")
+    return numbered.select("script", "statement", "row_no", "result_row")
+
+
+def statements(spark: SparkSession, script: str) -> Iterator[str]:
+    """Cut a script where Spark's own parser says that a statement ends.
+
+    A piece grows from semicolon to semicolon until it parses. Whatever never does is the last
+    statement, and running it reports the mistake.
+    """
+    parser = spark._jsparkSession.sessionState().sqlParser()
+
+    def parses(sql: str, rule: str = "parsePlan") -> bool:
+        try:
+            getattr(parser, rule)(sql)
+        except AnalysisException:
+            return False
+        return True
+
+    def is_blank(sql: str) -> bool:
+        return parses(f"a.{_SEARCH_PATH.sub('', sql)} b", "parseTableIdentifier")
+
+    def ends_in_comment(sql: str) -> bool:
+        return parses(f"{sql};)") and not parses(f"{sql};\n)")
+
+    pending: list[str] = []
+    for piece in f"{script}\n".split(";"):
+        pending.append(piece)
+        statement = ";".join(pending)
+        if is_blank(statement):
+            pending = []
+        elif parses(statement) and not ends_in_comment(statement):
+            pending = []
+            yield statement.strip()
+    if pending:
+        yield ";".join(pending).strip()

@@ -3,80 +3,130 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradehouse.functions.literals import text
 from tradehouse.model.feed import LEVELS, Level
 from tradehouse.operators.cleaning import clean
 from tradehouse.operators.tables import union_all
-from tradehouse.runtime import side_by_side
+from tradehouse.runtime import UNSORTED_WRITES, concurrently, session_settings, side_by_side
 from tradehouse.sources.monthly_feed import MonthlyFeed
 from tradehouse.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 REJECTED_RECORDS = "rejected_records"
-STAGED_MONTHS = "staged months"
+# A row for each file that a load looked for. Its status is loaded, trial or missing.
+DELIVERED_FILES = "delivered_files"
 
 # A staging row is a cleaned row and the file that brought it.
 STAGING_SCHEMAS = {lv.staging_table: f"{lv.clean_schema}, file_path string" for lv in LEVELS}
 
+_REJECTED_SCHEMA = "file_path string, record_id bigint, header_fields int, record string"
+_REJECTED_PART = 0
 
-def load_staging(warehouse: Warehouse, feed: MonthlyFeed) -> None:
-    """Append the feed's kept records to staging, and its over-long ones to ``rejected_records``."""
 
-    def stage(level: Level) -> Table:
-        raw = feed.rows(level).drop("record_id")
-        return warehouse.write(level.staging_table, clean(raw, level))
+class IncompleteLoad(Exception):
+    """The warehouse holds only the first rows of files that are now asked for whole."""
 
-    def report_faults() -> Table:
-        feed.warn_of_missing_files()
-        rejected = warehouse.write(REJECTED_RECORDS, feed.rejected_records())
-        warn_of_rejected(warehouse.scan(rejected))
-        return rejected
 
-    warehouse.create_missing(STAGING_SCHEMAS)
-    tables = side_by_side(warehouse.spark, *(partial(stage, lv) for lv in LEVELS), report_faults)
-    written = dict(zip([*STAGING_SCHEMAS, REJECTED_RECORDS], tables))
-    months = staged_months(warehouse) + [[feed.year, month] for month in feed.delivered_months()]
-    warehouse.commit(append=written, marks={STAGED_MONTHS: months})
+def load_staging(warehouse: Warehouse, feed: MonthlyFeed, rows_per_file: int | None = None) -> None:
+    """Append the feed's kept records to staging, and its over-long ones to ``rejected_records``.
 
+    Both come from a single pass, which splits each record once. With ``rows_per_file`` only each
+    file's first rows are taken, and the file is recorded as a trial.
+    """
+    status = "loaded" if rows_per_file is None else "trial"
+    feed = feed if rows_per_file is None else feed.head(rows_per_file)
 
-def staged_months(warehouse: Warehouse) -> list[list[int]]:
-    """Year and month of the files that :func:`load_staging` has loaded."""
-    return warehouse.marks.get(STAGED_MONTHS, [])
+    def stage(level: Level) -> dict[int, Table]:
+        split = feed.split(level).withColumn("record_id", F.expr("IF(is_rejected, record_id, NULL)"))
+        part = f"IF(is_rejected, {_REJECTED_PART}, file_month)"
+        return warehouse.write_parts(level.staging_table, clean(split, level), part)
 
+    def record_files() -> Table:
+        read = feed.catalog.selectExpr("file_path", "nivel", f"{text(status)} AS status")
+        missing = feed.expected_files().where("NOT present")
+        files = warehouse.write(
+            DELIVERED_FILES, read.union(missing.selectExpr("file_path", "nivel", "'missing'"))
+        )
+        _warn("%d file(s) are missing, such as %s", warehouse.scan(files).where("status = 'missing'"))
+        return files
 
-def warn_of_rejected(rejected: DataFrame) -> None:
-    """Log how many over-long records there were, in one line however many files had some."""
-    per_file = rejected.groupBy("file_path").count()
-    records, files, first = per_file.selectExpr("sum(count)", "count(*)", "min(file_path)").first()
-    if records:
-        message = "skipped %d record(s) with more fields than their header in %d file(s), like %s"
-        log.warning(message, records, files, first)
-
-
-def load_report(warehouse: Warehouse, feed: MonthlyFeed) -> DataFrame:
-    """What each of the feed's files contributed, counted on the stored tables."""
-    loaded = (
-        warehouse.read(level.staging_table).selectExpr(
-            "file_path", "true AS is_loaded", "oficializacion IS NULL AS is_undated"
+    with session_settings(warehouse.spark, UNSORTED_WRITES):
+        *by_level, files = side_by_side(
+            warehouse.spark, *(partial(stage, level) for level in LEVELS), record_files
         )
-        for level in LEVELS
-    )
-    rejected = warehouse.read(REJECTED_RECORDS).selectExpr(
-        "file_path", "false AS is_loaded", "false AS is_undated"
-    )
-    counts = (
-        union_all([*loaded, rejected])
+    rejected = [parts.pop(_REJECTED_PART) for parts in by_level if _REJECTED_PART in parts]
+    written = {DELIVERED_FILES: files, REJECTED_RECORDS: Table.of_parts(_REJECTED_SCHEMA, rejected)}
+    for (name, schema), parts in zip(STAGING_SCHEMAS.items(), by_level):
+        written[name] = Table.of_parts(schema, parts.values())
+    warn_of_rejected(warehouse.scan(written[REJECTED_RECORDS]))
+    warehouse.commit(append=written)
+
+
+def stage_raw(warehouse: Warehouse, raw: Mapping[Level, DataFrame]) -> None:
+    """Append rows that are already split into fields, and so come from no known file."""
+
+    def stage(level: Level) -> tuple[str, Table]:
+        name = level.staging_table
+        parts = warehouse.write_parts(name, clean(raw[level], level), "file_month")
+        return name, Table.of_parts(STAGING_SCHEMAS[name], parts.values())
+
+    with session_settings(warehouse.spark, UNSORTED_WRITES):
+        warehouse.commit(append=dict(concurrently(warehouse.spark, stage, raw)))
+
+
+def not_yet_staged(warehouse: Warehouse, feed: MonthlyFeed) -> MonthlyFeed:
+    """The feed without the files that the warehouse has. A file is known by its whole path.
+
+    Raises :class:`IncompleteLoad` if a trial took part of one, since the rest cannot be added.
+    """
+    if DELIVERED_FILES not in warehouse.tables:
+        return feed
+    staged = warehouse.read(DELIVERED_FILES).where("status != 'missing'")
+    tried = staged.where("status = 'trial'").join(feed.catalog, "file_path", "left_semi").first()
+    if tried:
+        raise IncompleteLoad(f"a trial loaded only the first rows of {tried.file_path}; rebuild")
+    return feed.without(staged)
+
+
+def warn_of_rejected(rejected: DataFrame) -> None:
+    _warn("skipped %d record(s) with more fields than their header, such as in %s", rejected)
+
+
+def load_report(warehouse: Warehouse) -> DataFrame:
+    """Each file's ``status`` and what it contributed, counted on the stored tables."""
+
+    def counted(table: str, *columns: str) -> DataFrame:
+        names = ["file_path", "nivel", "status", "is_loaded", "is_undated"]
+        return warehouse.read(table).selectExpr("file_path", *columns).toDF(*names)
+
+    mentions = [
+        counted(DELIVERED_FILES, "nivel", "nullif(status, 'missing')", "NULL", "NULL"),
+        counted(REJECTED_RECORDS, "NULL", "NULL", "false", "false"),
+        *(counted(name, "NULL", "NULL", "true", "oficializacion IS NULL") for name in STAGING_SCHEMAS),
+    ]
+    return (
+        union_all(mentions)
         .groupBy("file_path")
         .agg(
+            F.expr("'stg_' || get(collect_set(nivel), 0) AS table_name"),
+            F.expr("nvl(get(collect_set(status), 0), 'missing') AS status"),
             F.expr("count_if(is_loaded) AS rows_loaded"),
             F.expr("count_if(NOT is_loaded) AS rows_rejected"),
             F.expr("count_if(is_undated) AS rows_undated"),
         )
+        .where("file_path IS NOT NULL")
     )
-    files = feed.catalog.selectExpr("file_path", "'stg_' || nivel AS table_name")
-    return files.join(counts, "file_path", "left").fillna(0)
+
+
+def _warn(message: str, rows: DataFrame) -> None:
+    """Log the number of rows and one of their files, in one line however many they are."""
+    number, example = rows.selectExpr("count(*)", "min(file_path)").first()
+    if number:
+        log.warning(message, number, example)

@@ -6,21 +6,42 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradehouse.analytics.star import StoredStar
-from tradehouse.functions.literals import text
+from tradehouse.functions.attributes import month_of_key
+from tradehouse.functions.literals import text, text_list
 from tradehouse.model.feed import Level
 from tradehouse.model.measures import AGGREGATES
 from tradehouse.model.star import DIMENSIONS, FACTS, FILING_MONTH, UNKNOWN_KEY, Dimension, Fact
 from tradehouse.operators.cleaning import clean
 from tradehouse.operators.constraints import require_valid_keys
-from tradehouse.operators.dimensions import dimension_table, members_of_raw, unknown_only
+from tradehouse.operators.dimensions import (
+    dimension_columns,
+    member_keys,
+    members_of_raw,
+    observed_members,
+    unknown_only,
+)
 from tradehouse.operators.facts import build_fact
-from tradehouse.operators.keys import assign_keys, displaced, fit_keys
-from tradehouse.plans.staging import REJECTED_RECORDS, STAGED_MONTHS, STAGING_SCHEMAS, staged_months
-from tradehouse.runtime import concurrently, materialize
+from tradehouse.operators.keys import assign_keys, displaced, fit_keys, rivals
+from tradehouse.plans.staging import DELIVERED_FILES, REJECTED_RECORDS, STAGING_SCHEMAS, stage_raw
+from tradehouse.runtime import (
+    UNSORTED_WRITES,
+    concurrently,
+    discard,
+    materialize,
+    session_settings,
+)
+from tradehouse.sources.filesystem import FileSystem
 from tradehouse.sources.warehouse import Table, Warehouse
 
+# The mark that names the feeds appended to the star since it was last replaced.
+ADDED_FEEDS = "added feeds"
+
+# The partition in which late rows wait while a fact is written. No month starts on this day.
+_WAITING = "2000-01-02"
+
 
 def load_star(
     warehouse: Warehouse, raw: Mapping[Level, DataFrame], facts: Sequence[Fact] = FACTS
@@ -33,19 +54,29 @@ def load_star(
     return StoredStar(warehouse)
 
 
+def load_staged_star(warehouse: Warehouse, raw: Mapping[Level, DataFrame]) -> None:
+    """:func:`load_star` for both levels, which also keeps the cleaned rows as staging."""
+    draft = warehouse.draft(uuid.uuid4().hex)
+    stage_raw(draft, raw)
+    staged = {level: draft.read(level.staging_table) for level in raw}
+    store_dimensions(draft, observed_members(staged))
+    store_facts(draft, {fact: staged[fact.level] for fact in FACTS})
+    publish_star(warehouse, draft)
+
+
 def declare_star(warehouse: Warehouse, facts: Sequence[Fact] = FACTS) -> None:
     """Create the tables that are absent: dimensions with their unknown member, and empty facts."""
-    absent = [dimension for dimension in DIMENSIONS if dimension.table not in warehouse.tables]
+    absent = [dimension.name for dimension in DIMENSIONS if dimension.table not in warehouse.tables]
     if absent:
         keyed = unknown_only(warehouse.spark).selectExpr(f"{UNKNOWN_KEY}L AS sk", "*")
-        warehouse.commit(replace=_write_members(warehouse, keyed, absent))
+        own = keyed.where(f"dim_name IN ({text_list(absent)})")
+        warehouse.commit(replace=write_members(warehouse, own))
     warehouse.create_missing({fact.table: fact.schema for fact in facts})
 
 
 def store_dimensions(warehouse: Warehouse, members: DataFrame) -> None:
     """Replace the twelve dimensions by the stacked ``members``, keyed afresh."""
-    keyed = materialize(assign_keys(members), "members")
-    warehouse.commit(replace=_write_members(warehouse, keyed, DIMENSIONS))
+    warehouse.commit(replace=write_members(warehouse, assign_keys(members)))
 
 
 def store_facts(warehouse: Warehouse, cleaned: Mapping[Fact, DataFrame]) -> None:
@@ -55,9 +86,10 @@ def store_facts(warehouse: Warehouse, cleaned: Mapping[Fact, DataFrame]) -> None
     def store(fact: Fact) -> None:
         complete = {d: warehouse.read(d.table) for d in fact.missable_dimensions}
         rows = build_fact(fact, cleaned[fact], exceptions | complete)
-        warehouse.commit(replace={fact.table: warehouse.write(fact.table, rows, FILING_MONTH)})
+        warehouse.commit(replace={fact.table: _write_fact(warehouse, fact, rows)})
 
-    concurrently(warehouse.spark, store, cleaned)
+    with session_settings(warehouse.spark, UNSORTED_WRITES):
+        concurrently(warehouse.spark, store, cleaned)
 
 
 def write_additions(
@@ -66,26 +98,61 @@ def write_additions(
     """Write further fact rows, and those of their ``members`` that the dimensions lack.
 
     The caller appends all of it in one commit, so every foreign key resolves at every moment.
-    Stored members keep their keys and attributes, and stored facts are not revisited.
+    Stored members keep their keys and attributes, and stored facts are not revisited. The stored
+    members are scanned once for the few that matter here; only those are shuffled or validated.
     """
-    stored = stored_members(warehouse)
-    new = materialize(fit_keys(members, stored), "members")
-    added = _write_members(warehouse, new, _dimensions_among(new))
+    offered = materialize(members, "members")
+    known = materialize(rivals(stored_members(warehouse), offered), "members")
+    new = materialize(fit_keys(offered, known), "members")
+    involved = known.union(new.select(known.columns))
+    exceptions = _displaced_members(involved)
+    added = write_members(warehouse, new)
     grown = warehouse.tables | {name: warehouse.tables[name] + added[name] for name in added}
-    exceptions = _displaced_members(stored.union(new.selectExpr(*stored.columns)))
-
-    def write(fact: Fact) -> tuple[str, Table]:
-        complete = {d: warehouse.scan(grown[d.table]) for d in fact.missable_dimensions}
-        rows = build_fact(fact, cleaned[fact], exceptions | complete, _last_key(warehouse, fact))
-        return fact.table, warehouse.write(fact.table, rows, FILING_MONTH)
 
-    return added | dict(concurrently(warehouse.spark, write, cleaned))
+    def complete(*facts: Fact) -> dict[Dimension, DataFrame]:
+        return {d: warehouse.scan(grown[d.table]) for f in facts for d in f.missable_dimensions}
+
+    def write(fact: Fact) -> Table:
+        rows = build_fact(fact, cleaned[fact], exceptions | complete(fact), last_key(warehouse, fact))
+        return _write_fact(warehouse, fact, rows)
+
+    with session_settings(warehouse.spark, UNSORTED_WRITES):
+        written = dict(zip(cleaned, concurrently(warehouse.spark, write, cleaned)))
+    if whole := complete(*cleaned):
+        in_part = involved.where(f"dim_name NOT IN ({text_list(d.name for d in whole)})")
+        involved = in_part.union(member_keys(whole))
+    require_valid_keys(involved, {fact: warehouse.scan(written[fact]) for fact in written})
+    discard(offered, known, new, *exceptions.values())
+    return added | {fact.table: table for fact, table in written.items()}
+
+
+def write_members(warehouse: Warehouse, keyed: DataFrame) -> dict[str, Table]:
+    """Write stacked members in one pass, as a table for each dimension that has any."""
+    columns = {dimension: dimension_columns(dimension) for dimension in DIMENSIONS}
+    wide = keyed.selectExpr(
+        *(
+            f"IF(dim_name = {text(dimension.name)}, {value}, NULL) AS {name}"
+            for dimension, own in columns.items()
+            for name, value in own.items()
+        ),
+        f"array_position(array({text_list(d.name for d in DIMENSIONS)}), dim_name) - 1 AS place",
+    )
+    types, parts = dict(wide.dtypes), warehouse.write_parts("dimensions", wide, "place")
+    return {
+        d.table: Table(", ".join(f"{c} {types[c]}" for c in columns[d]), parts[place].folders)
+        for place, d in enumerate(DIMENSIONS)
+        if place in parts
+    }
 
 
 def stored_members(warehouse: Warehouse) -> DataFrame:
     """``dim_name``, ``sk`` and ``clave`` of every row of the twelve dimensions."""
+    owners = " ".join(
+        f"WHEN {d.key} IS NOT NULL OR {d.business_key} IS NOT NULL THEN {text(d.name)}"
+        for d in DIMENSIONS
+    )
     return warehouse.read_together([dimension.table for dimension in DIMENSIONS]).selectExpr(
-        "replace(table_name, 'dim_') AS dim_name",
+        f"CASE {owners} END AS dim_name",
         f"coalesce({', '.join(d.key for d in DIMENSIONS)}) AS sk",
         f"coalesce({', '.join(f'string({d.business_key})' for d in DIMENSIONS)}) AS clave",
     )
@@ -105,42 +172,50 @@ def publish_star(
     The staging tables, facts and aggregates of earlier loads go out of use in the same commit.
     """
     validate_star(draft)
-    warehouse.commit(
-        replace=draft.tables,
-        drop=[*STAGING_SCHEMAS, REJECTED_RECORDS, *(fact.table for fact in FACTS), *AGGREGATES],
-        marks={STAGED_MONTHS: staged_months(draft), **(marks or {})},
-    )
+    loaded = [*STAGING_SCHEMAS, REJECTED_RECORDS, DELIVERED_FILES, *(fact.table for fact in FACTS)]
+    marks = {ADDED_FEEDS: [], **(marks or {})}
+    warehouse.commit(replace=draft.tables, drop=[*loaded, *AGGREGATES], marks=marks)
 
 
-def _write_members(
-    warehouse: Warehouse, keyed: DataFrame, dimensions: Sequence[Dimension]
-) -> dict[str, Table]:
-    def write(dimension: Dimension) -> tuple[str, Table]:
-        return dimension.table, warehouse.write(dimension.table, dimension_table(keyed, dimension))
+def last_key(warehouse: Warehouse, fact: Fact) -> int:
+    """The highest key that the fact has given out, and at least 0.
 
-    return dict(concurrently(warehouse.spark, write, dimensions))
+    Keys rise from load to load, so only the latest load that has rows is read. Whatever disturbs
+    that order leaves the highest key in the mark named after the key column.
+    """
+    marked = warehouse.marks.get(fact.key, 0)
+    for load in reversed(warehouse.tables[fact.table].loads()):
+        highest = warehouse.scan(load).selectExpr(f"max({fact.key})").first()[0]
+        if highest is not None:
+            return max(highest, marked)
+    return marked
 
 
-def _dimensions_among(members: DataFrame) -> list[Dimension]:
-    names = {row.dim_name for row in members.selectExpr("dim_name").distinct().collect()}
-    return [dimension for dimension in DIMENSIONS if dimension.name in names]
+def _write_fact(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> Table:
+    """Write rows by filing month, without a small file per task for every month of its late rows.
+
+    Rows filed in the month of their file are written where they are. The few others are parked in
+    one file per task, and only they are shuffled to their months.
+    """
+    parked = f"IF(month({FILING_MONTH}) = file_month, {FILING_MONTH}, DATE '{_WAITING}')"
+    table = warehouse.write(fact.table, rows.withColumn(FILING_MONTH, F.expr(parked)), FILING_MONTH)
+    folder, waiting = f"{warehouse.root}/{table.folders[0]}", f"{FILING_MONTH}={_WAITING}"
+    files = FileSystem(warehouse.spark, folder)
+    if waiting in files.names_in(folder):
+        late = warehouse.spark.read.schema(table.schema).parquet(f"{folder}/{waiting}")
+        dated = late.withColumn(FILING_MONTH, F.expr(month_of_key(fact.role("oficializacion").key)))
+        dated.hint("rebalance", FILING_MONTH).write.parquet(folder, "append", FILING_MONTH)
+        files.remove(f"{folder}/{waiting}")
+    return table
 
 
 def _displaced_members(members: DataFrame) -> dict[Dimension, DataFrame]:
     """By dimension, the members that facts have to look up. Usually there are none."""
     exceptions = displaced(members)
+    names = exceptions.selectExpr("collect_set(dim_name)").first()[0]
 
-    def of(dimension: Dimension) -> DataFrame:
-        own = exceptions.where(f"dim_name = {text(dimension.name)}").drop("dim_name")
-        return materialize(own.toDF(dimension.key, dimension.business_key), "displaced-members")
-
-    return {dimension: of(dimension) for dimension in _dimensions_among(exceptions)}
+    def of(dimension: Dimension) -> tuple[Dimension, DataFrame]:
+        own = exceptions.where(f"dim_name = {text(dimension.name)}").select("sk", "clave")
+        return dimension, materialize(own.toDF(dimension.key, dimension.business_key), "displaced")
 
-
-def _last_key(warehouse: Warehouse, fact: Fact) -> int:
-    """Keys rise from load to load, so only the latest load that has rows is read."""
-    for load in reversed(warehouse.tables[fact.table].loads()):
-        last_key = warehouse.scan(load).selectExpr(f"max({fact.key})").first()[0]
-        if last_key is not None:
-            return last_key
-    return 0
+    return dict(concurrently(members.sparkSession, of, (d for d in DIMENSIONS if d.name in names)))

@@ -11,18 +11,19 @@ from tradehouse.model.feed import ITEM, LEVELS, MONTHS, SUBITEM, Level
 from tradehouse.operators.cleaning import clean, loss_profile
 from tradehouse.operators.tables import union_all
 from tradehouse.plans.staging import warn_of_rejected
+from tradehouse.runtime import materialize
 from tradehouse.sources.landed import LandedTables
 from tradehouse.sources.monthly_feed import MonthlyFeed
 
 
 def scan_items(spark: SparkSession, folder: str) -> DataFrame:
     """The year's item files as one all-text table; over-long records are logged and skipped."""
-    return _scan(_feed(spark, folder), ITEM)
+    return _scan(spark, folder, ITEM)
 
 
 def scan_subitems(spark: SparkSession, folder: str) -> DataFrame:
     """The year's sub-item files as one all-text table; over-long records are logged and skipped."""
-    return _scan(_feed(spark, folder), SUBITEM)
+    return _scan(spark, folder, SUBITEM)
 
 
 def ragged_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +76,10 @@ def _feed(spark: SparkSession, folder: str, months: Iterable[str] = MONTHS) -> M
     return MonthlyFeed.open(LandedTables(spark, folder).csv_records(), months=months)
 
 
-def _scan(feed: MonthlyFeed, level: Level) -> DataFrame:
-    warn_of_rejected(feed.rejected_records([level]))
-    return feed.rows(level).selectExpr("file_path", *level.columns)
+def _scan(spark: SparkSession, folder: str, level: Level) -> DataFrame:
+    """The records are split once and stored, and both the warning and the rows come from there."""
+    feed = MonthlyFeed.open(LandedTables(spark, folder).csv_records(), levels=[level])
+    split = feed.split(level).selectExpr("is_rejected", "file_path", *level.columns)
+    stored = materialize(split, f"bronze-{level.name}")
+    warn_of_rejected(stored.where("is_rejected"))
+    return stored.where("NOT is_rejected").drop("is_rejected")

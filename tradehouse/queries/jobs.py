@@ -7,27 +7,32 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradehouse.analytics import control
 from tradehouse.analytics.star import FeedStar
 from tradehouse.analytics.summaries import VIEWS
-from tradehouse.functions.literals import text
-from tradehouse.model.feed import ITEM, MONTHS
+from tradehouse.model.feed import DEFAULT_YEAR, ITEM, MONTHS
 from tradehouse.model.measures import AGGREGATES
-from tradehouse.model.star import FACTS, ITEM_FACT
+from tradehouse.model.star import FACTS, FILING_MONTH, ITEM_FACT
 from tradehouse.operators.dimensions import members_of_raw
-from tradehouse.operators.tables import no_rows, shapes, tally, union_all
+from tradehouse.operators.tables import shapes, tally
 from tradehouse.plans import exports, monthly_totals
 from tradehouse.plans.latest_items import LatestItems
 from tradehouse.plans.month_append import append_months
+from tradehouse.plans.month_replace import replace_month
 from tradehouse.plans.rebuild import control_totals, monthly_control_totals, rebuild
+from tradehouse.plans.repair import repair
 from tradehouse.plans.reporting import (
     deliver_analyses,
     read_analysis,
     refresh_olap,
     store_aggregates,
+    update_aggregates,
 )
-from tradehouse.plans.sql_scripts import run_scripts
+from tradehouse.plans.sql_schema import publish_schema, schema_profile
+from tradehouse.plans.sql_scripts import result_rows, run_scripts
 from tradehouse.plans.staging import load_report, load_staging
-from tradehouse.plans.star_load import store_dimensions
+from tradehouse.plans.star_load import last_key, load_staged_star, store_dimensions
+from tradehouse.plans.year_append import append_year
 from tradehouse.plans.yearly import run_year
 from tradehouse.queries.workspace import new_warehouse, stored_star
 from tradehouse.runtime import scratch_folder, side_by_side
@@ -70,12 +75,43 @@ def appended_month(spark: SparkSession, folder: str) -> DataFrame:
     return control_totals(warehouse)
 
 
+def replaced_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse from the landed rows, then swap March for its reissued CSV files."""
+    warehouse, landed = new_warehouse(spark), LandedTables(spark, folder)
+    load_staged_star(warehouse, landed.raw_levels())
+    update_aggregates(warehouse)
+    replace_month(warehouse, landed.csv_records(), "marzo", silver=False)
+    return control.by_table_and_month(warehouse)
+
+
+def repaired_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair last year's warehouse, and total its facts by every foreign key and member."""
+    return control.by_member(_repaired(LandedTables(spark, folder)))
+
+
+def added_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Add this year's rows to last year's repaired warehouse; total both by month and product."""
+    landed = LandedTables(spark, folder)
+    warehouse = _repaired(landed)
+    last_keys = {fact: last_key(warehouse, fact) for fact in FACTS}
+    append_year(warehouse, landed.raw_levels(), str(DEFAULT_YEAR))
+    return control.by_month_and_product(warehouse, last_keys)
+
+
+def published_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the whole warehouse under the SQL schema dw, and profile each column found there."""
+    warehouse = new_warehouse(spark)
+    load_staged_star(warehouse, LandedTables(spark, folder).raw_levels())
+    update_aggregates(warehouse)
+    publish_schema(warehouse)
+    return schema_profile(spark).where(f"column_name != '{FILING_MONTH}'")
+
+
 def staging_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the year's CSV files into staging and report what each contributed."""
     warehouse = new_warehouse(spark)
-    feed = MonthlyFeed.open(LandedTables(spark, folder).csv_records())
-    load_staging(warehouse, feed)
-    return load_report(warehouse, feed)
+    load_staging(warehouse, MonthlyFeed.open(LandedTables(spark, folder).csv_records()))
+    return load_report(warehouse).where("status != 'missing'").drop("status")
 
 
 def silver_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,19 +166,10 @@ def whole_year(spark: SparkSession, folder: str) -> DataFrame:
 def script_results(
     spark: SparkSession, folder: str, scripts: Sequence[str] = EXAMPLE_SCRIPTS
 ) -> DataFrame:
-    """Run SQL files against a new warehouse; return every row of every result as JSON."""
+    """Run SQL files against a new warehouse; return each result's rows as JSON, numbered from 1."""
     star = stored_star(spark, folder, *FACTS)
     store_aggregates(star.warehouse, star)
-    results = [
-        rows.selectExpr(
-            f"{text(script.rpartition('/')[2])} AS script",
-            f"{number} AS statement",
-            "to_json(struct(*), map('ignoreNullFields', 'false')) AS result_row",
-        )
-        for script, number, rows in run_scripts(star.warehouse, scripts)
-        if rows.columns
-    ]
-    return union_all([no_rows(spark, "script string, statement int, result_row string"), *results])
+    return result_rows(spark, run_scripts(star.warehouse, scripts))
 
 
 def latest_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,3 +186,9 @@ def merged_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Build the country-by-month aggregate by merging in one monthly file after another."""
     items = LandedTables(spark, folder).cleaned(ITEM, monthly_totals.ITEM_COLUMNS)
     return monthly_totals.merge_months(new_warehouse(spark), items)
+
+
+def _repaired(landed: LandedTables) -> Warehouse:
+    warehouse = new_warehouse(landed.spark)
+    repair(warehouse, landed.prior_members(), landed.prior_facts())
+    return warehouse

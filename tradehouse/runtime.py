@@ -19,8 +19,8 @@ from tradehouse.sources.filesystem import FileSystem
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# The schema name that SQL scripts may put before a table's name.
-SQL_SCHEMA = "dw"
+# Lets a task write to this many partitions at once, where it would otherwise sort its rows first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 _CONCURRENT_ACTIONS = 12
 
@@ -29,12 +29,8 @@ _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(app_name: str = "tradehouse") -> SparkSession:
-    """A session for the command line. Master and sizing come from ``spark-submit``.
-
-    Published tables answer to both ``vw_item`` and ``dw.vw_item`` in this session.
-    """
-    builder = SparkSession.builder.appName(app_name)
-    return builder.config("spark.sql.globalTempDatabase", SQL_SCHEMA).getOrCreate()
+    """A session for the command line. Master and sizing come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

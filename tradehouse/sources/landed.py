@@ -7,11 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradehouse.functions.literals import text_list
+from tradehouse.functions.literals import text, text_list
 from tradehouse.model.feed import LEVELS, Level
 from tradehouse.model.star import BRAND, FACTS, PRODUCT, SMALL_DIMENSIONS, Fact
 from tradehouse.operators.cleaning import clean, clean_once
-from tradehouse.operators.dimensions import member_keys
 from tradehouse.sources.filesystem import FileSystem
 from tradehouse.sources.monthly_feed import RECORD_SCHEMA
 
@@ -62,12 +61,22 @@ class LandedTables:
     def prior_facts(self) -> dict[Fact, DataFrame]:
         return {fact: self.prior(fact.table) for fact in FACTS}
 
-    def prior_member_keys(self) -> DataFrame:
-        """``dim_name``, ``sk`` and ``clave`` of every row of last year's twelve dimensions."""
+    def prior_members(self) -> DataFrame:
+        """``dim_name``, ``sk``, ``clave`` and the attributes of last year's dimension rows."""
         is_small = f"dim_name IN ({text_list(d.name for d in SMALL_DIMENSIONS)})"
-        small = self.prior("dim_codes").where(is_small).select("dim_name", "sk", "clave")
-        large = member_keys({d: self.prior(d.table) for d in (PRODUCT, BRAND)})
-        return small.unionByName(large)
+        stacked = self.prior("dim_codes").where(is_small)
+        for large in (PRODUCT, BRAND):
+            own = self.prior(large.table).selectExpr(
+                f"{text(large.name)} AS dim_name",
+                f"{large.key} AS sk",
+                f"{large.business_key} AS clave",
+                *(attribute.name for attribute in large.attributes),
+            )
+            stacked = stacked.unionByName(own, allowMissingColumns=True)
+        return stacked
+
+    def prior_member_keys(self) -> DataFrame:
+        return self.prior_members().select("dim_name", "sk", "clave")
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

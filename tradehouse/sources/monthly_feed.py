@@ -21,7 +21,7 @@ from tradehouse.functions.parsing import stripped
 from tradehouse.model.feed import DEFAULT_YEAR, LEVELS, MONTHS, Level, month_numbers
 from tradehouse.operators.lookup import lookup
 from tradehouse.operators.numbering import number_in_order
-from tradehouse.operators.tables import aliased
+from tradehouse.operators.tables import aliased, union_all
 from tradehouse.runtime import materialize
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 RECORD_SCHEMA = "record_id bigint, file_path string, raw_bytes binary"
 
 _RECORD_COLUMNS = ("record_id", "file_path", "raw_bytes")
+_LINEAGE = ("file_month", "file_path", "record_id")
 _RECORD = csv_records.decoded("raw_bytes")
 _FILE_NAME = "substring_index(file_path, '/', -1)"
 _IS_DATA = f"record_id > header_id AND NOT {csv_records.is_empty_line('raw_bytes')}"
@@ -42,51 +43,68 @@ class MonthlyFeed:
     """The chosen months' files, in every delivery folder. Other files are ignored.
 
     A record is *kept* unless it is a header, an empty line or has more fields than its header.
-    ``listing`` has a row for every file among the ``records``. ``catalog`` has one for each chosen
-    monthly file, with its ``nivel``, ``file_month`` and ``header``.
+    ``paths`` holds the ``file_path`` of every file among the ``records``, once or more. ``catalog``
+    has a row for each chosen monthly file, with its ``nivel``, ``file_month`` and ``header``.
     """
 
     records: DataFrame
-    listing: DataFrame
+    paths: DataFrame
     catalog: DataFrame
     year: int
     months: Sequence[int]
+    levels: Sequence[Level]
 
     @classmethod
     def open(
-        cls, records: DataFrame, year: int = DEFAULT_YEAR, months: Iterable[str] = MONTHS
+        cls,
+        records: DataFrame,
+        year: int = DEFAULT_YEAR,
+        months: Iterable[str] = MONTHS,
+        levels: Sequence[Level] = LEVELS,
     ) -> MonthlyFeed:
-        """Find the files among ``records`` (see ``RECORD_SCHEMA``) and read their headers."""
+        """List the chosen files among ``records`` (see ``RECORD_SCHEMA``), with their headers.
+
+        That is one pass, in which each task keeps a row per file and no record is split.
+        """
         chosen = month_numbers(months)
-        extents = records.groupBy("file_path").agg(
+        takes_all = len(chosen) == len(MONTHS) and len(levels) == len(LEVELS)
+        likely = records if takes_all else _named(records, _file_names(year, chosen, levels))
+        files = likely.groupBy("file_path").agg(
+            # Beside a set, bytes are aggregated in a hash table. Alone they would all be sorted.
+            F.expr(f"collect_set({_FILE_NAME})[0] AS name"),
+            F.expr("min_by(raw_bytes, record_id) AS raw_bytes"),
             F.expr("min(record_id) AS header_id"),
             F.expr("max(record_id) AS last_id"),
             F.expr("count(*) AS records"),
         )
-        listing = materialize(extents, "file-listing")
-        expected = _expected_files(year, chosen)
-        monthly = listing.selectExpr("*", f"inline({expected})").where(f"file_name = {_FILE_NAME}")
-        names = csv_records.fields(csv_records.without_byte_order_mark(_RECORD))
-        headers = (
-            _joined_to_files(records, monthly, _file_names(year, chosen, LEVELS))
-            .where("record_id = header_id")
-            .selectExpr(
-                *monthly.columns,
-                f"transform({names}, name -> {stripped(csv_records.unquoted('name'))}) AS header",
-            )
+        cells = csv_records.fields(csv_records.without_byte_order_mark(_RECORD))
+        described = files.selectExpr(
+            "* EXCEPT (name, raw_bytes)",
+            f"inline_outer(filter({_expected_files(year, chosen, levels)}, f -> f.file_name = name))",
+            f"transform({cells}, cell -> {stripped(csv_records.unquoted('cell'))}) AS header",
         )
-        # A file per scanning task would make the catalog seem too large to broadcast.
-        catalog = materialize(headers.hint("rebalance"), "file-catalog")
-        return cls(records, listing, catalog, year, chosen)
+        listing = materialize(described, "file-listing")
+        paths = (listing if takes_all else records).select("file_path")
+        return cls(records, paths, listing.where("nivel IS NOT NULL"), year, chosen, levels)
+
+    def without(self, files: DataFrame) -> MonthlyFeed:
+        """The same feed, with nothing to read from the files whose ``file_path`` is given."""
+        others = self.catalog.join(files, "file_path", "left_anti")
+        return replace(self, catalog=materialize(others, "file-catalog"))
+
+    def file_names(self) -> list[str]:
+        """The distinct names of the files to be read: at most one per month and level."""
+        return self.catalog.selectExpr("collect_set(file_name)").first()[0]
 
     def expected_files(self) -> DataFrame:
         """Every file that a delivery folder should hold, and whether it is ``present``."""
         folder = f"left(file_path, length(file_path) - length({_FILE_NAME})) AS folder"
-        is_expected = f"{_FILE_NAME} IN ({text_list(_file_names(self.year, self.months, LEVELS))})"
+        chosen = self.year, self.months, self.levels
+        is_expected = f"{_FILE_NAME} IN ({text_list(_file_names(*chosen))})"
         return (
-            self.listing.groupBy(F.expr(folder))
+            self.paths.groupBy(F.expr(folder))
             .agg(F.expr(f"collect_set({_FILE_NAME}) FILTER (WHERE {is_expected}) AS found"))
-            .selectExpr("*", f"inline({_expected_files(self.year, self.months)})")
+            .selectExpr("*", f"inline({_expected_files(*chosen)})")
             .selectExpr(
                 "concat(folder, file_name) AS file_path",
                 "mes",
@@ -95,11 +113,8 @@ class MonthlyFeed:
             )
         )
 
-    def delivered_months(self) -> list[int]:
-        """The chosen months of which there is at least one file."""
-        return sorted(self.catalog.selectExpr("collect_set(file_month)").first()[0])
-
     def warn_of_missing_files(self) -> None:
+        """Log a line for each. Loads do not wait for this: they store the list and log a summary."""
         for missing in self.expected_files().where("NOT present").toLocalIterator():
             log.warning("%s is missing and is skipped", missing.file_path)
 
@@ -148,33 +163,39 @@ class MonthlyFeed:
             records = self._records_up_to(rows_per_file)
         return replace(self, records=records.selectExpr(*_RECORD_COLUMNS))
 
-    def rows(self, level: Level) -> DataFrame:
-        """A level's kept records as text, with ``file_month``, ``file_path`` and ``record_id``.
+    def split(self, level: Level) -> DataFrame:
+        """Every data record of a level, split once into the level's columns as text.
 
-        Empty fields, absent columns and the missing end of a short record are null.
+        Empty fields, absent columns and the missing end of a short record are null. A row also has
+        its ``file_month``, ``file_path`` and ``record_id``. An over-long one ``is_rejected``, and
+        only that has its ``header_fields`` and its text as ``record``.
         """
         places = f"transform(array({text_list(level.headers)}), h -> array_position(header, h) - 1)"
-        lineage = ["file_month", "file_path", "record_id"]
         values = {
             name: csv_records.unquoted_or_null(f"get(fields, get(places, {number}))")
             for number, name in enumerate(level.columns)
         }
-        split = f"{evaluated_once(csv_records.fields(_RECORD))} AS fields"
+        values["record"] = f"IF(size(fields) > header_fields, {_RECORD}, NULL)"
         return (
             self._with_file_details([level], f"CAST({places} AS array<int>) AS places")
             .where(_IS_DATA)
-            .selectExpr(*lineage, "places", "header_fields", split)
-            .where("size(fields) <= header_fields")
-            .selectExpr(*aliased(compiled_apart(values)), *lineage)
+            .selectExpr("*", f"{evaluated_once(csv_records.fields(_RECORD))} AS fields")
+            .selectExpr(
+                *aliased(compiled_apart(values)),
+                *_LINEAGE,
+                "size(fields) > header_fields AS is_rejected",
+                "IF(size(fields) > header_fields, header_fields, NULL) AS header_fields",
+            )
         )
 
-    def rejected_records(self, levels: Sequence[Level] = LEVELS) -> DataFrame:
+    def rows(self, level: Level) -> DataFrame:
+        """The kept records of :meth:`split`."""
+        return self.split(level).where("NOT is_rejected").selectExpr(*level.columns, *_LINEAGE)
+
+    def rejected_records(self) -> DataFrame:
         """The over-long records that :meth:`rows` skips, with their text."""
-        return (
-            self._with_file_details(levels)
-            .where(f"{_IS_DATA} AND {_IS_OVERLONG}")
-            .selectExpr("file_path", "record_id", "header_fields", f"{_RECORD} AS record")
-        )
+        columns = ["file_path", "record_id", "header_fields", "record"]
+        return union_all(self.split(lv).where("is_rejected").select(columns) for lv in self.levels)
 
     def ragged_records(self) -> DataFrame:
         """Each data record with another field count than its header, and what a load does to it."""
@@ -218,25 +239,25 @@ class MonthlyFeed:
         files = self.catalog.where(f"nivel IN ({text_list(lv.name for lv in levels)})").selectExpr(
             "file_path", "file_month", "header_id", "size(header) AS header_fields", *details
         )
-        return _joined_to_files(self.records, files, _file_names(self.year, self.months, levels))
+        likely = _named(self.records, _file_names(self.year, self.months, levels))
+        return lookup(likely, files, "file_path", "record_id", how="inner")
 
 
 def _file_names(year: int, months: Sequence[int], levels: Sequence[Level]) -> list[str]:
     return [level.file_name(year, month) for level in levels for month in months]
 
 
-def _expected_files(year: int, months: Sequence[int]) -> str:
+def _expected_files(year: int, months: Sequence[int], levels: Sequence[Level]) -> str:
     """An array of the files that one delivery folder should hold."""
     files = (
         f"({text(lv.file_name(year, month))}, {text(lv.name)}, {text(MONTHS[month - 1])}, {month})"
-        for lv in LEVELS
+        for lv in levels
         for month in months
     )
     details = "file_name string, nivel string, mes string, file_month int"
     return f"CAST(array({', '.join(files)}) AS array<struct<{details}>>)"
 
 
-def _joined_to_files(records: DataFrame, files: DataFrame, names: Iterable[str]) -> DataFrame:
-    """The test on the ``names`` reaches the scan, which can then skip other files' row groups."""
-    likely = records.where(" OR ".join(f"endswith(file_path, {text(name)})" for name in names))
-    return lookup(likely, files, "file_path", "record_id", how="inner")
+def _named(records: DataFrame, names: Iterable[str]) -> DataFrame:
+    """This test of the ``names`` reaches the scan, which can then skip other files' row groups."""
+    return records.where(" OR ".join(f"endswith(file_path, {text(name)})" for name in names))

@@ -21,7 +21,6 @@ from tradehouse.operators.tables import no_rows
 from tradehouse.sources.filesystem import FileSystem
 
 _PUBLISHED = "published"
-_TABLE_OF_FILE = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1)"
 # Written folders never change, so their files need to be listed only once.
 _REMEMBERED_SCANS = 64
 
@@ -43,6 +42,11 @@ class Table:
             raise ValueError(f"cannot append rows of ({more.schema}) to ({self.schema})")
         return Table(self.schema, self.folders + more.folders, self.partitioned or more.partitioned)
 
+    @classmethod
+    def of_parts(cls, schema: str, parts: Iterable[Table]) -> Table:
+        """Some columns of unpartitioned parts, as one table."""
+        return cls(schema, tuple(folder for part in parts for folder in part.folders))
+
     def loads(self) -> list[Table]:
         """The table split into the writes that made it, oldest first."""
         return [Table(self.schema, (folder,), self.partitioned) for folder in self.folders]
@@ -81,12 +85,9 @@ class Warehouse:
         return self.scan(self._table(name))
 
     def read_together(self, names: Sequence[str]) -> DataFrame:
-        """Unpartitioned tables in a single scan: ``table_name`` and the columns of them all."""
+        """Unpartitioned tables in a single scan. A row is null in the other tables' columns."""
         tables = [self._table(name) for name in names]
-        schema = ", ".join(table.schema for table in tables)
-        folders = tuple(folder for table in tables for folder in table.folders)
-        name = _TABLE_OF_FILE if folders else "''"
-        return self.scan(Table(schema, folders)).selectExpr(f"{name} AS table_name", "*")
+        return self.scan(Table.of_parts(", ".join(table.schema for table in tables), tables))
 
     def scan(self, table: Table) -> DataFrame:
         """Read written rows, whether or not they are committed."""
@@ -99,7 +100,7 @@ class Warehouse:
         return Table(schema_of(rows), (folder,), partitioned=partition_by is not None)
 
     def write_parts(self, name: str, rows: DataFrame, by: str) -> dict[int, Table]:
-        """Write rows in one pass, as one part per value of the non-null integer column ``by``."""
+        """Write rows in one pass, as one part per value of ``by``, SQL for a non-null integer."""
         folder = _new_folder(name)
         path = f"{self.root}/{folder}"
         rows.selectExpr("*", f"{by} AS part").write.parquet(path, partitionBy="part")
@@ -152,19 +153,15 @@ class Warehouse:
         if missing:
             self.commit(append=missing)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that no current table reads: earlier versions and what stopped jobs left.
-
-        They may be removed once no job is running, or is to be resumed, on this warehouse.
-        """
-        tables = self.tables.values()
-        used = {tuple(folder.split("/")[:2]) for table in tables for folder in table.folders}
-        return [
-            f"{self.root}/{name}/{load}"
-            for name in self._files.names_in(self.root)
-            for load in self._files.names_in(f"{self.root}/{name}")
-            if load.startswith("load=") and (name, load) not in used
-        ]
+    def data_folders(self, table: Table) -> list[str]:
+        """The folders that hold the table's files: for a partitioned load, its partitions."""
+        found = []
+        for folder in table.folders:
+            names = self._files.names_in(f"{self.root}/{folder}") if table.partitioned else []
+            found += [f"{folder}/{name}" for name in names if "=" in name]
+            if not table.partitioned or any(name.endswith(".parquet") for name in names):
+                found.append(folder)
+        return found
 
     def _table(self, name: str) -> Table:
         if name not in self.tables:
@@ -178,7 +175,8 @@ class Warehouse:
         reader = self.spark.read.schema(table.schema)
         if not table.partitioned:
             return reader.parquet(*paths)
-        return reader.option("basePath", paths[0].rpartition("/")[0]).parquet(*paths).drop("load")
+        base = f"{self.root}/{table.folders[0].partition('/')[0]}"
+        return reader.option("basePath", base).parquet(*paths).drop("load")
 
     def _read_last_commit(self) -> None:
         commits = [n for n in self._files.names_in(self._commit_folder) if n.endswith(".json")]
