@@ -49,7 +49,7 @@ def test_ids_equal_the_librarys_on_awkward_text(vocabulary, by_word):
 
 
 def test_the_memo_of_words_stays_bounded():
-    memo = WordMemo(len, entries=10)
+    memo = WordMemo(lambda words: map(len, words), entries=10)
     words = [*map(str, range(100)), "long" * 100]
     assert memo.of_each(pa.array(words)) == list(map(len, words))
     assert len(memo) <= 10 and "0" in memo and words[-1] not in memo
@@ -64,7 +64,7 @@ def test_documents_read_back_in_order_of_id(store, library_ids, either_lookup):
 
 
 def test_files_ascend_and_have_the_layout_asked_for(store):
-    files = [pq.ParquetFile(path) for path in sorted(Path(store.folder).glob("documents/*.parquet"))]
+    files = list(map(pq.ParquetFile, sorted(Path(store.folder).glob("documents/*.parquet"))))
     stored = [doc_id for file in files for doc_id in file.read(["doc_id"])[0].to_pylist()]
     assert len(files) == 3 and stored == sorted(doc_id for doc_id, _ in ROWS)
     assert all(file.num_row_groups > 1 for file in files)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any, Generic, NamedTuple, TypeVar
 
 import numpy as np
@@ -31,25 +31,27 @@ class PerWorker(Generic[Value]):
 
 
 class WordMemo(dict):
-    """Remembers a function of words, within a fixed number of short entries.
+    """Remembers what ``compute`` gives for lists of words, in a fixed number of short entries.
 
-    When it is full the newer half goes: frequent words are met early, so they stay.
+    When it is full the newest quarter goes: frequent words are met early, so they stay.
     """
 
-    def __init__(self, compute: Callable[[str], Any], entries: int = 690_000) -> None:
+    def __init__(self, compute: Callable[[list[str]], Iterable], entries: int = 690_000) -> None:
         self._compute, self._entries = compute, entries
 
-    def __missing__(self, word: str) -> Any:
-        value = self._compute(word)
-        if len(word) <= 40:
+    def of_each(self, distinct: pa.Array) -> list:
+        words = distinct.to_numpy(zero_copy_only=False)
+        values = list(map(self.get, words))
+        missing = [place for place, value in enumerate(values) if value is None]
+        new = words[missing].tolist()
+        for place, word, value in zip(missing, new, self._compute(new)):
+            values[place] = value
             if len(self) >= self._entries:
-                for _ in range(self._entries // 2):
+                for _ in range(self._entries // 4):
                     self.popitem()
-            self[word] = value
-        return value
-
-    def of_each(self, words: pa.Array) -> list:
-        return list(map(self.__getitem__, words.to_numpy(zero_copy_only=False)))
+            if len(word) <= 40:
+                self[word] = value
+        return values
 
 
 class Ragged(NamedTuple):
@@ -78,7 +80,7 @@ class Ragged(NamedTuple):
 def running_total(sizes: np.ndarray) -> np.ndarray:
     """0 and the cumulative sums: the offsets of consecutive runs with these sizes."""
     totals = np.zeros(len(sizes) + 1, np.int64)
-    np.cumsum(sizes, out=totals[1:])
+    np.cumsum(sizes, dtype=np.int64, out=totals[1:])
     return totals
 
 

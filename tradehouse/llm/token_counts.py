@@ -72,11 +72,12 @@ class UnigramCounter:
             self._automaton.add_word(piece, (len(piece) - 1, score, 1))
         self._automaton.make_automaton()
         self._alphabet = frozenset(piece for piece in vocabulary.pieces if len(piece) == 1)
-        self._unknown_score = min(score for _, score in vocabulary.pieces.values()) - _UNKNOWN_PENALTY
+        lowest = min(score for _, score in vocabulary.pieces.values())
+        self._unknown_score = lowest - _UNKNOWN_PENALTY
         self._by_word = " " in self._alphabet and not any(
             " " in piece.lstrip(" ") for piece in vocabulary.pieces
         )
-        self._words = WordMemo(self._viterbi)
+        self._words = WordMemo(lambda words: map(self._viterbi, words))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         normalized = map(self._vocabulary.normalize, texts.to_pylist())
@@ -89,7 +90,8 @@ class UnigramCounter:
         cuts = np.flatnonzero(is_cut)
         words = strings_of(Ragged(cuts, utf8)).dictionary_encode()
         counts = np.array(self._words.of_each(words.dictionary), np.int64)
-        return np.diff(running_total(counts[words.indices.to_numpy()])[np.searchsorted(cuts, offsets)])
+        before_word = running_total(counts[words.indices.to_numpy()])
+        return np.diff(before_word[np.searchsorted(cuts, offsets)])
 
     def _viterbi(self, word: str) -> int:
         """Matches come in order of their last character, and the longest of those first."""

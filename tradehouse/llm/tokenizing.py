@@ -2,87 +2,97 @@
 
 from __future__ import annotations
 
+import os
 import string
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tradehouse.llm.batches import PerWorker, Ragged, WordMemo, bytes_of, split_words, text_slices
+from tradehouse.llm.batches import (
+    PerWorker,
+    Ragged,
+    WordMemo,
+    bytes_of,
+    running_total,
+    split_words,
+    strings_of,
+    text_slices,
+)
 
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 2 * 2**20
+_WORDS_PER_CALL = 64
+# The letters of Latin-1. Some others, such as İ, normalize to a letter and a mark.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
-    A tokenizer that splits at white space and drops it encodes each word on its own. The library
-    is then asked once per distinct word, which is many times faster than asking it per text.
+    A tokenizer that marks word ends, and ignores case and white space, encodes each word alone.
+    The library is then asked once per distinct word, which is many times faster than once per text.
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self._pre_tokenizer, self._model = tokenizer.pre_tokenizer, tokenizer.model
-        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._words = WordMemo(self._encode_word)
-        self.by_word = self._is_word_by_word()
+        suffix, ids = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_word[[ids[token] for token in ids if suffix and token.endswith(suffix)]] = True
+        self._words = WordMemo(self._encode_new)
+        self.by_word = bool(suffix) and self._agrees_word_by_word()
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[slice, Ragged]]:
         """For slices of the texts, which are not null, their ids with ``end_id`` after each."""
         for rows in text_slices(texts, _SLICE_BYTES):
             offsets, ids = (self._from_words if self.by_word else self._from_texts)(texts[rows])
-            yield rows, Ragged(offsets + np.arange(len(offsets)), np.insert(ids, offsets[1:], end_id))
+            ended = np.insert(ids, offsets[1:], end_id)
+            yield rows, Ragged(offsets + np.arange(len(offsets)), ended)
 
     def _from_texts(self, texts: pa.Array) -> Ragged:
-        ids = [np.array(self._ids(text), np.int32) for text in texts.to_pylist()]
-        return Ragged.of(pa.array(ids, pa.list_(pa.int32())))
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = chain.from_iterable(encoding.ids for encoding in encodings)
+        return Ragged(running_total(list(map(len, encodings))), np.fromiter(ids, np.int32))
 
     def _from_words(self, texts: pa.Array) -> Ragged:
         distinct, words = split_words(texts)
-        ids = bytes_of(pa.array(self._words.of_each(distinct), pa.large_binary()).take(words.values))
+        halves = _letters_and_punctuation(distinct).dictionary_encode()
+        known = pa.array(self._words.of_each(halves.dictionary), pa.large_binary())
+        of_halves = bytes_of(known.take(halves.indices))
+        of_words = strings_of(Ragged(of_halves.offsets[::2], of_halves.values))
+        ids = bytes_of(of_words.view(pa.large_binary()).take(words.values))
         return Ragged(ids.offsets[words.offsets] // 4, ids.values.view(np.int32))
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_word(self, word: str) -> bytes:
-        """Spellings such as ``Word,`` share the remembered ids of their plain parts."""
-        if _is_plain(word):
-            return self._encode_part(word)
-        for token in self._added:
-            if token in word:
-                return array("i", self._ids(word)).tobytes()
-        return b"".join(
-            [
-                self._words[part] if _is_plain(part) else self._encode_part(part)
-                for part, _ in self._pre_tokenizer.pre_tokenize_str(self._normalize(word))
-            ]
-        )
-
-    def _encode_part(self, part: str) -> bytes:
-        return array("i", [token.id for token in self._model.tokenize(part)]).tobytes()
-
-    def _is_word_by_word(self) -> bool:
-        """Whether white space only separates, and plain words reach the model as they are."""
-        if self._pre_tokenizer is None or getattr(self._model, "dropout", None):
-            return False
-        for token in self._tokenizer.get_added_tokens_decoder().values():
-            if token.normalized or token.content.isalpha() or [token.content] != token.content.split():
-                return False
-        word = string.ascii_lowercase
-        gaps = [*string.whitespace, string.whitespace]
-        probe = self._normalize(word + "".join(gap + word for gap in gaps) + " ")
-        parts = [part for part, _ in self._pre_tokenizer.pre_tokenize_str(probe)]
-        return parts == [word] * (len(gaps) + 1)
+    def _encode_new(self, words: list[str]) -> Iterator[bytes]:
+        """Runs of letters go to the library many at a time, and are parted again at word ends."""
+        letters = [word for word in words if word.isalpha()]
+        starts = range(0, len(letters), _WORDS_PER_CALL)
+        lines = [" ".join(letters[start : start + _WORDS_PER_CALL]) for start in starts]
+        ids = self._from_texts(pa.array(lines)).values
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        encoded = {}
+        if len(ends) == len(letters):
+            encoded.update(zip(letters, _packed_rows(Ragged(np.append(0, ends), ids))))
+        others = [word for word in words if word not in encoded]
+        encoded.update(zip(others, _packed_rows(self._from_texts(pa.array(others)))))
+        return map(encoded.get, words)
+
+    def _agrees_word_by_word(self) -> bool:
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        marks = string.whitespace + string.punctuation
+        probes = [f"Año{mark} it{mark}{mark}s{mark}." for mark in marks]
+        texts = pa.array([*probes, *(f"A{letter}," for letter in _PLAIN_LETTERS), *added])
+        return self._from_words(texts).to_arrow() == self._from_texts(texts).to_arrow()
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> PerWorker[TextEncoder]:
@@ -103,5 +113,19 @@ def ids_crc32(ids: Column) -> Column:
     return checksum(ids)
 
 
-def _is_plain(word: str) -> bool:
-    return word.isascii() and word.isalpha() and word.islower()
+def _letters_and_punctuation(words: pa.Array) -> pa.Array:
+    """Two halves per word, so that ``Word,`` shares the ids of ``word`` and of the comma.
+
+    Any word but plain letters followed by punctuation stays as it is, with an empty second half.
+    """
+    tails = pc.utf8_ltrim(words, _PLAIN_LETTERS)
+    is_plain = pc.equal(pc.ascii_ltrim(tails, string.punctuation), "")
+    offsets, utf8 = bytes_of(pc.if_else(is_plain, pc.ascii_lower(words), words))
+    cuts = np.repeat(offsets, 2)[1:]
+    cuts[1::2] -= pc.if_else(is_plain, pc.binary_length(tails), 0).to_numpy()
+    return strings_of(Ragged(cuts, utf8))
+
+
+def _packed_rows(ids: Ragged) -> list[bytes]:
+    packed, bounds = ids.values.tobytes(), (4 * ids.offsets).tolist()
+    return [packed[start:stop] for start, stop in zip(bounds, bounds[1:])]
