@@ -44,13 +44,16 @@ def text_signals(text: Column) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Most texts have no two windows with one hash, and are spared the sorting of their windows."""
     windows = F.size(words) - (_WINDOW - 1)
-    starts = F.sequence(F.lit(1), windows)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _WINDOW)))
+    starts = F.sequence(F.lit(0), windows - 1)
+
+    def words_from(start: Column) -> list[Column]:
+        # Inside a lambda, slice would copy all the text's words for every window.
+        return [F.get(words, start + step) for step in range(_WINDOW)]
 
     def window_at(start: Column) -> Column:
-        wording = F.concat_ws(" ", F.slice(words, start, _WINDOW))
-        return F.struct(wording.alias("wording"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *words_from(start)).alias("wording"), start.alias("start"))
 
+    hashes = F.transform(starts, lambda start: F.xxhash64(*words_from(start)))
     repeated = _let(F.sort_array(F.transform(starts, window_at)), _starts_of_repeats)
     return (
         F.when(windows < 2, 0)
