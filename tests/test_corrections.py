@@ -30,12 +30,14 @@ BROKEN = {
         (1, "ACME"), (1, "ACME"), (2, "ACME"), (3, "BETA"), (3, "ZETA"), (None, "NUEVA"), (4, None),
         (-1, "INTRUSA"), (5, "NO DEFINIDO"),
     ),
-    "dim_codes": named("dim_name sk clave", ("fecha", 20240105, "2024-01-05"), ("fecha", 7, "2024-02-01")),
+    "dim_codes": named(
+        "dim_name sk clave", ("fecha", 20240105, "2024-01-05"), ("fecha", 7, "2024-02-01")
+    ),
     "dim_producto": [],
     "fact_item": named(
         "item_sk item marca_sk fecha_oficializacion_sk",
-        (10, 1, 1, 20240105), (10, 1, 1, 20240105), (11, 2, 2, 7), (11, 3, 3, 99), (None, 4, 4, None),
-        (12, 5, -1, -1), (13, 6, 5, -1),
+        (10, 1, 1, 20240105), (10, 1, 1, 20240105), (11, 2, 2, 7), (11, 3, 3, 99),
+        (None, 4, 4, None), (12, 5, -1, -1), (13, 6, 5, -1),
     ),
     "fact_subitem": [],
 }
@@ -91,7 +93,8 @@ def test_a_new_year_joins_the_earlier_members_once(spark, warehouse, broken):
         append_year(warehouse, raw, "2025")
     validate_star(warehouse)
     assert facts < bag(warehouse.read("fact_item")) and members < bag(stored_members(warehouse))
-    assert items_of(warehouse, "marca", "marca_sk = 1")[6:] == [(7, "ACME", True), (8, "OTRA", False)]
+    new_items = items_of(warehouse, "marca", "marca_sk = 1")[6:]
+    assert new_items == [(7, "ACME", True), (8, "OTRA", False)]
 
 
 def item_file(*rows: tuple) -> list[bytes]:
@@ -107,8 +110,8 @@ def test_a_reissued_month_replaces_its_own_rows_and_no_others(spark, warehouse):
         "2025_MARZO.csv": csv_file(SUBITEM, [{"item": "2"}]),
     }
     rebuild(warehouse, records(spark, files))
-    keys, january = dict(items_of(warehouse, "item_sk")), warehouse.read("fact_item").where("item = 1")
-    [(january_file,)] = listed(january, "input_file_name()")
+    keys = dict(items_of(warehouse, "item_sk"))
+    [(january_file,)] = listed(warehouse.read("fact_item").where("item = 1"), "input_file_name()")
 
     for _ in range(2):
         reissued = {march: item_file(("5", "06/03/2025", "ESTE", "16"))}
@@ -116,7 +119,8 @@ def test_a_reissued_month_replaces_its_own_rows_and_no_others(spark, warehouse):
     assert items_of(warehouse, "item_sk")[:2] == [(1, keys[1]), (4, keys[4])]
     assert january_file in warehouse.read("fact_item").inputFiles()
     assert bag(warehouse.read("stg_item"), "item") == bag(warehouse.read("fact_item"), "item")
-    assert sorted(listed(warehouse.read("agg_aduana_mensual"), "aduana", "anio_mes", "cif_usd")) == [
+    by_office = warehouse.read("agg_aduana_mensual")
+    assert sorted(listed(by_office, "aduana", "anio_mes", "cif_usd")) == [
         ("ESTE", "2025-03", 16), ("NORTE", "2025-01", 1), ("NORTE", "2025-03", 8),
     ]
     assert warehouse.read("fact_subitem").count() == 1
@@ -124,7 +128,8 @@ def test_a_reissued_month_replaces_its_own_rows_and_no_others(spark, warehouse):
 
     replace_month(warehouse, records(spark, {march: item_file()}), "marzo")
     assert read_silver(spark, silver_folder(warehouse, 2025), ITEM).count() == 2
-    next_year = records(spark, {"2026_MARZO_Nivel_Item.csv": item_file(*[("6", None, None, "1")] * 3)})
+    three_items = item_file(*[("6", None, None, "1")] * 3)
+    next_year = records(spark, {"2026_MARZO_Nivel_Item.csv": three_items})
     append_months(warehouse, next_year, ["marzo"], year=2026, silver=False)
     validate_star(warehouse)
     assert listed(StoredStar(warehouse).totals([], ["items", "cif_usd"])) == [(5, Decimal(12))]

@@ -71,7 +71,7 @@ def test_a_saved_model_predicts_from_the_description_alone(spark, tmp_path):
 
 
 def test_thousands_of_sectors_are_all_learned(spark, either_lookup):
-    rows = spark.range(5000).selectExpr("'sector ' || id AS rubro", "'caja de w' || id AS mercaderia")
+    rows = spark.range(5000).selectExpr("'S' || id AS rubro", "'caja de w' || id AS mercaderia")
     model = fit_sectors(rows)
     assert listed(model.transform(rows), "count_if(predicted_rubro = rubro)") == [(5000,)]
     assert model.votes.where("word IN ('CAJA', 'DE')").isEmpty()

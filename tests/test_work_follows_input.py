@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import bag, cleaned, csv_file, land, listed, raw_levels, records
+from tests.builders import bag, cleaned, csv_file, land, listed, named, raw_levels, records
 from tradehouse.analytics.prices import trimmed_price_per_kilo
 from tradehouse.model.feed import ITEM, SUBITEM
 from tradehouse.model.star import FILING_MONTH, ITEM_FACT
@@ -71,7 +71,8 @@ def test_a_small_batch_does_not_rewrite_the_backlog(spark, warehouse, tmp_path,
 def test_late_rows_make_a_file_per_month_and_not_per_task(spark, warehouse, tmp_path):
     for month in range(1, 7):
         dates = [f"05/{month}/2025", "05/12/2024", "31/10/0001", None]
-        land(tmp_path, ITEM, str(month), [{"oficializacion": d, "file_month": month} for d in dates])
+        rows = [{"oficializacion": day, "file_month": month} for day in dates]
+        land(tmp_path, ITEM, str(month), rows)
     load_star(warehouse, LandedTables(spark, str(tmp_path)).raw_levels(ITEM), [ITEM_FACT])
     facts = warehouse.read(ITEM_FACT.table)
     assert set(Counter(Path(name).parent for name in facts.inputFiles()).values()) == {1}
@@ -87,10 +88,11 @@ def test_months_already_merged_are_skipped_by_the_scan(spark, samples, capsys):
 
 
 def test_later_trimming_passes_read_only_the_codes_that_still_change(spark, work_done):
-    def priced(code: str, cif: int) -> dict:
-        return {"operacion": "IMPORTACION", "posicion": code, "imponible_usd": str(cif), "kilo_neto": "1"}
-
-    rows = [priced("steady", 5)] * ROWS + [priced("wild", cif) for cif in [1] * 40 + [2, 50, 10**9]]
+    prices = [("steady", 5)] * ROWS + [("wild", cif) for cif in [1] * 40 + [2, 50, 10**9]]
+    rows = named(
+        "operacion posicion imponible_usd kilo_neto",
+        *(("IMPORTACION", code, str(cif), "1") for code, cif in prices),
+    )
     with work_done() as work:
         trimmed = trimmed_price_per_kilo(cleaned(spark, ITEM, rows))
     assert sorted(listed(trimmed, "posicion", "rounds")) == [("steady", 0), ("wild", 3)]

@@ -170,10 +170,13 @@ def reconciled(spark, items, subitems) -> list[tuple]:
 
 
 def test_levels_agree_up_to_one_percent_after_rounding_once(spark):
-    items = [("1", "50"), ("1", "50"), ("2", "100"), ("3", None), ("4", "1"), ("6", "-1"), (None, "1")]
+    items = [
+        ("1", "50"), ("1", "50"), ("2", "100"), ("3", None), ("4", "1"), ("6", "-1"), (None, "1"),
+    ]
     subitems = [
         ("1", "1", "101,0049"), ("1", None, "9"), ("2", "1", "101,003"), ("2", "1", ",002"),
-        ("3", "1", "1"), ("3", "-1", ",005"), ("5", "2", None), ("6", "-1", "1"), ("6", "1", ",005"),
+        ("3", "1", "1"), ("3", "-1", ",005"), ("5", "2", None),
+        ("6", "-1", "1"), ("6", "1", ",005"),
     ]
     assert reconciled(spark, items, subitems) == [
         (1, 2, 2, "101.00", "agrees"),
@@ -217,13 +220,14 @@ def test_the_cube_tells_subtotals_from_real_nulls(spark):
 
 
 def test_years_are_compared_through_an_unsound_product_dimension(spark):
-    rows = star(spark, "posicion imponible_usd", ("01", "800,04"), ("03", "5"), ("04", "1"), (None, None))
+    this_year = [("01", "800,04"), ("03", "5"), ("04", "1"), (None, None)]
+    rows = star(spark, "posicion imponible_usd", *this_year)
     prior_items = table(
         spark,
         producto_sk=[1, 1, 3, 9, None, 5],
         imponible_usd=pa.array(map(Decimal, [400, 400, 0, 2, 2, 7]), pa.decimal128(18, 2)),
     )
-    products = table(spark, producto_sk=[1, 1, 1, 3, 5], posicion_ncm=["02", "01", "01", "03", "05"])
+    products = table(spark, producto_sk=[1, 1, 1, 3, 5], posicion_ncm="02 01 01 03 05".split())
     assert sorted(shown(comparisons.compare_tariff_years(rows, prior_items, products))) == [
         ("01", 1, 2, "800.04", "800.00", "0.01"),
         ("03", 1, 1, "5.00", "0.00", None),
@@ -261,7 +265,8 @@ def test_the_balance_sets_exports_to_a_country_against_imports_from_it(spark):
 
 
 def test_dependence_counts_origins_with_a_positive_value(spark):
-    supplies = [("PERU", "3"), ("CHILE", "1"), ("CHILE", "2"), (None, "2"), ("CUBA", "0"), ("MALI", None)]
+    supplies = [("PERU", "3"), ("CHILE", "1"), ("CHILE", "2"), (None, "2")]
+    supplies += [("CUBA", "0"), ("MALI", None)]
     rows = star(
         spark,
         "operacion posicion pais_origen imponible_usd",
@@ -297,7 +302,8 @@ def test_sums_may_be_five_cents_off_and_missing_values_are_not_checked(spark):
         ("20,05", "5,95", "2010", "0", "0", "10/02/2025", "2025", "Febrero"),
         ("20,06", "5,94", "2011,01", "0", "-,001", "09/02/2025", "2024", "ENERO"),
     )
-    failures = plausibility.rule_failures(cleaned(spark, ITEM, [parts | borderline, parts | beyond, {}]))
+    items = cleaned(spark, ITEM, [parts | borderline, parts | beyond, {}])
+    failures = plausibility.rule_failures(items)
     assert sorted(listed(failures)) == [(1, rule, 2, 1) for rule in sorted(plausibility.RULES)]
 
 

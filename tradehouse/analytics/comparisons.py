@@ -23,7 +23,7 @@ def reconcile_levels(items: DataFrame, subitems: DataFrame) -> DataFrame:
     """Per declaration item, whether its sub-items exist and add up to its FOB value."""
     key = list(ITEM.grain)
     declared = items.selectExpr(*key, "true AS is_item", "fob_usd")
-    # Seven decimals leave a sum too few whole digits, so cents and their fractions are summed apart.
+    # Seven decimals leave a sum too few whole digits, so cents and fractions are summed apart.
     value = "cantidad_subitem * precio_unitario"
     detailed = subitems.selectExpr(
         *key,

@@ -17,7 +17,7 @@ from tradehouse.sources.warehouse import Warehouse
 
 
 def by_table_and_month(warehouse: Warehouse) -> DataFrame:
-    """Rows and amount of both facts and the four aggregates, by filing month where they have one."""
+    """Rows and amount of the facts and aggregates, by filing month where they have one."""
     measured = {fact.table: (year_month(FILING_MONTH), fact.level.amount) for fact in FACTS}
     for name, aggregate in AGGREGATES.items():
         measured[name] = ("anio_mes" if "anio_mes" in aggregate.by else text(None), "cif_usd")

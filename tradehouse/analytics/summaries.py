@@ -58,7 +58,8 @@ class Summary:
 
 
 monthly_trend = Summary(
-    ("anio", "anio_mes", "operacion"), ("items", "fob_usd", "cif_usd", "tributos_total", "kilo_neto")
+    ("anio", "anio_mes", "operacion"),
+    ("items", "fob_usd", "cif_usd", "tributos_total", "kilo_neto"),
 )
 # Imports in any letter case, of all dates.
 imports_by_origin = Summary(

@@ -32,7 +32,7 @@ _WEAKEST_VOTE = 0.05
 
 @dataclass(frozen=True)
 class SectorModel:
-    """``votes`` has ``word``, ``rubro`` and ``weight``. Without any, the ``commonest`` sector wins."""
+    """``votes`` has ``word``, ``rubro`` and ``weight``. Without a vote, the ``commonest`` wins."""
 
     votes: DataFrame
     commonest: str | None
@@ -65,7 +65,7 @@ class SectorModel:
 
 
 def fit_sectors(items: DataFrame) -> SectorModel:
-    """Learn from the items that have ``mercaderia`` and ``rubro``; with none, predictions are null."""
+    """Learn from the items with ``mercaderia`` and ``rubro``. With none, predictions are null."""
     examples = items.select("rubro", "mercaderia").dropna()
     by_size = examples.groupBy("rubro").count()
     used = examples.selectExpr("rubro", f"{_EACH_WORD} AS word").groupBy("word", "rubro")
@@ -86,7 +86,8 @@ def fit_sectors(items: DataFrame) -> SectorModel:
         return F.log1p(-F.col(part) / (whole + _SMOOTHING))
 
     weight = outside("of_rubro", everything) - outside("uses", F.col("of_word"))
-    counted = lookup(lookup(uses, of_word, "word", "rubro"), of_sector, "rubro", "word", keys_from=uses)
+    counted = lookup(uses, of_word, "word", "rubro")
+    counted = lookup(counted, of_sector, "rubro", "word", keys_from=uses)
     strong = counted.where(weight >= _WEAKEST_VOTE)
     # Decimal weights add up alike in any order, so that ties stay ties.
     votes = materialize(

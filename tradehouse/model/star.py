@@ -133,7 +133,7 @@ class Fact:
 
     @property
     def schema(self) -> str:
-        """``file_month`` is the month of the file that brought a row, so that it can be withdrawn."""
+        """``file_month`` says which month's file brought a row, so that it can be withdrawn."""
         types = {field.name: field.type for field in self.level.fields}
         columns = [
             f"{self.key} bigint",

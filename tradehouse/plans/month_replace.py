@@ -61,14 +61,17 @@ def replace_month(
     withdrawn = dict.fromkeys((DELIVERED_FILES, REJECTED_RECORDS), by_file)
     for fact in facts:
         withdrawn |= dict.fromkeys((fact.level.staging_table, fact.table), f"file_month = {number}")
-    stored = [name for name in withdrawn if name in warehouse.tables]
-    rest = concurrently(warehouse.spark, lambda name: _without(warehouse, name, withdrawn[name]), stored)
+
+    def withdraw(name: str) -> tuple[str, Table]:
+        return name, _without(warehouse, name, withdrawn[name])
+
+    remaining = concurrently(warehouse.spark, withdraw, withdrawn.keys() & warehouse.tables.keys())
     if silver:
         for level in (fact.level for fact in facts):
             reissued = draft.read(level.staging_table)
             export_silver_month(reissued, silver_folder(warehouse, year), level, number)
     warehouse.commit(
-        replace=dict(zip(stored, rest)),
+        replace=dict(remaining),
         append=draft.tables | additions,
         marks={fact.key: last_key(warehouse, fact) for fact in facts},
     )
@@ -91,12 +94,13 @@ def _without(warehouse: Warehouse, name: str, condition: str) -> Table:
     """The table without the rows that meet the condition. Folders that have none stay in use."""
     table = warehouse.tables[name]
     folders = warehouse.data_folders(table)
-    files = warehouse.read(name).where(condition).select(F.input_file_name().alias("file")).distinct()
+    files = warehouse.read(name).where(condition).selectExpr("input_file_name() AS file").distinct()
     folder_of_file = F.regexp_extract("file", r"([^/]+/load=\w+(/[^/]+=[^/]+)?)/[^/]+$", 1)
     affected = files.agg(F.collect_set(folder_of_file)).first()[0]
     if not affected:
         return table
-    others = warehouse.scan(replace(table, folders=tuple(affected))).where(f"({condition}) IS NOT TRUE")
+    mixed = warehouse.scan(replace(table, folders=tuple(affected)))
+    others = mixed.where(f"({condition}) IS NOT TRUE")
     rewritten = warehouse.write(name, others, FILING_MONTH if table.partitioned else None)
     untouched = tuple(folder for folder in folders if folder not in affected)
     return replace(table, folders=untouched + rewritten.folders)

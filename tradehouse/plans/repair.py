@@ -26,6 +26,7 @@ from tradehouse.sources.warehouse import Warehouse
 
 QUARANTINED_MEMBERS = "quarantine_members"
 
+_MEMBER = ["dim_name", "clave"]
 _IS_DATE = f"dim_name = {text(DATE.name)}"
 _ISO_DATE = text(r"^(?!0000)\d{4}-\d\d-\d\d\z")
 # A date that cannot be read is no business key.
@@ -49,12 +50,10 @@ def repair(warehouse: Warehouse, members: DataFrame, facts: Mapping[Fact, DataFr
     """
     spark, draft = warehouse.spark, warehouse.draft(uuid.uuid4().hex)
     legible = members.withColumn("clave", F.expr(_BUSINESS_KEY))
-    meanings = materialize(
-        legible.where(f"sk != {UNKNOWN_KEY}").groupBy("dim_name", "sk").agg(F.min("clave").alias("clave")),
-        "meanings",
-    )
+    by_key = legible.where(f"sk != {UNKNOWN_KEY}").groupBy("dim_name", "sk")
+    meanings = materialize(by_key.agg(F.min("clave").alias("clave")), "meanings")
     repaired = materialize(_repaired_members(legible, meanings), "members")
-    moves = meanings.join(repaired.selectExpr("dim_name", "clave", "sk AS new_sk"), ["dim_name", "clave"])
+    moves = meanings.join(repaired.selectExpr(*_MEMBER, "sk AS new_sk"), _MEMBER)
     is_brand = F.col("dim_name") == BRAND.name
     brand_moves, other_moves, *_ = side_by_side(
         spark,
@@ -76,14 +75,14 @@ def _repaired_members(legible: DataFrame, meanings: DataFrame) -> DataFrame:
     """A member keeps the smallest key that means it, or gets one above all stored keys."""
     distinct = distinct_members(legible.drop("sk"))
     usable = meanings.where(f"NOT {_IS_DATE}")
-    owned = usable.groupBy("dim_name", "clave").agg(F.min("sk").alias("sk"))
-    sound = distinct.where("NOT is_unknown").join(owned, ["dim_name", "clave"]).drop("is_unknown")
+    owned = usable.groupBy(_MEMBER).agg(F.min("sk").alias("sk"))
+    sound = distinct.where("NOT is_unknown").join(owned, _MEMBER).drop("is_unknown")
     taken = sound.select(usable.columns).union(usable.withColumn("clave", F.lit(None)))
     return continue_keys(distinct, taken).unionByName(sound)
 
 
 def _removed_members(members: DataFrame, repaired: DataFrame) -> DataFrame:
-    successors = repaired.selectExpr("dim_name", "clave", "sk AS successor_sk")
+    successors = repaired.selectExpr(*_MEMBER, "sk AS successor_sk")
     reason = """CASE
         WHEN successor_sk IS NULL THEN 'no business key'
         WHEN sk = successor_sk THEN 'repeat or variant of a member'
@@ -91,7 +90,7 @@ def _removed_members(members: DataFrame, repaired: DataFrame) -> DataFrame:
     END"""
     removed = members.exceptAll(repaired.select(members.columns))
     counted = removed.groupBy(members.columns).agg(F.count("*").alias("copies"))
-    return counted.join(successors, ["dim_name", "clave"], "left").selectExpr("*", f"{reason} AS reason")
+    return counted.join(successors, _MEMBER, "left").selectExpr("*", f"{reason} AS reason")
 
 
 def _store_repaired_fact(
@@ -115,7 +114,8 @@ def _store_repaired_fact(
         "IF(copies > 1, 'repeated', NULL)",
         *(f"IF({key} <=> {value}, NULL, 'changed {key}')" for key, value in changes.items()),
     ]
-    originals = rows.selectExpr(*stored.columns, "copies", f"concat_ws(', ', {', '.join(reasons)}) AS reason")
+    reason = f"concat_ws(', ', {', '.join(reasons)}) AS reason"
+    originals = rows.selectExpr(*stored.columns, "copies", reason)
     written = side_by_side(
         draft.spark,
         lambda: draft.write(fact.table, mended.hint("rebalance", FILING_MONTH), FILING_MONTH),
@@ -127,7 +127,9 @@ def _store_repaired_fact(
 
 def _with_own_keys(distinct: DataFrame, key: str) -> DataFrame:
     """Add ``own_key``. Of rows that share a key one keeps it; the others get keys above all."""
-    holders = distinct.groupBy(key).agg(F.count("*").alias("holders"), F.min("serial").alias("keeper"))
+    holders = distinct.groupBy(key).agg(
+        F.count("*").alias("holders"), F.min("serial").alias("keeper")
+    )
     shared, highest = side_by_side(
         distinct.sparkSession,
         lambda: materialize(holders.where("holders > 1").drop("holders"), "shared-keys"),

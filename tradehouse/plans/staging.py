@@ -44,7 +44,8 @@ def load_staging(warehouse: Warehouse, feed: MonthlyFeed, rows_per_file: int | N
     feed = feed if rows_per_file is None else feed.head(rows_per_file)
 
     def stage(level: Level) -> dict[int, Table]:
-        split = feed.split(level).withColumn("record_id", F.expr("IF(is_rejected, record_id, NULL)"))
+        id_if_rejected = F.expr("IF(is_rejected, record_id, NULL)")
+        split = feed.split(level).withColumn("record_id", id_if_rejected)
         part = f"IF(is_rejected, {_REJECTED_PART}, file_month)"
         return warehouse.write_parts(level.staging_table, clean(split, level), part)
 
@@ -54,7 +55,8 @@ def load_staging(warehouse: Warehouse, feed: MonthlyFeed, rows_per_file: int | N
         files = warehouse.write(
             DELIVERED_FILES, read.union(missing.selectExpr("file_path", "nivel", "'missing'"))
         )
-        _warn("%d file(s) are missing, such as %s", warehouse.scan(files).where("status = 'missing'"))
+        skipped = warehouse.scan(files).where("status = 'missing'")
+        _warn("%d file(s) are missing and are skipped, such as %s", skipped)
         return files
 
     with session_settings(warehouse.spark, UNSORTED_WRITES):
@@ -109,8 +111,9 @@ def load_report(warehouse: Warehouse) -> DataFrame:
     mentions = [
         counted(DELIVERED_FILES, "nivel", "nullif(status, 'missing')", "NULL", "NULL"),
         counted(REJECTED_RECORDS, "NULL", "NULL", "false", "false"),
-        *(counted(name, "NULL", "NULL", "true", "oficializacion IS NULL") for name in STAGING_SCHEMAS),
     ]
+    for table in STAGING_SCHEMAS:
+        mentions.append(counted(table, "NULL", "NULL", "true", "oficializacion IS NULL"))
     return (
         union_all(mentions)
         .groupBy("file_path")

@@ -113,7 +113,8 @@ def write_additions(
         return {d: warehouse.scan(grown[d.table]) for f in facts for d in f.missable_dimensions}
 
     def write(fact: Fact) -> Table:
-        rows = build_fact(fact, cleaned[fact], exceptions | complete(fact), last_key(warehouse, fact))
+        listed = exceptions | complete(fact)
+        rows = build_fact(fact, cleaned[fact], listed, last_key(warehouse, fact))
         return _write_fact(warehouse, fact, rows)
 
     with session_settings(warehouse.spark, UNSORTED_WRITES):

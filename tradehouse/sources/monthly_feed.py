@@ -78,9 +78,10 @@ class MonthlyFeed:
             F.expr("count(*) AS records"),
         )
         cells = csv_records.fields(csv_records.without_byte_order_mark(_RECORD))
+        expected = _expected_files(year, chosen, levels)
         described = files.selectExpr(
             "* EXCEPT (name, raw_bytes)",
-            f"inline_outer(filter({_expected_files(year, chosen, levels)}, f -> f.file_name = name))",
+            f"inline_outer(filter({expected}, file -> file.file_name = name))",
             f"transform({cells}, cell -> {stripped(csv_records.unquoted('cell'))}) AS header",
         )
         listing = materialize(described, "file-listing")
@@ -114,7 +115,7 @@ class MonthlyFeed:
         )
 
     def warn_of_missing_files(self) -> None:
-        """Log a line for each. Loads do not wait for this: they store the list and log a summary."""
+        """Log a line for each. Loads store the list instead, and log a summary."""
         for missing in self.expected_files().where("NOT present").toLocalIterator():
             log.warning("%s is missing and is skipped", missing.file_path)
 
