@@ -19,7 +19,7 @@ from tradehouse.runtime import discard, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive or beyond a cutoff certified for their language."""
+    """Drop texts that are null, short, repetitive or beyond their language's certified cutoffs."""
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
@@ -34,7 +34,7 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of texts linked by a shingle similarity of 0.8 or more."""
+    """Keep the row with the smallest id of texts linked by a shingle similarity of 0.8 or more."""
     return drop_near_copies(docs)
 
 
@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored in the shared folder for the next."""
+    """Apply all stages to ``documents``, storing each result in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs, superseded = materialize(stage(spark, docs, sf_dir), name), docs
