@@ -12,6 +12,7 @@ import pytest
 
 from tests.builders import bag, listed, table
 from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tradehouse.llm.crowds import Crowds
 from tradehouse.llm.jaccard_join import JaccardJoin, Similarity
 from tradehouse.llm.lsh_forest import LshForest
 from tradehouse.llm.shingles import Shingling, overlaps
@@ -54,7 +55,8 @@ def corpus() -> list[tuple[int, str]]:
     """Small families, a long chain, a crowd of near copies, exact copies and a shared passage."""
     draw = random.Random(7)
     originals = [prose(draw, draw.randint(40, 200)) for _ in range(60)]
-    texts = originals + [edited(draw, draw.choice(originals), draw.randint(0, 4)) for _ in range(150)]
+    texts = list(originals)
+    texts += [edited(draw, draw.choice(originals), draw.randint(0, 4)) for _ in range(150)]
     for _ in range(40):
         texts.append(edited(draw, texts[-1], 1))
     crowd, passage = prose(draw, 120), prose(draw, 60)
@@ -99,7 +101,9 @@ def test_small_blocks_small_batches_and_shuffled_lookups_change_nothing(spark, n
 def test_a_similarity_equal_to_the_threshold_links(spark):
     texts = ["a b c d e f g h i", "a b c d e f g h", "a b c d e f g", "x y", "X  y", "x y z"]
     classes = JaccardJoin(documents(spark, enumerate(texts))).classes()
-    assert sorted(listed(classes)) == [(0, 0, 1), (1, 0, 1), (2, 2, 0), (3, 3, 1), (4, 3, 1), (5, 5, 0)]
+    assert sorted(listed(classes)) == [
+        (0, 0, 1), (1, 0, 1), (2, 2, 0), (3, 3, 1), (4, 3, 1), (5, 5, 0),
+    ]
 
 
 def test_odd_rows_are_classified_and_thinned_out(odd):
@@ -129,7 +133,7 @@ def test_overlaps_are_exact_for_rare_and_for_common_shingles():
     [(0, 0.5, 0.5, 0.58), (0, 0.9, 0.9, 0.97), (4, 0.5, 0.84, 0.92)],
     ids=["whole paths", "shortened to the target", "shortened where sparse"],
 )
-def test_shorter_prefixes_raise_the_recall_at_the_threshold(spark, sparse_leaves, target, low, high):
+def test_shorter_prefixes_raise_the_recall(spark, sparse_leaves, target, low, high):
     draw, forest = random.Random(8), LshForest(trees=4, sparse_leaves=sparse_leaves)
     texts = [prose(draw, 54) for _ in range(4000)]
     texts += [" ".join(text.split()[:44]) for text in texts]
@@ -138,7 +142,37 @@ def test_shorter_prefixes_raise_the_recall_at_the_threshold(spark, sparse_leaves
     sets = table(spark, node=range(len(texts)), signature=signatures)
     for bucket, node in listed(forest.buckets(sets, 0.8, target)):
         buckets[node].add(bucket)
-    assert low < np.mean([bool(buckets[node] & buckets[node + 4000]) for node in range(4000)]) < high
+    found = [bool(buckets[node] & buckets[node + 4000]) for node in range(4000)]
+    assert low < np.mean(found) < high
+
+
+def one_crowd(spark, texts: list[str]) -> Crowds:
+    nodes = table(spark, node=range(len(texts)), text=texts)
+    members = materialize(nodes.selectExpr("0L AS bucket", "node"), "members")
+    return Crowds.find(members, 50, lambda some: some.join(nodes, "node"), Shingling())
+
+
+def test_the_core_of_a_crowd_is_its_closest_copies(spark):
+    draw = random.Random(11)
+    original = prose(draw, 120)
+    texts = [edited(draw, original, 1 if node < 150 else 6) for node in range(170)]
+    homes = table(spark, node=range(170), home=[5] * 170)
+    assert sorted(listed(one_crowd(spark, texts).cores(homes, 0.8))) == [(n,) for n in range(150)]
+    assert set(combinations(range(150), 2)) <= set(links_of(list(enumerate(texts))))
+
+
+def test_a_crowd_with_a_common_passage_keeps_only_its_near_copies_together(spark):
+    draw = random.Random(10)
+    passage = prose(draw, 44)
+    texts = [f"{prose(draw, 30)} {passage}" for _ in range(200)]
+    texts += [f"{texts[0]} too", passage, f"{passage} {prose(draw, 10)}"]
+    dispersed = one_crowd(spark, texts).dispersed(0.8)
+    buckets = defaultdict(list)
+    for bucket, node in sorted(listed(dispersed, "bucket", "node")):
+        buckets[bucket].append(node)
+    together = {pair for nodes in buckets.values() for pair in combinations(nodes, 2)}
+    assert set(links_of(list(enumerate(texts)))) == {(0, 200), (201, 202)} <= together
+    assert len(together) < len(texts)
 
 
 def test_every_two_sets_of_a_bucket_share_exactly_one_tile(spark):
@@ -148,9 +182,9 @@ def test_every_two_sets_of_a_bucket_share_exactly_one_tile(spark):
     visits = meetings(materialize(table(spark, bucket=bucket, node=node), "members"))
     tiled = into_tiles(into_blocks(visits.selectExpr("*", "1 AS bytes"), 10, 100))
     tiles = defaultdict(lambda: ([], []))
-    for node, *tile, is_left, is_right in listed(tiled, "node", "left", "right", "is_left", "is_right"):
-        for side, is_there in zip(tiles[tuple(tile)], (is_left, is_right)):
-            side += [node] * is_there
+    for row in tiled.collect():
+        for side, is_there in zip(tiles[row.left, row.right], (row.is_left, row.is_right)):
+            side += [row.node] * is_there
     met = Counter()
     for left, right in tiles.values():
         met.update({frozenset((one, other)) for one in left for other in right if one != other})

@@ -1,7 +1,8 @@
 """Linking documents whose word shingles are similar, by an LSH forest and exact verification.
 
 1. Documents with the same set of shingles collapse into one set, so copies cost nothing further.
-2. The forest (:mod:`~tradehouse.llm.lsh_forest`) finds the sets that may be similar.
+2. The forest (:mod:`~tradehouse.llm.lsh_forest`) finds the sets that may be similar. Where very
+   many share a prefix, exact bounds settle most of their pairs (:mod:`~tradehouse.llm.crowds`).
 3. Only their texts are fetched and brought together, in :mod:`~tradehouse.llm.tiles` of bounded
    size. A tile computes true Jaccard similarities, so no link is false.
 4. A tile reports one row per linked set: its number of links and a root among the sets linked with
@@ -21,17 +22,19 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradehouse.llm.batches import Ragged, text_slices
+from tradehouse.llm.crowds import Crowds
 from tradehouse.llm.documents import only_rows, row_key, thin_out, valid_text
 from tradehouse.llm.lsh_forest import LshForest
 from tradehouse.llm.shingles import Shingling, overlaps
 from tradehouse.llm.tiles import into_blocks, into_tiles, meetings
 from tradehouse.operators.components import connected_components
 from tradehouse.operators.lookup import lookup
+from tradehouse.operators.tables import union_all
 from tradehouse.runtime import discard, materialize
 
 _SLICE_BYTES = 2 * 2**20
@@ -61,23 +64,17 @@ class JaccardJoin:
         self._docs, self._similarity = docs, similarity
         self._sketches = materialize(_sketches(docs, similarity), "sketches")
         self._sets = materialize(_distinct_sets(self._sketches), "sets")
-        members = materialize(
-            similarity.forest.buckets(self._sets, similarity.threshold, similarity.target_recall),
-            "members",
+        leaves = similarity.forest.buckets(
+            self._sets, similarity.threshold, similarity.target_recall
         )
-        visits = meetings(members)
-        described = materialize(
-            visits.join(self._sets.select("node", "copies", "first.row_key", "first.bytes"), "node"),
-            "candidates",
+        members = materialize(leaves, "members")
+        self._crowds = Crowds.find(
+            members, similarity.block_sets, self._texts_of, similarity.shingling
         )
-        discard(members, visits)
-        texts = (
-            only_rows(docs.select("doc_id", "text"), described)
-            .select(row_key().alias("row_key"), valid_text().alias("text"))
-            .dropDuplicates(["row_key"])
-        )
-        blocked = into_blocks(described, similarity.block_sets, similarity.block_bytes)
-        self._tiles = into_tiles(blocked.join(texts, "row_key")).groupBy("left", "right")
+        dispersed = self._crowds.dispersed(similarity.threshold) if self._crowds else members
+        visits = meetings(dispersed)
+        self._visits = self._described(visits)
+        discard(members, dispersed, visits)
 
     def classes(self) -> DataFrame:
         """Per document: ``doc_id``, ``class_id`` and ``n_links``.
@@ -92,31 +89,58 @@ class JaccardJoin:
         return thin_out(self._docs, self._classified.where("n_links > 0"))
 
     def pairs(self) -> DataFrame:
-        """``left_id``, ``right_id`` and ``jaccard`` of each link between two :meth:`representatives`."""
+        """``left_id``, ``right_id`` and ``jaccard`` of each link between two representatives."""
         similarity = self._similarity
-        return self._tiles.applyInArrow(
-            lambda tile: _list_links(tile, similarity), "left_id long, right_id long, jaccard double"
+        return self._tiles(self._visits).applyInArrow(
+            lambda tile: _list_links(tile, similarity),
+            "left_id long, right_id long, jaccard double",
         )
 
     def representatives(self) -> DataFrame:
-        """Each ``doc_id`` with its ``representative_id``: the smallest id with the same shingles."""
+        """Each ``doc_id`` and its ``representative_id``, the smallest id with the same shingles."""
         copied = self._sets.where("copies > 1").selectExpr("digest", "first.row_key.doc_id AS id")
         return lookup(self._sketches, copied, "digest", "serial").selectExpr(
             "row_key.doc_id", "nvl(id, row_key.doc_id) AS representative_id"
         )
 
+    def _described(self, nodes: DataFrame) -> DataFrame:
+        details = self._sets.select("node", "copies", "first.row_key", "first.bytes")
+        return materialize(nodes.join(details, "node"), "candidates")
+
+    def _texts_of(self, nodes: DataFrame) -> DataFrame:
+        described = self._described(nodes)
+        return described.join(self._texts(described), "row_key")
+
+    def _texts(self, keys: DataFrame) -> DataFrame:
+        return (
+            only_rows(self._docs.select("doc_id", "text"), keys)
+            .select(row_key().alias("row_key"), valid_text().alias("text"))
+            .dropDuplicates(["row_key"])
+        )
+
+    def _tiles(self, visits: DataFrame) -> GroupedData:
+        blocked = into_blocks(visits, self._similarity.block_sets, self._similarity.block_bytes)
+        return into_tiles(blocked.join(self._texts(visits), "row_key")).groupBy("left", "right")
+
+    def _link_reports(self) -> DataFrame:
+        """Rows of a ``node``, a ``root`` that it is connected to, and a part of its ``links``."""
+        similarity, visits, settled = self._similarity, self._visits, []
+        if self._crowds:
+            homes = visits.where("home = other").select("node", "home")
+            cores = self._crowds.cores(homes, similarity.threshold)
+            visits, *settled = _settle_cores(visits, cores)
+        verified = self._tiles(visits).applyInArrow(
+            lambda tile: _count_links(tile, similarity), "node long, root long, links long"
+        )
+        return materialize(union_all([verified, *settled]), "links")
+
     @cached_property
     def _classified(self) -> DataFrame:
-        similarity = self._similarity
-        reports = materialize(
-            self._tiles.applyInArrow(
-                lambda tile: _count_links(tile, similarity), "node long, root long, links long"
-            ),
-            "links",
-        )
+        reports = self._link_reports()
         roots = connected_components(reports.select("node", "root"))
+        degrees = reports.groupBy("node").agg(F.sum("links").alias("links"))
         linked = materialize(
-            self._sets.join(reports.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+            self._sets.join(degrees, "node", "left")
             .selectExpr("digest", "node", "first", "nvl(links, 0) + copies - 1 AS n_links")
             .where("n_links > 0")
             .join(roots, "node", "left")
@@ -158,8 +182,8 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
             for rows in text_slices(batch["text"], _SLICE_BYTES):
                 yield _sketched(batch[rows], similarity)
 
-    schema = StructType([*texts.drop("text").schema]).add("digest", "binary").add("signature", "binary")
-    return texts.mapInArrow(sketch, schema)
+    carried = StructType([*texts.drop("text").schema])
+    return texts.mapInArrow(sketch, carried.add("digest", "binary").add("signature", "binary"))
 
 
 def _sketched(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
@@ -179,8 +203,9 @@ def _sketched(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """Per set its ``copies`` and its ``first`` document, whose serial number is the set's ``node``."""
-    precedence = F.struct(F.isnull("row_key.doc_id").alias("nameless"), "row_key", "serial", "bytes")
+    """Per set its ``copies`` and its ``first`` document, whose serial is the set's ``node``."""
+    nameless = F.isnull("row_key.doc_id").alias("nameless")
+    precedence = F.struct(nameless, "row_key", "serial", "bytes")
     return (
         sketches.where("digest IS NOT NULL")
         .groupBy("digest", "signature")
@@ -189,6 +214,24 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _settle_cores(visits: DataFrame, cores: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The visits that remain once cores need not meet themselves, and the cores' own links.
+
+    A core becomes a home of its own, which meets only the rest of its former home.
+    """
+    marked = lookup(visits, cores.withColumn("in_core", F.lit(True)), "node", "other")
+    meeting = """inline(CASE
+        WHEN home != other THEN array(struct(home AS own, other AS met))
+        WHEN in_core THEN array(struct(~home AS own, home AS met))
+        ELSE array(struct(home AS own, home AS met), struct(home AS own, ~home AS met))
+    END) AS (home, other)"""
+    remaining = materialize(marked.selectExpr("* EXCEPT (home, other, in_core)", meeting), "visits")
+    core = marked.where("in_core AND home = other")
+    totals = core.groupBy("home").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    links = lookup(core, materialize(totals, "cores"), "home", "node")
+    return remaining, links.selectExpr("node", "root", "total - copies AS links")
+
+
 def _verified(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tile's links, each once, as two row numbers and their similarity."""
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))

@@ -20,7 +20,7 @@ _SETTLING_STEPS = 2
 
 
 def meetings(members: DataFrame) -> DataFrame:
-    """From stored rows of ``bucket`` and ``node``: each ``node``, its ``home``, and each ``other``."""
+    """For stored rows of ``bucket`` and ``node``, each node's ``home`` and ``other`` homes met."""
     settled, superseded = members.withColumn("home", F.xxhash64("node")), []
     for _ in range(_SETTLING_STEPS):
         lowest = settled.groupBy("bucket").agg(F.min("home").alias("home"), F.count("*").alias("n"))
@@ -37,14 +37,14 @@ def meetings(members: DataFrame) -> DataFrame:
 
 
 def into_blocks(visits: DataFrame, block_sets: int, block_bytes: int) -> DataFrame:
-    """Add to visits, which have their text's ``bytes``, a ``block`` and the ``other_blocks`` to meet."""
+    """Give visits, which have their ``bytes``, a ``block`` and the ``other_blocks`` to meet."""
     needed = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("bytes") / block_bytes))
     sides = visits.groupBy("home", "other").agg(F.least(needed, F.count("*")).alias("blocks"))
     both = sides.join(sides.toDF("other", "home", "other_blocks"), ["home", "other"])
     side = F.struct("home", "other").alias("side")
     sizes = materialize(both.select(side, "blocks", "other_blocks"), "sides")
     return (
-        lookup(visits.select("*", side), sizes, "side", "node")
+        lookup(visits.select("*", side), sizes, "side", "node", how="inner")
         .withColumn("block", F.pmod(F.xxhash64("node", "other"), "blocks"))
         .drop("side", "blocks")
     )
