@@ -30,8 +30,8 @@ def noise(draw: random.Random, length: int) -> str:
     """Text that tokenizers and splitters tend to get wrong."""
     parts = [
         *"aAeEstnΣςİßéñ漢😀0179.,'-!#|", "e\u0301", "\u0301", " ", " ", " ", "   ", "\n", "\t", "\r",
-        "\x0b", "\x00", "\x1c", "\x85", "\xa0", "\u2003", "the", "ing", "'s", "<|endoftext|>", "<s>",
-        "<0x41>", "\U000e0041",
+        "\x0b", "\x00", "\x1c", "\x85", "\xa0", "\u2003", "the", "ing", "'s", "<|endoftext|>",
+        "<s>", "<0x41>", "\U000e0041",
     ]
     return "".join(draw.choices(parts, k=length))
 
@@ -62,7 +62,7 @@ def documents(spark: SparkSession, rows: Iterable[Row], langs: Sequence | None =
     return spark.createDataFrame(pa.table(columns)).coalesce(3)
 
 
-def labels(spark: SparkSession, name: str, rows: Iterable[tuple[int | None, int | None]]) -> DataFrame:
+def labels(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     schema = pa.schema({"doc_id": pa.int64(), name: pa.int32()})
     listed = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(listed, schema)).coalesce(2)

@@ -16,7 +16,12 @@ from tradehouse.runtime import materialize
 
 @pytest.mark.parametrize(
     "job",
-    [queries.exact_copies, queries.similar_documents, queries.quality_verdicts, queries.url_verdicts],
+    [
+        queries.exact_copies,
+        queries.similar_documents,
+        queries.quality_verdicts,
+        queries.url_verdicts,
+    ],
 )
 def test_job_matches_its_sql(spark, samples, job):
     folder = samples / "sf0.01"

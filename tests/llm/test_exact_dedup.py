@@ -33,8 +33,8 @@ def marks_of(rows) -> Counter:
 
 
 def test_the_longest_copy_stays_and_then_the_smallest_id(spark):
-    rows = [(1, "a b"), (3, "a\x0b\rb"), (2, " ab\n"), (4, "a\xa0b"), (5, "A b"), (6, "😀"), (7, "😀 ")]
-    marked = mark_copies(documents(spark, rows))
+    texts = ["a b", " ab\n", "a\x0b\rb", "a\xa0b", "A b", "😀", "😀 "]
+    marked = mark_copies(documents(spark, reversed(list(enumerate(texts, start=1)))))
     assert sorted(listed(marked, "doc_id", "keep_id", "group_size")) == [
         (1, 2, 3), (2, 2, 3), (3, 2, 3), (4, 4, 1), (5, 5, 1), (6, 7, 2), (7, 7, 2),
     ]

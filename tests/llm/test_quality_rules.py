@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
 import random
 from collections import Counter
-from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,7 +29,8 @@ def counts_of(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    covered = {start + step for start in starts for step in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     repeated_lines = len(lines) - len(set(lines))
     return len(words), sum(map(len, words)), symbols, len(lines), repeated_lines, len(covered)
@@ -52,11 +51,13 @@ def test_counts_equal_plain_counting(spark):
 
 def test_allowed_failures_follow_the_exact_binomial_tail(spark):
     def exact(trials: int) -> int:
-        tail = Fraction(0)
+        """Of the 50 ** trials equally likely outcomes, count those with at most k failures."""
+        outcomes, with_k, tail = 50**trials, 49**trials, 0
         for k in range(trials + 1):
-            tail += Fraction(math.comb(trials, k) * 49 ** (trials - k), 50**trials)
-            if tail > Fraction(1, 200):
+            tail += with_k
+            if 200 * tail > outcomes:
                 return k - 1
+            with_k = with_k * (trials - k) // (49 * (k + 1))
 
     sizes = [0, 1, 262, 263, 400, 1000, 5000, 40_000]
     allowed = allowed_failures(F.col("n"), F.lit(0.02), 0.005).alias("allowed")
@@ -65,7 +66,7 @@ def test_allowed_failures_follow_the_exact_binomial_tail(spark):
 
 def test_the_base_rule_at_its_limits(spark):
     draw, twice = random.Random(13), "p q r s t | p q r s t"
-    texts = [prose(draw, 9), prose(draw, 10), f"{twice} {prose(draw, 39)}", f"{twice} {prose(draw, 38)}"]
+    texts = [prose(draw, 9), prose(draw, 10), *(f"{twice} {prose(draw, n)}" for n in (39, 38))]
     judged = judge_quality(documents(spark, enumerate(texts)), labels(spark, "quality", []))
     assert sorted(listed(judged, "doc_id", "base_failed", "kept")) == [
         (0, True, False), (1, False, True), (2, False, True), (3, True, False),
@@ -74,7 +75,7 @@ def test_the_base_rule_at_its_limits(spark):
 
 @pytest.fixture(scope="module")
 def overlapping(spark):
-    """Strata in which bad texts are so many, and so like good ones, that only the risk holds back."""
+    """Strata whose bad texts are so many, and so like good ones, that only the risk holds back."""
     draw, rows, langs, truth = random.Random(14), [], [], []
     for lang, usual, size in (("plain", 10, 4000), (None, 30, 4000), ("rare", 10, 60)):
         for _ in range(size):
@@ -91,7 +92,8 @@ POLICY = QualityPolicy(rules=[Rule("symbols", "n_symbols", grid(0, 60, 60), risk
 
 def test_unseen_good_texts_are_rejected_within_the_risk(spark, overlapping, either_lookup):
     docs, truth, langs = overlapping
-    kept = dict(listed(judge_quality(docs, labels(spark, "quality", truth[::2]), POLICY), "doc_id", "kept"))
+    judged = judge_quality(docs, labels(spark, "quality", truth[::2]), POLICY)
+    kept = dict(listed(judged, "doc_id", "kept"))
 
     def rejected(lang: str | None, quality: int) -> float:
         unseen = [not kept[n] for n, good in truth[1::2] if (langs[n], good) == (lang, quality)]

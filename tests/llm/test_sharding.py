@@ -15,7 +15,8 @@ from tradehouse.llm.sharding import assign_shards, shard_documents, write_shards
 
 def by_shard(sharded, *columns) -> dict[int, list[tuple]]:
     shards = defaultdict(list)
-    for shard, slot, *row in sorted(listed(sharded, "shard", "slot", *columns), key=lambda r: r[:2]):
+    rows = listed(sharded, "shard", "slot", *columns)
+    for shard, slot, *row in sorted(rows, key=lambda row: row[:2]):
         assert slot == len(shards[shard])
         shards[shard].append(tuple(row))
     return shards
@@ -23,7 +24,9 @@ def by_shard(sharded, *columns) -> dict[int, list[tuple]]:
 
 def test_shards_are_even_key_ranges_though_one_key_has_a_third_of_the_rows(spark):
     records = spark.range(30_000).selectExpr(
-        "id", "IF(id % 3 = 0, 'hot', 'k\"ñ' || id * 7919 % 5000) AS name", "1 + id * id % 97 AS size"
+        "id",
+        "IF(id % 3 = 0, 'hot', 'k\"ñ' || id * 7919 % 5000) AS name",
+        "1 + id * id % 97 AS size",
     )
     sharded = assign_shards(records, 7, key=F.col("name"), tiebreak=F.col("id"), size=F.col("size"))
     shards = by_shard(sharded, "name", "id", "size")

@@ -56,7 +56,7 @@ def test_of_equal_scores_the_longest_last_piece_wins():
 def test_ties_and_unknowns_go_as_in_sentencepiece(seed, spanning):
     draw = random.Random(seed)
     letters = "abcx▁" if spanning else "abcx"
-    longer = [draw.choice("▁ab") + "".join(draw.choices(letters, k=draw.randint(1, 3))) for _ in range(40)]
+    longer = [draw.choice("▁ab") + "".join(draw.choices(letters, k=k)) for k in (1, 2, 3) * 14]
     model = hand_written_model({piece: -draw.randint(1, 3) for piece in [*"▁abc", *longer]})
     texts = ["".join(draw.choices("aaabbbccxé  ", k=draw.randint(0, 25))) for _ in range(1500)]
     expected = SentencePieceProcessor(model_proto=model).encode(texts)

@@ -45,7 +45,8 @@ def test_features_are_the_distinct_ngrams_within_words():
 
     found = list(map(set, CharNgrams(hash_bits=30).present(pa.array(texts)).to_arrow().to_pylist()))
     expected = list(map(ngrams, texts))
-    assert [len(a & b) for a in found for b in found] == [len(a & b) for a in expected for b in expected]
+    shared = [len(a & b) for a in found for b in found]
+    assert shared == [len(a & b) for a in expected for b in expected]
 
 
 def test_insults_are_found_in_any_case_and_at_the_end_of_a_long_text(spark, model):
@@ -53,7 +54,8 @@ def test_insults_are_found_in_any_case_and_at_the_end_of_a_long_text(spark, mode
     long = prose(draw, 50_000)
     texts = ["GROBNIK!", f"{long} wuxxelpy", "those grobniks", long, prose(draw, 30), "", None]
     scored = score_toxicity(documents(spark, enumerate(texts)), model)
-    assert [flag for _, flag in sorted(listed(scored, "doc_id", "predicted"))] == [1, 1, 1, 0, 0, 0, 0]
+    flags = [flag for _, flag in sorted(listed(scored, "doc_id", "predicted"))]
+    assert flags == [1, 1, 1, 0, 0, 0, 0]
 
 
 def test_held_out_documents_are_classified_well(spark, samples):

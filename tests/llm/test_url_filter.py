@@ -65,7 +65,7 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
         "farm": "<A class=x HREF='//BAD.test'>",
         "outer": "<p>" * 50_000 + "<a href=https://farm.test?x>",
         "good": '<a href="http://news.test/">',
-        "news": '<a href="http://outer.test/">',
+        "news": '<a href="http://bad.test/">',
         "quiet": 'http://bad.test/ <a data-href="http://bad.test/" href="/bad.test">',
     }
     links |= {f"crowd{number}": '<a href="http://bad.test/">' for number in range(5)}

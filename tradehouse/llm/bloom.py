@@ -46,12 +46,12 @@ class BloomFilter:
         """A filter that holds every hash that two or more rows have.
 
         Rows raise the counters of a counting filter, which tasks sum before they shuffle. The
-        counters that reach two are the bits of the result, folded to a size that suits their number.
+        counters that reach two are the bits of the result, folded to suit their number.
         """
         word = _word("hash", _power_of_two(rows.count() * _COUNTER_WORDS_PER_ROW))
         counters = ", ".join(f"{word} * 64 + {bit}" for bit in _bits("hash"))
         raised = rows.select(hashed.alias("hash")).selectExpr(f"explode(array({counters})) AS cell")
-        twice = materialize(raised.groupBy("cell").count().where("count > 1").drop("count"), "cells")
+        twice = materialize(raised.groupBy("cell").count().where("count > 1"), "cells")
         size = _size_for(rows, twice.count())
         words = _merged(
             twice.selectExpr(

@@ -37,7 +37,8 @@ class CharNgrams:
         useful = np.flatnonzero(counts)
         counts, first = counts[useful], of_word.offsets[words.values[useful]]
         features = of_word.values[np.repeat(first, counts) + places_within(counts)]
-        return _distinct_by_row(np.repeat(words.row_of_values()[useful], counts), features, len(texts))
+        owners = np.repeat(words.row_of_values()[useful], counts)
+        return _distinct_by_row(owners, features, len(texts))
 
     def _of_words(self, words: pa.Array, numbering: np.ndarray | None) -> Ragged:
         bare = pc.utf8_trim(pc.utf8_lower(words), string.punctuation).cast(pa.string())
@@ -62,4 +63,5 @@ def _distinct_by_row(rows: np.ndarray, values: np.ndarray, row_count: int) -> Ra
     pairs = rows.astype(np.int64) << 32 | values
     pairs.sort()
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return Ragged(running_total(np.bincount(pairs >> 32, minlength=row_count)), pairs.astype(np.int32))
+    lengths = np.bincount(pairs >> 32, minlength=row_count)
+    return Ragged(running_total(lengths), pairs.astype(np.int32))

@@ -30,7 +30,7 @@ from tradehouse.runtime import discard, materialize
 
 @dataclass(frozen=True)
 class Rule:
-    """Rejects a text whose ``signal``, SQL over the counts of ``text_signals``, exceeds a cutoff."""
+    """Rejects a text whose ``signal``, SQL over its ``text_signals``, exceeds a cutoff."""
 
     name: str
     signal: str

@@ -74,12 +74,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with the piece vocabulary read as a unigram model."""
-    counted = count_tokens(read_table(spark, folder, "documents"), vocabulary_path(PIECE_VOCABULARY))
-    return counted.select("doc_id", "n_tokens")
+    docs = read_table(spark, folder, "documents")
+    return count_tokens(docs, vocabulary_path(PIECE_VOCABULARY)).select("doc_id", "n_tokens")
 
 
 def dropout_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's ids with a tenth of the merges dropped, and whether they decode to its text."""
+    """Every document's ids with a tenth of the merges dropped, and whether they decode to it."""
     model = vocabulary_path(PIECE_VOCABULARY)
     encoded = encode_pieces(read_table(spark, folder, "documents"), model, dropout=recipe.DROPOUT)
     return decode_pieces(encoded, model).select(

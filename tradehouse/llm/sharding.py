@@ -139,7 +139,7 @@ class _Splitters:
 
 
 def _split(weights: DataFrame, limit: float) -> tuple[_Splitters, list[Row]]:
-    """Cut until no range exceeds ``limit`` by more than its largest record, which is indivisible."""
+    """Cut until no range exceeds ``limit`` by more than its largest record."""
     splitters = _Splitters([], weights.schema["position"].dataType)
     for attempt in count():
         placed = weights.withColumn("range", splitters.range_of(F.col("position")))

@@ -36,8 +36,9 @@ class Shingling:
     def sets(self, texts: pa.Array) -> Ragged:
         """The distinct shingles of each text, ascending."""
         distinct, words = split_words(texts)
-        spellings = (pc.utf8_lower(distinct) if self.lower_case else distinct).cast(pa.large_binary())
-        hashed = map(xxhash.xxh3_64_intdigest, spellings.to_numpy(zero_copy_only=False))
+        spellings = pc.utf8_lower(distinct) if self.lower_case else distinct
+        utf8 = spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashed = map(xxhash.xxh3_64_intdigest, utf8)
         hashes = np.fromiter(hashed, np.uint64, len(distinct))[words.values]
 
         padding = np.maximum(self.words - words.lengths, 0)

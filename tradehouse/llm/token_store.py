@@ -78,7 +78,7 @@ class TokenStore:
         A null or empty text is the end id alone. Null ids come first, and rows that share an id
         are all written, in order of their texts' hashes. The columns named in ``metadata`` are kept
         in a struct of that name, so they clash with nothing, and others are not read. An empty
-        table gives an empty store. Without ``files``, Spark sizes the files like shuffle partitions.
+        table gives an empty store. Without ``files``, files are sized like shuffle partitions.
         """
         options = layout.writer_options()
         kept = [F.struct(*map(identifier, metadata)).alias("metadata")] if metadata else []

@@ -96,7 +96,9 @@ def fit_toxicity(
         if len(buckets):
             vectors = materialize(_vectors(examples, training.ngrams, buckets, ratios), "vectors")
             fitted = LogisticRegression(
-                regParam=training.penalty / total, standardization=False, maxIter=training.iterations
+                regParam=training.penalty / total,
+                standardization=False,
+                maxIter=training.iterations,
             ).fit(vectors)
             coefficients, intercept = fitted.coefficients.toArray(), fitted.intercept
             discard(vectors)
@@ -105,7 +107,9 @@ def fit_toxicity(
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, 1 if the score is at least ``threshold``.
 
     The score depends on the whole text and on nothing else, so repeated rows score alike. A null
@@ -162,7 +166,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _class_counts(examples: DataFrame, ngrams: CharNgrams) -> np.ndarray:
-    """Per class and bucket, the texts that have it. Tasks send their tallies in compressed blocks."""
+    """Per class and bucket, the texts that have it. Tasks send tallies in compressed blocks."""
     block_bytes = 2 * ngrams.buckets * 4 // _COUNT_BLOCKS
 
     def packed(counts: np.ndarray) -> bytes:
@@ -199,7 +203,8 @@ def _log_count_ratios(counts: np.ndarray, training: Training) -> tuple[np.ndarra
     """
     totals = counts.sum(axis=1, keepdims=True, dtype=np.int64) + 1
     shares = totals / totals.sum()
-    buckets = np.flatnonzero(counts.sum(axis=0) * -2 * np.log(shares.min()) >= training.min_evidence)
+    fewest_texts = training.min_evidence / (-2 * np.log(shares.min()))
+    buckets = np.flatnonzero(counts.sum(axis=0) >= max(fewest_texts, 1))
     seen, shares = counts[:, buckets].astype(np.float32), shares.astype(np.float32)
     clean, toxic = np.log(seen / shares + 2)
     ratios = (toxic - clean).astype(np.float64)
@@ -214,7 +219,7 @@ def _log_count_ratios(counts: np.ndarray, training: Training) -> tuple[np.ndarra
 def _vectors(
     examples: DataFrame, ngrams: CharNgrams, buckets: np.ndarray, ratios: np.ndarray
 ) -> DataFrame:
-    """``label``, and ``features``: a sparse vector with the ratio of each n-gram that is present."""
+    """``label``, and ``features``: a sparse vector with the ratio of each n-gram present."""
     shared = examples.sparkSession.sparkContext.broadcast((buckets, ratios))
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,7 +74,8 @@ def judge_urls(
         "urls",
     )
     ruled = _with_rules(parsed.drop("linked"), rules)
-    scored = lookup(ruled, _host_scores(parsed, ruled, propagation), "host", keys_from=parsed)
+    scores = _host_scores(parsed, ruled, propagation)
+    scored = lookup(ruled, scores, "host", "page_id, path", keys_from=parsed)
     trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
     distrusted = distrust >= F.greatest(F.lit(propagation.min_distrust), propagation.ratio * trust)
     return scored.select(
@@ -89,7 +90,7 @@ def judge_urls(
 
 
 def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the winning ``rule``, with one lookup for each number of labels that rules' hosts have."""
+    """Add the winning ``rule``, with a lookup for each number of labels in rules' hosts."""
     by_host = materialize(
         rules.where(F.col("verdict").isin(ALLOW, BLOCK) & F.expr("host != '' AND path IS NOT NULL"))
         .select(_lower_ascii(F.col("host")).alias("suffix"), "path", "verdict")
@@ -104,8 +105,9 @@ def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     for (depth,) in by_host.select("depth").distinct().collect():
         suffix = F.substring_index("host", ".", -depth).alias("suffix")
         listed = by_host.where(F.col("depth") == depth).drop("depth")
+        probes = ruled.select("*", suffix)
         ruled = (
-            lookup(ruled.select("*", suffix), listed, "suffix", "path", keys_from=urls.select(suffix))
+            lookup(probes, listed, "suffix", "page_id, path", keys_from=urls.select(suffix))
             .withColumn("rule", F.greatest("rule", F.array_max(fitting)))
             .drop("suffix", "rules")
         )
@@ -115,7 +117,7 @@ def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 def _host_scores(parsed: DataFrame, ruled: DataFrame, propagation: Propagation) -> DataFrame:
     links = parsed.where("host != ''").select("host", F.explode("linked").alias("other"))
     edges = materialize(links.where("host != other").distinct(), "host-links")
-    shares = (F.avg(F.col("rule.verdict").eqNullSafe(v).cast("int")).alias(v) for v in (ALLOW, BLOCK))
+    shares = (F.expr(f"avg(int(rule.verdict <=> '{v}')) AS {v}") for v in (ALLOW, BLOCK))
     seeds = materialize(ruled.where("host != ''").groupBy("host").agg(*shares), "seeds")
 
     def spread(verdict: str, source: str, target: str) -> DataFrame:
