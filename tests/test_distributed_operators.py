@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from contextlib import ExitStack
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,7 +14,13 @@ from tests.builders import bag, table
 from tradehouse.operators.components import connected_components
 from tradehouse.operators.lookup import lookup
 from tradehouse.operators.numbering import number_in_order
-from tradehouse.runtime import concurrently, materialize, session_settings
+from tradehouse.runtime import (
+    concurrently,
+    discard,
+    materialize,
+    session_settings,
+    unsorted_writes,
+)
 
 SKEWED_KEYS = ["hot"] * 400 + [None] * 50 + ["cold", "absent"]
 
@@ -71,6 +80,24 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in name for name in files)
 
 
+def test_only_intermediate_tables_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    tables = [materialize(spark.range(3), "numbers"), spark.read.parquet(str(tmp_path / "given"))]
+    files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in tables]
+    discard(*tables)
+    assert [file.exists() for file in files] == [False, True]
+
+
+def test_overlapping_writes_share_their_setting_until_the_last_ends(spark):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as first:
+        first.enter_context(unsorted_writes(session))
+        with unsorted_writes(session):
+            first.close()
+            assert session.conf.get(setting) != "0"
+    assert session.conf.get(setting) == "0"
+
+
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):

@@ -23,8 +23,8 @@ def build_fact(
     include every member with another key, and all members of a dimension that the fact may miss.
     A null or a miss points to the unknown member.
 
-    The fact's own keys lie above ``after_key`` and are drawn before any shuffle. They are stable
-    under task retries as long as ``cleaned`` is a scan of files, possibly filtered and projected.
+    The fact's own keys lie above ``after_key`` and are drawn before any lookup shuffles rows.
+    They are stable under task retries as long as each partition of ``cleaned`` keeps its order.
     """
     rows = cleaned.selectExpr("*", f"monotonically_increasing_id() + {after_key + 1} AS {fact.key}")
     keys = {role.key: date_key(role.source) for role in fact.date_roles}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehouse.operators.tables import spare_name
+from tradehouse.operators.tables import estimated_bytes, spare_name
 
 # Session setting for the largest table, in stored bytes, that is sent to every executor.
 BROADCAST_LIMIT = "spark.tradehouse.lookup.broadcastBytes"
@@ -61,7 +61,7 @@ def lookup(
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size, which the planner takes from its files, is within the limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:

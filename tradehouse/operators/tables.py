@@ -10,12 +10,30 @@ from pyspark.sql import functions as F
 
 from tradehouse.functions.literals import text
 
+_WORTH_SPREADING = 2**20
+_ROW_GROUP_BYTES = 2**27
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of tables that have the same columns in the same order."""
     return reduce(lambda first, second: first.union(second), tables)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size of the rows, which for a scan it takes from the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
+    """Deal rows to all cores if they may be a single row group, which only one task could read.
+
+    Shuffling so little costs less than cleaning it on one core. Larger inputs stay where they are.
+    """
+    if not _WORTH_SPREADING <= estimated_bytes(rows) <= _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by)
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the table's own columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -25,14 +25,10 @@ from tradehouse.operators.dimensions import (
 )
 from tradehouse.operators.facts import build_fact
 from tradehouse.operators.keys import assign_keys, displaced, fit_keys, rivals
+from tradehouse.operators.lookup import fits_broadcast
+from tradehouse.operators.tables import aliased, spread_if_small
 from tradehouse.plans.staging import DELIVERED_FILES, REJECTED_RECORDS, STAGING_SCHEMAS, stage_raw
-from tradehouse.runtime import (
-    UNSORTED_WRITES,
-    concurrently,
-    discard,
-    materialize,
-    session_settings,
-)
+from tradehouse.runtime import concurrently, discard, materialize, side_by_side, unsorted_writes
 from tradehouse.sources.filesystem import FileSystem
 from tradehouse.sources.warehouse import Table, Warehouse
 
@@ -48,8 +44,9 @@ def load_star(
 ) -> StoredStar:
     """Replace the dimensions and facts by those of ``raw`` rows, provided that all keys hold."""
     draft = warehouse.draft(uuid.uuid4().hex)
-    store_dimensions(draft, members_of_raw(raw))
-    store_facts(draft, {fact: clean(raw[fact.level], fact.level) for fact in facts})
+    by_month = {fact: spread_if_small(raw[fact.level], "file_month") for fact in facts}
+    cleaned = {fact: clean(rows, fact.level) for fact, rows in by_month.items()}
+    store_star(draft, members_of_raw(raw), cleaned)
     publish_star(warehouse, draft)
     return StoredStar(warehouse)
 
@@ -59,8 +56,7 @@ def load_staged_star(warehouse: Warehouse, raw: Mapping[Level, DataFrame]) -> No
     draft = warehouse.draft(uuid.uuid4().hex)
     stage_raw(draft, raw)
     staged = {level: draft.read(level.staging_table) for level in raw}
-    store_dimensions(draft, observed_members(staged))
-    store_facts(draft, {fact: staged[fact.level] for fact in FACTS})
+    store_star(draft, observed_members(staged), {fact: staged[fact.level] for fact in FACTS})
     publish_star(warehouse, draft)
 
 
@@ -79,17 +75,32 @@ def store_dimensions(warehouse: Warehouse, members: DataFrame) -> None:
     warehouse.commit(replace=write_members(warehouse, assign_keys(members)))
 
 
-def store_facts(warehouse: Warehouse, cleaned: Mapping[Fact, DataFrame]) -> None:
-    """Replace facts by rows whose members are stored. Each is committed as soon as it is whole."""
-    exceptions = _displaced_members(stored_members(warehouse))
+def store_star(warehouse: Warehouse, members: DataFrame, cleaned: Mapping[Fact, DataFrame]) -> None:
+    """:func:`store_dimensions` and :func:`store_facts`, side by side once the keys are settled."""
+    keyed = materialize(assign_keys(members), "members")
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.commit(replace=write_members(warehouse, keyed)),
+        lambda: store_facts(warehouse, cleaned, keyed),
+    )
+    discard(keyed)
+
+
+def store_facts(warehouse: Warehouse, cleaned: Mapping[Fact, DataFrame], keyed: DataFrame) -> None:
+    """Replace facts by rows whose members are ``keyed``. Each is committed once it is whole."""
+    exceptions = _displaced_members(keyed)
+    missable = [dimension for fact in cleaned for dimension in fact.missable_dimensions]
+    if missable and not fits_broadcast(keyed):
+        # Apart from the brands, these few members are small enough to be broadcast.
+        few = keyed.where(f"dim_name IN ({text_list(d.name for d in missable)})")
+        keyed = materialize(few.select("dim_name", "sk", "clave").hint("rebalance"), "members")
 
     def store(fact: Fact) -> None:
-        complete = {d: warehouse.read(d.table) for d in fact.missable_dimensions}
+        complete = {d: _keys_of(d, keyed) for d in fact.missable_dimensions}
         rows = build_fact(fact, cleaned[fact], exceptions | complete)
         warehouse.commit(replace={fact.table: _write_fact(warehouse, fact, rows)})
 
-    with session_settings(warehouse.spark, UNSORTED_WRITES):
-        concurrently(warehouse.spark, store, cleaned)
+    concurrently(warehouse.spark, store, cleaned)
 
 
 def write_additions(
@@ -117,8 +128,7 @@ def write_additions(
         rows = build_fact(fact, cleaned[fact], listed, last_key(warehouse, fact))
         return _write_fact(warehouse, fact, rows)
 
-    with session_settings(warehouse.spark, UNSORTED_WRITES):
-        written = dict(zip(cleaned, concurrently(warehouse.spark, write, cleaned)))
+    written = dict(zip(cleaned, concurrently(warehouse.spark, write, cleaned)))
     if whole := complete(*cleaned):
         in_part = involved.where(f"dim_name NOT IN ({text_list(d.name for d in whole)})")
         involved = in_part.union(member_keys(whole))
@@ -130,12 +140,13 @@ def write_additions(
 def write_members(warehouse: Warehouse, keyed: DataFrame) -> dict[str, Table]:
     """Write stacked members in one pass, as a table for each dimension that has any."""
     columns = {dimension: dimension_columns(dimension) for dimension in DIMENSIONS}
+    values = {
+        name: f"IF(dim_name = {text(dimension.name)}, {value}, NULL)"
+        for dimension, own in columns.items()
+        for name, value in own.items()
+    }
     wide = keyed.selectExpr(
-        *(
-            f"IF(dim_name = {text(dimension.name)}, {value}, NULL) AS {name}"
-            for dimension, own in columns.items()
-            for name, value in own.items()
-        ),
+        *aliased(values),
         f"array_position(array({text_list(d.name for d in DIMENSIONS)}), dim_name) - 1 AS place",
     )
     types, parts = dict(wide.dtypes), warehouse.write_parts("dimensions", wide, "place")
@@ -205,7 +216,8 @@ def _write_fact(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> Table:
     if waiting in files.names_in(folder):
         late = warehouse.spark.read.schema(table.schema).parquet(f"{folder}/{waiting}")
         dated = late.withColumn(FILING_MONTH, F.expr(month_of_key(fact.role("oficializacion").key)))
-        dated.hint("rebalance", FILING_MONTH).write.parquet(folder, "append", FILING_MONTH)
+        with unsorted_writes(warehouse.spark):
+            dated.hint("rebalance", FILING_MONTH).write.parquet(folder, "append", FILING_MONTH)
         files.remove(f"{folder}/{waiting}")
     return table
 
@@ -216,7 +228,11 @@ def _displaced_members(members: DataFrame) -> dict[Dimension, DataFrame]:
     names = exceptions.selectExpr("collect_set(dim_name)").first()[0]
 
     def of(dimension: Dimension) -> tuple[Dimension, DataFrame]:
-        own = exceptions.where(f"dim_name = {text(dimension.name)}").select("sk", "clave")
-        return dimension, materialize(own.toDF(dimension.key, dimension.business_key), "displaced")
+        return dimension, materialize(_keys_of(dimension, exceptions), "displaced")
 
     return dict(concurrently(members.sparkSession, of, (d for d in DIMENSIONS if d.name in names)))
+
+
+def _keys_of(dimension: Dimension, members: DataFrame) -> DataFrame:
+    own = members.where(f"dim_name = {text(dimension.name)}")
+    return own.selectExpr(f"sk AS {dimension.key}", f"clave AS {dimension.business_key}")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -19,10 +20,12 @@ from tradehouse.sources.filesystem import FileSystem
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Lets a task write to this many partitions at once, where it would otherwise sort its rows first.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
-
 _CONCURRENT_ACTIONS = 12
+_OPEN_FILES_PER_TASK = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+# Per session, the writes that are under way and what restores its settings after the last.
+_writes: dict[SparkSession, tuple[int, ExitStack]] = {}
+_writes_lock = threading.Lock()
 
 # The folder behind each table that ``materialize`` has returned in this process.
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -108,3 +111,26 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write to several partitions at once, where they would otherwise sort their rows.
+
+    A write needs the same setting when it is planned and when it runs. Threads that write side by
+    side therefore share it, and the last to finish takes it back.
+    """
+    with _writes_lock:
+        running, restore = _writes.get(spark, (0, ExitStack()))
+        if not running:
+            restore.enter_context(session_settings(spark, _OPEN_FILES_PER_TASK))
+        _writes[spark] = running + 1, restore
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            running, restore = _writes.pop(spark)
+            if running > 1:
+                _writes[spark] = running - 1, restore
+            else:
+                restore.close()

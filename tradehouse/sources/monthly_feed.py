@@ -21,7 +21,7 @@ from tradehouse.functions.parsing import stripped
 from tradehouse.model.feed import DEFAULT_YEAR, LEVELS, MONTHS, Level, month_numbers
 from tradehouse.operators.lookup import lookup
 from tradehouse.operators.numbering import number_in_order
-from tradehouse.operators.tables import aliased, union_all
+from tradehouse.operators.tables import aliased, spread_if_small, union_all
 from tradehouse.runtime import materialize
 
 log = logging.getLogger(__name__)
@@ -177,8 +177,9 @@ class MonthlyFeed:
             for number, name in enumerate(level.columns)
         }
         values["record"] = f"IF(size(fields) > header_fields, {_RECORD}, NULL)"
+        spread = replace(self, records=spread_if_small(self.records, "file_path"))
         return (
-            self._with_file_details([level], f"CAST({places} AS array<int>) AS places")
+            spread._with_file_details([level], f"CAST({places} AS array<int>) AS places")
             .where(_IS_DATA)
             .selectExpr("*", f"{evaluated_once(csv_records.fields(_RECORD))} AS fields")
             .selectExpr(

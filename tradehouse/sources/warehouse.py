@@ -18,6 +18,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tradehouse.operators.tables import no_rows
+from tradehouse.runtime import unsorted_writes
 from tradehouse.sources.filesystem import FileSystem
 
 _PUBLISHED = "published"
@@ -96,14 +97,16 @@ class Warehouse:
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
         """Write rows to a new folder. They join table ``name`` only through :meth:`commit`."""
         folder = _new_folder(name)
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
+        with unsorted_writes(rows.sparkSession):
+            rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         return Table(schema_of(rows), (folder,), partitioned=partition_by is not None)
 
     def write_parts(self, name: str, rows: DataFrame, by: str) -> dict[int, Table]:
         """Write rows in one pass, as one part per value of ``by``, SQL for a non-null integer."""
         folder = _new_folder(name)
         path = f"{self.root}/{folder}"
-        rows.selectExpr("*", f"{by} AS part").write.parquet(path, partitionBy="part")
+        with unsorted_writes(rows.sparkSession):
+            rows.selectExpr("*", f"{by} AS part").write.parquet(path, partitionBy="part")
         return {
             int(part.removeprefix("part=")): Table(schema_of(rows), (f"{folder}/{part}",))
             for part in self._files.names_in(path)
