@@ -68,9 +68,9 @@ class JaccardJoin:
             self._sets, similarity.threshold, similarity.target_recall
         )
         members = materialize(leaves, "members")
-        self._crowds = Crowds.find(
-            members, similarity.block_sets, self._texts_of, similarity.shingling
-        )
+        # Counting a crowd's shingles costs more than comparing a few blocks with each other.
+        crowded = 2 * similarity.block_sets
+        self._crowds = Crowds.find(members, crowded, self._texts_of, similarity.shingling)
         dispersed = self._crowds.dispersed(similarity.threshold) if self._crowds else members
         visits = meetings(dispersed)
         self._visits = self._described(visits)
