@@ -10,6 +10,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -49,10 +50,11 @@ def test_ids_equal_the_librarys_on_awkward_text(vocabulary, by_word):
 
 
 def test_the_memo_of_words_stays_bounded():
-    memo = WordMemo(lambda words: map(len, words), entries=10)
-    words = [*map(str, range(100)), "long" * 100]
-    assert memo.of_each(pa.array(words)) == list(map(len, words))
-    assert len(memo) <= 10 and "0" in memo and words[-1] not in memo
+    memo, draw = WordMemo(pc.utf8_length, max_bytes=1000), random.Random(6)
+    for _ in range(20):
+        words = ["first", *map(str, draw.sample(range(300), 30)), "long" * draw.choice([1, 500])]
+        assert memo.of_each(pa.array(words)).to_pylist() == list(map(len, words))
+    assert memo.known.nbytes <= 1000 and memo.known["word"][0].as_py() == "first"
 
 
 def test_documents_read_back_in_order_of_id(store, library_ids, either_lookup):

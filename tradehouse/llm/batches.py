@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from typing import Any, Generic, NamedTuple, TypeVar
 
 import numpy as np
@@ -30,28 +30,38 @@ class PerWorker(Generic[Value]):
         return slot["built"]
 
 
-class WordMemo(dict):
-    """Remembers what ``compute`` gives for lists of words, in a fixed number of short entries.
+class WordMemo:
+    """Remembers what ``compute`` gives for arrays of words, in an Arrow table of bounded size.
 
     When it is full the newest quarter goes: frequent words are met early, so they stay.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], entries: int = 690_000) -> None:
-        self._compute, self._entries = compute, entries
-
-    def of_each(self, distinct: pa.Array) -> list:
-        words = distinct.to_numpy(zero_copy_only=False)
-        values = list(map(self.get, words))
-        missing = [place for place, value in enumerate(values) if value is None]
-        new = words[missing].tolist()
-        for place, word, value in zip(missing, new, self._compute(new)):
-            values[place] = value
-            if len(self) >= self._entries:
-                for _ in range(self._entries // 4):
-                    self.popitem()
-            if len(word) <= 40:
-                self[word] = value
-        return values
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 2**25) -> None:
+        self._compute, self._max_bytes = compute, max_bytes
+        self.known = self._learn(pa.array([], pa.string()))
+
+    def of_each(self, distinct: pa.Array) -> pa.Array:
+        distinct = distinct.cast(pa.string())
+        places = pc.index_in(self.known["word"], distinct)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), found)
+        new = self._learn(distinct.take(missing))
+        recalled = self.known["value"].filter(places.is_valid())
+        order = np.empty(len(distinct), np.int64)
+        order[np.append(found, missing)] = np.arange(len(distinct))
+        self._remember(new)
+        return pa.concat_arrays(recalled.chunks + new["value"].chunks).take(order)
+
+    def _learn(self, words: pa.Array) -> pa.Table:
+        return pa.table({"word": words, "value": self._compute(words)})
+
+    def _remember(self, new: pa.Table) -> None:
+        parts = [*self.known.to_batches(), *new.to_batches()]
+        if len(parts) > 1 and parts[-2].nbytes < self._max_bytes // 16:
+            parts[-2:] = [pa.concat_batches(parts[-2:])]
+        self.known = pa.Table.from_batches(parts, new.schema)
+        while self.known.nbytes > self._max_bytes:
+            self.known = self.known[: len(self.known) * 3 // 4]
 
 
 class Ragged(NamedTuple):
@@ -111,11 +121,16 @@ def bytes_of(values: pa.Array) -> Ragged:
     return Ragged(bounds - bounds[0], np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]])
 
 
+def binaries_of(rows: Ragged) -> pa.Array:
+    """Each row as one binary value, without a copy of the numbers."""
+    offsets = rows.offsets.astype(np.int64) * rows.values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def strings_of(utf8: Ragged) -> pa.Array:
     """The inverse of :func:`bytes_of`. The bytes are not checked."""
-    offsets = np.ascontiguousarray(utf8.offsets, np.int64)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(utf8.values)]
-    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
+    return binaries_of(utf8).view(pa.large_string())
 
 
 def code_points(texts: pa.Array) -> Ragged:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradehouse.llm.batches import Ragged, places_within, running_total
+from tradehouse.llm.batches import Ragged, binaries_of, places_within, running_total
 from tradehouse.llm.bin_packing import best_fit_decreasing, fewest_bins
 from tradehouse.llm.documents import valid_text
 from tradehouse.llm.tokenizing import shared_encoder
@@ -86,7 +86,10 @@ def pack(
     )
     stored = materialize(numbered, "pieces")
     alone = stored.selectExpr(
-        f"{serial} AS serial", "bigint(length) AS length", f"{serial} AS sequence_id", "0L AS offset"
+        f"{serial} AS serial",
+        "bigint(length) AS length",
+        f"{serial} AS sequence_id",
+        "0L AS offset",
     )
     lengths, counts = _histogram(alone, capacity)
     sequences, waiting = int(counts.sum()), int(counts[lengths < capacity].sum())
@@ -120,7 +123,7 @@ def pack(
 
 
 def assemble_sequences(placements: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``, its ``token_ids`` and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     return (
         placements.groupBy("sequence_id")
@@ -139,16 +142,14 @@ def _pieces(doc_ids: pa.Array, ids: Ragged, capacity: int) -> pa.RecordBatch:
     document = np.repeat(np.arange(len(doc_ids)), per_document)
     piece = places_within(per_document)
     bounds = np.append(ids.offsets[document] + piece * capacity, len(ids.values))
-    buffers = [(4 * bounds).astype(np.int32), ids.values.astype("<i4", copy=False)]
+    packed = binaries_of(Ragged(bounds, ids.values.astype("<i4", copy=False)))
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),
             "piece": piece.astype(np.int32),
             "start": piece * capacity,
             "length": np.diff(bounds),
-            "token_ids": pa.Array.from_buffers(
-                pa.binary(), len(piece), [None, *map(pa.py_buffer, buffers)]
-            ),
+            "token_ids": packed.cast(pa.binary()),
         }
     )
 

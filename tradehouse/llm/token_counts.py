@@ -3,10 +3,12 @@
 An Aho-Corasick automaton lists every vocabulary match in one sweep, and a Viterbi pass carries
 only the best score and its number of pieces to each position: no lattice, no back pointers, no ids.
 
-The rules are those of unigram tokenizers. Scores are summed in double precision. Of equal scores
-the path found first stays, which is the one with the longest last piece. A character that is no
-piece scores ten below the lowest piece, and counts as its UTF-8 bytes if the model has byte pieces;
-otherwise a run of such characters counts once. The names of control tokens are ordinary text.
+The rules are those of the ``Unigram`` model of the ``tokenizers`` library. Scores are summed in
+double precision. Of equal scores the path found first stays, which is the one with the longest last
+piece. A character that is no piece scores ten below the lowest piece, and counts as its UTF-8 bytes
+if the model has byte pieces; otherwise a run of such characters counts once. The names of control
+tokens are ordinary text. SentencePiece follows the same rules in single precision, and so differs
+where that cannot tell two scores apart.
 """
 
 from __future__ import annotations
@@ -77,7 +79,7 @@ class UnigramCounter:
         self._by_word = " " in self._alphabet and not any(
             " " in piece.lstrip(" ") for piece in vocabulary.pieces
         )
-        self._words = WordMemo(lambda words: map(self._viterbi, words))
+        self._words = WordMemo(self._count_new)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         normalized = map(self._vocabulary.normalize, texts.to_pylist())
@@ -89,9 +91,11 @@ class UnigramCounter:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = strings_of(Ragged(cuts, utf8)).dictionary_encode()
-        counts = np.array(self._words.of_each(words.dictionary), np.int64)
-        before_word = running_total(counts[words.indices.to_numpy()])
-        return np.diff(before_word[np.searchsorted(cuts, offsets)])
+        counts = self._words.of_each(words.dictionary).take(words.indices)
+        return np.diff(running_total(counts.to_numpy())[np.searchsorted(cuts, offsets)])
+
+    def _count_new(self, words: pa.Array) -> pa.Array:
+        return pa.array(map(self._viterbi, words.to_numpy(zero_copy_only=False)), pa.int32())
 
     def _viterbi(self, word: str) -> int:
         """Matches come in order of their last character, and the longest of those first."""

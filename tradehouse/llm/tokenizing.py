@@ -20,6 +20,7 @@ from tradehouse.llm.batches import (
     PerWorker,
     Ragged,
     WordMemo,
+    binaries_of,
     bytes_of,
     running_total,
     split_words,
@@ -49,6 +50,7 @@ class TextEncoder:
         suffix, ids = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
         self._ends_word = np.zeros(max(ids.values()) + 1, bool)
         self._ends_word[[ids[token] for token in ids if suffix and token.endswith(suffix)]] = True
+        self._id_type = np.min_scalar_type(len(self._ends_word) - 1)
         self._words = WordMemo(self._encode_new)
         self.by_word = bool(suffix) and self._agrees_word_by_word()
 
@@ -60,32 +62,37 @@ class TextEncoder:
             yield rows, Ragged(offsets + np.arange(len(offsets)), ended)
 
     def _from_texts(self, texts: pa.Array) -> Ragged:
-        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        listed = texts.to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(listed, add_special_tokens=False)
         ids = chain.from_iterable(encoding.ids for encoding in encodings)
         return Ragged(running_total(list(map(len, encodings))), np.fromiter(ids, np.int32))
 
     def _from_words(self, texts: pa.Array) -> Ragged:
         distinct, words = split_words(texts)
         halves = _letters_and_punctuation(distinct).dictionary_encode()
-        known = pa.array(self._words.of_each(halves.dictionary), pa.large_binary())
-        of_halves = bytes_of(known.take(halves.indices))
-        of_words = strings_of(Ragged(of_halves.offsets[::2], of_halves.values))
-        ids = bytes_of(of_words.view(pa.large_binary()).take(words.values))
-        return Ragged(ids.offsets[words.offsets] // 4, ids.values.view(np.int32))
+        of_halves = bytes_of(self._words.of_each(halves.dictionary).take(halves.indices))
+        of_words = binaries_of(Ragged(of_halves.offsets[::2], of_halves.values))
+        offsets, packed = bytes_of(of_words.take(words.values))
+        ids = packed.view(self._id_type)
+        return Ragged(offsets[words.offsets] // ids.itemsize, ids.astype(np.int32))
 
-    def _encode_new(self, words: list[str]) -> Iterator[bytes]:
+    def _encode_new(self, words: pa.Array) -> pa.Array:
         """Runs of letters go to the library many at a time, and are parted again at word ends."""
-        letters = [word for word in words if word.isalpha()]
-        starts = range(0, len(letters), _WORDS_PER_CALL)
-        lines = [" ".join(letters[start : start + _WORDS_PER_CALL]) for start in starts]
-        ids = self._from_texts(pa.array(lines)).values
+        is_letters = pc.utf8_is_alpha(words)
+        letters = words.filter(is_letters)
+        bounds = np.append(np.arange(0, len(letters), _WORDS_PER_CALL), len(letters))
+        lines = pc.binary_join(pa.ListArray.from_arrays(bounds, letters), " ")
+        ids = self._from_texts(lines).values
         ends = np.flatnonzero(self._ends_word[ids]) + 1
-        encoded = {}
-        if len(ends) == len(letters):
-            encoded.update(zip(letters, _packed_rows(Ragged(np.append(0, ends), ids))))
-        others = [word for word in words if word not in encoded]
-        encoded.update(zip(others, _packed_rows(self._from_texts(pa.array(others)))))
-        return map(encoded.get, words)
+        if len(ends) != len(letters):
+            return self._packed(self._from_texts(words))
+        of_letters = self._packed(Ragged(np.append(0, ends), ids))
+        of_others = self._packed(self._from_texts(words.filter(pc.invert(is_letters))))
+        places = pc.sort_indices(is_letters).cast(pa.int64())
+        return pa.concat_arrays([of_others, of_letters]).take(pc.inverse_permutation(places))
+
+    def _packed(self, ids: Ragged) -> pa.Array:
+        return binaries_of(Ragged(ids.offsets, ids.values.astype(self._id_type))).cast(pa.binary())
 
     def _agrees_word_by_word(self) -> bool:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -124,8 +131,3 @@ def _letters_and_punctuation(words: pa.Array) -> pa.Array:
     cuts = np.repeat(offsets, 2)[1:]
     cuts[1::2] -= pc.if_else(is_plain, pc.binary_length(tails), 0).to_numpy()
     return strings_of(Ragged(cuts, utf8))
-
-
-def _packed_rows(ids: Ragged) -> list[bytes]:
-    packed, bounds = ids.values.tobytes(), (4 * ids.offsets).tolist()
-    return [packed[start:stop] for start, stop in zip(bounds, bounds[1:])]
