@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +117,13 @@ def test_the_level_is_shared_among_strata_and_copies_are_no_evidence(spark, over
     assert all(row.good_rejected <= row.allowed == row.expected for row in cutoffs.values())
 
 
+def test_a_rule_that_adds_nothing_to_an_earlier_one_rejects_nothing(spark, overlapping):
+    docs, truth, _ = overlapping
+    twice = QualityPolicy(rules=[*POLICY.rules, replace(POLICY.rules[0], name="again")])
+    cutoffs = certified_cutoffs(docs, labels(spark, "quality", truth), twice)
+    assert bag(cutoffs, "rule") == {("symbols",): 2}
+
+
 def test_odd_rows_are_judged_and_filtered(spark, odd):
     known = labels(spark, "quality", [(7, 1), (7, 0), (None, 0), (8, None)])
     assert bag(judge_quality(odd, known), "doc_id", *COUNTS, "kept") == Counter(

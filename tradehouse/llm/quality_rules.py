@@ -10,7 +10,8 @@ Test" (Angelopoulos et al., 2021).
 With the stated confidence, then, the rules together reject in every stratum at most the sum of
 their risks of the good documents that pass the base rule, provided that the labelled ones are a
 random draw of those. That holds for any choice among certified cutoffs, so the allowance is not
-used up for its own sake: the cutoff with the fewest labelled mistakes is taken.
+used up for its own sake: the cutoff with the fewest labelled mistakes is taken, and a rule gets no
+credit for bad documents that an earlier rule already rejects.
 """
 
 from __future__ import annotations
@@ -143,29 +144,37 @@ def _measure(docs: DataFrame, policy: QualityPolicy) -> DataFrame:
 
 def _verdicts(docs: DataFrame, labels: DataFrame, policy: QualityPolicy) -> DataFrame:
     measured = _measure(docs, policy)
-    by_stratum = (
-        _calibrate(measured, labels, policy)
-        .groupBy("stratum")
-        .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    )
-    passed_base = ~F.col("base_failed")
+    judged = _with_failed_rules(measured, _calibrate(measured, labels, policy), policy.rules)
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+
+
+def _with_failed_rules(measured: DataFrame, chosen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    cutoffs = F.map_from_entries(F.collect_list(F.struct("rule", "cutoff")))
+    by_stratum = materialize(chosen.groupBy("stratum").agg(cutoffs.alias("cutoffs")), "cutoffs")
     failures = [
-        F.when(passed_base & (F.expr(rule.signal) > F.col("cutoffs")[number]), rule.name)
-        for number, rule in enumerate(policy.rules)
+        F.when(~F.col("base_failed") & (F.expr(rule.signal) > F.col("cutoffs")[number]), rule.name)
+        for number, rule in enumerate(rules)
     ]
-    return (
-        lookup(measured, materialize(by_stratum, "cutoffs"), "stratum")
-        .withColumn("failed_rules", F.array_compact(F.array(*failures)))
-        .withColumn("kept", passed_base & (F.size("failed_rules") == 0))
-        .drop("cutoffs")
-    )
+    judged = lookup(measured, by_stratum, "stratum")
+    return judged.withColumn("failed_rules", F.array_compact(F.array(*failures))).drop("cutoffs")
 
 
 def _calibrate(measured: DataFrame, labels: DataFrame, policy: QualityPolicy) -> DataFrame:
+    """Choose each rule's cutoffs on its own, then again with credit only for what it adds."""
     if not policy.rules or not 0.5 < policy.confidence < 1:
         raise ValueError("a policy needs a rule and a confidence between 0.5 and 1")
-    histogram = materialize(_histogram(_holdout(measured, labels), policy.rules), "histogram")
-    families = max(histogram.select("stratum").distinct().count(), 1) * len(policy.rules)
+    holdout = materialize(_holdout(measured, labels), "holdout")
+    families = max(holdout.select("stratum").distinct().count(), 1) * len(policy.rules)
+    alone = _choose(holdout.withColumn("caught_by", F.lit(None).cast("int")), policy, families)
+    names = F.lit([rule.name for rule in policy.rules])
+    first_failed = F.array_position(names, F.get("failed_rules", 0)) - 1
+    judged = _with_failed_rules(holdout, alone, policy.rules)
+    chosen = _choose(judged.withColumn("caught_by", first_failed), policy, families)
+    discard(holdout, alone)
+    return chosen
+
+
+def _choose(holdout: DataFrame, policy: QualityPolicy, families: int) -> DataFrame:
     risk = F.get(F.lit([rule.risk for rule in policy.rules]), "rule")
     allowed = allowed_failures(F.col("n_good"), risk, (1 - policy.confidence) / families)
 
@@ -174,7 +183,8 @@ def _calibrate(measured: DataFrame, labels: DataFrame, policy: QualityPolicy) ->
         return F.aggregate(above, F.lit(0).cast("long"), lambda total, cell: total + cell[kind])
 
     candidates = (
-        histogram.groupBy("stratum", "rule")
+        _histogram(holdout, policy.rules)
+        .groupBy("stratum", "rule")
         .agg(
             F.sum("good").alias("n_good"),
             F.collect_list(F.struct("exceeded", "good", "bad")).alias("cells"),
@@ -188,9 +198,7 @@ def _calibrate(measured: DataFrame, labels: DataFrame, policy: QualityPolicy) ->
         F.expr("good_rejected - bad_rejected"), F.desc("cutoff")
     )
     best = useful.withColumn("rank", F.row_number().over(fewest_mistakes)).where("rank = 1")
-    chosen = materialize(best.drop("rank", "cells", "step"), "certified")
-    discard(histogram)
-    return chosen
+    return materialize(best.drop("rank", "cells", "step"), "certified")
 
 
 def _holdout(measured: DataFrame, labels: DataFrame) -> DataFrame:
@@ -209,10 +217,11 @@ def _histogram(holdout: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Good and bad texts by the number of cutoffs that they exceed: a grid's worth of rows."""
     signals = F.array(*(F.expr(rule.signal).cast("double") for rule in rules))
     exceeded = F.filter(F.get(_grids(rules), "rule"), lambda cutoff: F.col("signal") > cutoff)
+    is_left_to_catch = F.expr("good = 0 AND nvl(caught_by, rule) >= rule")
     return (
-        holdout.select("stratum", "good", F.posexplode(signals).alias("rule", "signal"))
+        holdout.select("*", F.posexplode(signals).alias("rule", "signal"))
         .groupBy("stratum", "rule", F.size(exceeded).alias("exceeded"))
-        .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
+        .agg(F.sum("good").alias("good"), F.count_if(is_left_to_catch).alias("bad"))
     )
 
 
