@@ -57,8 +57,17 @@ def test_odd_rows_all_get_a_slot_and_can_be_written(spark, odd, tmp_path):
     assert bag(written, "doc_id", "text", "range") == Counter((*row, "range") for row in odd_rows())
 
 
-def test_one_repeated_row_cannot_be_divided(spark):
-    assert len(by_shard(shard_documents(documents(spark, [(1, "x")] * 50), 3))) == 1
+def test_one_repeated_row_fills_all_shards_evenly(spark):
+    shards = by_shard(shard_documents(documents(spark, [(1, "x")] * 50), 3))
+    assert sorted(map(len, shards.values())) == [16, 17, 17]
+
+
+def test_a_third_of_the_rows_may_lack_both_id_and_text(spark, either_lookup):
+    rows = [(None, None) if number % 3 == 0 else (number, "x") for number in range(6000)]
+    shards = by_shard(shard_documents(documents(spark, rows), 8), "doc_id", "text")
+    assert Counter(row for held in shards.values() for row in held) == Counter(rows)
+    sizes = [sum(len(text or "") + 1 for _, text in held) for held in shards.values()]
+    assert sizes == pytest.approx([sum(sizes) / 8] * 8, rel=0.02)
 
 
 def test_an_empty_table_has_empty_shards(nothing):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType
 
 from tradehouse.llm.documents import whole_text
+from tradehouse.operators.lookup import lookup
 from tradehouse.operators.tables import spare_name
 from tradehouse.runtime import discard, materialize
 
@@ -67,7 +68,7 @@ def assign_shards(
     Records are in order of ``key`` and then ``tiebreak``: numbers or strings, nulls first. A shard
     ends within half of ``tolerance``, a share of the mean shard size, of where it ideally would,
     give or take one record. Records with one key share a shard unless that rule forbids it, so a
-    very frequent key is spread over several. Repeated rows take consecutive slots of one shard.
+    very frequent key is spread over several. Repeated rows follow each other, by the same rule.
 
     A record is never cut, however large, and shards may stay empty when there are few records.
     A null or smaller ``size`` counts as 1. An empty table stays empty, and columns named ``shard``
@@ -76,15 +77,20 @@ def assign_shards(
     """
     if shards < 1 or not 0 < tolerance < 1:
         raise ValueError("shards must be positive and tolerance between 0 and 1")
-    position = F.struct(key.alias("key"), tiebreak.alias("tiebreak"))
-    weights = materialize(
-        records.groupBy(position.alias("position")).agg(
-            F.sum(F.greatest(size.cast("long"), F.lit(1))).alias("size"), F.count("*").alias("rows")
-        ),
-        "weights",
-    )
-    slack = (weights.agg(F.sum("size")).first()[0] or 0) / shards * tolerance
-    splitters, ranges = _split(weights, min(slack / _RANGES_PER_TOLERANCE, max_range_size))
+    number, order = spare_name(records, "range"), spare_name(records, "position")
+    copy = F.lit(0).cast("long")
+    position = F.struct(key.alias("key"), tiebreak.alias("tiebreak"), copy.alias("copy"))
+    positioned = records.withColumn(order, position)
+    weights = _weigh(positioned, order, size)
+    repeated_size = F.when(F.col("rows") > 1, F.col("size"))
+    total, most_repeated = weights.agg(F.sum("size"), F.max(repeated_size)).first()
+    slack = (total or 0) / shards * tolerance
+    limit = min(slack / _RANGES_PER_TOLERANCE, max_range_size)
+    if (most_repeated or 0) > limit:
+        positioned = _number_copies(positioned, order, weights.where(repeated_size > limit))
+        weights, superseded = _weigh(positioned, order, size), weights
+        discard(superseded)
+    splitters, ranges = _split(weights, limit)
     discard(weights)
 
     ends = _shard_ends(ranges, shards, slack / 2)
@@ -95,17 +101,36 @@ def assign_shards(
         shard_of[part.range], first_slot[part.range] = shard, filled[shard]
         filled[shard] += part.rows
 
-    number, order = spare_name(records, "range"), spare_name(records, "position")
     rank = F.row_number().over(Window.partitionBy(number).orderBy(order))
     return (
-        records.withColumn(order, position)
-        .withColumn(number, splitters.range_of(F.col(order)))
+        positioned.withColumn(number, splitters.range_of(F.col(order)))
         .withColumn("shard", F.get(_constants(shard_of, LongType()), number).cast("int"))
         .withColumn("slot", F.get(_constants(first_slot, LongType()), number) + rank - 1)
         .drop(number, order)
     )
 
 
+def _weigh(positioned: DataFrame, order: str, size: Column) -> DataFrame:
+    """The stored ``size`` and number of ``rows`` at each ``position``."""
+    weights = positioned.groupBy(F.col(order).alias("position")).agg(
+        F.sum(F.greatest(size.cast("long"), F.lit(1))).alias("size"), F.count("*").alias("rows")
+    )
+    return materialize(weights, "weights")
+
+
+def _number_copies(positioned: DataFrame, order: str, overfull: DataFrame) -> DataFrame:
+    """Give the records at the ``overfull`` positions one each, so that splitters can part them.
+
+    Nothing in such records tells them apart, so they alone are stored with their numbers. A retried
+    task then finds each where it was weighed.
+    """
+    listed = materialize(overfull.select(F.col("position").alias(order)), "overfull")
+    copy = F.col(order).withField("copy", F.monotonically_increasing_id())
+    copies = lookup(positioned, listed, order, how="left_semi").withColumn(order, copy)
+    others = lookup(positioned, listed, order, how="left_anti")
+    return others.union(materialize(copies, "copies"))
+
+
 @dataclass(frozen=True)
 class _Splitters:
     """Ascending positions, as JSON. Each is the lowest position of the range after it."""
