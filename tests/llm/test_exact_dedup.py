@@ -58,6 +58,16 @@ def test_the_filter_suspects_every_repeat_and_few_others(spark):
     assert cleared.count() == 19_000 - others
 
 
+def test_the_first_pass_sends_one_word_per_hash_and_the_second_nothing(spark, work_done):
+    values = spark.range(0, 30_000, 1, 4).selectExpr("IF(id % 3 = 0, 0, id) AS value")
+    hashed = F.xxhash64("value")
+    with work_done() as building:
+        repeats = BloomFilter.of_repeats(values, hashed)
+    with work_done() as probing:
+        repeats.split(values, hashed)[1].write.format("noop").mode("append").save()
+    assert building["shuffled"] < 20_200 and probing["shuffled"] == 0
+
+
 def test_odd_rows_are_marked(odd):
     assert bag(mark_copies(odd)) == marks_of(odd_rows())
 

@@ -21,8 +21,8 @@ MAX_WORDS = "spark.tradehouse.bloom.maxWords"
 _DEFAULT_MAX_WORDS = 2**21
 _PROBES = 3
 _SET_BITS_PER_WORD = 8
-# Counters that stay at zero are never stored, so there can be many and few collide.
-_COUNTER_WORDS_PER_ROW = 4
+# Words that stay zero are never stored, so there can be many and few rows share one by chance.
+_SPARSE_WORDS_PER_ROW = 64
 
 
 @dataclass(frozen=True)
@@ -36,28 +36,23 @@ class BloomFilter:
     def of(cls, rows: DataFrame, hashed: Column) -> BloomFilter:
         """A filter that holds the hash of every row."""
         size = _size_for(rows, rows.count() * _PROBES)
-        masks = rows.select(hashed.alias("hash")).selectExpr(
-            f"{_word('hash', size)} AS word", f"{_mask('hash')} AS bits"
-        )
-        return cls(_merged(masks), size)
+        return cls(_merged(_masks(rows, hashed, size)), size)
 
     @classmethod
     def of_repeats(cls, rows: DataFrame, hashed: Column) -> BloomFilter:
         """A filter that holds every hash that two or more rows have.
 
-        Rows raise the counters of a counting filter, which tasks sum before they shuffle. The
-        counters that reach two are the bits of the result, folded to suit their number.
+        Each task builds a sparse filter of all its rows, and these are merged word by word. Where
+        more bits were set than a word has in the end, one was set twice. Those words make up the
+        result, folded to suit their number. A task sends at most one word per distinct hash.
         """
-        word = _word("hash", _power_of_two(rows.count() * _COUNTER_WORDS_PER_ROW))
-        counters = ", ".join(f"{word} * 64 + {bit}" for bit in _bits("hash"))
-        raised = rows.select(hashed.alias("hash")).selectExpr(f"explode(array({counters})) AS cell")
-        twice = materialize(raised.groupBy("cell").count().where("count > 1"), "cells")
-        size = _size_for(rows, twice.count())
-        words = _merged(
-            twice.selectExpr(
-                f"shiftright(cell, 6) & {size - 1} AS word", "shiftleft(1L, int(cell & 63)) AS bits"
-            )
+        masks = _masks(rows, hashed, _power_of_two(rows.count() * _SPARSE_WORDS_PER_ROW))
+        seen = masks.groupBy("word").agg(
+            F.bit_or("bits").alias("bits"), F.sum(F.bit_count("bits")).alias("times_set")
         )
+        twice = materialize(seen.where("times_set > bit_count(bits)"), "set-twice")
+        size = _size_for(rows, twice.count() * _PROBES)
+        words = _merged(twice.selectExpr(f"word & {size - 1} AS word", "bits"))
         discard(twice)
         return cls(words, size)
 
@@ -76,12 +71,16 @@ class BloomFilter:
         )
 
 
-def _bits(value: str) -> list[str]:
-    return [f"int(shiftright({value}, {6 * probe}) & 63)" for probe in range(_PROBES)]
+def _masks(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
+    """Each row's ``word`` and ``bits`` in a filter of ``size`` words."""
+    return rows.select(hashed.alias("hash")).selectExpr(
+        f"{_word('hash', size)} AS word", f"{_mask('hash')} AS bits"
+    )
 
 
 def _mask(value: str) -> str:
-    return " | ".join(f"shiftleft(1L, {bit})" for bit in _bits(value))
+    bits = (f"int(shiftright({value}, {6 * probe}) & 63)" for probe in range(_PROBES))
+    return " | ".join(f"shiftleft(1L, {bit})" for bit in bits)
 
 
 def _word(value: str, size: int) -> str:
