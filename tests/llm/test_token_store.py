@@ -109,3 +109,13 @@ def test_an_empty_table_gives_an_empty_store(spark, nothing, word_vocabulary, tm
     store = TokenStore(spark, str(tmp_path))
     store.write(nothing, word_vocabulary, end_id=1)
     assert store.read().isEmpty() and store.read_span(0, 5).isEmpty()
+
+
+def test_one_repeated_row_is_spread_over_files(spark, word_vocabulary, library_ids, tmp_path):
+    docs = spark.range(0, 1200, 1, 12).selectExpr("bigint(NULL) AS doc_id", "'the same' AS text")
+    store = TokenStore(spark, str(tmp_path / "tokens"))
+    store.write(docs, word_vocabulary, end_id=1, files=4)
+    rows_per_file = spark.read.parquet(f"{store.folder}/documents").groupBy("part").count()
+    assert max(rows for (rows,) in listed(rows_per_file, "count")) <= 400
+    length = len(library_ids("the same")) + 1
+    assert sorted(listed(store.read(), "start")) == [(row * length,) for row in range(1200)]

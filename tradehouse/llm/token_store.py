@@ -76,18 +76,21 @@ class TokenStore:
         """Encode each whole text, append ``end_id``, and write a new store.
 
         A null or empty text is the end id alone. Null ids come first, and rows that share an id
-        are all written, in order of their texts' hashes. The columns named in ``metadata`` are kept
-        in a struct of that name, so they clash with nothing, and others are not read. An empty
-        table gives an empty store. Without ``files``, files are sized like shuffle partitions.
+        are all written, in order of their texts' hashes; a row repeated very often fills several
+        files. The columns named in ``metadata`` are kept in a struct of that name, so they clash
+        with nothing, and others are not read. An empty table gives an empty store. Without
+        ``files``, files are sized like shuffle partitions.
         """
         options = layout.writer_options()
         kept = [F.struct(*map(identifier, metadata)).alias("metadata")] if metadata else []
-        order = ["doc_id", F.xxhash64("text")]
+        # Equal rows are parted by the partition that they come from, which a retried task repeats.
+        order = ["doc_id", F.xxhash64("text"), "origin"]
         ordered = (
-            docs.select("doc_id", *kept, "text")
+            docs.select("doc_id", *kept, "text", F.spark_partition_id().alias("origin"))
             .repartitionByRange(*([files] if files else []), *order)
             .sortWithinPartitions(*order)
             .withColumns({"text": valid_text(), "part": F.spark_partition_id()})
+            .drop("origin")
         )
         _encoded(ordered, tokenizer_path, end_id).write.options(**options).parquet(
             f"{self.folder}/documents"
