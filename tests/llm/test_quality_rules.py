@@ -136,3 +136,13 @@ def test_odd_rows_are_judged_and_filtered(spark, odd):
 
 def test_an_empty_table_has_no_verdicts(spark, nothing):
     assert judge_quality(nothing, labels(spark, "quality", [(1, 1)])).isEmpty()
+
+
+def test_a_table_without_strata_is_calibrated_as_one(spark):
+    draw = random.Random(9)
+    texts = [prose(draw, 40) for _ in range(430)]
+    texts[400:] = [text.replace(" ", " | ") for text in texts[400:]]
+    docs = documents(spark, enumerate(texts)).drop("lang")
+    known = labels(spark, "quality", ((number, int(number < 400)) for number in range(430)))
+    kept = drop_low_quality(docs, known, QualityPolicy(stratum=None))
+    assert sorted(listed(kept, "doc_id")) == [(number,) for number in range(400)]

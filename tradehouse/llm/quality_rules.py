@@ -49,7 +49,7 @@ def grid(low: float, high: float, steps: int = 40) -> tuple[float, ...]:
 
 @dataclass(frozen=True)
 class QualityPolicy:
-    """The base rule, the rules to calibrate, and the column whose values are the strata."""
+    """The base rule, the rules to calibrate, and the column, if any, that holds the strata."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -59,7 +59,7 @@ class QualityPolicy:
         Rule("long_words", "word_chars / n_words", grid(5.0, 25.0), risk=0.01),
         Rule("short_words", "n_words / word_chars", grid(0.2, 1.0), risk=0.01),
     )
-    stratum: str = "lang"
+    stratum: str | None = "lang"
     confidence: float = 0.95
 
 
@@ -130,9 +130,10 @@ def allowed_failures(trials: Column, risk: Column, level: float) -> Column:
 
 def _measure(docs: DataFrame, policy: QualityPolicy) -> DataFrame:
     """The only pass over the texts. A struct around the stratum makes null a joinable value."""
+    stratum = F.col(policy.stratum) if policy.stratum else F.lit(None)
     measured = docs.select(
         row_key().alias("row_key"),
-        F.struct(F.col(policy.stratum).cast("string").alias("value")).alias("stratum"),
+        F.struct(stratum.cast("string").alias("value")).alias("stratum"),
         F.inline(F.array(text_signals(F.col("text")))),
     )
     words = F.col("n_words")
