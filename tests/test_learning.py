@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.builders import cleaned, listed, named
 from tradehouse.learning.clearance_days import predict_clearance_days
@@ -98,3 +100,12 @@ def test_examples_that_differ_only_in_their_outcome_give_the_middle(spark):
     rows = cleaned(spark, ITEM, EARLIER + other + LATER)
     assert listed(score_red_channel(rows), "score") == [(pytest.approx(0.5),)]
     assert 0 <= predict_clearance_days(rows).first().predicted_days <= 4
+
+
+def test_models_score_in_a_session_that_has_observed_a_query(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    other = named(COLUMNS, ("30/09/2025", "30/09/2025", "V", "tornillo", "METALES"))
+    rows = cleaned(session, ITEM, EARLIER * 3 + other + LATER)
+    assert 0 <= predict_clearance_days(rows).first().predicted_days <= 4
+    assert listed(score_red_channel(rows), "score") == [(pytest.approx(0.75),)]

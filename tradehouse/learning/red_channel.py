@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tradehouse.learning import features
-from tradehouse.runtime import materialize
+from tradehouse.runtime import materialize, scratch_folder
+from tradehouse.sources.filesystem import FileSystem
 
 ITEM_COLUMNS = (*features.FILING_COLUMNS, "canal")
 
@@ -29,8 +30,8 @@ def fit_red_channel(items: DataFrame) -> PipelineModel:
     examples = materialize(encoded.selectExpr("features", "int(canal = 'R') AS label"), "examples")
     total, red = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < red < total:
-        regression = LogisticRegression(**features.REGRESSION_SETTINGS)
-        return PipelineModel([encoding, regression.fit(examples)])
+        regression = LogisticRegression(**features.REGRESSION_SETTINGS).fit(examples)
+        return PipelineModel([encoding, _without_summary(items.sparkSession, regression)])
     share = (red + 1) / (total + 2)
     shares = features.adding(other_share=f"{1 - share}D", red_share=f"{share}D")
     as_vector = VectorAssembler(inputCols=["other_share", "red_share"], outputCol="probability")
@@ -46,3 +47,18 @@ def score_red_channel(items: DataFrame, cutoff: date = features.LAST_QUARTER) ->
         .withColumn("score", vector_to_array("probability")[1])
         .selectExpr("despacho_cifrado", "item", "canal = 'R' AS is_red", "score")
     )
+
+
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The same model, saved and loaded again, which leaves its training summary behind.
+
+    The summary holds the session and would travel with every scoring task. A session that has
+    observed a query, as an export does to count its rows, cannot be serialized.
+    """
+    folder = scratch_folder(spark, "regression")
+    model.write().session(spark).save(folder)
+    loaded = LogisticRegressionModel.read().session(spark).load(folder)
+    FileSystem(spark, folder).remove(folder)
+    return loaded
