@@ -17,7 +17,9 @@ from tests.llm.test_token_counts import AS_UNIGRAM, hand_written_model
 from tradehouse.llm import merge_agenda
 from tradehouse.llm.batches import Ragged
 from tradehouse.llm.merge_dropout import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
+from tradehouse.runtime import session_settings
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 DRAW = random.Random(11)
 TEXTS = [
     *(noise(DRAW, DRAW.randint(0, 40)) for _ in range(2000)),
@@ -61,6 +63,25 @@ def test_agendas_that_advance_together_agree_with_a_heap_for_each(encode, monkey
     assert encode(TEXTS, 0.3) == together
 
 
+def test_blocks_of_any_size_give_the_same_ids(encode, monkeypatch):
+    whole = encode(TEXTS, 0.3)
+    monkeypatch.setattr(merge_agenda, "_BLOCK", 61)
+    assert encode(TEXTS, 0.3) == whole
+
+
+def test_each_pair_of_characters_is_looked_up_once(encode, monkeypatch):
+    asked, get = [], merge_agenda._ArrayMap.get
+
+    def counted(pairs, keys):
+        asked.append(keys.size)
+        return get(pairs, keys)
+
+    monkeypatch.setattr(merge_agenda._ArrayMap, "get", counted)
+    text = "international trade " * 500
+    encode([text], 1.0)
+    assert len(text) <= sum(asked) < 1.01 * len(text)
+
+
 def test_segmentations_are_as_frequent_as_with_the_librarys_sampling(model, encode):
     words, library = ["unrelated"] * 20_000, SentencePieceProcessor(model_proto=model)
     ours = Counter(map(tuple, encode(words, 0.2)))
@@ -87,6 +108,19 @@ def test_odd_rows_come_back_as_they_were(odd, nothing, piece_vocabulary):
     assert decode_pieces(encode_pieces(nothing, piece_vocabulary), piece_vocabulary).collect() == []
 
 
+@pytest.mark.parametrize(("chosen", "bound"), [(None, 5 * 2**20), ("1m", 2 * 2**20)])
+def test_rows_reach_python_in_small_batches(spark, piece_vocabulary, chosen, bound):
+    def sizes(batches):
+        yield pa.record_batch({"size": [max(batch.nbytes for batch in batches)]})
+
+    docs = spark.range(0, 200, 1, 1).selectExpr("id AS doc_id", "repeat(id || ' ', 5000) AS text")
+    with session_settings(spark, {BATCH_BYTES: chosen or "64m"}):
+        if not chosen:
+            spark.conf.unset(BATCH_BYTES)
+        [(largest,)] = listed(encode_pieces(docs, piece_vocabulary).mapInArrow(sizes, "size long"))
+    assert largest < bound
+
+
 def test_ids_that_no_encoding_gives_still_decode(spark, model, piece_vocabulary):
     [the] = SentencePieceProcessor(model_proto=model).encode("the")
     lists = [None, [], [1, the, the, 2], [the, None, -5, 10**6], [3 + 0xFF]]

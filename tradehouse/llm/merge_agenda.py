@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 
@@ -26,7 +27,16 @@ _PIECE_MASK, _PLACE_MASK = (1 << _PIECE_BITS) - 1, (1 << _PLACE_BITS) - 1
 # Two symbols that form no piece, and two characters that are not even neighbours within one.
 _NO_MERGE, _APART = 1 << 61, 1 << 62
 _RUN_WIDTHS = (3, 4, 6, 8, 10, 13, 16, 24, 48, 128)
-_SLOT_BITS = 20
+# Seams or runs in one array operation: few enough for its operands to stay in the CPU's cache.
+_BLOCK = 2**15
+
+
+class _Seams(NamedTuple):
+    """Before each character: the symbols that meet there, and what the two characters form."""
+
+    ending: np.ndarray
+    starting: np.ndarray
+    first_merge: np.ndarray
 
 
 class MergeAgenda:
@@ -58,59 +68,64 @@ class MergeAgenda:
 
     def merge(self, characters: Ragged, keys: np.ndarray, dropout: float) -> np.ndarray:
         """Per code point, the symbol that starts there, or ``MERGED_AWAY``. Each text has a key."""
-        symbols = self._of_character[characters.values].astype(np.int64)
-        is_cut = np.ones(len(symbols) + 1, bool)
-        is_cut[1:-1] = self._pairs.get(_pair(symbols[:-1], symbols[1:])) == _APART
-        is_cut[characters.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        starts, lengths = cuts[:-1], np.diff(cuts)
-        runs_per_text = np.diff(np.searchsorted(cuts, characters.offsets))
-        origins = keys - (characters.offsets[:-1] << _PIECE_BITS)
+        # A foreign symbol before and after every text keeps pieces from joining two of them.
+        gaps = characters.offsets + np.arange(len(characters.offsets))
+        symbols = self._of_character.take(characters.values)
+        symbols = np.insert(symbols, characters.offsets, self._foreign)
+        ending = np.roll(symbols, 1)
+        seams = _Seams(ending, symbols, self._merges_of(ending, symbols))
+        cuts = np.flatnonzero(seams.first_merge == _APART)
+        lengths = np.diff(cuts)
+        joinable = np.flatnonzero(lengths > 1)
+        starts, lengths = cuts.take(joinable), lengths.take(joinable)
+        runs_per_text = np.diff(np.searchsorted(starts, gaps))
+        origins = keys - (gaps[:-1] + 1 << _PIECE_BITS)
         run_keys = np.repeat(origins, runs_per_text) + (starts << _PIECE_BITS)
 
         for narrower, width in zip((1, *_RUN_WIDTHS), _RUN_WIDTHS):
-            chosen = np.flatnonzero((lengths > narrower) & (lengths <= width))
-            places = np.arange(width)[:, None]
-            inside = places < lengths[chosen]
-            cells = (starts[chosen] + places)[inside]
-            grid = np.full((width + 2, len(chosen)), self._foreign)
-            grid[1:-1][inside] = symbols[cells]
-            self._merge_together(grid, run_keys[chosen], dropout)
-            symbols[cells] = grid[1:-1][inside]
+            alike = np.flatnonzero((lengths > narrower) & (lengths <= width))
+            for block in _blocks(len(alike)):
+                chosen = (of_runs.take(alike[block]) for of_runs in (starts, lengths, run_keys))
+                self._merge_together(seams, *chosen, dropout)
         for run in np.flatnonzero(lengths > _RUN_WIDTHS[-1]):
-            cells = slice(cuts[run], cuts[run + 1])
+            cells = slice(starts[run], starts[run] + lengths[run])
             symbols[cells] = self._merge_alone(symbols[cells].tolist(), int(run_keys[run]), dropout)
-        return symbols
-
-    def _merge_together(self, grid: np.ndarray, keys: np.ndarray, dropout: float) -> None:
-        """Each column of ``grid`` is a run between two foreign symbols, and is merged in place."""
-        height, runs = grid.shape
-        places = np.arange(height)[:, None]
-        agendas = np.full(grid.shape, _NO_MERGE)
-        agendas[1:-2] = self._candidates(grid[1:-2], grid[2:-1], places[1:-2])
-        symbols, agenda = grid.ravel(), agendas.ravel()
-        previous = np.repeat(places - 1, runs)
-        while len(run := np.flatnonzero((best := agendas.min(axis=0)) < _NO_MERGE)):
-            best = best[run]
-            place, piece = best >> _PIECE_BITS & _PLACE_MASK, best & _PIECE_MASK
-            left = place * runs + run
-            agenda[left] = _NO_MERGE
-            seam = place + self._length[symbols[left]]
+        return np.delete(symbols, gaps)
+
+    def _merge_together(
+        self, seams: _Seams, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray, dropout: float
+    ) -> None:
+        """Merge runs in place. Each has a column of candidates, with a row for each seam."""
+        runs = len(starts)
+        places = np.arange(sizes.max() + 1)[:, None]
+        agendas = seams.first_merge.take(starts + np.minimum(places, sizes))
+        agendas |= places << _PIECE_BITS
+        agenda = agendas.ravel()
+        while len(run := np.flatnonzero((best := agendas[1:-1].min(axis=0)) < _NO_MERGE)):
+            best = best.take(run) & _pair(_PLACE_MASK, _PIECE_MASK)
+            agenda[(best >> _PIECE_BITS) * runs + run] = _NO_MERGE
             if dropout:
-                draws = (keys[run] + _pair(seam - 1, piece)).view(np.uint64)
-                taken = np.flatnonzero(_survives(draws, dropout))
-                run, place, piece, left, seam = (x[taken] for x in (run, place, piece, left, seam))
-            right, after = seam * runs + run, left + self._length[piece] * runs
-            symbols[left], symbols[right], agenda[right] = piece, MERGED_AWAY, _NO_MERGE
-            previous[after] = place
-            agenda[left] = self._candidates(piece, symbols[after], place)
-            earlier = previous[left]
-            before = earlier * runs + run
-            agenda[before] = self._candidates(symbols[before], piece, earlier)
+                taken = np.flatnonzero(_survives((keys.take(run) + best).view(np.uint64), dropout))
+                run, best = run.take(taken), best.take(taken)
+            start, place, piece = starts.take(run), best >> _PIECE_BITS, best & _PIECE_MASK
+            seam = start + place
+            first = place - self._length.take(seams.ending.take(seam))
+            last = first + self._length.take(piece)
+            left, right = start + first, start + last
+            seams.starting[left] = seams.ending[right] = piece.astype(np.int32)
+            seams.starting[seam] = MERGED_AWAY
+            before, after = seams.ending.take(left).astype(np.int64), seams.starting.take(right)
+            agenda[first * runs + run] = self._candidates(before, piece, first)
+            agenda[last * runs + run] = self._candidates(piece, after, last)
 
     def _candidates(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
-        pairs = _pair(left, right)
-        return self._pairs.get(pairs.ravel()).reshape(pairs.shape) | place << _PIECE_BITS
+        return self._pairs.get(_pair(left, right)) | place << _PIECE_BITS
+
+    def _merges_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        merges = np.empty(len(left), np.int64)
+        for block in _blocks(len(left)):
+            merges[block] = self._pairs.get(_pair(left[block].astype(np.int64), right[block]))
+        return merges
 
     def _merge_alone(self, symbols: list[int], key: int, dropout: float) -> list[int]:
         size = len(symbols)
@@ -142,28 +157,51 @@ def _pair(high: np.ndarray | int, low: np.ndarray | int) -> np.ndarray | int:
     return high << _PIECE_BITS | low
 
 
+def _blocks(size: int) -> list[slice]:
+    return [slice(start, start + _BLOCK) for start in range(0, size, _BLOCK)]
+
+
 def _survives(draw: np.ndarray | int, dropout: float) -> np.ndarray | bool:
     return mix64(draw) >> 32 >= round(dropout * 2**32)
 
 
 class _ArrayMap:
-    """A map of integers that is asked an array at a time. Keys that share a slot are bisected."""
+    """A map of natural numbers that is asked an array at a time, by a perfect hash.
+
+    A key's bucket gives the multiplier that leads to its slot. Multipliers are drawn again until
+    no two keys share a slot. The values are kept by slot, after the default.
+    """
 
     def __init__(self, entries: Mapping[int, int], default: int) -> None:
-        ordered = [*sorted(entries.items()), (np.iinfo(np.int64).max, default)]
-        self._keys, self._values = np.array(ordered, np.int64).T.copy()
-        slots = self._slots(self._keys[:-1])
-        self._entry = np.full(1 << _SLOT_BITS, len(entries), np.int32)
-        self._entry[slots] = np.arange(len(entries))
-        self._entry[np.flatnonzero(np.bincount(slots) > 1)] = -1
+        keys = np.fromiter(entries, np.uint64, len(entries))
+        bits = len(entries).bit_length() + 2
+        self._shift = 64 - bits
+        draw = np.random.default_rng(0)
+        self._multipliers = np.empty(1 << bits - 2, np.uint64)
+        unsettled = np.arange(len(self._multipliers))
+        while len(unsettled):
+            self._multipliers[unsettled] = draw.integers(0, 2**64, len(unsettled), np.uint64) | 1
+            slots = self._slots(keys)
+            self._keys = np.full(1 << bits, 2**64 - 1, np.uint64)
+            self._keys[slots] = keys
+            unsettled = self._buckets(keys[self._keys[slots] != keys])
+        self._values = np.full(1 + (1 << bits), default, np.int64)
+        self._values[slots + 1] = list(entries.values())
 
     def get(self, keys: np.ndarray) -> np.ndarray:
-        entry = self._entry[self._slots(keys)].astype(np.intp)
-        shared = np.flatnonzero(entry < 0)
-        entry[shared] = np.searchsorted(self._keys, keys[shared])
-        return np.where(self._keys[entry] == keys, self._values[entry], self._values[-1])
-
-    @staticmethod
-    def _slots(keys: np.ndarray) -> np.ndarray:
-        scrambled = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return (scrambled >> (64 - _SLOT_BITS)).view(np.int64)
+        slots = self._slots(keys := keys.view(np.uint64))
+        is_known = self._keys.take(slots) == keys
+        slots += 1
+        slots *= is_known
+        return self._values.take(slots)
+
+    def _buckets(self, keys: np.ndarray) -> np.ndarray:
+        buckets = keys * np.uint64(0x9E3779B97F4A7C15)
+        buckets >>= self._shift + 2
+        return buckets.view(np.int64)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        slots = self._multipliers.take(self._buckets(keys))
+        slots *= keys
+        slots >>= self._shift
+        return slots.view(np.int64)
