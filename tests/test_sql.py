@@ -6,12 +6,15 @@ import json
 
 import pytest
 
-from tests.builders import bag, listed, raw_levels
+from tests.builders import bag, listed, named, raw_levels
+from tradehouse.analytics.star import StoredStar
 from tradehouse.analytics.summaries import VIEWS
 from tradehouse.model.star import ITEM_FACT
 from tradehouse.plans.reporting import publish_warehouse, update_aggregates
+from tradehouse.plans.sql_schema import publish_schema
 from tradehouse.plans.sql_scripts import ScriptError, result_rows, run_scripts, statements
 from tradehouse.plans.star_load import load_staged_star, load_star
+from tradehouse.plans.year_append import append_year
 from tradehouse.sources.landed import LandedTables
 
 
@@ -33,6 +36,31 @@ def test_qualified_names_show_the_current_load_in_any_session(spark, samples, wa
     assert earlier.count() == subitems > 0
 
 
+def test_views_agree_with_the_facts_whether_aggregates_are_empty_stale_or_current(spark, warehouse):
+    def publish_and_compare() -> None:
+        publish_schema(warehouse)
+        for name in ("vw_evolucion_mensual", "vw_top_productos", "vw_aduana_volumen"):
+            published, from_facts = spark.table(f"dw.{name}"), VIEWS[name](StoredStar(warehouse))
+            assert (published.dtypes, bag(published)) == (from_facts.dtypes, bag(from_facts))
+
+    load_star(warehouse, raw_levels(spark, []))
+    update_aggregates(warehouse)
+    publish_and_compare()
+
+    items = named(
+        "oficializacion operacion aduana posicion imponible_usd kilo_bruto",
+        *[("05/01/2025", "IMPORTACION", "SUR", "0101", "1,5", None)] * 2,
+        ("05/02/2025", None, "SUR", "0101", None, None),
+        (None, None, None, None, None, "2"),
+    )
+    append_year(warehouse, raw_levels(spark, items), "2025")
+    publish_and_compare()
+    update_aggregates(warehouse)
+    publish_and_compare()
+    by_office = sorted(listed(spark.table("dw.vw_aduana_volumen")))
+    assert by_office == [("NO DEFINIDO", 1, None, 2), ("SUR", 3, 3, None)]
+
+
 @pytest.mark.parametrize(
     "expected",
     [

@@ -12,9 +12,12 @@ from tradehouse.analytics.prices import trimmed_price_per_kilo
 from tradehouse.model.feed import ITEM, SUBITEM
 from tradehouse.model.star import FILING_MONTH, ITEM_FACT
 from tradehouse.plans import monthly_totals
+from tradehouse.plans.reporting import update_aggregates
+from tradehouse.plans.sql_schema import publish_schema
 from tradehouse.plans.star_load import load_star, validate_star
 from tradehouse.queries import ingest, jobs
 from tradehouse.sources.landed import LandedTables
+from tradehouse.sources.warehouse import Warehouse
 from tradehouse.streaming.open_items import backlog, start_open_items
 from tradehouse.streaming.star import start_star_load
 
@@ -43,6 +46,30 @@ def test_a_load_scans_its_own_files_to_list_them_and_to_split_them(
     assert work["read"] // ROWS == 2 * files
 
 
+@pytest.fixture(scope="module")
+def published(spark, tmp_path_factory) -> str:
+    """The SQL schema of a warehouse with many items, few members and current aggregates."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("published")))
+    load_star(warehouse, raw_levels(spark, [{"operacion": "IMPORTACION"}] * ROWS), [ITEM_FACT])
+    update_aggregates(warehouse)
+    publish_schema(warehouse, "imports")
+    return "imports"
+
+
+@pytest.mark.parametrize("view", ["vw_evolucion_mensual", "vw_top_productos", "vw_aduana_volumen"])
+def test_a_view_that_an_aggregate_answers_reads_no_facts(spark, published, work_done, view):
+    with work_done() as work:
+        assert listed(spark.table(f"{published}.{view}"), "items") == [(ROWS,)]
+    assert work["read"] == 1
+
+
+@pytest.mark.parametrize("view", ["vw_item", "vw_importaciones_pais"])
+def test_a_view_does_not_shuffle_facts_to_small_dimensions(spark, published, work_done, view):
+    with work_done() as work:
+        assert spark.table(f"{published}.{view}").collect()
+    assert work["shuffled"] < 10
+
+
 def test_a_one_row_batch_does_not_shuffle_the_stored_brands(spark, warehouse, tmp_path, work_done):
     brands = [{"marca_item": f"brand {number}"} for number in range(ROWS)]
     load_star(warehouse, raw_levels(spark, brands), [ITEM_FACT])

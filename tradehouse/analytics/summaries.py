dw_schema_publish: stop the views rescanning and reshuffling the item fact

Symptom: Reading the six views in dw scanned the item fact six times and shuffled all its rows seven times, mostly to meet code lists of a few rows.
Evidence: With 562,000 items and 1,522,579 sub-items the job read 22,080,122 rows and shuffled 394 MB through 80 exchanges. The published tables had no size in the catalog, and three views recomputed totals that the stored aggregates hold.
Fix: Tell the views what is already stored. Each table's file size goes into the catalog, so Spark picks joins by its own broadcast threshold, and a summary view reads an aggregate that has its columns if that aggregate is current at publication.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1761 -> 1482 s, shuffle 7.34 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 4.88 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 839 -> 353 MB; at 6 GB of input CPU 6411 -> 4686 s, shuffle 43.73 -> 9.31 GB, spill 0.22 -> 0.00 GB, read 30.09 -> 28.14 GB, longest task 57 -> 48 s, peak JVM execution memory of a task 872 -> 672 MB; with hot keys, at 1 GB of input CPU 1528 -> 1431 s, shuffle 7.32 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 4.84 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 839 -> 353 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tradehouse.analytics.star import MONTH_ATTRIBUTES, Star, StoredStar, by_role
 from tradehouse.functions.amounts import ratio
-from tradehouse.model.measures import MEASURES, addends_of
+from tradehouse.model.measures import AGGREGATES, MEASURES, addends_of
 from tradehouse.model.star import ITEM_FACT
 from tradehouse.operators.facts import with_attributes
 
@@ -49,13 +49,22 @@ class Summary:
             totals = totals.where(flag).drop(flag)
         return totals.selectExpr("*", *self.derived) if self.derived else totals
 
-    def sql(self, schema: str) -> str:
-        items = _items_sql([*self.by, *self.flags, *addends_of(self.measures)], schema)
-        sums = (f"CAST({MEASURES[m].sql} AS {MEASURES[m].type}) AS {m}" for m in self.measures)
-        totals = f"""SELECT {", ".join([*self.by, *sums])} FROM ({items})
+    def sql(self, schema: str, aggregates: Sequence[str] = ()) -> str:
+        source, total_of = self._source(schema, aggregates)
+        sums = (f"CAST({total_of[m]} AS {MEASURES[m].type}) AS {m}" for m in self.measures)
+        totals = f"""SELECT {", ".join([*self.by, *sums])} FROM {source}
             WHERE {" AND ".join(self.flags) or "true"} GROUP BY {", ".join(self.by)}"""
         return f"SELECT {', '.join(['*', *self.derived])} FROM ({totals})"
 
+    def _source(self, schema: str, aggregates: Sequence[str]) -> tuple[str, dict[str, str]]:
+        """An aggregate that has all the columns or else the items, and SQL for each total there."""
+        for name in aggregates:
+            by, measures = AGGREGATES[name]
+            if {*self.by, *self.flags, *self.measures} <= {*by, *measures}:
+                return f"{schema}.{name}", {m: f"sum({m})" for m in self.measures}
+        items = _items_sql([*self.by, *self.flags, *addends_of(self.measures)], schema)
+        return f"({items})", {m: MEASURES[m].sql for m in self.measures}
+
 
 monthly_trend = Summary(
     ("anio", "anio_mes", "operacion"),
@@ -86,9 +95,12 @@ _SUMMARIES = {
 VIEWS: dict[str, Callable[..., DataFrame]] = {"vw_item": item_detail, **_SUMMARIES}
 
 
-def view_definitions(schema: str) -> dict[str, str]:
-    """Each of the ``VIEWS`` as a query over the facts and dimensions in an SQL schema."""
-    summaries = {name: summary.sql(schema) for name, summary in _SUMMARIES.items()}
+def view_definitions(schema: str, aggregates: Sequence[str] = ()) -> dict[str, str]:
+    """Each of the ``VIEWS`` as a query over the tables in an SQL schema.
+
+    ``aggregates`` names those that agree with the schema's item fact, and so may stand in for it.
+    """
+    summaries = {name: summary.sql(schema, aggregates) for name, summary in _SUMMARIES.items()}
     return {"vw_item": _items_sql(_ITEM_DETAIL_COLUMNS, schema), **summaries}
 
 

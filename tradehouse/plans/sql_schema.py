@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradehouse.analytics.star import is_current
 from tradehouse.analytics.summaries import VIEWS, view_definitions
 from tradehouse.functions.literals import text
 from tradehouse.model.measures import AGGREGATES
@@ -31,6 +32,8 @@ def publish_schema(warehouse: Warehouse, schema: str = SQL_SCHEMA) -> None:
 
     No data is copied. A table is a view of an external table in ``<schema>_files``, whose
     partitions are the table's current folders. Names of what the warehouse lacks are withdrawn.
+    The folders stay the same until the next publication, so an aggregate that is current now can
+    answer for the item fact in the views.
     """
     sql = warehouse.spark.sql
     root = FileSystem(warehouse.spark, warehouse.root).qualified(warehouse.root)
@@ -47,7 +50,8 @@ def publish_schema(warehouse: Warehouse, schema: str = SQL_SCHEMA) -> None:
             names = [name, FACT_ALIASES.get(name, name)]
             definitions |= dict.fromkeys(names, f"SELECT {', '.join(columns)} FROM {external}")
     if ITEM_FACT.table in definitions:
-        definitions |= view_definitions(schema)
+        current = [name for name in AGGREGATES if is_current(warehouse, name)]
+        definitions |= view_definitions(schema, current)
 
     for name in (*_TABLES, *FACT_ALIASES.values(), *VIEWS):
         if name in definitions:
@@ -87,3 +91,5 @@ def _create_external(warehouse: Warehouse, root: str, name: str, external: str)
     if folders := warehouse.data_folders(table):
         partitions = " ".join(partition(number, folder) for number, folder in enumerate(folders))
         warehouse.spark.sql(f"ALTER TABLE {external} ADD {partitions}")
+    # Without the size of its files, Spark takes even a code list for huge and shuffles facts to it.
+    warehouse.spark.sql(f"ANALYZE TABLE {external} COMPUTE STATISTICS NOSCAN")
