@@ -9,7 +9,9 @@ import pytest
 
 from tests.builders import bag, cleaned, csv_file, land, listed, named, raw_levels, records
 from tradehouse.analytics.prices import trimmed_price_per_kilo
+from tradehouse.analytics.star import FeedStar
 from tradehouse.model.feed import ITEM, SUBITEM
+from tradehouse.model.measures import AGGREGATES
 from tradehouse.model.star import FILING_MONTH, ITEM_FACT
 from tradehouse.plans import monthly_totals
 from tradehouse.plans.reporting import update_aggregates
@@ -70,6 +72,24 @@ def test_a_view_does_not_shuffle_facts_to_small_dimensions(spark, published, wor
     assert work["shuffled"] < 10
 
 
+def test_the_monthly_aggregates_share_a_scan_and_keep_odd_rows(spark, warehouse, work_done):
+    items = named(
+        "oficializacion operacion pais_origen aduana imponible_usd fob_usd iva kilo_bruto",
+        *[("05/01/2025", "IMPORTACION", "CHINA", "SUR", "1,5", "1", "0,1", None)] * ROWS,
+        ("06/01/2025", "IMPORTACION", None, "NORTE", None, "-2", None, "3"),
+        ("05/01/2024", None, "CHINA", "SUR", "0", None, None, None),
+        (None,) * 8,
+    )
+    raw = raw_levels(spark, items)
+    load_star(warehouse, raw, [ITEM_FACT])
+    with work_done() as work:
+        update_aggregates(warehouse)
+    for name, aggregate in AGGREGATES.items():
+        stored, expected = warehouse.read(name), FeedStar(raw).totals(*aggregate)
+        assert (stored.dtypes, bag(stored)) == (expected.dtypes, bag(expected))
+    assert work["read"] // ROWS == 2
+
+
 def test_a_one_row_batch_does_not_shuffle_the_stored_brands(spark, warehouse, tmp_path, work_done):
     brands = [{"marca_item": f"brand {number}"} for number in range(ROWS)]
     load_star(warehouse, raw_levels(spark, brands), [ITEM_FACT])

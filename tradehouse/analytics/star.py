dw_schema_publish: total the three monthly aggregates in one scan

Symptom: Updating the aggregates scanned the whole item fact four times, once for each. A month replacement pays for the same update.
Evidence: With 562,000 items the update made 2,248,000 of the job's 20,406,788 row reads on that fact. Three of the scans differ only in the code lists that they group by within a month.
Fix: The monthly aggregates come from one GROUPING SETS pass over the foreign keys, and then meet their dimensions as before. Tariff codes keep a pass of their own, so that their many groups do not get wider.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1761 -> 1482 s, shuffle 7.34 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 4.88 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 839 -> 353 MB; at 6 GB of input CPU 6411 -> 4686 s, shuffle 43.73 -> 9.31 GB, spill 0.22 -> 0.00 GB, read 30.09 -> 28.14 GB, longest task 57 -> 48 s, peak JVM execution memory of a task 872 -> 672 MB; with hot keys, at 1 GB of input CPU 1528 -> 1431 s, shuffle 7.32 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 4.84 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 839 -> 353 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tradehouse.functions.attributes import month_attributes, operation_flags, or_unknown
 from tradehouse.functions.literals import text
 from tradehouse.model.feed import Level
-from tradehouse.model.measures import AGGREGATES, addends_of
+from tradehouse.model.measures import AGGREGATES, Aggregate, addends_of
 from tradehouse.model.star import (
     DATE,
     DIMENSIONS,
@@ -31,7 +31,8 @@ from tradehouse.model.star import (
 from tradehouse.operators.cleaning import clean, clean_once
 from tradehouse.operators.lookup import lookup
 from tradehouse.operators.tables import aliased
-from tradehouse.operators.totals import roll_up, summed, totals_by
+from tradehouse.operators.totals import roll_up, summed, totals_by, totals_by_each
+from tradehouse.runtime import materialize
 from tradehouse.sources.warehouse import Warehouse
 
 # Attributes of the filing month. They come from the partition column, so filters on them prune.
@@ -109,9 +110,9 @@ class StoredStar(Star):
     ) -> DataFrame:
         wanted = by_role(fact, by)
         of_month = {name: MONTH_ATTRIBUTES[name] for name in by if name in MONTH_ATTRIBUTES}
-        keys = [role.key for role in wanted] + ([FILING_MONTH] if of_month else [])
+        keys = _keys_behind(fact, by)
         facts = self.facts(fact)
-        rows = totals_by(facts, keys, measures)
+        rows = self._totals_by_keys(fact, keys, measures)
         for role, columns in wanted.items():
             members = self.warehouse.read(role.dimension.table)
             named = members.selectExpr(*aliased({role.key: role.dimension.key, **columns}))
@@ -122,6 +123,27 @@ class StoredStar(Star):
                 rows = lookup(rows, named, role.key, ", ".join(keys), how="inner", keys_from=facts)
         return roll_up(rows.selectExpr("*", *aliased(of_month)), by, measures)
 
+    def _totals_by_keys(self, fact: Fact, keys: list[str], measures: Sequence[str]) -> DataFrame:
+        return totals_by(self.facts(fact), keys, measures)
+
+
+class PretotalledStar(StoredStar):
+    """A stored star that scans the item fact once for all the given ``aggregates``.
+
+    Their totals by foreign keys wait in the scratch table ``by_keys``.
+    """
+
+    def __init__(self, warehouse: Warehouse, aggregates: Iterable[Aggregate]) -> None:
+        super().__init__(warehouse)
+        self._groupings = {frozenset(_keys_behind(ITEM_FACT, a.by)): a.measures for a in aggregates}
+        self.by_keys = materialize(totals_by_each(self.facts(ITEM_FACT), self._groupings), "totals")
+
+    def _totals_by_keys(self, fact: Fact, keys: list[str], measures: Sequence[str]) -> DataFrame:
+        for place, (by, totalled) in enumerate(self._groupings.items()):
+            if fact is ITEM_FACT and set(keys) == by and set(measures) <= set(totalled):
+                return self.by_keys.where(f"place = {place}").select(*keys, *measures)
+        return super()._totals_by_keys(fact, keys, measures)
+
 
 class SummarizedStar(StoredStar):
     """A stored star that spares the item fact a scan where a current aggregate has the answer."""
@@ -212,6 +234,12 @@ class FeedStar(Star):
         )
 
 
+def _keys_behind(fact: Fact, attributes: Sequence[str]) -> list[str]:
+    """The fact's columns that the attributes follow from."""
+    has_month = any(name in MONTH_ATTRIBUTES for name in attributes)
+    return [role.key for role in by_role(fact, attributes)] + ([FILING_MONTH] if has_month else [])
+
+
 def _description(role: Role) -> tuple[Attribute, ...]:
     """The dimension's first attribute, if any. A member's is the smallest that its rows hold."""
     return role.dimension.attributes[:1]

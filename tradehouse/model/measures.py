@@ -25,6 +25,10 @@ class Measure(NamedTuple):
         has_values = " AND ".join(f"{column} IS NOT NULL" for column in self.given)
         return f"{total} FILTER (WHERE {has_values})" if self.given else total
 
+    def where(self, condition: str) -> Measure:
+        """The same measure over only the rows that meet an SQL condition."""
+        return self._replace(given=(*self.given, f"IF({condition}, true, NULL)"))
+
 
 MEASURES = {
     "items": Measure("bigint"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,28 @@ def totals_by(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> Da
     return rows.groupBy(*map(F.expr, by)).agg(*totals)
 
 
+def totals_by_each(rows: DataFrame, groupings: Mapping[frozenset[str], Sequence[str]]) -> DataFrame:
+    """:func:`totals_by` for several sets of columns, each with its own measures, in one pass.
+
+    A row's ``place`` is that of its set among the ``groupings``.
+    """
+    columns = sorted(set().union(*groupings))
+    # Spark's id of a grouping set has a bit for each column that the set leaves out.
+    ids = {
+        by: str(sum(2**bit for bit, column in enumerate(reversed(columns)) if column not in by))
+        for by in groupings
+    }
+
+    def total(name: str) -> Column:
+        wanted = ", ".join(ids[by] for by, measures in groupings.items() if name in measures)
+        return F.expr(MEASURES[name].where(f"grouping_id() IN ({wanted})").sql).alias(name)
+
+    return rows.groupingSets([sorted(by) for by in groupings], *columns).agg(
+        F.expr(f"array_position(array({', '.join(ids.values())}), grouping_id()) - 1 AS place"),
+        *map(total, sorted(set().union(*groupings.values()))),
+    )
+
+
 def roll_up(totals: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum totals up to fewer attributes."""
     return totals.groupBy(*by).agg(*map(summed, measures))

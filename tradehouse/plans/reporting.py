@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradehouse.analytics.analyses import standard_analyses
 from tradehouse.analytics.star import (
+    PretotalledStar,
     Star,
     StoredStar,
     SummarizedStar,
@@ -20,7 +21,7 @@ from tradehouse.model.feed import DEFAULT_YEAR
 from tradehouse.model.measures import AGGREGATES
 from tradehouse.model.star import ITEM_FACT
 from tradehouse.plans.sql_schema import FACT_ALIASES, publish_schema
-from tradehouse.runtime import concurrently, side_by_side
+from tradehouse.runtime import concurrently, discard, side_by_side
 from tradehouse.sources.warehouse import Table, Warehouse
 
 _ROW_ORDER = "row_order"
@@ -51,9 +52,17 @@ def publish_warehouse(warehouse: Warehouse) -> None:
 
 
 def update_aggregates(warehouse: Warehouse, names: Iterable[str] = AGGREGATES) -> None:
-    """Recompute the aggregates among ``names`` that are absent or older than the item fact."""
+    """Recompute the aggregates among ``names`` that are absent or older than the item fact.
+
+    Those by month share a scan. The many tariff codes go apart, so that their rows stay narrow.
+    """
     stale = [name for name in names if name in AGGREGATES and not is_current(warehouse, name)]
-    if stale:
+    monthly = [AGGREGATES[name] for name in stale if "anio_mes" in AGGREGATES[name].by]
+    if len(monthly) > 1:
+        star = PretotalledStar(warehouse, monthly)
+        store_aggregates(warehouse, star, stale)
+        discard(star.by_keys)
+    elif stale:
         store_aggregates(warehouse, StoredStar(warehouse), stale)
 
 
