@@ -14,9 +14,10 @@ from tradehouse.model.feed import ITEM, SUBITEM
 from tradehouse.model.measures import AGGREGATES
 from tradehouse.model.star import FILING_MONTH, ITEM_FACT
 from tradehouse.plans import monthly_totals
+from tradehouse.plans.month_replace import replace_month
 from tradehouse.plans.reporting import update_aggregates
 from tradehouse.plans.sql_schema import publish_schema
-from tradehouse.plans.star_load import load_star, validate_star
+from tradehouse.plans.star_load import last_key, load_star, validate_star
 from tradehouse.queries import ingest, jobs
 from tradehouse.sources.landed import LandedTables
 from tradehouse.sources.warehouse import Warehouse
@@ -90,6 +91,24 @@ def test_the_monthly_aggregates_share_a_scan_and_keep_odd_rows(spark, warehouse,
     assert work["read"] // ROWS == 2
 
 
+def test_withdrawing_a_month_rereads_nothing_and_keeps_odd_rows(spark, warehouse, work_done):
+    items = named(
+        "item oficializacion file_month",
+        *[("1", "05/01/2025", 1), ("3", "05/03/2025", 3)] * ROWS,
+        *[("3", None, 3), (None, None, None)] * 2,
+    )
+    load_star(warehouse, raw_levels(spark, items), [ITEM_FACT])
+    kept = bag(warehouse.read(ITEM_FACT.table).where("item IS DISTINCT FROM 3"))
+    highest_key = last_key(warehouse, ITEM_FACT)
+    header_only = records(spark, {ITEM.file_name(2025, 3): csv_file(ITEM, [])})
+    with work_done() as work:
+        replace_month(warehouse, header_only, "marzo", silver=False)
+    assert bag(warehouse.read(ITEM_FACT.table)) == kept and kept.total() == ROWS + 2
+    assert last_key(warehouse, ITEM_FACT) == highest_key
+    # Both months for the highest key, March to find its folders, January twice for the aggregates.
+    assert work["read"] // ROWS == 2 + 1 + 2
+
+
 def test_a_one_row_batch_does_not_shuffle_the_stored_brands(spark, warehouse, tmp_path, work_done):
     brands = [{"marca_item": f"brand {number}"} for number in range(ROWS)]
     load_star(warehouse, raw_levels(spark, brands), [ITEM_FACT])

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from tradehouse.functions.literals import text_list
 from tradehouse.model.feed import DEFAULT_YEAR, LEVELS, Level
-from tradehouse.model.star import FACTS
+from tradehouse.model.star import FACTS, Fact
 from tradehouse.operators.dimensions import observed_members
 from tradehouse.plans.exports import export_silver, silver_folder
 from tradehouse.plans.staging import load_report, load_staging, not_yet_staged
@@ -58,9 +58,11 @@ def append_months(
     return load_report(draft)
 
 
-def write_staged_additions(warehouse: Warehouse, draft: Warehouse) -> dict[str, Table]:
+def write_staged_additions(
+    warehouse: Warehouse, draft: Warehouse, last_keys: Mapping[Fact, int] | None = None
+) -> dict[str, Table]:
     """The validated members and facts that a draft's staging tables add to the warehouse."""
     declare_star(warehouse)
     staged = {level: draft.read(level.staging_table) for level in LEVELS}
     cleaned = {fact: staged[fact.level] for fact in FACTS}
-    return write_additions(warehouse, observed_members(staged), cleaned)
+    return write_additions(warehouse, observed_members(staged), cleaned, last_keys)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tradehouse.functions.literals import text_list
 from tradehouse.model.feed import DEFAULT_YEAR, ITEM
@@ -16,7 +17,7 @@ from tradehouse.plans.exports import export_silver_month, silver_folder
 from tradehouse.plans.month_append import write_staged_additions
 from tradehouse.plans.reporting import update_aggregates
 from tradehouse.plans.staging import DELIVERED_FILES, REJECTED_RECORDS, load_report, load_staging
-from tradehouse.plans.star_load import ADDED_FEEDS, last_key
+from tradehouse.plans.star_load import ADDED_FEEDS, declare_star, last_key
 from tradehouse.runtime import concurrently
 from tradehouse.sources.monthly_feed import MonthlyFeed
 from tradehouse.sources.warehouse import Table, Warehouse
@@ -24,6 +25,8 @@ from tradehouse.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 _FILE_NAME = "substring_index(file_path, '/', -1)"
+_FOLDER_PATH = f"left(file_path, length(file_path) - length({_FILE_NAME}))"
+_DATA_FOLDER = re.compile(r"([^/]+/load=\w+(/[^/]+=[^/]+)?)/$")
 
 
 class AmbiguousMonth(Exception):
@@ -56,11 +59,14 @@ def replace_month(
     if _spans_years(warehouse, names):
         raise AmbiguousMonth(f"the warehouse may hold {month} of another year than {year}; rebuild")
 
-    additions = write_staged_additions(warehouse, draft)
-    by_file = f"{_FILE_NAME} IN ({text_list(names)})"
+    declare_star(warehouse)
+    last_keys = dict(zip(FACTS, concurrently(warehouse.spark, partial(last_key, warehouse), FACTS)))
+    additions = write_staged_additions(warehouse, draft, last_keys)
+    by_file = f"({_FILE_NAME} IN ({text_list(names)})) IS TRUE"
+    by_month = f"file_month <=> {number}"
     withdrawn = dict.fromkeys((DELIVERED_FILES, REJECTED_RECORDS), by_file)
     for fact in facts:
-        withdrawn |= dict.fromkeys((fact.level.staging_table, fact.table), f"file_month = {number}")
+        withdrawn |= dict.fromkeys((fact.level.staging_table, fact.table), by_month)
 
     def withdraw(name: str) -> tuple[str, Table]:
         return name, _without(warehouse, name, withdrawn[name])
@@ -73,7 +79,7 @@ def replace_month(
     warehouse.commit(
         replace=dict(remaining),
         append=draft.tables | additions,
-        marks={fact.key: last_key(warehouse, fact) for fact in facts},
+        marks={fact.key: last_keys[fact] for fact in facts},
     )
     update_aggregates(warehouse)
     return load_report(draft)
@@ -91,16 +97,20 @@ def _spans_years(warehouse: Warehouse, names: list[str]) -> bool:
 
 
 def _without(warehouse: Warehouse, name: str, condition: str) -> Table:
-    """The table without the rows that meet the condition. Folders that have none stay in use."""
+    """The table without the rows that meet the condition. Folders that have none stay in use.
+
+    The condition must never be null. Its plain negation then reaches the scan, which skips the row
+    groups that hold nothing to keep.
+    """
     table = warehouse.tables[name]
     folders = warehouse.data_folders(table)
-    files = warehouse.read(name).where(condition).selectExpr("input_file_name() AS file").distinct()
-    folder_of_file = F.regexp_extract("file", r"([^/]+/load=\w+(/[^/]+=[^/]+)?)/[^/]+$", 1)
-    affected = files.agg(F.collect_set(folder_of_file)).first()[0]
+    files = warehouse.read(name).where(condition).selectExpr("input_file_name() AS file_path")
+    paths = files.selectExpr(f"collect_set({_FOLDER_PATH})").first()[0]
+    affected = [_DATA_FOLDER.search(path)[1] for path in paths]
     if not affected:
         return table
     mixed = warehouse.scan(replace(table, folders=tuple(affected)))
-    others = mixed.where(f"({condition}) IS NOT TRUE")
+    others = mixed.where(f"NOT ({condition})")
     rewritten = warehouse.write(name, others, FILING_MONTH if table.partitioned else None)
     untouched = tuple(folder for folder in folders if folder not in affected)
     return replace(table, folders=untouched + rewritten.folders)
